@@ -1,0 +1,117 @@
+"""A Parquet table whose rows are replaced key by key, all or nothing.
+
+Overwriting Parquet partitions in place cannot empty a partition, and loses rows if the job stops halfway. So a
+change is appended instead, and a marker file written last makes it count:
+
+    <path>/rows/version=7/    the new rows
+    <path>/keys/version=7/    the keys whose earlier rows they replace
+    <path>/commits/7.change   the marker; `7.full` for a version that replaces everything before it
+
+Reading drops the replaced rows with an anti join. A table has one writer at a time.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from peerlens.functions.expressions import named
+from peerlens.operators.combine import join_null_safe
+from peerlens.session import concurrently
+from peerlens.sources import filesystem
+from peerlens.sources.scratch import materialize
+
+FULL, CHANGE = "full", "change"
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """Rows that share the `key` columns are replaced together.
+
+    With `compact_after`, the table is rewritten whole once that many changes have piled up, which keeps reads of
+    a frequently changed table cheap.
+    """
+
+    spark: SparkSession
+    path: str
+    key: Sequence[str]
+    compact_after: int | None = None
+
+    def exists(self) -> bool:
+        return bool(self._commits())
+
+    def latest_version(self) -> int:
+        """The last committed version; -1 while the table does not exist."""
+        return max(self._commits(), default=-1)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table's rows, now or as they stood at a version."""
+        versions = self.live_versions(as_of)
+        if not versions:
+            raise FileNotFoundError(f"{self.path} has no committed version")
+        rows = self._read("rows", versions)
+        if len(versions) > 1:
+            replaced = self._read("keys", versions[1:]).groupBy(*self.key).agg(*named(version="max(version)"))
+            same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.key)
+            outdated = F.expr(f"{same_key} AND old.version < new.version")
+            rows = rows.alias("old").join(replaced.alias("new"), outdated, "left_anti")
+        return rows.drop("version")
+
+    def changed_keys(self, after: int = -1) -> DataFrame | None:
+        """The `keys` rows of the changes since a version and since the last full one; None if there are none."""
+        versions = [version for version in self.live_versions()[1:] if version > after]
+        return self._read("keys", versions).drop("version") if versions else None
+
+    def live_versions(self, as_of: int | None = None) -> list[int]:
+        """The last full version and the changes after it. Folders of earlier versions are no longer read."""
+        commits = {version: kind for version, kind in self._commits().items() if as_of is None or version <= as_of}
+        start = max((version for version, kind in commits.items() if kind == FULL), default=0)
+        return sorted(version for version in commits if version >= start)
+
+    def reset(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._commit(version, FULL, rows=rows)
+
+    def replace(self, rows: DataFrame, keys: DataFrame, version: int | None = None) -> None:
+        """Replace the rows of every key in `keys` by `rows`; a key without new rows is emptied.
+
+        `keys` must cover the keys of `rows`, and may carry further columns that describe the change.
+        """
+        live = self.live_versions()
+        if not live:
+            self.reset(rows, version)
+        elif self.compact_after and len(live) > self.compact_after:
+            kept = join_null_safe(self.read(), keys.select(*self.key), self.key, "left_anti")
+            self.reset(kept.unionByName(rows), version)
+        else:
+            self._commit(version, CHANGE, rows=rows, keys=keys)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Replace the rows of the keys that occur in `rows`."""
+        if self.exists():
+            rows = materialize(rows)
+        self.replace(rows, rows.select(*self.key), version)
+
+    def _commits(self) -> dict[int, str]:
+        markers = (name.partition(".") for name in filesystem.list_names(self.spark, f"{self.path}/commits"))
+        return {int(version): kind for version, _, kind in markers if kind in (FULL, CHANGE)}
+
+    def _read(self, part: str, versions: Sequence[int]) -> DataFrame:
+        folder = f"{self.path}/{part}"
+        return self.spark.read.option("basePath", folder).parquet(*(f"{folder}/version={v}" for v in versions))
+
+    def _commit(self, version: int | None, kind: str, **parts: DataFrame) -> None:
+        following = self.latest_version() + 1
+        if version is None:
+            version = following
+        elif version < following:
+            raise ValueError(f"{self.path} is already past version {version}")
+
+        def write(part: str) -> None:
+            # Only what an interrupted attempt at this same version left behind can be in the folder.
+            parts[part].write.mode("overwrite").parquet(f"{self.path}/{part}/version={version}")
+
+        concurrently(self.spark, [partial(write, part) for part in parts])
+        filesystem.write_text(self.spark, f"{self.path}/commits/{version}.{kind}", "", overwrite=False)
