@@ -12,6 +12,8 @@ from peerlens.sources import filesystem
 from peerlens.sources.inputs import small_table
 from peerlens.sources.scratch import materialize
 
+LISTING_SCHEMA = "delivery_id bigint, source_year int, file_path string, vintage string, uri string"
+
 
 @dataclass(frozen=True)
 class CsvFile:
@@ -35,11 +37,11 @@ def read_csv_files(spark: SparkSession, files: Sequence[CsvFile]) -> Deliveries:
     Spark reads a large file in many splits. A first pass counts the lines of each split, which turns a line's
     place in its split into its number in the file without moving any line.
     """
-    listed = small_table(
-        spark,
-        [(i, file.year, file.path, file.vintage, filesystem.file_uri(spark, file.path)) for i, file in enumerate(files, 1)],
-        "delivery_id bigint, source_year int, file_path string, vintage string, uri string",
-    )
+    rows = [
+        (number, file.year, file.path, file.vintage, filesystem.file_uri(spark, file.path))
+        for number, file in enumerate(files, 1)
+    ]
+    listed = small_table(spark, rows, LISTING_SCHEMA)
     text = spark.read.text([filesystem.escape_glob(path) for path in {file.path for file in files}]).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",

@@ -6,7 +6,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.functions.expressions import literal
-from peerlens.ingest.deliveries import ACCEPTED, Deliveries, check, newest_per_file, parse
+from peerlens.ingest.deliveries import ACCEPTED, Deliveries, check, later_than, newest_per_file, parse
 from peerlens.operators.combine import side_by_side
 from peerlens.session import WIDE_ROW_SETTINGS, using_settings
 from peerlens.sources.inputs import small_table
@@ -16,6 +16,7 @@ from peerlens.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
 
+LOG_LINE = "%(source_file)s (%(source_year)d): %(status)s, %(rows_loaded)d rows loaded, %(seconds).1f s"
 LANDING_COLUMNS = ("source_file", "landed_at", "delivery_id")
 
 
@@ -49,8 +50,7 @@ def load_checked(raw: VersionedTable, checked: DataFrame, lines: DataFrame, only
     create_if_absent(raw)
     winners = newest_per_file(checked.where(ACCEPTED))
     if only_newer and (earlier := raw.changed_keys()) is not None:
-        current = newest_per_file(earlier).selectExpr("source_file", "(landed_at, delivery_id) AS current")
-        winners = winners.join(current, "source_file", "left").where("current IS NULL OR (landed_at, delivery_id) > current")
+        winners = later_than(winners, earlier)
     winners = materialize(winners)
     if width := winners.selectExpr("max(field_count)").first()[0]:
         with using_settings(lines.sparkSession, WIDE_ROW_SETTINGS):
@@ -66,7 +66,7 @@ def load_checked(raw: VersionedTable, checked: DataFrame, lines: DataFrame, only
     )
     if log.isEnabledFor(logging.INFO):
         for row in report.toLocalIterator():
-            log.info("%(source_file)s (%(source_year)d): %(status)s, %(rows_loaded)d rows, %(seconds).1f s", row.asDict())
+            log.info(LOG_LINE, row.asDict())
     return report
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.ingest.deliveries import SOURCE_FILE, Deliveries, newest_per_file
+from peerlens.ingest.deliveries import SOURCE_FILE, Deliveries, later_than, newest_per_file
+from peerlens.sources.scratch import materialize
 from peerlens.sources.versioned_table import VersionedTable
 
 
@@ -11,9 +12,10 @@ def manifest_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, key=["source_file"], compact_after=16)
 
 
-def manifest_entries(deliveries: Deliveries) -> DataFrame:
-    """The newest delivery of each file with its size, checksum and row count."""
+def manifest_entries(deliveries: Deliveries, recorded: DataFrame | None = None) -> DataFrame:
+    """The newest delivery of each file with its size, checksum and row count, unless a `recorded` one is as new."""
     newest = newest_per_file(deliveries.files.selectExpr("*", SOURCE_FILE))
+    newest = materialize(newest if recorded is None else later_than(newest, recorded))
     return newest.join(deliveries.fingerprints(newest), "delivery_id").selectExpr(
         "source_file",
         "delivery_id",
@@ -28,5 +30,5 @@ def manifest_entries(deliveries: Deliveries) -> DataFrame:
 
 
 def record(manifest: VersionedTable, deliveries: Deliveries) -> None:
-    """Upsert the entries of the delivered files, leaving all others as they are."""
-    manifest.upsert(manifest_entries(deliveries))
+    """Upsert the entries of the delivered files, leaving all others as they are. No landing is hashed twice."""
+    manifest.upsert(manifest_entries(deliveries, manifest.read() if manifest.exists() else None))

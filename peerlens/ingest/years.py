@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from peerlens.ingest.csv_files import CsvFile
 from peerlens.ingest.deliveries import ACCEPTED, Deliveries, check
 from peerlens.ingest.loader import create_if_absent, load_checked
 from peerlens.ingest.manifest import record
+from peerlens.session import concurrently
 from peerlens.sources.inputs import small_table
 from peerlens.sources.scratch import materialize
 from peerlens.sources.versioned_table import VersionedTable
@@ -43,7 +45,8 @@ def ingest_years(
     if not years:
         raise ValueError("request at least one year")
     vintages = {release.year: release.vintage for release in releases(catalog, years)}
-    requested = small_table(raw.spark, [(year, vintages.get(year)) for year in years], "source_year int, vintage string")
+    labelled = [(year, vintages.get(year)) for year in years]
+    requested = small_table(raw.spark, labelled, "source_year int, vintage string")
     files = deliveries.files.drop("vintage").join(requested.dropna(), "source_year")
     checked = materialize(check(replace(deliveries, files=files)))
     delivered = {row[0] for row in checked.select("source_year").distinct().collect()}
@@ -52,9 +55,10 @@ def ingest_years(
         if year not in vintages:
             log.warning("%d is not in the catalog; skipped", year)
         elif year in delivered:
-            record(manifest, replace(deliveries, files=deliveries.files.where(f"source_year = {year}")))
-            if not manifest_only:
-                load_checked(raw, checked.where(f"source_year = {year}"), deliveries.lines)
+            landed = checked.where(f"source_year = {year}")
+            recording = partial(record, manifest, replace(deliveries, files=landed.selectExpr(*files.columns)))
+            loading = partial(load_checked, raw, landed, deliveries.lines)
+            concurrently(raw.spark, [recording] if manifest_only else [recording, loading])
     return _summary(requested, checked, raw.read(), "recorded" if manifest_only else "loaded")
 
 

@@ -13,7 +13,8 @@ finite AS (
 )
 SELECT rendering_npi: rndrng_npi,
        source_year,
-       provider_entity_type: coalesce(MAP {'I': 'Individual', 'O': 'Organization'}[rndrng_prvdr_ent_cd], rndrng_prvdr_ent_cd),
+       provider_entity_type: coalesce(
+           MAP {'I': 'Individual', 'O': 'Organization'}[rndrng_prvdr_ent_cd], rndrng_prvdr_ent_cd),
        provider_last_or_org_name: rndrng_prvdr_last_org_name,
        provider_first_name: nullif(rndrng_prvdr_first_name, ''),
        provider_middle_initial: nullif(rndrng_prvdr_mi, ''),

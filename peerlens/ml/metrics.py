@@ -96,7 +96,9 @@ def threshold_sweep(rows: DataFrame, by: Sequence[str] = BY_YEAR) -> DataFrame:
     """
     nearest = "rint(predicted_probability * 100)"
     reached = f"int(least(greatest({nearest} - int(predicted_probability < {nearest} / 100), 0), 99))"
-    counts = rows.groupBy(*by, *named(cutoff=reached)).agg(*named(rows="count(*)", positives="count_if(actual_label = 1)"))
+    counts = rows.groupBy(*by, *named(cutoff=reached)).agg(
+        *named(rows="count(*)", positives="count_if(actual_label = 1)")
+    )
     from_top = over(by, "cutoff_percent DESC")
     return (
         counts.groupBy(*by)

@@ -8,5 +8,6 @@ SELECT 'Model 2: High-Cost Classification', unnest(['PRECISION', 'RECALL', 'F1']
        unnest(arg_max([precision_score, recall_score, f1_score], source_year))
 FROM classification_metrics
 UNION ALL
-SELECT 'Model 2: High-Cost Classification', unnest(['ROC AUC', 'PR AUC']), unnest(arg_max([roc_auc, pr_auc], source_year))
+SELECT 'Model 2: High-Cost Classification', unnest(['ROC AUC', 'PR AUC']),
+       unnest(arg_max([roc_auc, pr_auc], source_year))
 FROM ranking_metrics

@@ -2,7 +2,8 @@
 SELECT source_year,
        n_positives: count() FILTER (positive),
        n_negatives: count() FILTER (NOT positive),
-       roc_auc: (sum(mid_rank) FILTER (positive) - n_positives * (n_positives + 1) / 2) / nullif(n_positives * n_negatives, 0),
+       roc_auc: (sum(mid_rank) FILTER (positive) - n_positives * (n_positives + 1) / 2)
+           / nullif(n_positives * n_negatives, 0),
        pr_auc: coalesce(avg(precision_from_here) FILTER (positive), 0)
 FROM (
     SELECT *,

@@ -1,18 +1,21 @@
 """Exact quantiles, median absolute deviations and ranks for groups of any size.
 
 Quantile q of n values lies at position q * (n - 1) of their ascending order, interpolated linearly. Null values
-are skipped. Ordinary groups use Spark's `percentile` and `rank`. Hot groups are reduced to their distinct values,
-which absorbs ties, and are read off a running count that is spread over the cluster. Both give the same numbers.
+are skipped. Ordinary groups are ordered by a window. Hot groups give the same numbers without ever meeting in one
+task: their quantiles are located by counting, and their ranks come from a running count of their distinct values
+that is spread over the cluster. Inputs are read several times and must give the same values each time.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import literal, named, over
 from peerlens.operators.combine import join_null_safe, melt, side_by_side, union_all
-from peerlens.operators.hot_groups import by_group_size, sliced_running_totals
+from peerlens.operators.hot_groups import by_group_size, running_totals, sliced_running_totals
+from peerlens.session import concurrently
 from peerlens.sources.scratch import materialize
 
 Levels = Mapping[str, float]
@@ -20,6 +23,9 @@ Levels = Mapping[str, float]
 MEDIAN: Levels = {"p50": 0.5}
 QUARTILES: Levels = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# Bands of values about 1.6% wide, in the order of the values. All doubles fall into fewer than 100,000 of them.
+BAND = "rint(signum(value) * log1p(abs(value)) * 64)"
+
 
 def group_quantiles(rows: DataFrame, keys: Sequence[str], column: str, levels: Levels) -> DataFrame:
     """One row per group that has a value in `column`: its keys and one column per entry of `levels`."""
@@ -33,10 +39,8 @@ def group_quantiles(rows: DataFrame, keys: Sequence[str], column: str, levels: L
         )
         return _read_quantiles(counted, keys, levels)
 
-    def hot(groups: DataFrame) -> DataFrame:
-        return _read_quantiles(_distribution(groups, keys), keys, levels)
-
-    return by_group_size(rows.selectExpr(*keys, f"double({column}) AS value"), keys, ordinary, hot)
+    values = rows.selectExpr(*keys, f"double({column}) AS value")
+    return by_group_size(values, keys, ordinary, partial(_select_quantiles, keys=keys, levels=levels))
 
 
 def robust_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels) -> DataFrame:
@@ -46,13 +50,10 @@ def robust_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
     """
 
     def ordinary(groups: DataFrame) -> DataFrame:
-        statistics = _with_window_statistics(groups, keys, columns, levels)
-        return statistics.drop(*columns).dropDuplicates(list(keys))
+        return _with_window_statistics(groups, keys, columns, levels).drop(*columns).dropDuplicates(list(keys))
 
     def hot(groups: DataFrame) -> DataFrame:
-        sizes = groups.groupBy(*keys).agg(*named(group_size="count(*)"))
-        distributions = _column_distributions(groups, keys, columns)
-        return side_by_side([sizes, _spread_statistics(distributions, keys, columns, levels)], keys)
+        return _hot_statistics(groups, keys, columns, levels).drop(*(f"{name}_count" for name in columns))
 
     return by_group_size(rows.select(*keys, *columns), keys, ordinary, hot)
 
@@ -71,24 +72,25 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], lev
         return ranked.selectExpr("*", f"count(*) {over(keys)} AS group_size")
 
     def hot(groups: DataFrame) -> DataFrame:
-        distributions = _column_distributions(groups, keys, columns)
-        counts = {f"{name}_count": f"count({name})" for name in columns}
-        summaries = [groups.groupBy(*keys).agg(*named(group_size="count(*)", **counts))]
-        if levels:
-            summaries.append(_spread_statistics(distributions, keys, columns, levels))
-        for name in columns:
-            ranks = distributions.where(f"_column = '{name}'")
-            ranks = ranks.selectExpr(*keys, f"value AS {name}", f"running_ties - ties AS {name}_below")
-            groups = join_null_safe(groups, ranks, [name, *keys], "left")
+        summary, *ranks = concurrently(
+            groups.sparkSession,
+            [
+                lambda: materialize(_hot_statistics(groups, keys, columns, levels)),
+                *(partial(_ranks_of_values, groups, keys, name) for name in columns),
+            ],
+        )
+        ranked = groups
+        for name, values in zip(columns, ranks):
+            ranked = join_null_safe(ranked, values, [name, *keys], "left")
         nulls_last = {f"{name}_below": F.expr(f"coalesce({name}_below, {name}_count)") for name in columns}
-        summary = materialize(side_by_side(summaries, keys))
-        return join_null_safe(groups, summary, keys).withColumns(nulls_last).drop(*counts)
+        ranked = join_null_safe(ranked, summary, keys).withColumns(nulls_last)
+        return ranked.drop(*(f"{name}_count" for name in columns))
 
     return by_group_size(rows, keys, ordinary, hot)
 
 
 def _with_window_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels) -> DataFrame:
-    """The statistics of small groups on each of their rows. All windows share one shuffle."""
+    """The statistics of ordinary groups on each of their rows. All windows share one shuffle."""
     group = over(keys)
     fractions = ", ".join(map(literal, levels.values()))
     return (
@@ -106,45 +108,73 @@ def _with_window_statistics(rows: DataFrame, keys: Sequence[str], columns: Seque
     )
 
 
-def _spread_statistics(
-    distributions: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels
-) -> DataFrame:
-    """The statistics of hot groups, one row each. The deviations are ordered from the distinct values alone."""
+def _hot_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels | None) -> DataFrame:
+    """One row per hot group: its size, each `<column>_count` of values and, with `levels`, the statistics."""
+    counts = {f"{name}_count": f"count({name})" for name in columns}
+    sizes = rows.groupBy(*keys).agg(*named(group_size="count(*)", **counts))
+    if not levels:
+        return sizes
     series = [*keys, "_column"]
-    quantiles = materialize(_read_quantiles(distributions, series, levels))
-    deviations = join_null_safe(distributions, quantiles, series).selectExpr(
-        *series, "abs(value - p50) AS value", "ties"
-    )
-    mads = _read_quantiles(_distribution(deviations, series, weight="ties"), series, {"mad": 0.5})
+    values = melt(rows, keys, columns, "_column", "double")
+    quantiles = materialize(_select_quantiles(values, series, levels))
+    deviations = join_null_safe(values, quantiles, series).selectExpr(*series, "abs(value - p50) AS value")
+    mads = _select_quantiles(deviations, series, {"mad": 0.5})
     widened = {
         f"{name}_{statistic}": f"max({statistic}) FILTER (WHERE _column = '{name}')"
         for name in columns
         for statistic in (*levels, "mad")
     }
-    return union_all([quantiles, mads]).groupBy(*keys).agg(*named(**widened))
+    return side_by_side([sizes, union_all([quantiles, mads]).groupBy(*keys).agg(*named(**widened))], keys)
 
 
-def _column_distributions(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return materialize(_distribution(melt(rows, keys, columns, "_column", "double"), [*keys, "_column"]))
+def _select_quantiles(rows: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
+    """Quantiles of `value` in two scans, without sorting or shuffling the group.
 
+    The first scan counts the values per band, which shows the bands that hold the wanted positions. The second
+    keeps just those, and only their distinct values are put in order.
+    """
+    values = rows.where("value IS NOT NULL").selectExpr(*keys, "value", f"{BAND} AS _band")
+    wanted_bands = (
+        values.groupBy(*keys, "_band")
+        .agg(*named(ties="count(*)"))
+        .selectExpr("*", f"sum(ties) {over(keys, '_band')} AS running_ties", f"sum(ties) {over(keys)} AS total_ties")
+        .where(_holds_any(levels))
+        .selectExpr(*keys, "_band", "running_ties - ties AS _before", "total_ties AS _total")
+    )
+    band = [*keys, "_before", "_total"]
+    candidates = join_null_safe(values, materialize(wanted_bands), [*keys, "_band"])
+    distinct = materialize(candidates.groupBy(*band, "value").agg(*named(ties="count(*)")))
+    counted = running_totals(distinct, band, ["value"], ["ties"]).selectExpr(
+        *keys, "value", "ties", "_before + running_ties AS running_ties", "_total AS total_ties"
+    )
+    return _read_quantiles(counted, keys, levels)
 
-def _distribution(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
-    """Each group's distinct `value`s with their number of `ties`, counted up in `running_ties` to `total_ties`."""
-    distinct = rows.where("value IS NOT NULL").groupBy(*keys, "value").agg(*named(ties=f"sum({weight})"))
-    return sliced_running_totals(distinct, keys, ["value"], ["ties"])
 
+def _ranks_of_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each distinct value with the number of smaller ones. Counting first keeps heavy ties out of the sort."""
+    distinct = rows.where(f"{column} IS NOT NULL").groupBy(*keys, column).agg(*named(ties="count(*)"))
+    counted = sliced_running_totals(distinct, keys, [column], ["ties"])
+    return counted.selectExpr(*keys, column, f"running_ties - ties AS {column}_below")
 
-def _read_quantiles(distribution: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
-    """Keep the at most two values around each level's position, and interpolate between them."""
-    wanted, quantiles = [], {}
+
+def _read_quantiles(counted: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
+    """Interpolate each level from rows of a `value`, its number of `ties`, their running count and the total."""
+    quantiles = {}
     for name, level in levels.items():
-        position = f"{literal(level)} * (total_ties - 1)"
-        at_floor, at_ceiling = (
-            f"(running_ties - ties <= {index} AND {index} < running_ties)"
-            for index in (f"floor({position})", f"ceil({position})")
-        )
-        lower, upper = f"max(value) FILTER (WHERE {at_floor})", f"max(value) FILTER (WHERE {at_ceiling})"
+        position = _position(level)
+        lower, upper = (f"max(value) FILTER (WHERE {_holds(f'{end}({position})')})" for end in ("floor", "ceil"))
         blend = f"max(ceil({position}) - {position}) * {lower} + max({position} - floor({position})) * {upper}"
         quantiles[name] = f"if({lower} = {upper}, {lower}, {blend})"
-        wanted += [at_floor, at_ceiling]
-    return distribution.where(" OR ".join(wanted)).groupBy(*keys).agg(*named(**quantiles))
+    return counted.where(_holds_any(levels)).groupBy(*keys).agg(*named(**quantiles))
+
+
+def _position(level: float) -> str:
+    return f"{literal(level)} * (total_ties - 1)"
+
+
+def _holds(index: str) -> str:
+    return f"(running_ties - ties <= {index} AND {index} < running_ties)"
+
+
+def _holds_any(levels: Levels) -> str:
+    return " OR ".join(_holds(f"{end}({_position(level)})") for level in levels.values() for end in ("floor", "ceil"))

@@ -24,7 +24,9 @@ def histogram(rows: DataFrame, column: str, bins: int, logarithmic: bool = False
     values = rows.selectExpr(f"double({column}) AS value").where("value > 0" if logarithmic else "value IS NOT NULL")
     least, greatest = values.selectExpr("min(value)", "max(value)").first()
     if least == greatest:
-        return small_table(rows.sparkSession, [], "bin_index int, lower_bound double, upper_bound double, row_count bigint")
+        return small_table(
+            rows.sparkSession, [], "bin_index int, lower_bound double, upper_bound double, row_count bigint"
+        )
     low, high = (math.log10(least), math.log10(greatest)) if logarithmic else (least, greatest)
     start, span = literal(low), literal(high - low)
 
@@ -85,7 +87,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (i, j, x, y)")
         .where("x IS NOT NULL AND y IS NOT NULL")
-        .union(small_table(rows.sparkSession, [(i, j, None, None) for i, j in pairs], "i int, j int, x double, y double"))
+        .union(
+            small_table(rows.sparkSession, [(i, j, None, None) for i, j in pairs], "i int, j int, x double, y double")
+        )
         .groupBy("i", "j")
         .agg(*named(n_rows="count(x)", correlation=f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)"))
         .selectExpr("explode(array_distinct(array(array(i, j), array(j, i)))) AS pair", "n_rows", "correlation")

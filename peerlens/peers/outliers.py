@@ -8,7 +8,9 @@ from peerlens.functions.expressions import literal, named
 from peerlens.marts.providers import PROVIDER_YEAR
 from peerlens.operators.combine import side_by_side
 
-DISCLAIMER = "A statistical outlier stands apart from its peers, which is not in itself evidence of fraud or improper billing."
+DISCLAIMER = (
+    "A statistical outlier stands apart from its peers, which is not in itself evidence of fraud or improper billing."
+)
 DISCLAIMER_COLUMN = f"{literal(DISCLAIMER)} AS methodology_disclaimer"
 
 RULE_FLAGS = ("flag_percentile_method", "flag_iqr_method", "flag_robust_z_method")
@@ -32,10 +34,10 @@ def with_outlier_flags(benchmark: DataFrame, rules: OutlierRules = DEFAULT_RULES
     In a group without spread the z-score is undefined, and so are its flag and the count; the other two rules can
     still flag the provider. Unreliable rows have no statistics and so are never flagged.
     """
-    fence = f"specialty_p75_payment_per_beneficiary + {literal(rules.iqr_multiple)} * specialty_iqr_payment_per_beneficiary"
+    reach = f"{literal(rules.iqr_multiple)} * specialty_iqr_payment_per_beneficiary"
     flags = named(
         flag_percentile_method=f"percentile_rank_payment_per_beneficiary >= {literal(rules.percentile_rank)}",
-        flag_iqr_method=f"payment_per_beneficiary > {fence}",
+        flag_iqr_method=f"payment_per_beneficiary > specialty_p75_payment_per_beneficiary + {reach}",
         flag_robust_z_method=f"robust_z_payment_per_beneficiary > {literal(rules.robust_z)}",
     )
     verdict = named(

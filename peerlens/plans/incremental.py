@@ -11,7 +11,9 @@ from peerlens.sources.versioned_table import VersionedTable
 
 def maintained_provider_year(warehouse: Warehouse) -> VersionedTable:
     """The incrementally maintained table. Each of its versions has the number of the raw version it reflects."""
-    return VersionedTable(warehouse.spark, warehouse.path("maintained_provider_year"), ["rendering_npi"], compact_after=8)
+    return VersionedTable(
+        warehouse.spark, warehouse.path("maintained_provider_year"), ["rendering_npi"], compact_after=8
+    )
 
 
 def update_provider_year(warehouse: Warehouse) -> DataFrame:

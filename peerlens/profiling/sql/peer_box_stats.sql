@@ -1,6 +1,8 @@
 -- uses: provider_year, specialty_year
 WITH boxes AS (
-    SELECT provider_specialty, costs: list(payment_per_beneficiary), q: quantile_cont(payment_per_beneficiary, [0.25, 0.5, 0.75])
+    SELECT provider_specialty,
+           costs: list(payment_per_beneficiary),
+           q: quantile_cont(payment_per_beneficiary, [0.25, 0.5, 0.75])
     FROM provider_year
     SEMI JOIN (FROM specialty_year WHERE source_year = 2023 ORDER BY provider_count DESC, provider_specialty LIMIT 10)
         USING (provider_specialty, source_year)

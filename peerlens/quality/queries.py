@@ -1,21 +1,19 @@
 """Data quality checks on a folder of input tables. Exports go to scratch storage."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.ingest.deliveries import read_deliveries
 from peerlens.ingest.loader import preview_load
+from peerlens.marts.procedures import procedure_year
+from peerlens.marts.segments import UNIT_COSTS, specialty_year, state_year
 from peerlens.plans.derived import BenchmarkedTables, LazyTables, SharedTotals
-from peerlens.plans.warehouse import build_analytical, scratch_warehouse
+from peerlens.plans.warehouse import ANALYTICAL_TABLES, build_analytical, scratch_warehouse
 from peerlens.quality import invariants, validation
 from peerlens.session import concurrently
 from peerlens.sources.scratch import scratch_dir
 from peerlens.sources.table_store import TableStore
 from peerlens.star.export import export_star
 
-YEARLY_TOTALS = ("provider_year", "specialty_year", "state_year", "procedure_year")
-
 
 def grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider, procedure, place and year keys that occur more than once."""
@@ -34,7 +32,7 @@ def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and export the star, then reconcile the exported files with the warehouse in eleven checks."""
     lines = LazyTables(spark, data_dir).service_lines
     warehouse, export = scratch_warehouse(spark), TableStore(spark, scratch_dir(spark))
-    build_analytical(warehouse, lines, [*YEARLY_TOTALS, "provider_benchmark", "provider_outliers"])
+    build_analytical(warehouse, lines, set(ANALYTICAL_TABLES) - {"provider_service_latest", "procedure_specialty_mix"})
     export_star(warehouse, export, only=validation.VALIDATED_TABLES)
     checks = validation.validate_export(warehouse, lines, export)
     validation.write_report(checks, warehouse.path("validation_report.md"))
@@ -43,12 +41,15 @@ def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_stale_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which totals of an export made before the landed files were loaded are out of date afterwards."""
-    before, export = LazyTables(spark, data_dir), TableStore(spark, scratch_dir(spark))
+    before, export = SharedTotals(spark, data_dir, UNIT_COSTS), TableStore(spark, scratch_dir(spark))
+
+    def publish_segments() -> None:
+        export.write("fact_specialty_year", specialty_year(before.provider_year))
+        export.write("fact_state_year", state_year(before.provider_year))
 
-    def publish() -> None:
-        warehouse = scratch_warehouse(spark)
-        build_analytical(warehouse, before.service_lines, YEARLY_TOTALS)
-        export_star(warehouse, export, only=[fact for fact, _, _ in validation.SLICES.values()])
+    def publish_procedures() -> None:
+        export.write("fact_procedure_year", procedure_year(before.service_lines))
 
-    _, reloaded = concurrently(spark, [publish, partial(preview_load, before.raw, read_deliveries(spark, data_dir))])
+    concurrently(spark, [publish_segments, publish_procedures])
+    reloaded = preview_load(before.raw, read_deliveries(spark, data_dir))
     return validation.reconcile_slices(SharedTotals(spark, data_dir, raw=reloaded), export)

@@ -3,7 +3,8 @@ SELECT check_name, expected_value: figure, exported_value: figure, passed: true,
 FROM (
     SELECT check_name: 'fact_rows', figure: count()::DOUBLE FROM provider_year
     UNION ALL SELECT unnest(['export_payment', 'measure_payment']), sum(provider_total_payment) FROM provider_year
-    UNION ALL SELECT unnest(['dimension_providers', 'measure_providers']), count(DISTINCT rendering_npi) FROM provider_year
+    UNION ALL SELECT unnest(['dimension_providers', 'measure_providers']), count(DISTINCT rendering_npi)
+        FROM provider_year
     UNION ALL SELECT 'year_payment', sum(provider_total_payment) FROM provider_year WHERE source_year = 2023
     UNION ALL SELECT 'specialty_payment', sum(provider_total_payment) FROM provider_year
         WHERE source_year = 2023 AND provider_specialty = 'Cardiology'

@@ -1,7 +1,9 @@
 -- uses: provider_outliers
 SELECT *, passed: violations = 0
 FROM (
-    SELECT rule_name: 'typed_equals_raw', rows_checked: count(), violations: abs(count() - (SELECT count() FROM service_lines))
+    SELECT rule_name: 'typed_equals_raw',
+           rows_checked: count(),
+           violations: abs(count() - (SELECT count() FROM service_lines))
     FROM raw_service_lines
     UNION ALL
     SELECT 'payment_positive', count(), count() FILTER (coalesce(provider_total_payment, 0) <= 0) FROM provider_year

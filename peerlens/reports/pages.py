@@ -53,12 +53,13 @@ def overview(star: Star, selections: Selections, top: int = TOP_SEGMENTS) -> Dat
         figures = evaluate_selections(star, [measure], selections, [attribute])
         return figures.selectExpr("selection_id", f"string({attribute}) AS item", f"{measure} AS figure")
 
-    cards = evaluate_selections(star, OVERVIEW_CARDS, selections)
+    totals = evaluate_selections(star, OVERVIEW_CARDS, selections)
+    cards = melt(totals, ["selection_id"], OVERVIEW_CARDS, "item", "double")
     specialties = panel("specialty_payments", "provider_specialty")
     return stack(
         "panel",
         {
-            "card": melt(cards, ["selection_id"], OVERVIEW_CARDS, "item", "double").withColumnRenamed("value", "figure"),
+            "card": cards.withColumnRenamed("value", "figure"),
             "year": panel("total_payments", "source_year"),
             "specialty": top_per_group(specialties, ["selection_id"], "figure DESC, item", top, "place"),
             "state": panel("state_payments", "state_name"),

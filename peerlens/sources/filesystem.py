@@ -1,6 +1,8 @@
 """Markers and small text files on any file system that Spark can reach."""
 
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -48,10 +50,18 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True
         stream.close()
 
 
-def make_temporary_directory(spark: SparkSession, path: str) -> None:
-    """Create a new directory that is removed again when the application ends."""
+def make_temporary_directory(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a directory with a new name under `parent`. Returns its path and a function that removes it.
+
+    If that is never called, the directory is removed when the application ends.
+    """
+    path = f"{parent}/peerlens-{uuid.uuid4().hex}"
     fs, location = _resolve(spark, path)
-    if fs.exists(location):
-        raise FileExistsError(path)
     fs.mkdirs(location)
     fs.deleteOnExit(location)
+
+    def remove() -> None:
+        fs.delete(location, True)
+        fs.cancelDeleteOnExit(location)
+
+    return path, remove

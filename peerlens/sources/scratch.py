@@ -2,7 +2,9 @@
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,7 @@ from peerlens.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -32,12 +35,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A new, empty folder under the checkpoint folder, kept until the application ends."""
-    path = f"{checkpoint_dir(spark)}/peerlens-{uuid.uuid4().hex}"
-    filesystem.make_temporary_directory(spark, path)
+    """A new, empty folder under the checkpoint folder, kept until its `scratch_scope` or the application ends."""
+    path, remove = filesystem.make_temporary_directory(spark, checkpoint_dir(spark))
+    if scope := _scope.get():
+        scope.callback(remove)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside a block at its end, so that a long-running application stays small."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read it back.
 

@@ -37,7 +37,13 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table and return it as stored. No partition of the earlier table is kept."""
+        """Replace a table, all its partitions included, and return it as stored.
+
+        A folder that holds anything but a table's files is refused, in case `root` points to the wrong place.
+        """
+        own_prefixes = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
+        if not all(entry.startswith(own_prefixes) for entry in filesystem.list_names(self.spark, self.path(name))):
+            raise FileExistsError(f"{self.path(name)} holds files that do not belong to a table")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.read(name, rows.schema)

@@ -1,13 +1,14 @@
 """Plain SQL statements of what the exact queries return, in DuckDB's dialect.
 
 Each lies in a `sql` folder beside the Spark code it describes. They are written for clarity, not for scale, and the
-tests hold the Spark results against them. A first line `-- uses: a, b` names other definitions that one reads.
+tests hold the Spark results against them. A line `-- uses: a, b` names other definitions that one reads.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
-USES = "-- uses:"
+USES = re.compile(r"^-- uses:(.*)", re.MULTILINE)
 
 
 @cache
@@ -31,8 +32,7 @@ def definition(name: str) -> str:
 
 def _collect(name: str, steps: dict[str, str]) -> None:
     text = _files()[name].read_text(encoding="utf-8")
-    first_line = text.partition("\n")[0]
-    for use in first_line.removeprefix(USES).split(",") if first_line.startswith(USES) else ():
+    for use in (use for line in USES.findall(text) for use in line.split(",")):
         match use.split():
             case [used]:
                 _collect(used, steps)

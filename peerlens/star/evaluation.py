@@ -115,7 +115,9 @@ def fact_rows(star: Star, fact: str, attributes: Sequence[str] = (), filters: Fi
     return _with_attributes(star, fact, [*attributes, *related]).where(_condition(related))
 
 
-def with_dimension(rows: DataFrame, star: Star, name: str, attributes: Iterable[str], skewed: bool = False) -> DataFrame:
+def with_dimension(
+    rows: DataFrame, star: Star, name: str, attributes: Iterable[str], skewed: bool = False
+) -> DataFrame:
     """Left-join attributes of a dimension, in place of any columns of the same name.
 
     Where one key can hold many of the `rows`, the attributes are stored first: Spark then either broadcasts them,

@@ -44,7 +44,7 @@ def export_star(
         "dim_specialty": lambda: tables.dim_specialty(warehouse["provider_year"]),
         "dim_place_of_service": lambda: tables.dim_place_of_service(warehouse["provider_service_latest"]),
     }
-    if "model_predictions" in warehouse:
+    if "model_predictions" in warehouse and "model_metrics" in warehouse:
         sources["fact_model_predictions"] = partial(warehouse.read, "model_predictions")
         sources["dim_model_metrics"] = lambda: warehouse["model_metrics"].select("model", "metric", "metric_value")
     names = [name for name in sources if only is None or name in only]

@@ -1,4 +1,5 @@
--- uses: chosen_values, fact_provider_year, dim_provider, specialty_year, state_year, procedure_year, provider_service_latest, procedure_specialty_mix
+-- uses: chosen_values, fact_provider_year, dim_provider, specialty_year, state_year, procedure_year
+-- uses: provider_service_latest, procedure_specialty_mix
 SELECT selection_id, providers.*,
        specialty_payments: (
            SELECT sum(specialty_total_payment) FROM specialty_year

@@ -13,3 +13,4 @@ SELECT grain: ['year_specialty', 'year', 'specialty', 'all'][grouping(source_yea
        payment_to_allowed_ratio: total_payments / nullif(total_allowed_amount, 0)
 FROM provider_year
 GROUP BY CUBE (source_year, provider_specialty)
+HAVING count() > 0

@@ -7,3 +7,4 @@ SELECT grain: ['specialty', 'year', 'all'][grouping(provider_specialty, source_y
        methodology_disclaimer: (FROM outlier_disclaimer)
 FROM fact_provider_year
 GROUP BY GROUPING SETS (provider_specialty, source_year, ())
+HAVING count() > 0

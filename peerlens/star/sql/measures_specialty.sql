@@ -7,3 +7,4 @@ SELECT grain: if(grouping(source_year) = 1, 'all', 'year'),
        specialty_payment_per_provider: specialty_payments / specialty_provider_count
 FROM specialty_year
 GROUP BY ROLLUP (source_year)
+HAVING count() > 0

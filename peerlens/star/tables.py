@@ -25,7 +25,9 @@ UNPUBLISHED_COLUMNS = {*ATTRIBUTES, "provider_avg_payment_per_service_line", "n_
 }
 
 
-def fact_provider_year(provider_year: DataFrame, benchmark: DataFrame, rules: OutlierRules = DEFAULT_RULES) -> DataFrame:
+def fact_provider_year(
+    provider_year: DataFrame, benchmark: DataFrame, rules: OutlierRules = DEFAULT_RULES
+) -> DataFrame:
     """Every provider-year with its totals, its peer benchmark if it has one, and its outlier flag.
 
     The flag follows from the benchmark row, so the outlier table need not be joined as well.

@@ -10,7 +10,7 @@ from peerlens.ingest.loader import create_if_absent, load
 from peerlens.marts.lines import service_lines
 from peerlens.session import WIDE_ROW_SETTINGS, using_settings
 from peerlens.sources.versioned_table import VersionedTable
-from peerlens.streaming.runner import start
+from peerlens.streaming.runner import start, start_batches
 
 
 def load_continuously(
@@ -30,7 +30,7 @@ def load_continuously(
             load(raw, Deliveries(batch, lines), only_newer=True)
 
     create_if_absent(raw)
-    return start(files.writeStream.foreachBatch(load_batch), raw.path, every)
+    return start_batches(files, load_batch, raw.path, every)
 
 
 def clean_continuously(raw: DataFrame, path: str, every: str | None = None) -> StreamingQuery:

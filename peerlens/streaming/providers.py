@@ -5,6 +5,8 @@ state: each batch is aggregated on its own and added to the stored rows it touch
 the last batch in it, which is how a replayed batch is recognized.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +19,7 @@ from peerlens.peers.outliers import provider_outliers
 from peerlens.sources.scratch import materialize
 from peerlens.sources.table_store import TableStore
 from peerlens.sources.versioned_table import VersionedTable
-from peerlens.streaming.runner import COMPACT_AFTER, start
+from peerlens.streaming.runner import COMPACT_AFTER, start_batches
 
 PEER_ATTRIBUTES = ("provider_specialty", "provider_state")
 PEER_TOTALS = ("provider_total_beneficiaries", "provider_total_payment")
@@ -35,12 +37,12 @@ def outliers_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def total_continuously(raw: DataFrame, totals: VersionedTable, every: str | None = None) -> StreamingQuery:
     """Keep every provider-year's totals, exact number of distinct procedures and unit costs in `totals`."""
-    return start(raw.writeStream.foreachBatch(lambda batch, n: add_to_totals(totals, batch, n)), totals.path, every)
+    return start_batches(raw, partial(add_to_totals, totals), totals.path, every)
 
 
 def flag_continuously(raw: DataFrame, outliers: VersionedTable, every: str | None = None) -> StreamingQuery:
     """Keep `outliers` equal to the outlier list over all lines seen so far."""
-    return start(raw.writeStream.foreachBatch(lambda batch, n: update_outliers(outliers, batch, n)), outliers.path, every)
+    return start_batches(raw, partial(update_outliers, outliers), outliers.path, every)
 
 
 def add_to_totals(totals: VersionedTable, raw: DataFrame, batch_id: int) -> None:

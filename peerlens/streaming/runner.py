@@ -1,7 +1,12 @@
 """Starting streams. A stream's checkpoint lies inside the table it feeds, so the two are kept or lost together."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from peerlens.sources.scratch import scratch_scope
+
 # A table that changes with every batch is rewritten whole after this many, which keeps its reads cheap.
 COMPACT_AFTER = 16
 
@@ -10,3 +15,15 @@ def start(writer: DataStreamWriter, table_path: str, every: str | None) -> Strea
     """Run a batch at an interval such as '5 minutes'; without one, process what has arrived and stop."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
+
+
+def start_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], table_path: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch's new or changed rows and its id to `handle`, and free its scratch tables afterwards."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(run), table_path, every)

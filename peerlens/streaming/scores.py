@@ -7,7 +7,7 @@ from peerlens.ml.metrics import classification_metrics
 from peerlens.ml.scores import matched_scores
 from peerlens.peers.benchmark import PEER_GROUP
 from peerlens.sources.versioned_table import VersionedTable
-from peerlens.streaming.runner import COMPACT_AFTER, start
+from peerlens.streaming.runner import COMPACT_AFTER, start_batches
 
 
 def monitor_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -32,4 +32,4 @@ def monitor_continuously(
             changed.write.format("noop").mode("overwrite").save()
 
     quality = classification_metrics(matched_scores(scores, labels), PEER_GROUP).drop("f1_score")
-    return start(quality.writeStream.outputMode("update").foreachBatch(store), figures.path, every)
+    return start_batches(quality, store, figures.path, every)

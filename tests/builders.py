@@ -22,7 +22,9 @@ HEADER = ",".join(name.title() for name in RAW_COLUMNS)
 
 def arrow_table(rows: Iterable[Mapping | Sequence], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str) -> DataFrame:

@@ -21,13 +21,13 @@ def test_space_separators_are_unicodes():
 
 
 def test_trimming_equals_stripping_the_separators(spark):
-    texts = ["".join(chars) for n in range(5) for chars in itertools.product("  　\taà😀", repeat=n)]
+    texts = ["".join(chars) for n in range(5) for chars in itertools.product(" \u00a0\u3000\taà😀", repeat=n)]
     assert applied(spark, trimmed("text"), texts) == {text: text.strip(SPACE_SEPARATORS) for text in texts}
 
 
 def test_only_finite_decimal_numbers_are_read(spark):
     texts = ["".join(chars) for n in range(5) for chars in itertools.product("10.e-+ \tdF", repeat=n)]
-    texts += ["NaN", "Infinity", "-inf", "0x1p3", "1e999", "1,200", "$5", "1_000", "７", "7\n", " 7", "2.5E+2"]
+    texts += ["NaN", "Infinity", "-inf", "0x1p3", "1e999", "1,200", "$5", "1_000", "７", "7\n", "\u00a07", "2.5E+2"]
     decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
     expected = {t: float(t) if decimal.fullmatch(t) and math.isfinite(float(t)) else None for t in texts}
     assert applied(spark, to_number("text"), texts) == expected
@@ -57,7 +57,7 @@ def test_literals_survive_any_characters(spark):
 
 def test_a_line_is_renamed_decoded_and_typed(spark):
     line = raw_line(
-        " 17 ",
+        " 17\u2003",
         payment=2,
         tot_srvcs="10.5",
         rndrng_prvdr_first_name="  ",

@@ -1,6 +1,5 @@
 """Checking, loading and fingerprinting files. The files, broken ones included, are made up for the tests."""
 
-import csv
 import hashlib
 import itertools
 import logging
@@ -26,7 +25,9 @@ def warehouse(spark, tmp_path):
 
 
 def loaded(warehouse, *columns):
-    return sorted(tuple(row) for row in warehouse.raw.read().select(*columns or ["source_file", "rndrng_npi"]).collect())
+    return sorted(
+        tuple(row) for row in warehouse.raw.read().select(*columns or ["source_file", "rndrng_npi"]).collect()
+    )
 
 
 def count_fields(line):
@@ -56,7 +57,7 @@ def test_every_short_line_is_judged_like_a_strict_reader_would(spark):
 
 def test_awkward_fields_survive_a_round_trip(spark, warehouse):
     texts = ["".join(chars) for n in range(5) for chars in itertools.product('é," \\#', repeat=n)]
-    texts += ['"' * 20_000, "x," * 100_000, "null", "\t", "\0", "a\0\"\0", "﻿a", " "]
+    texts += ['"' * 20_000, "x," * 100_000, "null", "\t", "\0", "a\0\"\0", "\ufeffa", "\u2028"]
     lines = [raw_line(text, hcpcs_desc=text, avg_mdcr_stdzd_amt=text) for text in texts]
     load(warehouse.raw, deliveries(spark, Landing(1, "a.csv", lines)))
     stored = warehouse.raw.read().select("rndrng_npi", "hcpcs_desc", "avg_mdcr_stdzd_amt")
@@ -109,7 +110,9 @@ def test_checksums_span_batches_and_the_manifest_is_upserted(spark, warehouse):
     landings = Landing(1, "a.csv", lines, header="h"), Landing(2, "b.csv", ["old"]), Landing(3, "c.csv", header=None)
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         manifest.record(warehouse.manifest, deliveries(spark, *landings))
-    manifest.record(warehouse.manifest, deliveries(spark, Landing(4, "b.csv", ["only"], header=None)))
+    manifest.record(
+        warehouse.manifest, deliveries(spark, Landing(4, "b.csv", ["only"], header=None), Landing(0, "a.csv"))
+    )
     contents = {"a.csv": ("\n".join(["h", *lines, ""]).encode(), 26), "b.csv": (b"only\n", 0), "c.csv": (b"", 0)}
     assert_same_rows(
         warehouse.manifest.read().select("source_file", "file_size_bytes", "sha256", "row_count").collect(),
@@ -120,7 +123,7 @@ def test_checksums_span_batches_and_the_manifest_is_upserted(spark, warehouse):
 def test_stored_files_are_numbered_across_splits_and_hashed_as_they_are(spark, warehouse, tmp_path):
     rows = [csv_line(raw_line(n)) for n in range(300)]
     contents = {
-        "by hand [1] 100%.csv": ("﻿" + "\r\n".join([HEADER, *rows])).encode(),
+        "by hand [1] 100%.csv": ("\ufeff" + "\r\n".join([HEADER, *rows])).encode(),
         "broken é.csv": "\n".join([HEADER, *rows[:250], "cut,off", *rows[250:], ""]).encode(),
         "nothing.csv": b"",
     }
@@ -131,7 +134,9 @@ def test_stored_files_are_numbered_across_splits_and_hashed_as_they_are(spark, w
         verdicts = check(files).select("status", "first_bad_line_no").collect()
         load(warehouse.raw, files)
     assert_same_rows(verdicts, [("ok", None), ("bad_lines", 251), ("no_header", None)])
-    assert loaded(warehouse, "rndrng_npi", "source_year", "source_vintage") == sorted((str(n), 2024, "v2") for n in range(300))
+    assert loaded(warehouse, "rndrng_npi", "source_year", "source_vintage") == sorted(
+        (str(n), 2024, "v2") for n in range(300)
+    )
     assert_same_rows(
         manifest.manifest_entries(files).select("source_file", "sha256", "row_count").collect(),
         [(name, hashlib.sha256(data).hexdigest(), n) for (name, data), n in zip(contents.items(), (300, 301, 0))],

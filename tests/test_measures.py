@@ -23,7 +23,8 @@ def star(spark, tmp_path_factory):
 
 def test_a_filter_reaches_only_related_facts(star):
     measures = ["total_payments", "state_payments", "specialty_payments", "procedure_payments"]
-    assert evaluate(star, measures, filters={"state_code": ["NV"], "hcpcs_code": ["99213"]}).first() == (40, 40, 980, 940)
+    filters = {"state_code": ["NV"], "hcpcs_code": ["99213"]}
+    assert evaluate(star, measures, filters=filters).first() == (40, 40, 980, 940)
 
 
 def test_unlisted_states_form_the_null_group_but_match_no_filter(star):

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from peerlens.ml import metrics, models, queries, training
+from peerlens.ml import metrics, queries, training
 from peerlens.ml.features import FEATURE_SOURCES, payment_features, temporal_split
 from peerlens.ml.specs import HIGH_COST_MODEL, PAYMENT_MODEL, Boosting
 from peerlens.plans.derived import SharedTotals
@@ -92,7 +92,7 @@ def test_the_fit_is_repeatable_and_ignores_the_latest_year(spark, tmp_path):
 
 def test_null_features_and_unseen_categories_are_scored(spark, tmp_path):
     unknown = dict.fromkeys(["rndrng_prvdr_ent_cd", "rndrng_prvdr_ruca", "rndrng_prvdr_mdcr_prtcptg_ind"])
-    lines = [{**line, **unknown, "rndrng_prvdr_state_abrvtn": f"S{n}"} for n, line in enumerate(peer_group([7] * 30, year=2022))]
+    lines = [raw_line(n, 2022, rndrng_prvdr_state_abrvtn=f"S{n}", **unknown) for n in range(30)]
     lines += peer_group(range(1, 31), specialty="New")
     for model in training.train_both(TableStore(spark, str(tmp_path)), provider_year(spark, lines), FEW_TREES):
         assert model.predictions.dropna().count() == 30

@@ -63,11 +63,15 @@ def test_running_totals(spark, any_group_size, keys):
     numbers = spark.range(100).selectExpr("id", "id % 2 AS parity")
     totals = running_totals(numbers, keys, [F.desc("id")], ["id"]).select("id", "running_id", "total_id")
     step = 2 if keys else 1
-    assert_same_rows(totals.collect(), [(n, sum(range(n, 100, step)), sum(range(n % step, 100, step))) for n in range(100)])
+    assert_same_rows(
+        totals.collect(), [(n, sum(range(n, 100, step)), sum(range(n % step, 100, step))) for n in range(100)]
+    )
 
 
 def test_change_bridges_a_gap_but_calendar_growth_does_not(spark):
-    panel = frame(spark, [("a", 2018, 0), ("a", 2019, 100), ("a", 2021, 150), ("a", 2022, 75)], "id string, year int, x int")
+    panel = frame(
+        spark, [("a", 2018, 0), ("a", 2019, 100), ("a", 2021, 150), ("a", 2022, 75)], "id string, year int, x int"
+    )
     both = with_calendar_growth(with_change(panel, ["id"], "year", {"x": "x"}), ["id"], "year", {"growth": "x"})
     assert_same_rows(
         both.drop("id", "x").collect(),
@@ -82,13 +86,19 @@ def test_latest_known_passes_over_nulls(spark):
 
 def test_histogram_keeps_empty_bins_and_closes_the_last(spark):
     values = frame(spark, [[0.0], [1.0], [8.0], [None]], "x double")
-    assert_same_rows(histogram(values, "x", 4).collect(), [(0, 0.0, 2.0, 2), (1, 2.0, 4.0, 0), (2, 4.0, 6.0, 0), (3, 6.0, 8.0, 1)])
-    assert_same_rows(histogram(values, "x", 3, logarithmic=True).collect(), [(0, 1.0, 2.0, 1), (1, 2.0, 4.0, 0), (2, 4.0, 8.0, 1)])
+    assert_same_rows(
+        histogram(values, "x", 4).collect(), [(0, 0.0, 2.0, 2), (1, 2.0, 4.0, 0), (2, 4.0, 6.0, 0), (3, 6.0, 8.0, 1)]
+    )
+    assert_same_rows(
+        histogram(values, "x", 3, logarithmic=True).collect(), [(0, 1.0, 2.0, 1), (1, 2.0, 4.0, 0), (2, 4.0, 8.0, 1)]
+    )
     assert histogram(values.where("x = 1"), "x", 4).isEmpty()
 
 
 def test_describe_names_the_least_of_tied_values_and_keeps_empty_columns(spark):
-    rows = frame(spark, [("b", None, 2.0, None), ("a", None, None, None)], "c string, no_c string, x double, no_x double")
+    rows = frame(
+        spark, [("b", None, 2.0, None), ("a", None, None, None)], "c string, no_c string, x double, no_x double"
+    )
     assert_same_rows(
         describe(rows, ["c", "no_c"], ["x", "no_x"]).collect(),
         [
@@ -102,7 +112,9 @@ def test_describe_names_the_least_of_tied_values_and_keeps_empty_columns(spark):
 
 def test_correlations_drop_nulls_per_pair_and_survive_constants(spark):
     values = [(1.0, 6.0, 0.1, None), (2.0, 4.0, 0.1, None), (3.0, 2.0, 0.1, None), (9.0, None, None, None)]
-    matrix = correlations(frame(spark, values, "a double, b double, flat double, gone double"), ["a", "b", "flat", "gone"])
+    matrix = correlations(
+        frame(spark, values, "a double, b double, flat double, gone double"), ["a", "b", "flat", "gone"]
+    )
     assert matrix.count() == 16
     assert_same_rows(
         matrix.where("feature_b = 'a'").drop("feature_b").collect(),

@@ -44,7 +44,9 @@ def test_without_spread_there_is_no_z_and_no_count(spark):
 
 def test_a_small_group_keeps_its_rows_without_statistics(spark):
     tables = benchmarked(spark, peer_group([*range(1, 29), 1000]))
-    rows = tables.fact_provider_year.select("benchmark_reliable", "robust_z_payment_per_beneficiary", "is_high_cost_outlier")
+    rows = tables.fact_provider_year.select(
+        "benchmark_reliable", "robust_z_payment_per_beneficiary", "is_high_cost_outlier"
+    )
     assert rows.collect() == [(False, None, False)] * 29
 
 
@@ -111,7 +113,8 @@ def sketched_dir(request, spark, data_dir, tmp_path_factory):
 
 
 def test_estimated_peer_stats_keep_their_bounds(spark, sketched_dir):
-    costs = defined("peer_costs", sketched_dir).to_pandas().groupby(["provider_specialty", "source_year", "metric"])["cost"]
+    peers = defined("peer_costs", sketched_dir).to_pandas()
+    costs = peers.groupby(["provider_specialty", "source_year", "metric"])["cost"]
     rows = queries.approx_peer_stats(spark, sketched_dir).collect()
     assert len(rows) == costs.ngroups
     for row in rows:

@@ -22,7 +22,8 @@ def operators(plan):
 
 
 def columns_read(plan):
-    return {field.partition(":")[0] for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for field in schema.split(",")}
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    return {field.partition(":")[0] for schema in schemas for field in schema.split(",")}
 
 
 def test_cleaning_is_a_plain_projection(spark, data_dir, plan_of):
@@ -51,6 +52,8 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("report_provider_procedure_mix"))
 
 
-@pytest.mark.parametrize("query", ["measures_by_selection", "report_overview", "threshold_sweep", "feature_correlations"])
+@pytest.mark.parametrize(
+    "query", ["measures_by_selection", "report_overview", "threshold_sweep", "feature_correlations"]
+)
 def test_no_rows_are_paired_up_or_sent_to_python(plan_of, query):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", " ".join(operators(plan_of(query))))

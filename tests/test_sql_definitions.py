@@ -52,7 +52,7 @@ def awkward_dir(spark, tmp_path_factory):
         *peer_group([5] * 29 + [50], specialty=""),
         *peer_group([7] * 30, specialty="Flat", year=2022),
         *peer_group([3, 4], specialty="cardiology"),
-        *[raw_line("twice", rndrng_prvdr_state_abrvtn=" xx ", hcpcs_cd="J1", hcpcs_drug_ind="Y")] * 2,
+        *[raw_line("twice", rndrng_prvdr_state_abrvtn=" xx\u00a0", hcpcs_cd="J1", hcpcs_drug_ind="Y")] * 2,
         raw_line(" ", 2019, hcpcs_cd="", rndrng_prvdr_state_abrvtn=" ", place_of_srvc=None),
         raw_line("blank", payment=None, tot_benes="*", tot_srvcs=None, hcpcs_cd="0", hcpcs_desc=None, **nothing),
         raw_line("blank", 2022, payment=0, tot_benes="0", rndrng_prvdr_last_org_name="O'Example \\ ${x}"),

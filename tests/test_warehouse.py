@@ -16,7 +16,17 @@ from peerlens.plans.warehouse import Warehouse
 from peerlens.sources.table_store import TableStore
 from peerlens.star.evaluation import evaluate
 from peerlens.star.measures import GROWTH_MEASURES, MEASURES
-from tests.builders import HEADER, Landing, csv_line, deliveries, peer_group, raw_frame, raw_line, write_input, write_landings
+from tests.builders import (
+    HEADER,
+    Landing,
+    csv_line,
+    deliveries,
+    peer_group,
+    raw_frame,
+    raw_line,
+    write_input,
+    write_landings,
+)
 from tests.compare import assert_same_rows, assert_same_table, defined
 
 
@@ -107,7 +117,8 @@ def test_the_refreshed_fact_equals_its_definition(spark, data_dir):
 def test_an_update_rewrites_only_the_touched_providers(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     lines = [raw_line("gap", year, year - 2020) for year in (2021, 2022, 2023)]
-    lines += [raw_line("gone", 2022), raw_line("untouched"), raw_line("split", 2022), raw_line("split", 2022, source_file="late.csv")]
+    lines += [raw_line("gone", 2022), raw_line("untouched")]
+    lines += [raw_line("split", 2022), raw_line("split", 2022, source_file="late.csv")]
     create_if_absent(warehouse.raw, raw_frame(spark, lines))
     update_provider_year(warehouse)
     load(warehouse.raw, deliveries(spark, Landing(1, "2022.csv", [raw_line("fleeting")], year=2022)))
