@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from peerlens.functions.expressions import is_finite, literal
+from peerlens.functions.expressions import literal
 
 # The Unicode space separators (category Zs). A tab is not one of them.
 SPACE_SEPARATORS = " \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
@@ -40,9 +40,9 @@ def to_number(text: str) -> str:
     A cast alone would also accept '5d', '0x1p3' or a padding tab. None of those starts with 1 to 9 and ends in a
     digit, so the usual value is spared the slower check of all its characters.
     """
-    number = f"try_cast({text} AS double)"
     usual = f"{text} >= '1' AND contains(binary('0123456789'), substring(binary({text}), -1))"
-    return rf"if({is_finite(number)} AND ({usual} OR {text} RLIKE r'^[0-9.eE+ -]+\z'), {number}, NULL)"
+    number = rf"try_cast(if({usual} OR {text} RLIKE r'^ *[0-9.eE+-]+ *\z', {text}, NULL) AS double)"
+    return f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))"
 
 
 def to_count(number: str) -> str:

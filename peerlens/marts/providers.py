@@ -1,5 +1,7 @@
 """The provider-year table, from which the peer benchmark, most totals and both models are built."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named
@@ -7,17 +9,17 @@ from peerlens.operators.panel import with_change
 
 PROVIDER_YEAR = ("rendering_npi", "source_year")
 
-# A provider's lines can disagree within a year. Taking the least value keeps the choice repeatable.
-ATTRIBUTES = {
-    "provider_name": "min(provider_last_or_org_name)",
-    "provider_entity_type": "min(provider_entity_type)",
-    "provider_specialty": "min(provider_specialty)",
-    "provider_state": "min(provider_state)",
-    "provider_zip5": "min(provider_zip5)",
-    "provider_ruca_code": "min(provider_ruca_code)",
-    "provider_ruca_desc": "min(provider_ruca_desc)",
-    "is_participating": "min(is_participating)",
-}
+ATTRIBUTES = (
+    "provider_name",
+    "provider_entity_type",
+    "provider_specialty",
+    "provider_state",
+    "provider_zip5",
+    "provider_ruca_code",
+    "provider_ruca_desc",
+    "is_participating",
+)
+SEGMENT_ATTRIBUTES = ("provider_specialty", "provider_state")
 
 # Beneficiaries are summed over lines, so a patient counts once for every procedure received.
 TOTALS = {
@@ -37,36 +39,48 @@ RATIOS = {
 }
 
 
-def provider_totals(lines: DataFrame) -> DataFrame:
+def provider_totals(lines: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """The columns of `provider_year` that depend on one year's lines alone."""
-    totals = lines.groupBy(*PROVIDER_YEAR).agg(
-        *named(
-            **ATTRIBUTES,
-            **TOTALS,
-            provider_avg_payment_per_service_line="avg(avg_payment_amt)",
-            n_near_suppression_lines="count_if(is_near_suppression_threshold)",
-        )
+    # The least of a text column would make Spark sort every line. A provider's lines nearly always agree, so summing
+    # per variant of its attributes first leaves about one row per provider-year, by hash aggregation.
+    sums = {
+        **TOTALS,
+        "price_sum": "sum(avg_payment_amt)",
+        "price_count": "count(avg_payment_amt)",
+        "n_near_suppression_lines": "count_if(is_near_suppression_threshold)",
+    }
+    totals = (
+        lines.withColumnRenamed("provider_last_or_org_name", "provider_name")
+        .groupBy(*PROVIDER_YEAR, *attributes)
+        .agg(*named(**sums))
+        .transform(merge_totals, attributes, list(sums))
     )
     # Counted apart, the codes shuffle three narrow columns instead of dragging every total along with each code,
     # and Spark leaves the join out when nothing reads the count.
     codes = lines.groupBy(*PROVIDER_YEAR).agg(*named(distinct_hcpcs_codes="count(DISTINCT hcpcs_code)"))
     return totals.join(codes, list(PROVIDER_YEAR), "left").selectExpr(
         *PROVIDER_YEAR,
-        *ATTRIBUTES,
+        *attributes,
         "distinct_hcpcs_codes",
         *TOTALS,
-        "provider_avg_payment_per_service_line",
+        "try_divide(price_sum, price_count) AS provider_avg_payment_per_service_line",
         *(f"{sql} AS {name}" for name, sql in RATIOS.items()),
         "n_near_suppression_lines",
     )
 
 
+def merge_totals(parts: DataFrame, attributes: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Combine partial rows of the same provider-year. Of attributes that disagree the least is kept, repeatably."""
+    merged = {**{name: f"min({name})" for name in attributes}, **{name: f"sum({name})" for name in sums}}
+    return parts.groupBy(*PROVIDER_YEAR).agg(*named(**merged))
+
+
 def with_yearly_change(totals: DataFrame) -> DataFrame:
     """Add the change in payment and services since each provider's previous observed year."""
     compared = {"yoy_payment": "provider_total_payment", "yoy_services": "provider_total_services"}
     return with_change(totals, ["rendering_npi"], "source_year", compared)
 
 
-def provider_year(lines: DataFrame) -> DataFrame:
+def provider_year(lines: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """One row per provider and year: attributes, totals, unit costs and the change since the previous year."""
-    return with_yearly_change(provider_totals(lines))
+    return with_yearly_change(provider_totals(lines, attributes))

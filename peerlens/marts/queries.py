@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.marts import approximate, procedures, segments
+from peerlens.marts import approximate, procedures, providers, segments
 from peerlens.plans.derived import LazyTables, SharedTotals
 from peerlens.plans.warehouse import build_cleaned, scratch_warehouse
 from peerlens.sources.inputs import read_input
@@ -15,7 +15,7 @@ def service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's totals per year, with unit costs and the change since its previous year."""
-    return LazyTables(spark, data_dir).provider_year
+    return providers.provider_year(LazyTables(spark, data_dir).service_lines)
 
 
 def provider_service_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def specialty_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending and volume per practice state and year."""
-    return LazyTables(spark, data_dir).fact_state_year
+    return LazyTables(spark, data_dir, ["provider_state"]).fact_state_year
 
 
 def procedure_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def train_models(spark: SparkSession, data_dir: str, boosting: Boosting = DEFAUL
 
 def leakage_audit(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """How far features that restate the payment inflate the payment model's score."""
-    return leakage.leakage_audit(LazyTables(spark, data_dir).provider_year, year)
+    return leakage.leakage_audit(LazyTables(spark, data_dir, ["provider_ruca_code"]).provider_year, year)
 
 
 def fact_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def dim_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dollar error of the stored payment forecasts, per year."""
-    tables = LazyTables(spark, data_dir)
+    tables = LazyTables(spark, data_dir, attributes=[])
     return metrics.regression_metrics(scores.matched_forecasts(tables.input("payment_forecasts"), tables.provider_year))
 
 

@@ -22,8 +22,7 @@ REPORT_YEAR = 2023
 # What nearly every use of the provider-year table reads. It takes three of a line's eight numbers to compute.
 CORE_COLUMNS = (
     *providers.PROVIDER_YEAR,
-    "provider_specialty",
-    "provider_state",
+    *providers.SEGMENT_ATTRIBUTES,
     "provider_total_beneficiaries",
     "provider_total_services",
     "provider_total_payment",
@@ -32,13 +31,20 @@ CORE_COLUMNS = (
 
 
 class LazyTables:
-    """Plans only: Spark reads and computes just the columns that the query ends up using.
+    """Plans only: Spark reads and computes just the figures that the query ends up using.
 
-    Medians and the peer benchmark need a look at the data before they can be planned, so the facts here lack them.
+    Providers carry only the given `attributes`. Medians and the peer benchmark need a look at the data before they
+    can be planned, so the facts here lack them. `raw` replaces the folder's raw table.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, raw: DataFrame | None = None):
-        self.spark, self.data_dir = spark, data_dir
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        attributes: Sequence[str] = providers.SEGMENT_ATTRIBUTES,
+        raw: DataFrame | None = None,
+    ):
+        self.spark, self.data_dir, self.attributes = spark, data_dir, attributes
         self.raw = self.input("raw_service_lines") if raw is None else raw
 
     def input(self, name: str) -> DataFrame:
@@ -53,7 +59,7 @@ class LazyTables:
 
     @cached_property
     def provider_year(self) -> DataFrame:
-        return providers.provider_year(self.service_lines)
+        return providers.provider_year(self.service_lines, self.attributes)
 
     @cached_property
     def fact_provider_year(self) -> DataFrame:
@@ -105,12 +111,12 @@ class SharedTotals(LazyTables):
     """For queries that read the provider-year table repeatedly: it is computed once, with the core and `extra`."""
 
     def __init__(self, spark: SparkSession, data_dir: str, extra: Sequence[str] = (), raw: DataFrame | None = None):
-        super().__init__(spark, data_dir, raw)
         self.columns = {*CORE_COLUMNS, *extra}
+        super().__init__(spark, data_dir, [name for name in providers.ATTRIBUTES if name in self.columns], raw)
 
     @cached_property
     def provider_year(self) -> DataFrame:
-        whole = providers.provider_year(self.service_lines)
+        whole = providers.provider_year(self.service_lines, self.attributes)
         return materialize(whole.selectExpr(*sorted(self.columns, key=whole.columns.index)))
 
 

@@ -33,7 +33,7 @@ def top_groups(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> D
 
 def payment_log_histogram(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The distribution of providers' payments in a year, on a logarithmic scale."""
-    return profiles.payment_histogram(LazyTables(spark, data_dir).provider_year, year)
+    return profiles.payment_histogram(LazyTables(spark, data_dir, attributes=[]).provider_year, year)
 
 
 def benchmark_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

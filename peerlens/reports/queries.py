@@ -27,7 +27,7 @@ def report_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_provider_procedure_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's ten best-paid procedures of the latest year."""
-    return pages.provider_procedure_mix(LazyTables(spark, data_dir))
+    return pages.provider_procedure_mix(LazyTables(spark, data_dir, ["provider_name"]))
 
 
 def report_provider_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def report_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """All state measures over all years, ranked by payments."""
-    return pages.geography_table(LazyTables(spark, data_dir))
+    return pages.geography_table(LazyTables(spark, data_dir, ["provider_state"]))
 
 
 def report_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def report_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_procedure_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each procedure's latest-year payments by the providers' state."""
-    return pages.procedure_geography(LazyTables(spark, data_dir))
+    return pages.procedure_geography(LazyTables(spark, data_dir, ["provider_state"]))
 
 
 def report_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# The JVM never compiles a method of over 8000 bytes. Cleaning every column of a line fuses into a longer one, which
-# runs many times slower than the separate methods that Spark falls back to under this limit.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# For the jobs that write every column of every line.
+WIDE_ROW_SETTINGS = {
+    # The JVM never compiles a method of over 8000 bytes. Cleaning a whole line fuses into a longer one, which runs
+    # many times slower than the separate methods that Spark falls back to under this limit.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task meets only a few years, so it can keep a file open for each instead of sorting its rows by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 DEFAULT_SETTINGS = {
     **WIDE_ROW_SETTINGS,

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.marts.providers import RATIOS, TOTALS
+from peerlens.marts.providers import ATTRIBUTES, RATIOS, TOTALS
 from peerlens.ml.scores import headline_metrics, stored_predictions
 from peerlens.operators.panel import with_calendar_growth
 from peerlens.plans.derived import BenchmarkedTables, LazyTables, SharedTotals
@@ -21,7 +21,7 @@ SPECIALTY_AND_YEAR = ("provider_specialty", "source_year")
 
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's latest known attributes and its first and last year."""
-    return LazyTables(spark, data_dir).dim_provider
+    return LazyTables(spark, data_dir, ATTRIBUTES).dim_provider
 
 
 def dim_hcpcs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +31,13 @@ def dim_hcpcs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states in use, with their region and division."""
-    star = LazyTables(spark, data_dir)
+    star = LazyTables(spark, data_dir, ["provider_state"])
     return tables.dim_geography(star.provider_year, star.input("state_regions"))
 
 
 def small_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the year, specialty and place-of-service slicers."""
-    star = LazyTables(spark, data_dir)
+    star = LazyTables(spark, data_dir, ["provider_specialty"])
     return tables.slicer_members(star.provider_year, star.fact_provider_service_year)
 
 
@@ -124,7 +124,7 @@ def measures_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-year payments, volume and procedures by place of service, provider type and drug flag, and in total."""
     grains = {"detail": ["place_of_service", "provider_entity_type", "is_drug_code"], "total": []}
     measures = ["service_line_payments", "service_line_volume", "distinct_procedures"]
-    table = evaluate_grains(LazyTables(spark, data_dir), measures, grains)
+    table = evaluate_grains(LazyTables(spark, data_dir, ["provider_entity_type"]), measures, grains)
     return table.selectExpr("grain = 'total' AS is_total", "* EXCEPT (grain)")
 
 

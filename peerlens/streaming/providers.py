@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peerlens.functions.expressions import named
 from peerlens.marts.lines import service_lines
-from peerlens.marts.providers import ATTRIBUTES, PROVIDER_YEAR, RATIOS, TOTALS
+from peerlens.marts.providers import PROVIDER_YEAR, RATIOS, SEGMENT_ATTRIBUTES, TOTALS, merge_totals
 from peerlens.operators.combine import union_all
 from peerlens.peers.benchmark import BENEFICIARY_COST, PEER_GROUP, provider_benchmark
 from peerlens.peers.outliers import provider_outliers
@@ -21,7 +21,6 @@ from peerlens.sources.table_store import TableStore
 from peerlens.sources.versioned_table import VersionedTable
 from peerlens.streaming.runner import COMPACT_AFTER, start_batches
 
-PEER_ATTRIBUTES = ("provider_specialty", "provider_state")
 PEER_TOTALS = ("provider_total_beneficiaries", "provider_total_payment")
 
 
@@ -53,8 +52,7 @@ def add_to_totals(totals: VersionedTable, raw: DataFrame, batch_id: int) -> None
     parts = _with_stored_rows(totals, lines.groupBy(*PROVIDER_YEAR).agg(*named(**TOTALS)))
     new_codes = _first_seen_codes(totals, lines, parts[0], batch_id)
     parts.append(new_codes.selectExpr(*PROVIDER_YEAR, "1L AS distinct_hcpcs_codes"))
-    sums = {name: f"sum({name})" for name in ("distinct_hcpcs_codes", *TOTALS)}
-    merged = union_all(parts).groupBy(*PROVIDER_YEAR).agg(*named(**sums)).select("*", *named(**RATIOS))
+    merged = merge_totals(union_all(parts), [], ["distinct_hcpcs_codes", *TOTALS]).select("*", *named(**RATIOS))
     totals.replace(merged, parts[0].select(*PROVIDER_YEAR), batch_id)
 
 
@@ -65,12 +63,7 @@ def update_outliers(outliers: VersionedTable, raw: DataFrame, batch_id: int) ->
     """
     costs = totals_table(outliers.spark, f"{outliers.path}/_peer_costs")
     if costs.latest_version() < batch_id:
-        least = {name: ATTRIBUTES[name] for name in PEER_ATTRIBUTES}
-        added = service_lines(raw).groupBy(*PROVIDER_YEAR).agg(*named(**least, **{n: TOTALS[n] for n in PEER_TOTALS}))
-        parts = _with_stored_rows(costs, added)
-        merged = union_all(parts).groupBy(*PROVIDER_YEAR).agg(*named(**least, **{n: f"sum({n})" for n in PEER_TOTALS}))
-        merged = merged.selectExpr("*", f"{RATIOS[BENEFICIARY_COST]} AS {BENEFICIARY_COST}", f"{batch_id}L AS batch_id")
-        costs.replace(merged, parts[0].select(*PROVIDER_YEAR), batch_id)
+        _add_to_costs(costs, service_lines(raw), batch_id)
     if outliers.latest_version() >= batch_id:
         return
     peers = costs.read()
@@ -83,6 +76,16 @@ def update_outliers(outliers: VersionedTable, raw: DataFrame, batch_id: int) ->
     outliers.replace(_flagged(materialize(peers.join(groups, list(PEER_GROUP), "left_semi"))), groups, batch_id)
 
 
+def _add_to_costs(costs: VersionedTable, lines: DataFrame, batch_id: int) -> None:
+    """Update what the benchmark needs of each provider-year, noting the batch that changed it."""
+    sums = named(**{name: TOTALS[name] for name in PEER_TOTALS})
+    parts = _with_stored_rows(costs, lines.groupBy(*PROVIDER_YEAR, *SEGMENT_ATTRIBUTES).agg(*sums))
+    merged = merge_totals(union_all(parts), SEGMENT_ATTRIBUTES, PEER_TOTALS).selectExpr(
+        "*", f"{RATIOS[BENEFICIARY_COST]} AS {BENEFICIARY_COST}", f"{batch_id}L AS batch_id"
+    )
+    costs.replace(merged, parts[0].select(*PROVIDER_YEAR), batch_id)
+
+
 def _flagged(peers: DataFrame) -> DataFrame:
     return provider_outliers(provider_benchmark(peers, metrics=[BENEFICIARY_COST]))
 
