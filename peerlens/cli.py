@@ -40,6 +40,7 @@ PAGES = {
     "states": pages.geography_table,
     "outliers": pages.outlier_list,
     "procedures": pages.procedure_table,
+    "procedure-specialties": pages.procedure_specialties,
     "procedure-states": pages.procedure_geography,
     "models": pages.model_table,
 }
@@ -57,7 +58,7 @@ def load_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Record and load whole years, from landed deliveries or straight from the catalog's locations."""
-    warehouse, catalog = Warehouse(spark, args.warehouse), spark.read.parquet(args.catalog)
+    warehouse, catalog = Warehouse(spark, args.warehouse), years.read_catalog(spark, args.catalog)
     if args.landing:
         deliveries = read_deliveries(spark, args.landing)
     else:
@@ -163,7 +164,7 @@ OPTIONS = {
     "--export": {"required": True, "help": "the folder of the published star"},
     "--input": {"required": True, "help": "a folder of input tables"},
     "--landing": {"required": True, "help": "a folder with the deliveries and delivery_lines tables"},
-    "--catalog": {"required": True, "help": "a Parquet table of source_year and csv_location"},
+    "--catalog": {"required": True, "help": "a Parquet table or CSV file of source_year and csv_location"},
     "--table": {"required": True, "help": "the folder of the table to keep current"},
     "--year": {"required": True, "type": int},
     "--years": {"required": True, "type": int, "nargs": "+"},

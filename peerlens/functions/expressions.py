@@ -44,4 +44,4 @@ def percentage(part: str, whole: str) -> str:
 
 def is_finite(value: str) -> str:
     """False for infinities and for NaN, which Spark orders above infinity; null for null."""
-    return f"({value} > double('-Infinity') AND {value} < double('Infinity'))"
+    return f"abs({value}) < double('Infinity')"

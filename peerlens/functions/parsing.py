@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from peerlens.functions.expressions import literal
+from peerlens.functions.expressions import is_finite, literal
 
 # The Unicode space separators (category Zs). A tab is not one of them.
 SPACE_SEPARATORS = " \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
@@ -23,9 +23,9 @@ def trimmed(text: str) -> str:
     return f"if({ascii_ends}, {plain}, btrim({text}, '{SPACE_SEPARATORS}'))"
 
 
-def trimmed_or_null(text: str) -> str:
-    """Trimmed text, null when nothing is left."""
-    return f"nullif({trimmed(text)}, '')"
+def blank_to_null(text: str) -> str:
+    """Null in place of the empty text."""
+    return f"if({text} = '', NULL, {text})"
 
 
 def decoded(code: str, labels: Mapping[str, str]) -> str:
@@ -35,14 +35,18 @@ def decoded(code: str, labels: Mapping[str, str]) -> str:
 
 
 def to_number(text: str) -> str:
-    """A finite decimal number with optional sign, exponent and surrounding spaces; null for any other text.
+    """A decimal number with optional sign, exponent and surrounding spaces; null for any other text.
 
-    A cast alone would also accept '5d', '0x1p3' or a padding tab. None of those starts with 1 to 9 and ends in a
-    digit, so the usual value is spared the slower check of all its characters.
+    A cast alone would also accept 'NaN', '5d', '0x1p3' or a padding tab. None of those starts with 1 to 9 and ends
+    in a digit, so the usual value is spared the slower check of all its characters.
     """
     usual = f"{text} >= '1' AND contains(binary('0123456789'), substring(binary({text}), -1))"
-    number = rf"try_cast(if({usual} OR {text} RLIKE r'^ *[0-9.eE+-]+ *\z', {text}, NULL) AS double)"
-    return f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))"
+    return rf"try_cast(if({usual} OR {text} RLIKE r'^ *[0-9.eE+-]+ *\z', {text}, NULL) AS double)"
+
+
+def finite(number: str) -> str:
+    """Null in place of the infinity that a number too large for a double is read as."""
+    return f"if({is_finite(number)}, {number}, NULL)"
 
 
 def to_count(number: str) -> str:

@@ -34,19 +34,24 @@ class StoredDeliveries(Deliveries):
 def read_csv_files(spark: SparkSession, files: Sequence[CsvFile]) -> Deliveries:
     """The files as deliveries that land now, in the given order. Lines are numbered from 1 after the header.
 
-    Spark reads a large file in many splits. A first pass counts the lines of each split, which turns a line's
-    place in its split into its number in the file without moving any line.
+    Spark reads a large file in many splits, and need not cut it the same way twice. So the lines are staged once with
+    their split and their place in it, which also ensures that what is loaded is what was checked. Counting the lines
+    of each split then turns places into line numbers, without a sort.
     """
+    if folders := [file.path for file in files if filesystem.is_directory(spark, file.path)]:
+        raise IsADirectoryError(", ".join(folders))
     rows = [
         (number, file.year, file.path, file.vintage, filesystem.file_uri(spark, file.path))
         for number, file in enumerate(files, 1)
     ]
     listed = small_table(spark, rows, LISTING_SCHEMA)
-    text = spark.read.text([filesystem.escape_glob(path) for path in {file.path for file in files}]).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "value AS line_text",
+    text = materialize(
+        spark.read.text([filesystem.escape_glob(path) for path in {file.path for file in files}]).selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS place",
+            "value AS line_text",
+        )
     )
     splits = materialize(
         text.groupBy("uri", "split")

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.functions.expressions import named
 from peerlens.ingest.csv_files import CsvFile
@@ -22,6 +22,12 @@ log = logging.getLogger(__name__)
 RELEASE_NAME = r"regexp_replace(substring_index(csv_location, '/', -1), r'\.[^.]*\z', '')"
 
 
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """A catalog kept as a Parquet table or, to be edited by hand, as a headed CSV file."""
+    catalog = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
+    return catalog.selectExpr("int(source_year) AS source_year", "csv_location")
+
+
 def releases(catalog: DataFrame, years: Iterable[int]) -> list[CsvFile]:
     """The catalog's file for each of the years that it lists, in order. The vintage is the file's stem."""
     listed = catalog.where(catalog["source_year"].isin(*years)).selectExpr("csv_location", "source_year", RELEASE_NAME)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from peerlens.functions.parsing import decoded, to_count, to_number, trimmed, trimmed_or_null
+from peerlens.functions.parsing import blank_to_null, decoded, finite, to_count, to_number, trimmed
 from peerlens.operators.panel import latest_period
 
 # The publisher withholds lines with fewer beneficiaries than this.
@@ -39,30 +39,40 @@ def service_lines(raw: DataFrame, suppression_threshold: int = SUPPRESSION_THRES
     Amounts are published as averages per service, so a line's payment is estimated as services times average
     payment. The estimate uses the services as published, which can be fractional; the count column is rounded.
     """
+    # Whatever is used twice below is computed here, once.
     parsed = raw.selectExpr(
         "*",
+        f"{trimmed('rndrng_prvdr_first_name')} AS first_name",
+        f"{trimmed('rndrng_prvdr_mi')} AS initial",
+        f"{trimmed('rndrng_prvdr_crdntls')} AS credentials",
+        f"{trimmed('rndrng_prvdr_st1')} AS address1",
+        f"{trimmed('rndrng_prvdr_st2')} AS address2",
+        f"{to_number('rndrng_prvdr_ruca')} AS rurality",
         f"{to_number('tot_benes')} AS beneficiaries",
         f"{to_number('tot_srvcs')} AS services",
         f"{to_number('tot_bene_day_srvcs')} AS beneficiary_days",
-        f"{to_number('avg_mdcr_pymt_amt')} AS avg_payment_amt",
+        f"{to_number('avg_sbmtd_chrg')} AS charged",
+        f"{to_number('avg_mdcr_alowd_amt')} AS allowed",
+        f"{to_number('avg_mdcr_pymt_amt')} AS paid",
+        f"{to_number('avg_mdcr_stdzd_amt')} AS standardized",
     )
     return parsed.selectExpr(
         f"{trimmed('rndrng_npi')} AS rendering_npi",
         "source_year",
         f"{decoded('rndrng_prvdr_ent_cd', ENTITY_TYPES)} AS provider_entity_type",
         f"{trimmed('rndrng_prvdr_last_org_name')} AS provider_last_or_org_name",
-        f"{trimmed_or_null('rndrng_prvdr_first_name')} AS provider_first_name",
-        f"{trimmed_or_null('rndrng_prvdr_mi')} AS provider_middle_initial",
-        f"{trimmed_or_null('rndrng_prvdr_crdntls')} AS provider_credentials",
+        f"{blank_to_null('first_name')} AS provider_first_name",
+        f"{blank_to_null('initial')} AS provider_middle_initial",
+        f"{blank_to_null('credentials')} AS provider_credentials",
         f"{trimmed('rndrng_prvdr_type')} AS provider_specialty",
         "rndrng_prvdr_mdcr_prtcptg_ind = 'Y' AS is_participating",
-        f"{trimmed_or_null('rndrng_prvdr_st1')} AS provider_address_line1",
-        f"{trimmed_or_null('rndrng_prvdr_st2')} AS provider_address_line2",
+        f"{blank_to_null('address1')} AS provider_address_line1",
+        f"{blank_to_null('address2')} AS provider_address_line2",
         f"{trimmed('rndrng_prvdr_city')} AS provider_city",
         f"upper({trimmed('rndrng_prvdr_state_abrvtn')}) AS provider_state",
         f"{trimmed('rndrng_prvdr_state_fips')} AS provider_state_fips",
         f"{trimmed('rndrng_prvdr_zip5')} AS provider_zip5",
-        f"{to_number('rndrng_prvdr_ruca')} AS provider_ruca_code",
+        f"{finite('rurality')} AS provider_ruca_code",
         f"{trimmed('rndrng_prvdr_ruca_desc')} AS provider_ruca_desc",
         f"{trimmed('rndrng_prvdr_cntry')} AS provider_country",
         f"{trimmed('hcpcs_cd')} AS hcpcs_code",
@@ -72,11 +82,11 @@ def service_lines(raw: DataFrame, suppression_threshold: int = SUPPRESSION_THRES
         f"{to_count('beneficiaries')} AS total_beneficiaries",
         f"{to_count('services')} AS total_services",
         f"{to_count('beneficiary_days')} AS total_bene_day_services",
-        f"{to_number('avg_sbmtd_chrg')} AS avg_submitted_charge",
-        f"{to_number('avg_mdcr_alowd_amt')} AS avg_allowed_amt",
-        "avg_payment_amt",
-        f"{to_number('avg_mdcr_stdzd_amt')} AS avg_standardized_amt",
-        "services * avg_payment_amt AS est_total_payment",
+        f"{finite('charged')} AS avg_submitted_charge",
+        f"{finite('allowed')} AS avg_allowed_amt",
+        f"{finite('paid')} AS avg_payment_amt",
+        f"{finite('standardized')} AS avg_standardized_amt",
+        f"{finite('services')} * {finite('paid')} AS est_total_payment",
         f"{to_count('beneficiaries')} < {suppression_threshold} AS is_near_suppression_threshold",
         "source_file",
         "source_vintage",

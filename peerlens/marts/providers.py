@@ -39,8 +39,14 @@ RATIOS = {
 }
 
 
-def provider_totals(lines: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """The columns of `provider_year` that depend on one year's lines alone."""
+def provider_totals(
+    lines: DataFrame, attributes: Sequence[str] = ATTRIBUTES, only: DataFrame | None = None
+) -> DataFrame:
+    """The columns of `provider_year` that depend on one year's lines alone, for all provider-years or `only` some.
+
+    While `only` is small enough to broadcast, Spark moves that filter down to the lines. Beyond that it filters the
+    totals, since joining the lines themselves would send all of a hot provider's lines to one task.
+    """
     # The least of a text column would make Spark sort every line. A provider's lines nearly always agree, so summing
     # per variant of its attributes first leaves about one row per provider-year, by hash aggregation.
     sums = {
@@ -58,6 +64,8 @@ def provider_totals(lines: DataFrame, attributes: Sequence[str] = ATTRIBUTES) ->
     # Counted apart, the codes shuffle three narrow columns instead of dragging every total along with each code,
     # and Spark leaves the join out when nothing reads the count.
     codes = lines.groupBy(*PROVIDER_YEAR).agg(*named(distinct_hcpcs_codes="count(DISTINCT hcpcs_code)"))
+    if only is not None:
+        totals, codes = (rows.join(only, list(PROVIDER_YEAR), "left_semi") for rows in (totals, codes))
     return totals.join(codes, list(PROVIDER_YEAR), "left").selectExpr(
         *PROVIDER_YEAR,
         *attributes,

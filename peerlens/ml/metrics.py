@@ -32,10 +32,10 @@ def regression_metrics(
     return errors.groupBy(*by).agg(*named(n_rows="count(*)", mae="avg(abs(error))", rmse=f"sqrt({squared})", r2=r2))
 
 
-def classification_metrics(rows: DataFrame, by: Sequence[str] = BY_YEAR, cutoff: float = DECISION_CUTOFF) -> DataFrame:
-    """Confusion counts, precision, recall and F1 at a cutoff, of a batch or a stream."""
+def confusion_counts(rows: DataFrame, by: Sequence[str] = BY_YEAR, cutoff: float = DECISION_CUTOFF) -> DataFrame:
+    """The number of rows and the four cases among them at a cutoff. Counts of disjoint rows add up."""
     flagged = f"predicted_probability >= {cutoff}"
-    counts = rows.groupBy(*by).agg(
+    return rows.groupBy(*by).agg(
         *named(
             n_rows="count(*)",
             true_negatives=f"count_if(actual_label = 0 AND NOT {flagged})",
@@ -44,9 +44,18 @@ def classification_metrics(rows: DataFrame, by: Sequence[str] = BY_YEAR, cutoff:
             true_positives=f"count_if(actual_label = 1 AND {flagged})",
         )
     )
+
+
+def with_scores(counts: DataFrame) -> DataFrame:
+    """Add precision, recall and F1 to `confusion_counts`. Each is 0 where its divisor is."""
     return counts.select("*", *named(**_scores("true_positives + false_positives", "true_positives + false_negatives")))
 
 
+def classification_metrics(rows: DataFrame, by: Sequence[str] = BY_YEAR, cutoff: float = DECISION_CUTOFF) -> DataFrame:
+    """Confusion counts, precision, recall and F1 at a cutoff."""
+    return with_scores(confusion_counts(rows, by, cutoff))
+
+
 def confusion_matrix(rows: DataFrame, class_names: Sequence[str], by: Sequence[str] = BY_YEAR) -> DataFrame:
     """The four confusion counts as rows of actual and predicted class, with their share of the actual class."""
     negative, positive = map(repr, class_names)
@@ -55,7 +64,7 @@ def confusion_matrix(rows: DataFrame, class_names: Sequence[str], by: Sequence[s
                 {positive}, {negative}, false_negatives, false_negatives + true_positives,
                 {positive}, {positive}, true_positives, false_negatives + true_positives"""
     return (
-        classification_metrics(rows, by)
+        confusion_counts(rows, by)
         .selectExpr(*by, f"stack(4, {cells}) AS (actual_class, predicted_class, row_count, class_rows)")
         .selectExpr("* EXCEPT (class_rows)", "try_divide(row_count, class_rows) AS share_of_actual_class")
     )

@@ -24,7 +24,7 @@ def matched_forecasts(forecasts: DataFrame, provider_year: DataFrame) -> DataFra
 
 
 def matched_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """Stored high-cost scores, a batch or a stream, with their `high_cost_labels`."""
+    """Stored high-cost scores with their `high_cost_labels`."""
     matched = _usable(scores, "predicted_probability").join(labels, list(PROVIDER_YEAR))
     return matched.selectExpr("*", f"int(predicted_probability >= {DECISION_CUTOFF}) AS predicted_label")
 

@@ -42,7 +42,7 @@ def _recomputed(stored: DataFrame, lines: DataFrame, stale: DataFrame) -> DataFr
     just get new yearly changes.
     """
     years = [row[0] for row in stale.select("source_year").distinct().collect()]
-    fresh = provider_totals(lines.where(lines["source_year"].isin(years)).join(stale, list(PROVIDER_YEAR), "left_semi"))
+    fresh = provider_totals(lines.where(lines["source_year"].isin(years)), only=stale)
     kept = stored.join(stale.select("rendering_npi"), "rendering_npi", "left_semi").join(
         stale, list(PROVIDER_YEAR), "left_anti"
     )

@@ -155,6 +155,11 @@ def procedure_table(star: Star, filters: Filters | None = None, top: int = TOP_S
     )
 
 
+def procedure_specialties(star: Star, filters: Filters | None = None) -> DataFrame:
+    """The selected procedures' latest-year payments by the specialty that billed them."""
+    return evaluate(star, ["mix_payments"], ["provider_specialty"], filters)
+
+
 def procedure_geography(star: Star, filters: Filters | None = None) -> DataFrame:
     """Each procedure's latest-year payments by state. Lines have no state, so they take their provider's latest."""
     payments = evaluate(star, ["service_line_payments"], ["hcpcs_code", "latest_state"], filters)

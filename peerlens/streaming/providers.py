@@ -19,7 +19,10 @@ from peerlens.peers.outliers import provider_outliers
 from peerlens.sources.scratch import materialize
 from peerlens.sources.table_store import TableStore
 from peerlens.sources.versioned_table import VersionedTable
-from peerlens.streaming.runner import COMPACT_AFTER, start_batches
+from peerlens.streaming.runner import start_batches
+
+# A table that changes with every batch is rewritten whole after this many, which keeps its reads cheap.
+COMPACT_AFTER = 16
 
 PEER_TOTALS = ("provider_total_beneficiaries", "provider_total_payment")
 

@@ -7,9 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from peerlens.sources.scratch import scratch_scope
 
-# A table that changes with every batch is rewritten whole after this many, which keeps its reads cheap.
-COMPACT_AFTER = 16
-
 
 def start(writer: DataStreamWriter, table_path: str, every: str | None) -> StreamingQuery:
     """Run a batch at an interval such as '5 minutes'; without one, process what has arrived and stop."""

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from peerlens.ml.metrics import classification_metrics
-from peerlens.ml.scores import matched_scores
+from peerlens.functions.expressions import is_finite, named
+from peerlens.marts.providers import PROVIDER_YEAR
+from peerlens.ml.metrics import confusion_counts, with_scores
+from peerlens.operators.combine import union_all
 from peerlens.peers.benchmark import PEER_GROUP
+from peerlens.sources.scratch import materialize
 from peerlens.sources.versioned_table import VersionedTable
-from peerlens.streaming.runner import COMPACT_AFTER, start_batches
+from peerlens.streaming.runner import start_batches
 
 
 def monitor_table(spark: SparkSession, path: str) -> VersionedTable:
     """The model's quality figures, one row per specialty and year."""
-    return VersionedTable(spark, path, PEER_GROUP, COMPACT_AFTER)
+    return VersionedTable(spark, path, PEER_GROUP)
 
 
 def monitor_continuously(
@@ -20,16 +23,29 @@ def monitor_continuously(
 ) -> StreamingQuery:
     """Keep confusion counts, precision and recall per specialty and year in `figures`.
 
-    `labels` is a stored table of `high_cost_labels`. A repeated score must be recognized however late it comes, so
-    Spark's state holds one key per scored provider-year, spread evenly over the cluster.
+    `labels` is a stored table of `high_cost_labels`. Each batch's new scores are counted and added to the figures.
     """
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if figures.latest_version() < batch_id:
-            figures.upsert(changed, batch_id)
-        else:
-            # A replayed batch is stored already, but Spark saves its state only if all its rows are computed.
-            changed.write.format("noop").mode("overwrite").save()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Spark saves a batch's state only once all its rows are computed, so this is done for a replayed one too.
+        new_scores = materialize(batch)
+        if figures.latest_version() >= batch_id:
+            return
+        counts = confusion_counts(new_scores.join(labels, list(PROVIDER_YEAR)), PEER_GROUP)
+        if figures.exists():
+            sums = {name: f"sum({name})" for name in counts.columns if name not in PEER_GROUP}
+            counts = union_all([counts, figures.read()]).groupBy(*PEER_GROUP).agg(*named(**sums))
+        figures.reset(with_scores(counts).drop("f1_score"), batch_id)
 
-    quality = classification_metrics(matched_scores(scores, labels), PEER_GROUP).drop("f1_score")
-    return start_batches(quality, store, figures.path, every)
+    return start_batches(_first_arrivals(scores), add, figures.path, every)
+
+
+def _first_arrivals(scores: DataFrame) -> DataFrame:
+    """Each provider-year's finite score, in the batch that first brings it, however late it comes again.
+
+    A streaming `dropDuplicates` would send all copies of a score to one task; an aggregate combines them first.
+    `current_timestamp()` is the batch's time, so a key whose earliest and latest times differ has been seen before.
+    """
+    seen = named(predicted_probability="max(predicted_probability)", is_new="min(arrived) = max(arrived)")
+    stamped = scores.where(is_finite("predicted_probability")).selectExpr("*", "current_timestamp() AS arrived")
+    return stamped.groupBy(*PROVIDER_YEAR).agg(*seen).where("is_new").drop("is_new")

@@ -7,7 +7,7 @@ import sys
 import unicodedata
 
 from peerlens.functions.expressions import literal
-from peerlens.functions.parsing import SPACE_SEPARATORS, to_count, to_number, trimmed
+from peerlens.functions.parsing import SPACE_SEPARATORS, finite, to_count, to_number, trimmed
 from peerlens.marts.lines import service_lines
 from tests.builders import frame, raw_frame, raw_line
 
@@ -30,7 +30,7 @@ def test_only_finite_decimal_numbers_are_read(spark):
     texts += ["NaN", "Infinity", "-inf", "0x1p3", "1e999", "1,200", "$5", "1_000", "７", "7\n", "\u00a07", "2.5E+2"]
     decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
     expected = {t: float(t) if decimal.fullmatch(t) and math.isfinite(float(t)) else None for t in texts}
-    assert applied(spark, to_number("text"), texts) == expected
+    assert applied(spark, finite(to_number("text")), texts) == expected
 
 
 def test_counts_round_half_away_from_zero_within_the_int_range(spark):

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from peerlens.catalog import all_queries
+from peerlens.marts.providers import provider_totals
 from peerlens.plans.derived import LazyTables
+from peerlens.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -57,3 +59,9 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of):
 )
 def test_no_rows_are_paired_up_or_sent_to_python(plan_of, query):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", " ".join(operators(plan_of(query))))
+
+
+def test_a_few_stale_providers_are_picked_out_before_any_aggregate(spark, data_dir, plan_of):
+    stale = materialize(spark.range(1).selectExpr("'1' AS rendering_npi", "2023 AS source_year"))
+    plan = operators(plan_of(provider_totals(LazyTables(spark, data_dir).service_lines, only=stale)))
+    assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")

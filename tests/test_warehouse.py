@@ -105,8 +105,9 @@ def test_a_rejected_file_fails_the_command(spark, tmp_path):
     assert run(f"load {tmp_path}/short.csv --year 2023 --warehouse {tmp_path}/warehouse") == 1
 
 
-def test_only_unknown_years_load_nothing(spark, site, tmp_path):
-    assert run(f"ingest --years 1999 --catalog {site}/source_catalog.parquet --warehouse {tmp_path}") == 0
+def test_only_unknown_years_load_nothing(spark, tmp_path):
+    (tmp_path / "catalog.csv").write_text("source_year,csv_location\n2023,elsewhere.csv\n")
+    assert run(f"ingest --years 1999 --catalog {tmp_path}/catalog.csv --warehouse {tmp_path}") == 0
     assert Warehouse(spark, str(tmp_path)).raw.read().isEmpty()
 
 
