@@ -44,7 +44,13 @@ PAGES = {
     "procedure-states": pages.procedure_geography,
     "models": pages.model_table,
 }
-STREAMS = ("raw", "cleaned", "totals", "outliers", "score-quality")
+STREAM_INPUTS = {
+    "raw": "deliveries",
+    "cleaned": "raw_service_lines",
+    "totals": "raw_service_lines",
+    "outliers": "raw_service_lines",
+    "score-quality": "high_cost_scores",
+}
 SHOWN_ROWS = 50
 
 
@@ -124,29 +130,31 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return PAGES[args.page](TableStore(spark, args.export), _filters(args))
 
 
-def stream(spark: SparkSession, args: Namespace) -> None:
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from arriving input files. A restart resumes where the last run stopped."""
-    arriving = partial(stream_input, spark, args.input, files_per_batch=args.files_per_batch)
+    arriving = stream_input(spark, args.input, STREAM_INPUTS[args.stream], args.files_per_batch)
     match args.stream:
+        case "cleaned":
+            layers.clean_continuously(arriving, args.table, args.every).awaitTermination()
+            return layers.read_cleaned(spark, args.table)
         case "raw":
             read_lines = partial(read_input, spark, args.input, "delivery_lines")
             table = loader.raw_table(spark, args.table)
-            query = layers.load_continuously(arriving("deliveries"), read_lines, table, args.every)
-        case "cleaned":
-            query = layers.clean_continuously(arriving("raw_service_lines"), args.table, args.every)
+            query = layers.load_continuously(arriving, read_lines, table, args.every)
         case "totals":
             table = providers.totals_table(spark, args.table)
-            query = providers.total_continuously(arriving("raw_service_lines"), table, args.every)
+            query = providers.total_continuously(arriving, table, args.every)
         case "outliers":
             table = providers.outliers_table(spark, args.table)
-            query = providers.flag_continuously(arriving("raw_service_lines"), table, args.every)
+            query = providers.flag_continuously(arriving, table, args.every)
         case _:
             if not args.warehouse:
                 raise SystemExit("score-quality needs --warehouse for the true labels")
             labels = materialize(high_cost_labels(Warehouse(spark, args.warehouse)["provider_year"]))
             table = scores.monitor_table(spark, args.table)
-            query = scores.monitor_continuously(arriving("high_cost_scores"), labels, table, args.every)
+            query = scores.monitor_continuously(arriving, labels, table, args.every)
     query.awaitTermination()
+    return table.read()
 
 
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -159,7 +167,7 @@ OPTIONS = {
     "measures": {"nargs": "+", "help": "names from peerlens.star.measures"},
     "model": {"choices": MODELS},
     "page": {"choices": PAGES},
-    "stream": {"choices": STREAMS},
+    "stream": {"choices": STREAM_INPUTS},
     "--warehouse": {"required": True, "help": "the warehouse folder"},
     "--export": {"required": True, "help": "the folder of the published star"},
     "--input": {"required": True, "help": "a folder of input tables"},
@@ -206,7 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh", refresh_all, "--landing", "--warehouse", "--export", "--state-regions", "--trees")
     add("measure", measure, "measures", "--by", "--filter", "--export", "--output")
     add("report", report, "page", "--filter", "--export", "--output")
-    streaming = add("stream", stream, "stream", "--input", "--table", "--every", "--files-per-batch")
+    streaming = add("stream", stream, "stream", "--input", "--table", "--every", "--files-per-batch", "--output")
     streaming.add_argument("--warehouse", help="for score-quality: the warehouse that has the true labels")
     add("query", run_query, "--input", "--output").add_argument("name", choices=sorted(all_queries()))
     return parser
@@ -218,8 +226,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("peerlens").setLevel(logging.INFO)
     result = args.run(build_session(), args)
-    if result is None:
-        return 0
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -1,9 +1,12 @@
 """The cleaned layer: one typed row for every raw row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from peerlens.functions.parsing import blank_to_null, decoded, finite, to_count, to_number, trimmed
 from peerlens.operators.panel import latest_period
+from peerlens.sources.inputs import small_table
+from peerlens.sources.schemas import RAW_SCHEMA
 
 # The publisher withholds lines with fewer beneficiaries than this.
 SUPPRESSION_THRESHOLD = 11
@@ -94,6 +97,11 @@ def service_lines(raw: DataFrame, suppression_threshold: int = SUPPRESSION_THRES
     )
 
 
+def cleaned_schema(spark: SparkSession) -> StructType:
+    """The schema of `service_lines`, for reading a stored copy that is partitioned or empty."""
+    return service_lines(small_table(spark, [], RAW_SCHEMA)).schema
+
+
 def provider_service_latest(lines: DataFrame) -> DataFrame:
     """Line-level detail of the latest loaded year, for drill-through in reports."""
     return latest_period(lines.selectExpr(*DETAIL_COLUMNS), "source_year")

@@ -53,7 +53,7 @@ def robust_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
         return _with_window_statistics(groups, keys, columns, levels).drop(*columns).dropDuplicates(list(keys))
 
     def hot(groups: DataFrame) -> DataFrame:
-        return _hot_statistics(groups, keys, columns, levels).drop(*(f"{name}_count" for name in columns))
+        return hot_group_statistics(groups, keys, columns, levels).drop(*(f"{name}_count" for name in columns))
 
     return by_group_size(rows.select(*keys, *columns), keys, ordinary, hot)
 
@@ -75,7 +75,7 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], lev
         summary, *ranks = concurrently(
             groups.sparkSession,
             [
-                lambda: materialize(_hot_statistics(groups, keys, columns, levels)),
+                lambda: materialize(hot_group_statistics(groups, keys, columns, levels)),
                 *(partial(_ranks_of_values, groups, keys, name) for name in columns),
             ],
         )
@@ -89,6 +89,27 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], lev
     return by_group_size(rows, keys, ordinary, hot)
 
 
+def hot_group_statistics(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels | None
+) -> DataFrame:
+    """`robust_statistics` of groups known to be hot, plus each `<column>_count`. Without `levels`, the counts only."""
+    counts = {f"{name}_count": f"count({name})" for name in columns}
+    sizes = rows.groupBy(*keys).agg(*named(group_size="count(*)", **counts))
+    if not levels:
+        return sizes
+    series = [*keys, "_column"]
+    values = melt(rows, keys, columns, "_column", "double")
+    quantiles = materialize(_select_quantiles(values, series, levels))
+    deviations = join_null_safe(values, quantiles, series).selectExpr(*series, "abs(value - p50) AS value")
+    mads = _select_quantiles(deviations, series, {"mad": 0.5})
+    widened = {
+        f"{name}_{statistic}": f"max({statistic}) FILTER (WHERE _column = '{name}')"
+        for name in columns
+        for statistic in (*levels, "mad")
+    }
+    return side_by_side([sizes, union_all([quantiles, mads]).groupBy(*keys).agg(*named(**widened))], keys)
+
+
 def _with_window_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels) -> DataFrame:
     """The statistics of ordinary groups on each of their rows. All windows share one shuffle."""
     group = over(keys)
@@ -108,25 +129,6 @@ def _with_window_statistics(rows: DataFrame, keys: Sequence[str], columns: Seque
     )
 
 
-def _hot_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels | None) -> DataFrame:
-    """One row per hot group: its size, each `<column>_count` of values and, with `levels`, the statistics."""
-    counts = {f"{name}_count": f"count({name})" for name in columns}
-    sizes = rows.groupBy(*keys).agg(*named(group_size="count(*)", **counts))
-    if not levels:
-        return sizes
-    series = [*keys, "_column"]
-    values = melt(rows, keys, columns, "_column", "double")
-    quantiles = materialize(_select_quantiles(values, series, levels))
-    deviations = join_null_safe(values, quantiles, series).selectExpr(*series, "abs(value - p50) AS value")
-    mads = _select_quantiles(deviations, series, {"mad": 0.5})
-    widened = {
-        f"{name}_{statistic}": f"max({statistic}) FILTER (WHERE _column = '{name}')"
-        for name in columns
-        for statistic in (*levels, "mad")
-    }
-    return side_by_side([sizes, union_all([quantiles, mads]).groupBy(*keys).agg(*named(**widened))], keys)
-
-
 def _select_quantiles(rows: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
     """Quantiles of `value` in two scans, without sorting or shuffling the group.
 

@@ -15,7 +15,7 @@ from peerlens.functions.expressions import literal
 from peerlens.marts.providers import PROVIDER_YEAR
 from peerlens.operators.combine import union_all
 from peerlens.operators.hot_groups import by_group_size
-from peerlens.operators.order_statistics import MEDIAN, robust_statistics
+from peerlens.operators.order_statistics import MEDIAN, hot_group_statistics
 from peerlens.peers.benchmark import BENEFICIARY_COST, IS_PEER, MIN_PEERS, PEER_GROUP, ROBUST_Z_SCALE, robust_z
 from peerlens.peers.outliers import DEFAULT_RULES, DISCLAIMER_COLUMN
 from peerlens.sources.scratch import materialize
@@ -77,7 +77,7 @@ def _peel_across_cluster(members: DataFrame, cutoff: float, min_peers: int) -> D
     median, mad = f"{BENEFICIARY_COST}_p50", f"{BENEFICIARY_COST}_mad"
     remaining, removals = members, []
     for number in count(1):
-        groups = robust_statistics(remaining, PEER_GROUP, [BENEFICIARY_COST], MEDIAN)
+        groups = hot_group_statistics(remaining, PEER_GROUP, [BENEFICIARY_COST], MEDIAN)
         scored = remaining.join(materialize(groups.where(f"group_size >= {min_peers}")), list(PEER_GROUP)).selectExpr(
             *MEMBER_COLUMNS,
             f"{number} AS removal_round",

@@ -12,15 +12,14 @@ from pyspark.sql.types import StructType
 
 from peerlens.ingest.loader import create_if_absent, raw_table
 from peerlens.ingest.manifest import manifest_table
-from peerlens.marts.lines import provider_service_latest, service_lines
+from peerlens.marts.lines import cleaned_schema, provider_service_latest, service_lines
 from peerlens.marts.procedures import procedure_specialty_mix, procedure_year
 from peerlens.marts.providers import provider_year
 from peerlens.marts.segments import specialty_year, state_year
 from peerlens.peers.benchmark import provider_benchmark
 from peerlens.peers.outliers import provider_outliers
 from peerlens.session import WIDE_ROW_SETTINGS, concurrently, using_settings
-from peerlens.sources.inputs import read_input, small_table
-from peerlens.sources.schemas import RAW_SCHEMA
+from peerlens.sources.inputs import read_input
 from peerlens.sources.scratch import scratch_dir
 from peerlens.sources.table_store import TableStore, row_counts
 from peerlens.sources.versioned_table import VersionedTable
@@ -60,7 +59,7 @@ class Warehouse(TableStore):
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         if name == CLEANED and schema is None:
-            schema = service_lines(small_table(self.spark, [], RAW_SCHEMA)).schema
+            schema = cleaned_schema(self.spark)
         return super().read(name, schema)
 
 

@@ -9,6 +9,7 @@ side by side, so no fact's rows multiply another's.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import batched
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from peerlens.operators.combine import side_by_side, union_all
 from peerlens.operators.panel import with_calendar_growth
 from peerlens.sources.inputs import small_table
 from peerlens.sources.scratch import materialize
-from peerlens.star.measures import DIMENSIONS, FACT_ATTRIBUTES, GROWTH_MEASURES, MEASURES
+from peerlens.star.measures import DIMENSIONS, DISTINCT_PROVIDERS, FACT_ATTRIBUTES, GROWTH_MEASURES, MEASURES
 
 Filters = Mapping[str, Collection[Scalar] | None]
 Selections = Mapping[int, Filters]
@@ -88,8 +89,7 @@ def evaluate_selections(
     """
     keys = ["selection_id", *by]
     parts = [
-        _rows_by_selection(star, fact, by, selections).groupBy(*keys).agg(*named(**aggregates))
-        for fact, aggregates in _by_fact(measures).items()
+        _per_selection(star, fact, aggregates, by, selections) for fact, aggregates in _by_fact(measures).items()
     ]
     if not by:
         parts.append(small_table(parts[0].sparkSession, [[key] for key in selections], "selection_id bigint"))
@@ -156,15 +156,20 @@ def _condition(filters: Filters) -> str:
     return " AND ".join(tests) or "true"
 
 
-def _rows_by_selection(star: Star, fact: str, by: Sequence[str], selections: Selections) -> DataFrame:
+def _per_selection(
+    star: Star, fact: str, aggregates: Mapping[str, str], by: Sequence[str], selections: Selections
+) -> DataFrame:
     related = {key: _related_filters(fact, filters) for key, filters in selections.items()}
     rows = _with_attributes(star, fact, set(by).union(*related.values()))
+    if any(DISTINCT_PROVIDERS in sql for sql in aggregates.values()):
+        # Bringing each provider's few rows together once is cheaper than shuffling them once per selection.
+        rows = rows.repartition("rendering_npi")
     matches = [f"if({_condition(filters)}, bigint({literal(key)}), NULL)" for key, filters in related.items()]
-    batches = [matches[start : start + SELECTIONS_PER_PASS] for start in range(0, len(matches), SELECTIONS_PER_PASS)]
-    return union_all(
+    matched = union_all(
         rows.selectExpr("*", f"explode(array({', '.join(batch)})) AS selection_id")
-        for batch in batches or [["bigint(NULL)"]]
-    ).where("selection_id IS NOT NULL")
+        for batch in batched(matches or ["bigint(NULL)"], SELECTIONS_PER_PASS)
+    )
+    return matched.where("selection_id IS NOT NULL").groupBy("selection_id", *by).agg(*named(**aggregates))
 
 
 def _by_fact(measures: Iterable[str]) -> dict[str, dict[str, str]]:

@@ -72,9 +72,9 @@ def _on(fact: str, when_empty: str = "NULL", **aggregates: str) -> dict[str, Mea
 
 
 _PAYMENTS = "sum(provider_total_payment)"
-_PROVIDERS = "count(DISTINCT rendering_npi)"
-_BENCHMARKABLE = f"{_PROVIDERS} FILTER (WHERE benchmark_reliable)"
-_HIGH_COST = f"{_PROVIDERS} FILTER (WHERE is_high_cost_outlier)"
+DISTINCT_PROVIDERS = "count(DISTINCT rendering_npi)"
+_BENCHMARKABLE = f"{DISTINCT_PROVIDERS} FILTER (WHERE benchmark_reliable)"
+_HIGH_COST = f"{DISTINCT_PROVIDERS} FILTER (WHERE is_high_cost_outlier)"
 
 # Ratios divide totals; they are never means of ratios. The provider counts of the specialty, state and procedure
 # facts add up yearly counts, so there a provider counts once in every year.
@@ -86,7 +86,7 @@ MEASURES = {
         total_beneficiary_lines="sum(provider_total_beneficiaries)",
         total_submitted_charges="sum(provider_total_submitted_charge)",
         total_allowed_amount="sum(provider_total_allowed_amount)",
-        payment_per_provider=f"try_divide({_PAYMENTS}, {_PROVIDERS})",
+        payment_per_provider=f"try_divide({_PAYMENTS}, {DISTINCT_PROVIDERS})",
         payment_per_beneficiary=f"try_divide({_PAYMENTS}, sum(provider_total_beneficiaries))",
         payment_per_service=f"try_divide({_PAYMENTS}, sum(provider_total_services))",
         payment_to_allowed_ratio=f"try_divide({_PAYMENTS}, sum(provider_total_allowed_amount))",
@@ -99,7 +99,7 @@ MEASURES = {
     **_on(
         "fact_provider_year",
         when_empty="0",
-        provider_count=_PROVIDERS,
+        provider_count=DISTINCT_PROVIDERS,
         benchmarkable_provider_count=_BENCHMARKABLE,
         high_cost_provider_count=_HIGH_COST,
     ),

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlens.ingest.deliveries import Deliveries
 from peerlens.ingest.loader import create_if_absent, load
-from peerlens.marts.lines import service_lines
+from peerlens.marts.lines import cleaned_schema, service_lines
 from peerlens.session import WIDE_ROW_SETTINGS, using_settings
 from peerlens.sources.versioned_table import VersionedTable
 from peerlens.streaming.runner import start, start_batches
@@ -38,3 +38,9 @@ def clean_continuously(raw: DataFrame, path: str, every: str | None = None) -> S
     writer = service_lines(raw).writeStream.format("parquet").partitionBy("source_year").option("path", path)
     with using_settings(raw.sparkSession, WIDE_ROW_SETTINGS):
         return start(writer, path, every)
+
+
+def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that `clean_continuously` has committed."""
+    schema = cleaned_schema(spark)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.ingest.loader import raw_table
-from peerlens.marts.lines import service_lines
 from peerlens.ml.scores import high_cost_labels
 from peerlens.plans.derived import SharedTotals
 from peerlens.sources.inputs import read_input, stream_input
@@ -25,8 +24,7 @@ def stream_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw lines as they are loaded, appending each exactly once."""
     raw, path = stream_input(spark, data_dir, "raw_service_lines"), scratch_dir(spark)
     layers.clean_continuously(raw, path).awaitTermination()
-    schema = service_lines(raw).schema
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    return layers.read_cleaned(spark, path)
 
 
 def stream_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def count_fields(line):
     return None if state == "quoted" else fields
 
 
-def test_every_short_line_is_judged_like_a_strict_reader_would(spark):
+def test_the_line_check_agrees_with_a_strict_reader_on_every_short_line(spark):
     lines = ["".join(chars) for n in range(1, 9) for chars in itertools.product('a,"', repeat=n)]
     verdicts = frame(spark, [[line] for line in lines], "line string").selectExpr(
         "line", matches("line", line_pattern()), matches("line", line_pattern("3"))
