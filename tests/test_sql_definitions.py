@@ -1,5 +1,7 @@
 """Every exact query against its plain SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from peerlens.catalog import all_queries
@@ -87,14 +89,19 @@ def awkward_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_definition(spark, data_dir, name):
-    assert_as_defined(spark, name, data_dir)
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one folder, made side by side: on small tables one query keeps few cores busy."""
+    folder = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(assert_as_defined, spark, name, folder) for name in names}
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_definition_on_awkward_rows(spark, awkward_dir, name):
-    assert_as_defined(spark, name, awkward_dir)
+def test_query_equals_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ORDERING_GROUPS)
