@@ -58,6 +58,7 @@ def test_the_line_check_agrees_with_a_strict_reader_on_every_short_line(spark):
 def test_awkward_fields_survive_a_round_trip(spark, warehouse):
     texts = ["".join(chars) for n in range(5) for chars in itertools.product('é," \\#', repeat=n)]
     texts += ['"' * 20_000, "x," * 100_000, "null", "\t", "\0", "a\0\"\0", "\ufeffa", "\u2028"]
+    texts += [f"{text}\uffff{text}" for text in texts[:200]]
     lines = [raw_line(text, hcpcs_desc=text, avg_mdcr_stdzd_amt=text) for text in texts]
     load(warehouse.raw, deliveries(spark, Landing(1, "a.csv", lines)))
     stored = warehouse.raw.read().select("rndrng_npi", "hcpcs_desc", "avg_mdcr_stdzd_amt")

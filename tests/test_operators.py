@@ -20,6 +20,7 @@ GROUPS = {
     "spread": [draw.lognormvariate(0, 3) * draw.choice([-1, 1]) for _ in range(200)],
     "mostly tied": [4.1] * 150 + [draw.random() * 8 for _ in range(31)] + [None] * 5,
     "narrow": [1 + i * 2**-50 for i in range(64)],
+    "around zero": [i * 1e-5 for i in range(-40, 9)] + [-0.0] * 5,
     "empty": [None] * 25,
     "small": [1.0, 2.0, 4.0, 10.0, None],
     "single": [3.0],
