@@ -100,6 +100,12 @@ def test_validation_fails_once_a_fact_row_is_lost(spark, site, tmp_path):
     assert "FAILED: export_payment, fact_rows" in report.read_text()
 
 
+@pytest.mark.parametrize("command", ["query provider_outliers", "stream outliers --table {folder}/live"])
+def test_outliers_without_a_warehouse(spark, data_dir, tmp_path, command):
+    assert run(f"{command.format(folder=tmp_path)} --input {data_dir} --output {tmp_path}/x") == 0
+    assert_same_table(spark.read.parquet(f"{tmp_path}/x"), defined("provider_outliers", data_dir))
+
+
 def test_a_rejected_file_fails_the_command(spark, tmp_path):
     (tmp_path / "short.csv").write_text("Rndrng_NPI\n1\n")
     assert run(f"load {tmp_path}/short.csv --year 2023 --warehouse {tmp_path}/warehouse") == 1
