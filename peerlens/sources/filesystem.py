@@ -1,4 +1,4 @@
-"""Markers and small text files on any file system that Spark can reach."""
+"""Markers and small files on any file system that Spark can reach."""
 
 import re
 import uuid
@@ -42,10 +42,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write a small UTF-8 file, creating its folders."""
+    write_bytes(spark, path, text.encode(), overwrite)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
+    """Write a small file, creating its folders."""
     fs, location = _resolve(spark, path)
     stream = fs.create(location, overwrite)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
