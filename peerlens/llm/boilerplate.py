@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import SALT, SALTS_SEEN, attach, compute_once, per_salt, quoted, row_key, spare_name, store
+from peerlens.llm.frames import SALTS_SEEN, attach, compute_once, per_salt, quoted, row_key, salt_of, spare_name, store
 
 NEWLINE = literal("\n")
 BLANKS = literal(" \t\v\f\r")
@@ -42,7 +42,7 @@ def remove_shared_lines(
         .selectExpr("row_key", "site", f"posexplode(split(text, {NEWLINE})) AS (position, line)")
         .where(f"btrim(line, {BLANKS}) != ''")
         .select("row_key", "site", "position", *named(line_hash=f"unhex(left(sha2(btrim(line, {BLANKS}), 256), 32))"))
-    ).withColumn("salt", F.expr(SALT))
+    ).withColumn("salt", F.expr(salt_of("row_key")))
     removed, split = spare_name(docs, "removed_positions"), spare_name(docs, "all_lines")
     removals = store(
         lines.join(store(per_salt(widespread_lines(lines, min_sites, sketch_bits))), ["line_hash", "salt"])

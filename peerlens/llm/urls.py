@@ -11,7 +11,7 @@ letters and digits that every fitting address has; may be empty), `verdict` and
 from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import SALT, SALTS_SEEN, ascii_lower, attach, per_salt, quoted, row_key, store
+from peerlens.llm.frames import SALTS_SEEN, ascii_lower, attach, per_salt, quoted, row_key, salt_of, store
 
 TOKEN = literal("[A-Za-z0-9]+")
 # A path is a prefix, so a token at its very end may go on in the URL and cannot serve as a key.
@@ -91,7 +91,7 @@ def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
     Every address also has the empty token, which is where a rule without tokens is filed.
     """
-    tokens = addresses.select("row_key", *named(address="host || path", salt=SALT)).selectExpr(
+    tokens = addresses.select("row_key", *named(address="host || path", salt=salt_of("row_key"))).selectExpr(
         "*", f"explode(array_union(regexp_extract_all(address, {TOKEN}, 0), array(''))) AS token"
     )
     frequencies = tokens.groupBy("token").agg(*named(n_urls="count(*)", salts=SALTS_SEEN))
