@@ -8,11 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlens.functions.expressions import literal
 from peerlens.llm.boilerplate import remove_shared_lines
 from peerlens.llm.bpe.codec import compile_tokenizer, encode
 from peerlens.llm.language import fit_language_model, predict_language
 from peerlens.llm.mixing import Target, mix_to_targets
+from peerlens.llm.near.duplicates import Nearness, group_near_duplicates
 from peerlens.llm.quality import score_quality
+from peerlens.llm.repeats.byte_strings import remove_earlier_strings
+from peerlens.llm.repeats.passages import remove_repeated_passages
 from peerlens.llm.top_k import quantized, top_k_inner_products
 from peerlens.llm.topics import topic_of
 from peerlens.llm.urls import judge_urls, keyword_rules, site_rules
@@ -46,6 +50,12 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.85 on five-word shingles."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"), Nearness(similarity=0.85))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best inner products of every twentieth vector, with components rounded down to 64ths."""
     vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.expr(quantized("embedding", 64)))
@@ -82,6 +92,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to repeats of 35 words, with a digest of the rest joined by spaces."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=35, keep=["doc_id"])
+    spaced = f"trim(regexp_replace(text, {literal(r'\s{2,}|[\t-\r]')}, ' '))"
+    return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({spaced}, 256) AS kept_sha256")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes every document loses to 50-byte strings of earlier ones, with a digest of the rest."""
+    cut = remove_earlier_strings(read_table(spark, data_dir, "documents"), window_bytes=50, keep=["doc_id"])
+    return cut.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(removed_spans)) n_spans", "sha2(remaining, 256) AS kept_sha256"
+    )
+
+
 def without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that five or more sources have."""
     return remove_shared_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines_removed")
