@@ -19,7 +19,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, which is also made known to Spark ML.
 
-    Only a session on one machine may go without the setting; it gets a temporary folder.
+    Only a session on one machine may go without the setting; it gets a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     with _setup:
@@ -28,7 +28,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="peerlens-")
+            folder, _ = filesystem.make_temporary_directory(spark, tempfile.gettempdir())
         if not in_use:
             context.setCheckpointDir(folder)
     return folder

@@ -25,6 +25,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01.", returncode=pytest.ExitCode.USAGE_ERROR)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
