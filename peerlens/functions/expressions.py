@@ -26,6 +26,12 @@ def literal(value: Scalar) -> str:
     raise TypeError(f"{value!r} is not text, a number or a boolean")
 
 
+def is_among(columns: Sequence[str], rows: Sequence[Sequence[Scalar]], struct_type: str) -> str:
+    """Whether the columns together equal one of a few rows of that type. Here null equals null."""
+    listed = ", ".join(f"CAST(struct({', '.join(map(literal, row))}) AS {struct_type})" for row in rows)
+    return f"(CAST(struct({', '.join(columns)}) AS {struct_type}) IN ({listed}))"
+
+
 def over(keys: Sequence[str], order: str = "") -> str:
     """The OVER clause of a window on `keys`; `order` is what follows ORDER BY, a frame included."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""

@@ -5,36 +5,14 @@ from pyspark.sql import DataFrame
 from peerlens.functions.expressions import named
 from peerlens.operators.order_statistics import MEDIAN, group_quantiles
 from peerlens.operators.panel import latest_period, with_change
+from peerlens.sources.scratch import materialize
 
 PROCEDURE_YEAR = ("hcpcs_code", "source_year")
 
 
 def procedure_totals(lines: DataFrame) -> DataFrame:
     """`procedure_year` without its median and yearly change."""
-    # The least of a text column would make Spark sort every line, long descriptions included. Summing per
-    # wording first keeps the pass over the lines a hash aggregate.
-    wordings = lines.groupBy(*PROCEDURE_YEAR, "hcpcs_description", "is_drug_code").agg(
-        *named(
-            services="sum(total_services)",
-            beneficiaries="sum(total_beneficiaries)",
-            payment="sum(est_total_payment)",
-            price_sum="sum(avg_payment_amt)",
-            price_count="count(avg_payment_amt)",
-        )
-    )
-    figures = {
-        "total_services": "sum(services)",
-        "total_beneficiary_lines": "sum(beneficiaries)",
-        "total_payment": "sum(payment)",
-        "avg_payment_per_service": "try_divide(sum(price_sum), sum(price_count))",
-    }
-    totals = wordings.groupBy(*PROCEDURE_YEAR).agg(
-        *named(hcpcs_description="min(hcpcs_description)", is_drug_code="min(is_drug_code)", **figures)
-    )
-    providers = lines.groupBy(*PROCEDURE_YEAR).agg(*named(provider_count="count(DISTINCT rendering_npi)"))
-    return totals.join(providers, list(PROCEDURE_YEAR), "left").selectExpr(
-        "hcpcs_code", "hcpcs_description", "is_drug_code", "source_year", "provider_count", *figures
-    )
+    return _totals_and_line_counts(lines).drop("count")
 
 
 def procedure_year(lines: DataFrame) -> DataFrame:
@@ -42,9 +20,10 @@ def procedure_year(lines: DataFrame) -> DataFrame:
 
     The mean and median price take one value per line; they are not weighted by volume.
     """
-    medians = group_quantiles(lines, PROCEDURE_YEAR, "avg_payment_amt", MEDIAN)
+    totals = materialize(_totals_and_line_counts(lines))
+    medians = group_quantiles(lines, PROCEDURE_YEAR, "avg_payment_amt", MEDIAN, sizes=totals)
     medians = medians.withColumnRenamed("p50", "median_payment_per_service")
-    priced = procedure_totals(lines).join(medians, list(PROCEDURE_YEAR), "left")
+    priced = totals.drop("count").join(medians, list(PROCEDURE_YEAR), "left")
     leading = ("hcpcs_code", "hcpcs_description", "is_drug_code")
     ordered = priced.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
     return with_change(ordered, ["hcpcs_code"], "source_year", {"yoy_payment": "total_payment"})
@@ -63,3 +42,32 @@ def procedure_specialty_mix(lines: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _totals_and_line_counts(lines: DataFrame) -> DataFrame:
+    # The least of a text column would make Spark sort every line, long descriptions included. Summing per
+    # wording first keeps the pass over the lines a hash aggregate.
+    wordings = lines.groupBy(*PROCEDURE_YEAR, "hcpcs_description", "is_drug_code").agg(
+        *named(
+            services="sum(total_services)",
+            beneficiaries="sum(total_beneficiaries)",
+            payment="sum(est_total_payment)",
+            price_sum="sum(avg_payment_amt)",
+            price_count="count(avg_payment_amt)",
+            lines="count(*)",
+        )
+    )
+    figures = {
+        "total_services": "sum(services)",
+        "total_beneficiary_lines": "sum(beneficiaries)",
+        "total_payment": "sum(payment)",
+        "avg_payment_per_service": "try_divide(sum(price_sum), sum(price_count))",
+        "count": "sum(lines)",
+    }
+    totals = wordings.groupBy(*PROCEDURE_YEAR).agg(
+        *named(hcpcs_description="min(hcpcs_description)", is_drug_code="min(is_drug_code)", **figures)
+    )
+    providers = lines.groupBy(*PROCEDURE_YEAR).agg(*named(provider_count="count(DISTINCT rendering_npi)"))
+    return totals.join(providers, list(PROCEDURE_YEAR), "left").selectExpr(
+        "hcpcs_code", "hcpcs_description", "is_drug_code", "source_year", "provider_count", *figures
+    )

@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerlens.functions.expressions import named, over
+from peerlens.functions.expressions import is_among, named, over
 from peerlens.operators.combine import join_null_safe
 from peerlens.sources.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.peerlens.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 500_000
+# Up to this many hot groups are named in a filter, which takes no job. More are stored and joined.
+MAX_LISTED_KEYS = 256
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -25,17 +27,25 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform, sizes: DataFrame | None = None
+) -> DataFrame:
     """Apply `ordinary` to the rows of groups within the limit and `hot` to the rest.
 
-    `rows` is read several times, so it should be stored or cheap to compute.
+    `rows` is read several times, so it should be stored or cheap to compute. A caller that already has each group's
+    `count` saves one pass by giving those `sizes`.
     """
-    hot_keys = rows.groupBy(*keys).count().where(f"count > {group_limit(rows.sparkSession)}")
-    if hot_keys.isEmpty():
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    hot_keys = sizes.where(f"count > {group_limit(rows.sparkSession)}").select(*keys)
+    listed = hot_keys.take(MAX_LISTED_KEYS + 1)
+    if not listed:
         return ordinary(rows)
     if not keys:
         return hot(rows)
-    hot_keys = materialize(hot_keys.select(*keys))
+    if len(listed) <= MAX_LISTED_KEYS:
+        is_hot = is_among(keys, listed, hot_keys.schema.simpleString())
+        return ordinary(rows.where(f"NOT {is_hot}")).unionByName(hot(rows.where(is_hot)))
+    hot_keys = materialize(hot_keys)
     within_limit = ordinary(join_null_safe(rows, hot_keys, keys, "left_anti"))
     return within_limit.unionByName(hot(join_null_safe(rows, hot_keys, keys, "left_semi")))
 

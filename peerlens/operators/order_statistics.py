@@ -2,24 +2,22 @@
 
 Quantile q of n values lies at position q * (n - 1) of their ascending order, interpolated linearly. Null values
 are skipped. Ordinary groups are ordered by a window. Hot groups give the same numbers without ever meeting in one
-task: their quantiles are located by counting, and their ranks come from a running count of their distinct values
+task: quantiles alone are located by counting, and everything else is read from one ordering of their distinct values
 that is spread over the cluster. Inputs are read several times and must give the same values each time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import literal, named, over
-from peerlens.operators.combine import join_null_safe, melt, side_by_side, union_all
-from peerlens.operators.hot_groups import by_group_size, running_totals, sliced_running_totals
-from peerlens.session import concurrently
+from peerlens.operators.combine import join_null_safe, melt
+from peerlens.operators.hot_groups import by_group_size, running_totals
+from peerlens.operators.ordered_values import Levels, holds_any, order_values, read_quantiles, read_quantiles_and_mad
+from peerlens.operators.salting import ALL_SALTS, SALTS_SEEN, per_salt, salt_of
 from peerlens.sources.scratch import materialize
 
-Levels = Mapping[str, float]
-
 MEDIAN: Levels = {"p50": 0.5}
 QUARTILES: Levels = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -27,8 +25,13 @@ QUARTILES: Levels = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 BAND = "rint(signum(value) * log1p(abs(value)) * 64)"
 
 
-def group_quantiles(rows: DataFrame, keys: Sequence[str], column: str, levels: Levels) -> DataFrame:
-    """One row per group that has a value in `column`: its keys and one column per entry of `levels`."""
+def group_quantiles(
+    rows: DataFrame, keys: Sequence[str], column: str, levels: Levels, sizes: DataFrame | None = None
+) -> DataFrame:
+    """One row per group that has a value in `column`: its keys and one column per entry of `levels`.
+
+    `sizes` is as in `by_group_size`.
+    """
 
     def ordinary(groups: DataFrame) -> DataFrame:
         counted = groups.where("value IS NOT NULL").selectExpr(
@@ -37,10 +40,10 @@ def group_quantiles(rows: DataFrame, keys: Sequence[str], column: str, levels: L
             f"row_number() {over(keys, 'value')} AS running_ties",
             f"count(*) {over(keys, 'value ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')} AS total_ties",
         )
-        return _read_quantiles(counted, keys, levels)
+        return read_quantiles(counted, keys, levels)
 
     values = rows.selectExpr(*keys, f"double({column}) AS value")
-    return by_group_size(values, keys, ordinary, partial(_select_quantiles, keys=keys, levels=levels))
+    return by_group_size(values, keys, ordinary, partial(_select_quantiles, keys=keys, levels=levels), sizes)
 
 
 def robust_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels) -> DataFrame:
@@ -53,7 +56,8 @@ def robust_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
         return _with_window_statistics(groups, keys, columns, levels).drop(*columns).dropDuplicates(list(keys))
 
     def hot(groups: DataFrame) -> DataFrame:
-        return hot_group_statistics(groups, keys, columns, levels).drop(*(f"{name}_count" for name in columns))
+        ordering = order_values(melt(groups, keys, columns, "_column", "double"), [*keys, "_column"])
+        return _statistics_of(ordering, keys, columns, levels)
 
     return by_group_size(rows.select(*keys, *columns), keys, ordinary, hot)
 
@@ -72,42 +76,35 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], lev
         return ranked.selectExpr("*", f"count(*) {over(keys)} AS group_size")
 
     def hot(groups: DataFrame) -> DataFrame:
-        summary, *ranks = concurrently(
-            groups.sparkSession,
-            [
-                lambda: materialize(hot_group_statistics(groups, keys, columns, levels)),
-                *(partial(_ranks_of_values, groups, keys, name) for name in columns),
-            ],
-        )
-        ranked = groups
-        for name, values in zip(columns, ranks):
-            ranked = join_null_safe(ranked, values, [name, *keys], "left")
-        nulls_last = {f"{name}_below": F.expr(f"coalesce({name}_below, {name}_count)") for name in columns}
-        ranked = join_null_safe(ranked, summary, keys).withColumns(nulls_last)
-        return ranked.drop(*(f"{name}_count" for name in columns))
+        salted = groups.selectExpr("*", f"{salt_of(*groups.columns)} AS salt")
+        values = melt(salted, [*keys, "salt"], columns, "_column", "double")
+        ordering = order_values(values, [*keys, "_column"], salts=SALTS_SEEN)
+        for name in columns:
+            ranks = ordering.where(f"_column = '{name}'").selectExpr(
+                *keys, f"value AS {name}", "salts", f"running_ties - ties AS {name}_below"
+            )
+            salted = join_null_safe(salted, per_salt(ranks), [name, *keys, "salt"], "left")
+        summary = _statistics_of(ordering, keys, columns, levels).selectExpr("*", f"{ALL_SALTS} AS salts")
+        return join_null_safe(salted, materialize(per_salt(summary)), [*keys, "salt"]).drop("salt")
 
     return by_group_size(rows, keys, ordinary, hot)
 
 
-def hot_group_statistics(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels | None
+def _statistics_of(
+    ordering: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels | None
 ) -> DataFrame:
-    """`robust_statistics` of groups known to be hot, plus each `<column>_count`. Without `levels`, the counts only."""
-    counts = {f"{name}_count": f"count({name})" for name in columns}
-    sizes = rows.groupBy(*keys).agg(*named(group_size="count(*)", **counts))
-    if not levels:
-        return sizes
+    """`robust_statistics` from one ordering of several columns. Without `levels`, the sizes only."""
     series = [*keys, "_column"]
-    values = melt(rows, keys, columns, "_column", "double")
-    quantiles = materialize(_select_quantiles(values, series, levels))
-    deviations = join_null_safe(values, quantiles, series).selectExpr(*series, "abs(value - p50) AS value")
-    mads = _select_quantiles(deviations, series, {"mad": 0.5})
+    sizes = ordering.where("running_ties = total_ties").select(*keys, "group_size")
+    if not levels:
+        return sizes.distinct()
     widened = {
         f"{name}_{statistic}": f"max({statistic}) FILTER (WHERE _column = '{name}')"
         for name in columns
         for statistic in (*levels, "mad")
     }
-    return side_by_side([sizes, union_all([quantiles, mads]).groupBy(*keys).agg(*named(**widened))], keys)
+    figures = sizes.unionByName(read_quantiles_and_mad(ordering, series, levels), allowMissingColumns=True)
+    return figures.groupBy(*keys).agg(*named(group_size="max(group_size)", **widened))
 
 
 def _with_window_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels) -> DataFrame:
@@ -140,7 +137,7 @@ def _select_quantiles(rows: DataFrame, keys: Sequence[str], levels: Levels) -> D
         values.groupBy(*keys, "_band")
         .agg(*named(ties="count(*)"))
         .selectExpr("*", f"sum(ties) {over(keys, '_band')} AS running_ties", f"sum(ties) {over(keys)} AS total_ties")
-        .where(_holds_any(levels))
+        .where(holds_any(levels))
         .selectExpr(*keys, "_band", "running_ties - ties AS _before", "total_ties AS _total")
     )
     band = [*keys, "_before", "_total"]
@@ -149,34 +146,4 @@ def _select_quantiles(rows: DataFrame, keys: Sequence[str], levels: Levels) -> D
     counted = running_totals(distinct, band, ["value"], ["ties"]).selectExpr(
         *keys, "value", "ties", "_before + running_ties AS running_ties", "_total AS total_ties"
     )
-    return _read_quantiles(counted, keys, levels)
-
-
-def _ranks_of_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each distinct value with the number of smaller ones. Counting first keeps heavy ties out of the sort."""
-    distinct = rows.where(f"{column} IS NOT NULL").groupBy(*keys, column).agg(*named(ties="count(*)"))
-    counted = sliced_running_totals(distinct, keys, [column], ["ties"])
-    return counted.selectExpr(*keys, column, f"running_ties - ties AS {column}_below")
-
-
-def _read_quantiles(counted: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
-    """Interpolate each level from rows of a `value`, its number of `ties`, their running count and the total."""
-    quantiles = {}
-    for name, level in levels.items():
-        position = _position(level)
-        lower, upper = (f"max(value) FILTER (WHERE {_holds(f'{end}({position})')})" for end in ("floor", "ceil"))
-        blend = f"max(ceil({position}) - {position}) * {lower} + max({position} - floor({position})) * {upper}"
-        quantiles[name] = f"if({lower} = {upper}, {lower}, {blend})"
-    return counted.where(_holds_any(levels)).groupBy(*keys).agg(*named(**quantiles))
-
-
-def _position(level: float) -> str:
-    return f"{literal(level)} * (total_ties - 1)"
-
-
-def _holds(index: str) -> str:
-    return f"(running_ties - ties <= {index} AND {index} < running_ties)"
-
-
-def _holds_any(levels: Levels) -> str:
-    return " OR ".join(_holds(f"{end}({_position(level)})") for level in levels.values() for end in ("floor", "ceil"))
+    return read_quantiles(counted, keys, levels)

@@ -11,11 +11,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from peerlens.functions.expressions import literal
+from peerlens.functions.expressions import literal, named
 from peerlens.marts.providers import PROVIDER_YEAR
 from peerlens.operators.combine import union_all
 from peerlens.operators.hot_groups import by_group_size
-from peerlens.operators.order_statistics import MEDIAN, hot_group_statistics
+from peerlens.operators.order_statistics import MEDIAN
+from peerlens.operators.ordered_values import order_values, read_quantiles_and_mad
 from peerlens.peers.benchmark import BENEFICIARY_COST, IS_PEER, MIN_PEERS, PEER_GROUP, ROBUST_Z_SCALE, robust_z
 from peerlens.peers.outliers import DEFAULT_RULES, DISCLAIMER_COLUMN
 from peerlens.sources.scratch import materialize
@@ -68,26 +69,35 @@ def _peel_within_tasks(members: DataFrame, cutoff: float, min_peers: int) -> Dat
 
 
 def _peel_across_cluster(members: DataFrame, cutoff: float, min_peers: int) -> DataFrame:
-    """Hot groups take one distributed pass at a time.
+    """Hot groups are put in order once, across the cluster.
 
-    Only the costliest members are ever removed, so all that a pass hands on is one cost ceiling per unfinished
-    group. It is stored, which keeps the lineage short however many passes there are.
+    Only the costliest members are ever removed, so what remains is always the start of that order. A pass reads its
+    statistics from there, and hands on nothing but each unfinished group's new size.
     """
-    members = materialize(members)
-    median, mad = f"{BENEFICIARY_COST}_p50", f"{BENEFICIARY_COST}_mad"
-    remaining, removals = members, []
+    keys = list(PEER_GROUP)
+    ordering = order_values(members.selectExpr(*keys, f"{BENEFICIARY_COST} AS value"), keys)
+    remaining, passes = ordering.where(f"total_ties >= {min_peers}"), []
     for number in count(1):
-        groups = hot_group_statistics(remaining, PEER_GROUP, [BENEFICIARY_COST], MEDIAN)
-        scored = remaining.join(materialize(groups.where(f"group_size >= {min_peers}")), list(PEER_GROUP)).selectExpr(
-            *MEMBER_COLUMNS,
-            f"{number} AS removal_round",
-            "group_size AS remaining_peers",
-            f"{median} AS peer_median",
-            f"{robust_z(BENEFICIARY_COST, median, mad)} AS robust_z",
+        measured = materialize(read_quantiles_and_mad(remaining, keys, MEDIAN))
+        beyond = f"running_ties <= total_ties AND {robust_z('value', 'p50', 'mad')} > {literal(cutoff)}"
+        removed = ordering.drop("total_ties").join(measured, keys).where(beyond)
+        cuts = materialize(
+            removed.groupBy(*measured.columns).agg(*named(ceiling="min(value)", n_left="min(running_ties - ties)"))
         )
-        removals.append(materialize(scored.where(f"robust_z > {literal(cutoff)}")))
-        if removals[-1].isEmpty():
+        passes.append(cuts.selectExpr(*keys, f"struct({number} AS number, ceiling, total_ties, p50, mad) AS pass"))
+        unfinished = cuts.where(f"n_left >= {min_peers}").selectExpr(*keys, "n_left AS total_ties")
+        if unfinished.isEmpty():
             break
-        ceilings = removals[-1].groupBy(*PEER_GROUP).min(BENEFICIARY_COST).toDF(*PEER_GROUP, "ceiling")
-        remaining = members.join(materialize(ceilings), list(PEER_GROUP)).where(f"{BENEFICIARY_COST} < ceiling")
-    return union_all(removals)
+        remaining = ordering.drop("total_ties").join(unfinished, keys)
+    history = materialize(union_all(passes).groupBy(*keys).agg(*named(passes="sort_array(collect_list(pass))")))
+    return (
+        members.join(history, keys)
+        .selectExpr("*", f"inline(slice(filter(passes, pass -> {BENEFICIARY_COST} >= pass.ceiling), 1, 1))")
+        .selectExpr(
+            *MEMBER_COLUMNS,
+            "number AS removal_round",
+            "total_ties AS remaining_peers",
+            "p50 AS peer_median",
+            f"{robust_z(BENEFICIARY_COST, 'p50', 'mad')} AS robust_z",
+        )
+    )

@@ -1,16 +1,18 @@
 """The generic operators against brute force, on made-up groups with ties, nulls and a null key."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peerlens.operators.hot_groups import running_totals
+from peerlens.operators.hot_groups import GROUP_LIMIT_SETTING, MAX_LISTED_KEYS, running_totals
 from peerlens.operators.order_statistics import group_quantiles, robust_statistics, with_ranks
 from peerlens.operators.panel import latest_known, with_calendar_growth, with_change
 from peerlens.operators.reconcile import reconcile
 from peerlens.operators.summaries import box_statistics, correlations, describe, histogram
+from peerlens.session import using_settings
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -59,6 +61,29 @@ def test_ranks_count_strictly_smaller_values_with_nulls_on_top(rows, any_group_s
     assert_same_rows(with_ranks(rows, ["key"], ["x"]).select("key", "x", "group_size", "x_below").collect(), expected)
 
 
+def test_the_median_deviation_of_hot_groups_of_every_size(spark):
+    draw = random.Random(11)
+    groups = {
+        size * 10 + kind: [float(draw.randrange(spread) ** power) for _ in range(size)]
+        for size in range(1, 70)
+        for kind, (spread, power) in enumerate([(2, 1), (6, 1), (1000, 1), (30, 4)])
+    }
+    groups |= {-key: [-value for value in values] for key, values in groups.items()}
+    table = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key int, x double")
+    with using_settings(spark, {GROUP_LIMIT_SETTING: "0"}):
+        result = robust_statistics(table, ["key"], ["x"], LEVELS).collect()
+    assert len(groups) > MAX_LISTED_KEYS
+    assert_same_rows(result, [(key, len(values), *statistics(np.array(values))) for key, values in groups.items()])
+
+
+def test_a_tied_value_with_a_third_of_the_rows_is_split_between_tasks(spark, hot_groups):
+    table = spark.range(6000).selectExpr("id", "'all' AS key", "if(id % 3 = 0, -1D, id) AS x")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ranked = with_ranks(table, ["key"], ["x"], LEVELS).withColumn("task", F.spark_partition_id()).collect()
+    assert {(row.x_below, row.group_size, row.x_p25) for row in ranked if row.x < 0} == {(0, 6000, -1)}
+    assert max(Counter(row.task for row in ranked).values()) < 6000 / 4
+
+
 @pytest.mark.parametrize("keys", [[], ["parity"]])
 def test_running_totals(spark, any_group_size, keys):
     numbers = spark.range(100).selectExpr("id", "id % 2 AS parity")
