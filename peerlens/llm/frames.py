@@ -2,6 +2,9 @@
 
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +14,7 @@ from pyspark.sql.types import StructType
 from peerlens.functions.expressions import literal, named
 from peerlens.llm.arrays import chunks
 from peerlens.session import using_settings
-from peerlens.sources.scratch import materialize
+from peerlens.sources.scratch import materialize, scratch_scope
 
 WORD = literal(r"[^\x20\x09-\x0D]+")
 
@@ -23,6 +26,7 @@ STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -32,6 +36,14 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables stored inside a block at its end. Yields a `store` for the results that are to outlast it."""
+    outside = copy_context()
+    with scratch_scope():
+        yield partial(outside.run, store)
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named
 from peerlens.llm.arrays import Ragged
-from peerlens.llm.frames import attach, map_texts, quoted, row_key, spare_name, store
+from peerlens.llm.frames import attach, map_texts, quoted, row_key, spare_name, store, workspace
 from peerlens.llm.repeats.exchange import SPANS, count_buckets, cover_windows, exchange, in_ranges, per_row, span_lists
 from peerlens.llm.repeats.fragments import Fragmenter
 from peerlens.llm.repeats.screening import screen
@@ -51,9 +51,10 @@ def remove_earlier_strings(
     suspect, clear = spare_name(docs, "suspects"), spare_name(docs, "cleared")
 
     slot = f"if(occurrences > {max_family}, int(pmod(key, {CROWDED_SLOTS})), NULL) AS crowded_slot"
-    shared = store(screen(texts, fragmenter.anchors, n_buckets).selectExpr("row_key", "start", "stop", slot))
-    crowded = shared.select("crowded_slot").dropna().distinct().toArrow()["crowded_slot"].to_numpy()
-    suspects = store(per_row(shared, suspect))
+    with workspace() as store_result:
+        shared = store(screen(texts, fragmenter.anchors, n_buckets).selectExpr("row_key", "start", "stop", slot))
+        crowded = shared.select("crowded_slot").dropna().distinct().toArrow()["crowded_slot"].to_numpy()
+        suspects = store_result(per_row(shared, suspect))
 
     def fragments(chunk: pa.RecordBatch) -> np.ndarray:
         return fragmenter.suspect_fragments(chunk["text"], chunk["row_key"], chunk["id"], chunk[suspect])

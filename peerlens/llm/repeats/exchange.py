@@ -1,7 +1,7 @@
 """Bringing records with equal keys together, when there are far too many to make a Spark row of each.
 
 A record is a NumPy structure that stands for `length` consecutive windows of one text. Tasks pack their records into
-one row per bucket, Spark shuffles and groups those rows, and each bucket is judged on its own.
+one compressed row per bucket, Spark shuffles and groups those rows, and each bucket is judged on its own.
 """
 
 import math
@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named
@@ -48,15 +49,18 @@ def exchange(
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=1)
         for records in map(combine, _buffered(map(emit, chunks(batches)))):
             buckets = (records["key"] % n_buckets).astype(np.min_scalar_type(n_buckets))
             order = np.argsort(buckets, kind="stable")
             parcels = Ragged(records.take(order), run_offsets(buckets[order]))
             addresses = buckets[order[parcels.starts]].astype(np.int64)
-            yield pa.record_batch([addresses, parcels.to_binary()], ["bucket", "parcel"])
+            packed = pa.array(map(compressor.compress, parcels.to_binary().to_pylist()), pa.binary())
+            yield pa.record_batch([addresses, packed], ["bucket", "parcel"])
 
     def receive(bucket: pa.Table) -> pa.Table:
-        return judge(Ragged.of_bytes(bucket["parcel"].combine_chunks()).values.view(record))
+        unpacked = b"".join(map(zstandard.ZstdDecompressor().decompress, bucket["parcel"].to_pylist()))
+        return judge(np.frombuffer(unpacked, record))
 
     # What `combine` keeps depends on the order of rows. Sorted, a task that is run again sends the same parcels.
     ordered = texts.select("text", *other_columns(texts.columns, ["text"])).sortWithinPartitions("row_key")
@@ -84,15 +88,20 @@ def ranges_of(records: np.ndarray) -> pa.Table:
 
 
 def per_row(ranges: DataFrame, name: str) -> DataFrame:
-    """One row per `row_key` with its ranges in an array, which has no more entries than the text has windows."""
-    return ranges.groupBy("row_key").agg(*named(**{name: "collect_set(shiftleft(bigint(start), 32) + stop)"}))
+    """One row per `row_key` with the `starts` and `stops` of its ranges. Ranges that meet become one.
+
+    Ranges may repeat but not overlap, so a row has no more of them than its text has windows.
+    """
+    gathered = ranges.groupBy("row_key").agg(*named(packed="collect_set(shiftleft(bigint(start), 32) + stop)"))
+    starts, stops = "transform(packed, x -> int(shiftright(x, 32)))", "transform(packed, x -> int(x & 4294967295L))"
+    merged = "struct(array_except(starts, stops) AS starts, array_except(stops, starts) AS stops)"
+    return gathered.select("row_key", *named(starts=starts, stops=stops)).select("row_key", *named(**{name: merged}))
 
 
 def in_ranges(ranges: pa.Array, texts: Ragged) -> np.ndarray:
     """Which positions of `texts` lie in the ranges that `per_row` gathered for their row."""
-    packed = Ragged.of_lists(ranges)
-    shift = texts.offsets[packed.owners()]
-    return covered(shift + (packed.values >> 32), shift + (packed.values & 0xFFFFFFFF), len(texts.values))
+    starts, stops = (ends.values + texts.offsets[ends.owners()] for ends in map(Ragged.of_lists, ranges.flatten()))
+    return covered(starts, stops, len(texts.values))
 
 
 def cover_windows(starts: np.ndarray, texts: Ragged, width: int) -> Ragged:

@@ -88,13 +88,7 @@ class Fragmenter:
         records, variants, distinct = self.earliest(records)
         keys, ids = np.empty(len(distinct), np.uint64), np.empty(len(distinct), np.int64)
         keys[variants], ids[variants] = records["key"], records["id"]
-        is_new = distinct.window_starts(self.width)
-        order = np.lexsort((ids, keys))
-        families = run_offsets(keys[order])
-        for first, stop in pairwise(families[run_offsets(families[:-1] // FRAGMENTS_PER_INDEX)]):
-            some = order[first:stop]
-            longest = longest_earlier_matches(distinct.take(some), keys[some], ids[some])
-            is_new[expand(distinct.starts[some], distinct.lengths[some])[longest >= self.width]] = False
+        is_new = distinct.window_starts(self.width) & (longest_earlier_matches(distinct, keys, ids) < self.width)
         rows, starts, stops = Ragged(is_new, distinct.offsets).true_runs()
         picks = Ragged.gather(rows, np.arange(len(rows)), len(distinct)).take(variants)
         cleared = np.repeat(records, picks.lengths)
@@ -109,26 +103,35 @@ class Fragmenter:
 def longest_earlier_matches(fragments: Ragged, families: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For every byte, the longest match from there with a fragment of the same family and a smaller id.
 
-    Fragments come in order of family and id. A family is halved by id again and again; each earlier half is indexed
-    and the later half streamed against it, so every earlier fragment meets every later one in just one index.
+    The earlier half of each collection is indexed, and the later half streamed against it.
     """
-    new_family = run_heads(families)
-    family, turn = np.cumsum(new_family) - 1, np.cumsum(run_heads(families, ids))
-    age = turn - turn[new_family][family]
-    oldest = age[np.roll(new_family, -1)][family]
-    longest = np.zeros(len(fragments.values), np.int32)
-    for level in range(int(age.max()).bit_length()):
-        paired = np.flatnonzero(((age >> level) | 1) << level <= oldest)
-        collections = np.cumsum(run_heads(family[paired], age[paired] >> (level + 1))) - 1
-        is_later = (age[paired] >> level) % 2 == 1
-        index = RunLengthIndex.build(fragments.take(paired[~is_later]), collections[~is_later])
-        later = paired[is_later]
-        places = expand(fragments.starts[later], fragments.lengths[later])
-        found = index.matching_statistics(fragments.take(later), collections[is_later])
-        longest[places] = np.maximum(longest[places], found)
+    members, collections, is_later = _halvings(families, ids)
+    longest, edges = np.zeros(len(fragments.values), np.int32), run_offsets(collections)
+    for first, stop in pairwise(edges[run_offsets(edges[:-1] // FRAGMENTS_PER_INDEX)]):
+        some, numbers, later = members[first:stop], collections[first:stop] - collections[first], is_later[first:stop]
+        index = RunLengthIndex.build(fragments.take(some[~later]), numbers[~later])
+        patterns = fragments.take(some[later])
+        places = expand(fragments.starts[some[later]], patterns.lengths)
+        np.maximum.at(longest, places, index.matching_statistics(patterns, numbers[later]))
     return longest
 
 
+def _halvings(families: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Halve each family by id, again and again, so that every earlier fragment faces every later one just once.
+
+    Two halves make a collection. Returns the members of all collections, their collections, and who is a later one.
+    """
+    order = np.lexsort((ids, families))
+    new_family = run_heads(families[order])
+    family, turn = np.cumsum(new_family) - 1, np.cumsum(run_heads(families[order], ids[order]))
+    rank = turn - turn[new_family][family]
+    last_rank = rank[np.roll(new_family, -1)][family]
+    levels = np.arange(int(rank.max()).bit_length())[:, None]
+    level, member = np.nonzero(((rank >> levels) | 1) << levels <= last_rank)
+    half = rank[member] >> level
+    return order[member], np.cumsum(run_heads(level, family[member], half // 2)), half % 2 == 1
+
+
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """A view of the eight bytes from every position on, as little-endian numbers."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
