@@ -1,6 +1,6 @@
 """CSV files on a file system, presented as deliveries so that they go through the same checks and loader."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,61 +8,83 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlens.functions.expressions import named, over
 from peerlens.ingest.checksums import fingerprint_files
 from peerlens.ingest.deliveries import Deliveries
+from peerlens.operators.combine import union_all
+from peerlens.session import concurrently
 from peerlens.sources import filesystem
 from peerlens.sources.inputs import small_table
 from peerlens.sources.scratch import materialize
 
-LISTING_SCHEMA = "delivery_id bigint, source_year int, file_path string, vintage string, uri string"
+LISTING_SCHEMA = "delivery_id bigint, source_year int, file_path string, vintage string, uri string, header_line string"
+TEXT_SCHEMA = "delivery_id bigint, split bigint, place bigint, line_text string"
+
+# The endings by which Spark knows to decompress a text file.
+COMPRESSED = r"uri RLIKE r'\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
+# The low 33 bits of Spark's row ids count a task's rows.
+PLACE_IN_TASK = "monotonically_increasing_id() % shiftleft(1L, 33)"
 
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A headed CSV file. It does not say which year it covers, so the caller does."""
+    """A headed CSV file. It does not say which year it covers, so the caller does.
+
+    It replaces the rows of an earlier file with the same base name, or with its `name` if it has been given another.
+    """
 
     path: str
     year: int
     vintage: str | None = None
+    name: str | None = None
 
 
+@dataclass(frozen=True)
 class StoredDeliveries(Deliveries):
-    """Deliveries whose bytes are at hand, so that checksums need not be rebuilt from their lines."""
+    """Deliveries whose bytes are at hand, with a scan of each in `texts`."""
+
+    texts: Mapping[int, DataFrame]
+
+    def lines_of(self, ids: Collection[int]) -> DataFrame:
+        return _all_lines(self.files.sparkSession, [self.texts[delivery_id] for delivery_id in ids])
 
     def fingerprints(self, files: DataFrame) -> DataFrame:
-        return fingerprint_files(files)
+        """A compressed file has the size and digest of its stored bytes, but the rows of its content."""
+        compressed = [row.delivery_id for row in files.where(COMPRESSED).select("delivery_id").collect()]
+        if not compressed:
+            return fingerprint_files(files)
+        counts = self.lines_of(compressed).groupBy("delivery_id").count()
+        rows = f"if(delivery_id IN ({', '.join(map(str, compressed))}), nvl(count, 0), row_count) AS row_count"
+        counted = fingerprint_files(files).join(counts, "delivery_id", "left")
+        return counted.selectExpr("delivery_id", "file_size_bytes", "sha256", rows)
 
 
 def read_csv_files(spark: SparkSession, files: Sequence[CsvFile]) -> Deliveries:
-    """The files as deliveries that land now, in the given order. Lines are numbered from 1 after the header.
+    """The files as deliveries that land now, numbered from 1 in the given order. Only their first lines are read yet.
 
-    Spark reads a large file in many splits, and need not cut it the same way twice. So the lines are staged once with
-    their split and their place in it, which also ensures that what is loaded is what was checked. Counting the lines
-    of each split then turns places into line numbers, without a sort.
+    A file's first split opens the first task of its scan, which is how the header is told from the other lines. Line
+    numbers, from 1 after the header, take a pass of their own that counts each split's lines; loading needs none.
     """
     if folders := [file.path for file in files if filesystem.is_directory(spark, file.path)]:
         raise IsADirectoryError(", ".join(folders))
-    rows = [
-        (number, file.year, file.path, file.vintage, filesystem.file_uri(spark, file.path))
-        for number, file in enumerate(files, 1)
-    ]
-    listed = small_table(spark, rows, LISTING_SCHEMA)
-    text = materialize(
-        spark.read.text([filesystem.escape_glob(path) for path in {file.path for file in files}]).selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-            "value AS line_text",
-        )
-    )
-    splits = materialize(
-        text.groupBy("uri", "split")
-        .agg(*named(lines="count(*)", first_place="min(place)", first_line="min_by(line_text, place)"))
-        .selectExpr("*", f"sum(lines) {over(['uri'], 'split')} - lines - first_place AS shift")
-    )
-    headers = splits.where("split = 0").selectExpr("uri", "first_line AS header_line")
-    landed = listed.join(headers, "uri", "left").selectExpr("*", "now() AS landed_at", "false AS resumed")
-    lines = (
-        text.join(splits.select("uri", "split", "shift"), ["uri", "split"])
-        .join(listed.select("uri", "delivery_id"), "uri")
-        .selectExpr("delivery_id", "place + shift AS line_no", "line_text")
+    scans = [spark.read.text(filesystem.escape_glob(file.path)) for file in files]
+    headers = concurrently(spark, [scan.where("_metadata.file_block_start = 0").first for scan in scans])
+    rows, texts = [], {}
+    for number, (file, scan, header) in enumerate(zip(files, scans, headers), 1):
+        name, uri = file.path if file.name is None else file.name, filesystem.file_uri(spark, file.path)
+        rows.append((number, file.year, name, file.vintage, uri, header and header.value))
+        placed = named(delivery_id=f"{number}L", split="_metadata.file_block_start", place=PLACE_IN_TASK)
+        texts[number] = scan.select(*placed, *named(line_text="value")).where("split > 0 OR place > 0")
+    landed = small_table(spark, rows, LISTING_SCHEMA).selectExpr("*", "now() AS landed_at", "false AS resumed")
+    return StoredDeliveries(materialize(landed), _numbered(_all_lines(spark, list(texts.values()))), texts)
+
+
+def _all_lines(spark: SparkSession, texts: Sequence[DataFrame]) -> DataFrame:
+    return union_all(texts) if texts else small_table(spark, [], TEXT_SCHEMA)
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    shifts = (
+        text.groupBy("delivery_id", "split")
+        .agg(*named(lines="count(*)", last_place="max(place)"))
+        .selectExpr("delivery_id", "split", f"sum(lines) {over(['delivery_id'], 'split')} - last_place AS shift")
     )
-    return StoredDeliveries(materialize(landed), lines.where("line_no > 0"))
+    shifted = text.join(shifts, ["delivery_id", "split"])
+    return shifted.selectExpr("delivery_id", "place + shift AS line_no", "line_text")

@@ -2,11 +2,20 @@
 
 import logging
 import time
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.functions.expressions import literal
-from peerlens.ingest.deliveries import ACCEPTED, Deliveries, check, later_than, newest_per_file, parse
+from peerlens.functions.expressions import literal, named, over
+from peerlens.ingest.deliveries import (
+    ACCEPTED,
+    Deliveries,
+    count_faults,
+    newest_per_file,
+    parse,
+    with_header_facts,
+    with_status,
+)
 from peerlens.operators.combine import side_by_side
 from peerlens.session import WIDE_ROW_SETTINGS, using_settings
 from peerlens.sources.inputs import small_table
@@ -17,51 +26,53 @@ from peerlens.sources.versioned_table import VersionedTable
 log = logging.getLogger(__name__)
 
 LOG_LINE = "%(source_file)s (%(source_year)d): %(status)s, %(rows_loaded)d rows loaded, %(seconds).1f s"
-LANDING_COLUMNS = ("source_file", "landed_at", "delivery_id")
+
+# What the table remembers of each loaded delivery. `content` is its year and checksum, where that was known.
+LANDING_COLUMNS = ("source_file", "landed_at", "delivery_id", "content")
+RAW_PARTITIONS = {"source_year": "source_year", "source_file": "xxhash64(source_file)"}
+# Replaced and rejected rows are read and dropped again until the table is rewritten, after this many loads.
+COMPACT_AFTER = 32
 
 
 def raw_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The raw table at `path`: the raw schema plus the `delivery_id` of each row."""
-    return VersionedTable(spark, path, key=["source_file"])
+    """The raw table at `path`: the raw schema plus the `delivery_id` of each row, in a folder per source file."""
+    return VersionedTable(spark, path, key=["source_file"], partitions=RAW_PARTITIONS)
 
 
 def create_if_absent(raw: VersionedTable, rows: DataFrame | None = None) -> None:
     """Start the raw table, empty or with rows that were loaded elsewhere. An existing table is left alone."""
     if not raw.exists():
         rows = small_table(raw.spark, [], RAW_SCHEMA) if rows is None else rows
-        raw.reset(rows.selectExpr("*", "bigint(NULL) AS delivery_id"))
-
+        with using_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+            raw.reset(rows.selectExpr("*", "bigint(NULL) AS delivery_id"))
 
-def load(raw: VersionedTable, deliveries: Deliveries, only_newer: bool = False) -> DataFrame:
-    """Check the deliveries and load the accepted ones. See `load_checked`."""
-    return load_checked(raw, materialize(check(deliveries)), deliveries.lines, only_newer)
 
-
-def load_checked(raw: VersionedTable, checked: DataFrame, lines: DataFrame, only_newer: bool = False) -> DataFrame:
-    """Replace each file's rows by those of its last accepted delivery, all in one commit.
+def load(raw: VersionedTable, deliveries: Deliveries, only_newer: bool = False, force: bool = False) -> DataFrame:
+    """Replace each file's rows, all or nothing, by those of its last accepted delivery.
 
     That equals loading the deliveries one after another, without parsing those that a later one would replace.
-    With `only_newer`, a delivery is also passed over if the table already holds it or a later one, so that
-    deliveries may arrive twice or out of order.
+    With `only_newer`, a delivery is passed over if the table already holds it or a later one, so that deliveries may
+    arrive twice or out of order. One that comes with a `sha256` is `unchanged`, and passed over too, if that and its
+    year are the same as for the one loaded before it, unless `force` is set.
 
-    Returns one row per delivery: its `status`, whether it was `loaded`, `rows_loaded` and the load's `seconds`.
+    Returns one row per delivery: its `status`, whether it was `unchanged` or `loaded`, `rows_loaded`, and the
+    `seconds` that checking and loading took.
     """
     started = time.monotonic()
-    create_if_absent(raw)
-    winners = newest_per_file(checked.where(ACCEPTED))
-    if only_newer and (earlier := raw.changed_keys()) is not None:
-        winners = later_than(winners, earlier)
-    winners = materialize(winners)
-    if width := winners.selectExpr("max(field_count)").first()[0]:
-        with using_settings(lines.sparkSession, WIDE_ROW_SETTINGS):
-            raw.replace(parse(winners, lines, width), winners.select(*LANDING_COLUMNS))
-    report = checked.join(winners.selectExpr("delivery_id", "true AS loaded"), "delivery_id", "left").selectExpr(
+    with using_settings(deliveries.lines.sparkSession, WIDE_ROW_SETTINGS):
+        create_if_absent(raw)
+        files = _with_history(with_header_facts(deliveries.files), raw.changed_keys(), only_newer, force)
+        checked = _check_and_replace(raw, files, deliveries)
+        if len(raw.live_versions()) > COMPACT_AFTER:
+            compact(raw)
+    report = checked.selectExpr(
         "delivery_id",
         "source_file",
         "source_year",
         "status",
-        "loaded IS TRUE AS loaded",
-        "if(loaded, data_lines, 0) AS rows_loaded",
+        "unchanged",
+        "chosen AS loaded",
+        "if(chosen, data_lines, 0) AS rows_loaded",
         f"{literal(round(time.monotonic() - started, 3))} AS seconds",
     )
     if log.isEnabledFor(logging.INFO):
@@ -70,6 +81,12 @@ def load_checked(raw: VersionedTable, checked: DataFrame, lines: DataFrame, only
     return report
 
 
+def compact(raw: VersionedTable) -> None:
+    """Rewrite the table with only its current rows. It still remembers each file's last loaded delivery."""
+    landings = raw.changed_keys()
+    raw.reset(raw.read(), history=None if landings is None else newest_per_file(landings))
+
+
 def reload_files(raw: VersionedTable, deliveries: Deliveries) -> DataFrame:
     """Load deliveries into an existing table and report what happened to every file, from the stored rows."""
     create_if_absent(raw)
@@ -102,3 +119,63 @@ def preview_load(rows: DataFrame, deliveries: Deliveries) -> DataFrame:
     replaced = load(staging, deliveries).where("loaded").select("source_file")
     kept = rows.join(materialize(replaced), "source_file", "left_anti")
     return staging.read().drop("delivery_id").unionByName(kept)
+
+
+def _check_and_replace(raw: VersionedTable, files: DataFrame, deliveries: Deliveries) -> DataFrame:
+    """Load the chosen deliveries, and return all with their status.
+
+    Most files are sound. So the deliveries that would be chosen if all were are checked while they are parsed into an
+    uncommitted version, and those that pass are committed. The others are only checked, and one of them is read a
+    second time only if it has to stand in for a rejected one.
+    """
+    files = materialize(_with_choice(files, "header_ok"))
+    nothing_new = f"bool_and(is_stored) {over(['source_file'])} AS nothing_new"
+    readable = files.where("header_ok").selectExpr("delivery_id", "field_count", "chosen", nothing_new).collect()
+    hoped_for = {file.delivery_id for file in readable if file.chosen}
+    others = {file.delivery_id for file in readable if not file.nothing_new} - hoped_for
+
+    def parsed(ids: Collection[int]) -> DataFrame:
+        width = max(file.field_count for file in readable if file.delivery_id in ids)
+        return parse(files, deliveries.lines_of(ids), width)
+
+    def landings(ids: Collection[int]) -> DataFrame:
+        return files.where(files["delivery_id"].isin(*ids)).select(*LANDING_COLUMNS)
+
+    counts = count_faults(files, deliveries.lines_of(others))
+    if hoped_for:
+        staged = raw.stage(parsed(hoped_for))
+        found = named(lines="count(*)", faults="count_if(ingested_at IS NULL)")
+        counts = counts.union(staged.groupBy("delivery_id").agg(*found))
+    checked = materialize(_with_choice(with_status(files.drop("unchanged", "chosen"), counts), ACCEPTED))
+    chosen = {file.delivery_id for file in checked.where("chosen").select("delivery_id").collect()}
+    if passed := chosen & hoped_for:
+        raw.commit_staged(staged, landings(passed))
+    if stand_ins := chosen - hoped_for:
+        raw.replace(parsed(stand_ins), landings(stand_ins))
+    return checked
+
+
+def _with_history(files: DataFrame, landings: DataFrame | None, only_newer: bool, force: bool) -> DataFrame:
+    """Add each delivery's `content`, whether it `is_due`, and whether just that content `is_stored` already."""
+    content = "source_year || ' ' || sha256" if "sha256" in files.columns else "string(NULL)"
+    files = files.selectExpr("*", f"{content} AS content", f"{not force} AS may_skip")
+    if landings is None:
+        return files.selectExpr("*", "true AS is_due", "false AS is_stored")
+    last = newest_per_file(landings).selectExpr("source_file", "(landed_at, delivery_id) AS last", "content AS stored")
+    return files.join(last, "source_file", "left").selectExpr(
+        "* EXCEPT (last, stored)",
+        f"{not only_newer} OR ((landed_at, delivery_id) > last) IS NOT FALSE AS is_due",
+        "(content = stored) IS TRUE AS is_stored",
+    )
+
+
+def _with_choice(files: DataFrame, accepted: str) -> DataFrame:
+    """Mark the `unchanged` deliveries, and for each file the `chosen` one: the last that is accepted and changes it."""
+    in_turn = over(["source_file", "counts"], "landed_at, delivery_id")
+    last_change = f"max((landed_at, delivery_id)) {over(['source_file', 'counts', 'unchanged'])}"
+    return (
+        files.selectExpr("*", f"is_due AND {accepted} AS counts")
+        .selectExpr("*", f"counts AND may_skip AND nvl(content = lag(content) {in_turn}, is_stored) AS unchanged")
+        .selectExpr("*", f"counts AND NOT unchanged AND (landed_at, delivery_id) = {last_change} AS chosen")
+        .drop("counts")
+    )

@@ -16,7 +16,7 @@ def manifest_entries(deliveries: Deliveries, recorded: DataFrame | None = None)
     """The newest delivery of each file with its size, checksum and row count, unless a `recorded` one is as new."""
     newest = newest_per_file(deliveries.files.selectExpr("*", SOURCE_FILE))
     newest = materialize(newest if recorded is None else later_than(newest, recorded))
-    return newest.join(deliveries.fingerprints(newest), "delivery_id").selectExpr(
+    return deliveries.with_fingerprints(newest).selectExpr(
         "source_file",
         "delivery_id",
         "source_year",

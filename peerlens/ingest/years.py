@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlens.functions.expressions import named
 from peerlens.ingest.csv_files import CsvFile
 from peerlens.ingest.deliveries import ACCEPTED, Deliveries, check
-from peerlens.ingest.loader import create_if_absent, load_checked
+from peerlens.ingest.loader import create_if_absent, load
 from peerlens.ingest.manifest import record
-from peerlens.session import concurrently
+from peerlens.operators.combine import union_all
+from peerlens.session import WIDE_ROW_SETTINGS, concurrently, using_settings
 from peerlens.sources.inputs import small_table
 from peerlens.sources.scratch import materialize
 from peerlens.sources.versioned_table import VersionedTable
@@ -53,19 +54,20 @@ def ingest_years(
     vintages = {release.year: release.vintage for release in releases(catalog, years)}
     labelled = [(year, vintages.get(year)) for year in years]
     requested = small_table(raw.spark, labelled, "source_year int, vintage string")
-    files = deliveries.files.drop("vintage").join(requested.dropna(), "source_year")
-    checked = materialize(check(replace(deliveries, files=files)))
-    delivered = {row[0] for row in checked.select("source_year").distinct().collect()}
+    files = materialize(deliveries.files.drop("vintage").join(requested.dropna(), "source_year"))
+    delivered = {row[0] for row in files.select("source_year").distinct().collect()}
     create_if_absent(raw)
+    verdicts = [small_table(raw.spark, [], "source_year int, status string")]
     for year in years:
         if year not in vintages:
             log.warning("%d is not in the catalog; skipped", year)
         elif year in delivered:
-            landed = checked.where(f"source_year = {year}")
-            recording = partial(record, manifest, replace(deliveries, files=landed.selectExpr(*files.columns)))
-            loading = partial(load_checked, raw, landed, deliveries.lines)
-            concurrently(raw.spark, [recording] if manifest_only else [recording, loading])
-    return _summary(requested, checked, raw.read(), "recorded" if manifest_only else "loaded")
+            landed = replace(deliveries, files=files.where(f"source_year = {year}"))
+            examine = partial(check, landed) if manifest_only else partial(load, raw, landed)
+            with using_settings(raw.spark, WIDE_ROW_SETTINGS):
+                report, _ = concurrently(raw.spark, [examine, partial(record, manifest, landed)])
+            verdicts.append(report.select("source_year", "status"))
+    return _summary(requested, union_all(verdicts), raw.read(), "recorded" if manifest_only else "loaded")
 
 
 def _summary(requested: DataFrame, checked: DataFrame, rows: DataFrame, done: str) -> DataFrame:

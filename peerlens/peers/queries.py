@@ -8,7 +8,7 @@ from peerlens.ingest.deliveries import read_deliveries
 from peerlens.ingest.loader import preview_load
 from peerlens.peers import approximate, benchmark, case_mix, iterated, outliers
 from peerlens.plans.derived import BenchmarkedTables, SharedTotals
-from peerlens.session import concurrently
+from peerlens.session import WIDE_ROW_SETTINGS, concurrently, using_settings
 from peerlens.sources.inputs import read_input
 
 
@@ -56,4 +56,5 @@ def outlier_changes_after_reload(spark: SparkSession, data_dir: str) -> DataFram
         rows = preview_load(raw, read_deliveries(spark, data_dir)) if reloaded else raw
         return BenchmarkedTables(spark, data_dir, raw=rows).fact_provider_year
 
-    return outliers.outlier_changes(*concurrently(spark, [partial(fact, False), partial(fact, True)]))
+    with using_settings(spark, WIDE_ROW_SETTINGS):
+        return outliers.outlier_changes(*concurrently(spark, [partial(fact, False), partial(fact, True)]))

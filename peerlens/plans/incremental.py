@@ -20,7 +20,8 @@ def update_provider_year(warehouse: Warehouse) -> DataFrame:
     """Bring the maintained table up to the raw table's latest version, and return it.
 
     What is out of date follows from the two version numbers alone, so a run that stops between a load and this
-    update loses nothing. The first run builds the table whole.
+    update loses nothing. Only the changed files are read to find the providers, and only those files' years to total
+    them again. The first run builds the table whole, as does the first after the raw table was compacted.
     """
     raw, table = warehouse.raw, maintained_provider_year(warehouse)
     reflected, latest = table.latest_version(), raw.latest_version()
@@ -28,10 +29,10 @@ def update_provider_year(warehouse: Warehouse) -> DataFrame:
         table.reset(provider_year(service_lines(raw.read())), latest)
     elif reflected < latest:
         files = raw.changed_keys(after=reflected).select("source_file")
-        lines_before, lines_after = service_lines(raw.read(as_of=reflected)), service_lines(raw.read())
-        touched = [lines.join(files, "source_file", "left_semi") for lines in (lines_before, lines_after)]
-        stale = materialize(touched[0].union(touched[1]).select(*PROVIDER_YEAR).distinct())
-        table.replace(_recomputed(table.read(), lines_after, stale), stale.select("rendering_npi"), latest)
+        changed = raw.read(reflected, near=files).union(raw.read(near=files))
+        stale = materialize(service_lines(changed).select(*PROVIDER_YEAR).distinct())
+        lines = service_lines(raw.read(near=stale))
+        table.replace(_recomputed(table.read(), lines, stale), stale.select("rendering_npi"), latest)
     return table.read()
 
 
@@ -41,8 +42,7 @@ def _recomputed(stored: DataFrame, lines: DataFrame, stale: DataFrame) -> DataFr
     Only the stale years are totalled from their lines again. A provider's other years keep their stored totals and
     just get new yearly changes.
     """
-    years = [row[0] for row in stale.select("source_year").distinct().collect()]
-    fresh = provider_totals(lines.where(lines["source_year"].isin(years)), only=stale)
+    fresh = provider_totals(lines, only=stale)
     kept = stored.join(stale.select("rendering_npi"), "rendering_npi", "left_semi").join(
         stale, list(PROVIDER_YEAR), "left_anti"
     )

@@ -16,8 +16,8 @@ WIDE_ROW_SETTINGS = {
     # The JVM never compiles a method of over 8000 bytes. Cleaning a whole line fuses into a longer one, which runs
     # many times slower than the separate methods that Spark falls back to under this limit.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A task meets only a few years, so it can keep a file open for each instead of sorting its rows by year.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A task meets only a few years or source files, so it can keep a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 DEFAULT_SETTINGS = {
@@ -28,9 +28,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 MAX_CONCURRENT_JOBS = 8
@@ -44,11 +41,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, in a session that may have been built elsewhere."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings for the length of a block, in a session that may have been built elsewhere.
+
+    Settings belong to the whole session. One that already has its value is left alone, so a job that runs others
+    side by side enters this around them all, and their own uses of it then change nothing.
+    """
+    before = {key: old for key, value in settings.items() if (old := spark.conf.get(key, None)) != value}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in before.items():

@@ -40,21 +40,40 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in fs.listStatus(location)] if fs.exists(location) else []
 
 
-def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    fs, location = _resolve(spark, path)
+    stream = fs.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its folders."""
-    write_bytes(spark, path, text.encode(), overwrite)
+    write_bytes(spark, path, text.encode())
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, creating its folders."""
     fs, location = _resolve(spark, path)
-    stream = fs.create(location, overwrite)
+    stream = fs.create(location, True)
     try:
         stream.write(content)
     finally:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file appear with all its content or not at all."""
+    fs, location = _resolve(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    if fs.exists(location) or not fs.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def make_temporary_directory(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
     """Create a directory with a new name under `parent`. Returns its path and a function that removes it.
 

@@ -48,6 +48,11 @@ class TableStore:
         writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.read(name, rows.schema)
 
+    def partition_values(self, name: str, column: str) -> list[str]:
+        """The values of a table's first partition column, from its folder names and without a scan."""
+        entries = (entry.partition("=") for entry in filesystem.list_names(self.spark, self.path(name)))
+        return [value for prefix, _, value in entries if prefix == column]
+
     def names(self) -> list[str]:
         return sorted(name for name in filesystem.list_names(self.spark, self.root) if name in self)
 

@@ -5,17 +5,19 @@ change is appended instead, and a marker file written last makes it count:
 
     <path>/rows/version=7/    the new rows
     <path>/keys/version=7/    the keys whose earlier rows they replace
-    <path>/commits/7.change   the marker; `7.full` for a version that replaces everything before it
+    <path>/commits/7.change   the marker, with both schemas; `7.full` for a version that replaces everything before it
 
-Reading drops the replaced rows with an anti join. A table has one writer at a time.
+A row is read if its version is the last one that lists its key. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peerlens.functions.expressions import named
 from peerlens.operators.combine import join_null_safe
@@ -32,12 +34,17 @@ class VersionedTable:
 
     With `compact_after`, the table is rewritten whole once that many changes have piled up, which keeps reads of
     a frequently changed table cheap.
+
+    `partitions` maps columns to SQL for the number of a row's folder, so that a read can skip the others. Set
+    `gather` if rows do not come grouped by folder anyway, or every task would write a file to each.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     compact_after: int | None = None
+    partitions: Mapping[str, str] = field(default_factory=dict)
+    gather: bool = False
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -46,23 +53,27 @@ class VersionedTable:
         """The last committed version; -1 while the table does not exist."""
         return max(self._commits(), default=-1)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table's rows, now or as they stood at a version."""
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, now or as they stood at a version.
+
+        With `near`, only the folders that its rows would fall into are read, by those partition columns that it has.
+        """
         versions = self.live_versions(as_of)
         if not versions:
             raise FileNotFoundError(f"{self.path} has no committed version")
-        rows = self._read("rows", versions)
+        folders = {} if near is None else self._folders_of(near)
+        rows = self._read("rows", versions, folders)
         if len(versions) > 1:
-            replaced = self._read("keys", versions[1:]).groupBy(*self.key).agg(*named(version="max(version)"))
-            same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.key)
-            outdated = F.expr(f"{same_key} AND old.version < new.version")
-            rows = rows.alias("old").join(replaced.alias("new"), outdated, "left_anti")
-        return rows.drop("version")
+            changes = self._read("keys", versions[1:], folders).groupBy(*self.key).agg(*named(_last="max(version)"))
+            rows = join_null_safe(rows, changes, self.key, "left").where(f"version = coalesce(_last, {versions[0]})")
+        return rows.drop("version", "_last")
 
     def changed_keys(self, after: int = -1) -> DataFrame | None:
-        """The `keys` rows of the changes since a version and since the last full one; None if there are none."""
-        versions = [version for version in self.live_versions()[1:] if version > after]
-        return self._read("keys", versions).drop("version") if versions else None
+        """The `keys` rows of the live changes since a version, and any `history` kept; None if there are none."""
+        versions = [version for version in self.live_versions() if version > after]
+        if versions and "keys" not in self._schemas(versions[0]):
+            versions = versions[1:]
+        return self._read("keys", versions, {}).drop("version") if versions else None
 
     def live_versions(self, as_of: int | None = None) -> list[int]:
         """The last full version and the changes after it. Folders of earlier versions are no longer read."""
@@ -70,9 +81,9 @@ class VersionedTable:
         start = max((version for version, kind in commits.items() if kind == FULL), default=0)
         return sorted(version for version in commits if version >= start)
 
-    def reset(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._commit(version, FULL, rows=rows)
+    def reset(self, rows: DataFrame, version: int | None = None, history: DataFrame | None = None) -> None:
+        """Make `rows` the whole table. `history` has the rows of `changed_keys` that are to outlast this."""
+        self._commit(version, FULL, {"rows": rows} if history is None else {"rows": rows, "keys": history})
 
     def replace(self, rows: DataFrame, keys: DataFrame, version: int | None = None) -> None:
         """Replace the rows of every key in `keys` by `rows`; a key without new rows is emptied.
@@ -86,7 +97,7 @@ class VersionedTable:
             kept = join_null_safe(self.read(), keys.select(*self.key), self.key, "left_anti")
             self.reset(kept.unionByName(rows), version)
         else:
-            self._commit(version, CHANGE, rows=rows, keys=keys)
+            self._commit(version, CHANGE, {"rows": rows, "keys": keys})
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the rows of the keys that occur in `rows`."""
@@ -94,24 +105,66 @@ class VersionedTable:
             rows = materialize(rows)
         self.replace(rows, rows.select(*self.key), version)
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write the rows of an existing table's next change and return them as written. Readers do not see them."""
+        version = self.latest_version() + 1
+        self._write("rows", version, rows)
+        return self._read("rows", [version], {}, rows.schema).drop("version")
+
+    def commit_staged(self, staged: DataFrame, keys: DataFrame) -> None:
+        """Replace the rows of `keys` by those just staged. Staged rows of other keys never become visible."""
+        version = self.latest_version() + 1
+        self._write("keys", version, keys)
+        self._mark(version, CHANGE, {"rows": staged, "keys": keys})
+
     def _commits(self) -> dict[int, str]:
         markers = (name.partition(".") for name in filesystem.list_names(self.spark, f"{self.path}/commits"))
         return {int(version): kind for version, _, kind in markers if kind in (FULL, CHANGE)}
 
-    def _read(self, part: str, versions: Sequence[int]) -> DataFrame:
-        folder = f"{self.path}/{part}"
-        return self.spark.read.option("basePath", folder).parquet(*(f"{folder}/version={v}" for v in versions))
-
-    def _commit(self, version: int | None, kind: str, **parts: DataFrame) -> None:
+    def _schemas(self, version: int) -> dict[str, StructType]:
+        marker = filesystem.read_text(self.spark, f"{self.path}/commits/{version}.{self._commits()[version]}")
+        return {part: StructType.fromJson(schema) for part, schema in json.loads(marker).items()}
+
+    def _folder_columns(self, among: Sequence[str]) -> dict[str, str]:
+        return {f"{name}_folder": f"bigint(nvl({sql}, 0))" for name, sql in self.partitions.items() if name in among}
+
+    def _layout(self, part: str) -> dict[str, str]:
+        """A key's rows may move between the folders of other columns, so keys are filed by their own only."""
+        return self._folder_columns(self.key if part == "keys" else list(self.partitions))
+
+    def _folders_of(self, rows: DataFrame) -> dict[str, list[int]]:
+        numbers = {name: f"collect_set({sql})" for name, sql in self._folder_columns(rows.columns).items()}
+        return rows.agg(*named(**numbers)).first().asDict() if numbers else {}
+
+    def _read(
+        self, part: str, versions: Sequence[int], folders: Mapping[str, list[int]], schema: StructType | None = None
+    ) -> DataFrame:
+        root, layout = f"{self.path}/{part}", self._layout(part)
+        stored = StructType([*(schema or self._schemas(versions[-1])[part])])
+        for name in ("version", *layout):
+            stored.add(name, "long")
+        reader = self.spark.read.schema(stored).option("basePath", root)
+        rows = reader.parquet(*(f"{root}/version={version}" for version in versions))
+        for name in layout.keys() & folders.keys():
+            rows = rows.where(F.col(name).isin(folders[name]))
+        return rows.drop(*layout)
+
+    def _commit(self, version: int | None, kind: str, parts: Mapping[str, DataFrame]) -> None:
         following = self.latest_version() + 1
         if version is None:
             version = following
         elif version < following:
             raise ValueError(f"{self.path} is already past version {version}")
-
-        def write(part: str) -> None:
-            # Only what an interrupted attempt at this same version left behind can be in the folder.
-            parts[part].write.mode("overwrite").parquet(f"{self.path}/{part}/version={version}")
-
-        concurrently(self.spark, [partial(write, part) for part in parts])
-        filesystem.write_text(self.spark, f"{self.path}/commits/{version}.{kind}", "", overwrite=False)
+        concurrently(self.spark, [partial(self._write, part, version, rows) for part, rows in parts.items()])
+        self._mark(version, kind, parts)
+
+    def _write(self, part: str, version: int, rows: DataFrame) -> None:
+        layout = self._layout(part)
+        filed = rows.select("*", *named(**layout))
+        writer = (filed.hint("rebalance", *layout) if self.gather else filed).write.partitionBy(*layout)
+        # Only what an uncommitted attempt at this same version left behind can be in the folder.
+        writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/{part}/version={version}", "overwrite")
+
+    def _mark(self, version: int, kind: str, parts: Mapping[str, DataFrame]) -> None:
+        schemas = {part: rows.schema.jsonValue() for part, rows in parts.items()}
+        filesystem.publish_text(self.spark, f"{self.path}/commits/{version}.{kind}", json.dumps(schemas))

@@ -2,7 +2,8 @@
 
 import csv
 import io
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -111,3 +112,17 @@ def deliveries(spark: SparkSession, *landings: Landing) -> Deliveries:
 def write_landings(folder: Path, *landings: Landing) -> None:
     write_input(folder, "delivery_lines", [row for landing in landings for row in landing.line_rows()])
     write_input(folder, "deliveries", [landing.file_row() for landing in landings])
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil some Parquet files for the length of a block, so that a job which opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    try:
+        for file in contents:
+            file.write_bytes(b"not to be read")
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

@@ -1,15 +1,18 @@
 """Checking, loading and fingerprinting files. The files, broken ones included, are made up for the tests."""
 
+import gzip
 import hashlib
 import itertools
 import logging
+import time
 
 import pytest
 
 from peerlens.functions.csv_lines import line_pattern, matches
-from peerlens.ingest import manifest
+from peerlens.ingest import checksums, loader, manifest
 from peerlens.ingest.csv_files import CsvFile, read_csv_files
 from peerlens.ingest.deliveries import check
+from peerlens.ingest.landing import ingest_files
 from peerlens.ingest.loader import load
 from peerlens.ingest.years import ingest_years
 from peerlens.plans.warehouse import Warehouse
@@ -106,10 +109,61 @@ def test_a_file_is_repeated_corrected_rejected_and_cleared(spark, warehouse):
     assert loaded(warehouse, "source_file", "rndrng_npi", "ingested_at") == corrected[1:]
 
 
-def test_checksums_span_batches_and_the_manifest_is_upserted(spark, warehouse):
+def test_an_earlier_delivery_stands_in_for_a_rejected_one(spark, warehouse):
+    landings = [Landing(n, "a.csv", [raw_line(n)]) for n in (1, 2)]
+    landings += [Landing(3, "a.csv", [raw_line(3), "cut,off"]), Landing(4, "b.csv", [raw_line(4)])]
+    landed, started = deliveries(spark, *landings), time.monotonic()
+    report = load(warehouse.raw, landed)
+    elapsed = time.monotonic() - started
+    assert loaded(warehouse) == [("a.csv", "2"), ("b.csv", "4")]
+    expected = [(1, "ok", 0), (2, "ok", 1), (3, "bad_lines", 0), (4, "ok", 1)]
+    assert_same_rows(report.select("delivery_id", "status", "rows_loaded").collect(), expected)
+    assert 0.8 * elapsed < report.first().seconds <= elapsed
+
+
+def test_compaction_drops_dead_rows_and_remembers_the_last_landings(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(loader, "COMPACT_AFTER", 2)
+    load(warehouse.raw, deliveries(spark, Landing(5, "a.csv", [raw_line("old")]), Landing(6, "emptied.csv")))
+    load(warehouse.raw, deliveries(spark, Landing(7, "a.csv", [raw_line("new")])))
+    assert len(warehouse.raw.live_versions()) == len(warehouse.raw.read().inputFiles()) == 1
+    late = [Landing(number, name, [raw_line("late")]) for number, name in enumerate(["a.csv", "emptied.csv", "c.csv"])]
+    load(warehouse.raw, deliveries(spark, *late), only_newer=True)
+    assert loaded(warehouse) == [("a.csv", "new"), ("c.csv", "late")]
+
+
+def test_an_unchanged_file_is_loaded_again_only_by_force(spark, warehouse, tmp_path):
+    (tmp_path / "good").write_text(f"{HEADER}\n{csv_line(raw_line())}\n")
+    (tmp_path / "bad").write_text(f"{HEADER}\ncut,off\n")
+
+    def ingest(*versions, force=False):
+        files = [CsvFile(str(tmp_path / stored), year, name="a.csv") for stored, year in versions]
+        report = ingest_files(warehouse.raw, warehouse.manifest, files, force).orderBy("delivery_id")
+        return [row.outcome for row in report.collect()], loaded(warehouse, "delivery_id", "source_year", "ingested_at")
+
+    outcomes, first = ingest(("good", 2023), ("bad", 2023), ("good", 2023))
+    assert outcomes == ["loaded", "rejected", "unchanged"] and [row[:2] for row in first] == [(1, 2023)]
+    assert ingest(("good", 2023)) == (["unchanged"], first)
+    outcomes, forced = ingest(("good", 2023), force=True)
+    assert outcomes == ["loaded"] and len(forced) == 1 and forced > first
+    outcomes, back_again = ingest(("good", 2024), ("good", 2023), ("bad", 2023))
+    assert outcomes == ["loaded", "loaded", "rejected"] and [row[:2] for row in back_again] == [(2, 2023)]
+
+
+def test_a_compressed_file_has_its_stored_digest_and_its_true_rows(spark, warehouse, tmp_path):
+    stored = gzip.compress("\n".join([HEADER, *(csv_line(raw_line(n)) for n in range(499)), HEADER, ""]).encode())
+    (tmp_path / "a.csv.gz").write_bytes(stored)
+    ingest_files(warehouse.raw, warehouse.manifest, [CsvFile(str(tmp_path / "a.csv.gz"), 2023)])
+    entry = warehouse.manifest.read().select("file_size_bytes", "sha256", "row_count").first()
+    assert entry == (len(stored), hashlib.sha256(stored).hexdigest(), 500)
+    assert warehouse.raw.read().count() == 500
+
+
+def test_checksums_span_many_parts_and_the_manifest_is_upserted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(checksums, "LINES_AT_ONCE", 2)
+    many_parts = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "3"}
     lines = [f"línea {n}" for n in range(25)] + [""]
     landings = Landing(1, "a.csv", lines, header="h"), Landing(2, "b.csv", ["old"]), Landing(3, "c.csv", header=None)
-    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+    with using_settings(spark, many_parts):
         manifest.record(warehouse.manifest, deliveries(spark, *landings))
     manifest.record(
         warehouse.manifest, deliveries(spark, Landing(4, "b.csv", ["only"], header=None), Landing(0, "a.csv"))
