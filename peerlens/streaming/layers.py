@@ -23,11 +23,7 @@ def load_continuously(
     """
 
     def load_batch(batch: DataFrame, _: int) -> None:
-        first, last = batch.selectExpr("min(delivery_id)", "max(delivery_id)").first()
-        if first is not None:
-            # The range reaches the scan, which skips the stored lines of all other deliveries.
-            lines = read_lines().where(f"delivery_id >= {first} AND delivery_id <= {last}")
-            load(raw, Deliveries(batch, lines), only_newer=True)
+        load(raw, Deliveries(batch, read_lines()), only_newer=True)
 
     create_if_absent(raw)
     return start_batches(files, load_batch, raw.path, every)

@@ -17,24 +17,21 @@ from peerlens.operators.combine import union_all
 from peerlens.peers.benchmark import BENEFICIARY_COST, PEER_GROUP, provider_benchmark
 from peerlens.peers.outliers import provider_outliers
 from peerlens.sources.scratch import materialize
-from peerlens.sources.table_store import TableStore
 from peerlens.sources.versioned_table import VersionedTable
 from peerlens.streaming.runner import start_batches
-
-# A table that changes with every batch is rewritten whole after this many, which keeps its reads cheap.
-COMPACT_AFTER = 16
+from peerlens.streaming.state import BY_YEAR, COMPACT_AFTER, first_seen, provider_state
 
 PEER_TOTALS = ("provider_total_beneficiaries", "provider_total_payment")
 
 
 def totals_table(spark: SparkSession, path: str) -> VersionedTable:
     """A table that is upserted by provider and year."""
-    return VersionedTable(spark, path, PROVIDER_YEAR, COMPACT_AFTER)
+    return provider_state(spark, path)
 
 
 def outliers_table(spark: SparkSession, path: str) -> VersionedTable:
     """The outlier list, which is replaced peer group by peer group."""
-    return VersionedTable(spark, path, PEER_GROUP, COMPACT_AFTER)
+    return VersionedTable(spark, path, PEER_GROUP, COMPACT_AFTER, BY_YEAR)
 
 
 def total_continuously(raw: DataFrame, totals: VersionedTable, every: str | None = None) -> StreamingQuery:
@@ -53,7 +50,8 @@ def add_to_totals(totals: VersionedTable, raw: DataFrame, batch_id: int) -> None
         return
     lines = service_lines(raw)
     parts = _with_stored_rows(totals, lines.groupBy(*PROVIDER_YEAR).agg(*named(**TOTALS)))
-    new_codes = _first_seen_codes(totals, lines, parts[0], batch_id)
+    seen = provider_state(totals.spark, f"{totals.path}/_seen_codes", [*PROVIDER_YEAR, "hcpcs_code"])
+    new_codes = first_seen(seen, lines.select(*seen.key).distinct(), batch_id)
     parts.append(new_codes.selectExpr(*PROVIDER_YEAR, "1L AS distinct_hcpcs_codes"))
     merged = merge_totals(union_all(parts), [], ["distinct_hcpcs_codes", *TOTALS]).select("*", *named(**RATIOS))
     totals.replace(merged, parts[0].select(*PROVIDER_YEAR), batch_id)
@@ -64,29 +62,28 @@ def update_outliers(outliers: VersionedTable, raw: DataFrame, batch_id: int) ->
 
     A line can move its provider to another specialty, so both the groups before and after the batch count.
     """
-    costs = totals_table(outliers.spark, f"{outliers.path}/_peer_costs")
-    if costs.latest_version() < batch_id:
-        _add_to_costs(costs, service_lines(raw), batch_id)
     if outliers.latest_version() >= batch_id:
         return
-    peers = costs.read()
+    costs, lines = provider_state(outliers.spark, f"{outliers.path}/_peer_costs"), service_lines(raw)
+    if costs.latest_version() < batch_id:
+        _add_to_costs(costs, lines, batch_id)
     if not outliers.exists():
-        outliers.reset(_flagged(peers), batch_id)
+        outliers.reset(_flagged(costs.read()), batch_id)
         return
-    changed = peers.where(f"batch_id > {outliers.latest_version()}")
-    before = costs.read(as_of=outliers.latest_version()).join(changed, list(PROVIDER_YEAR), "left_semi")
-    groups = materialize(changed.unionByName(before).select(*PEER_GROUP).distinct())
-    outliers.replace(_flagged(materialize(peers.join(groups, list(PEER_GROUP), "left_semi"))), groups, batch_id)
+    touched = materialize(lines.select(*PROVIDER_YEAR).distinct())
+    members = costs.read(outliers.latest_version(), near=touched).union(costs.read(near=touched))
+    groups = materialize(members.join(touched, list(PROVIDER_YEAR), "left_semi").select(*PEER_GROUP).distinct())
+    peers = materialize(costs.read(near=groups).join(groups, list(PEER_GROUP), "left_semi"))
+    outliers.replace(_flagged(peers), groups, batch_id)
 
 
 def _add_to_costs(costs: VersionedTable, lines: DataFrame, batch_id: int) -> None:
-    """Update what the benchmark needs of each provider-year, noting the batch that changed it."""
+    """Update what the benchmark needs of each provider-year."""
     sums = named(**{name: TOTALS[name] for name in PEER_TOTALS})
     parts = _with_stored_rows(costs, lines.groupBy(*PROVIDER_YEAR, *SEGMENT_ATTRIBUTES).agg(*sums))
-    merged = merge_totals(union_all(parts), SEGMENT_ATTRIBUTES, PEER_TOTALS).selectExpr(
-        "*", f"{RATIOS[BENEFICIARY_COST]} AS {BENEFICIARY_COST}", f"{batch_id}L AS batch_id"
-    )
-    costs.replace(merged, parts[0].select(*PROVIDER_YEAR), batch_id)
+    merged = merge_totals(union_all(parts), SEGMENT_ATTRIBUTES, PEER_TOTALS)
+    priced = merged.selectExpr("*", f"{RATIOS[BENEFICIARY_COST]} AS {BENEFICIARY_COST}")
+    costs.replace(priced, parts[0].select(*PROVIDER_YEAR), batch_id)
 
 
 def _flagged(peers: DataFrame) -> DataFrame:
@@ -98,14 +95,4 @@ def _with_stored_rows(table: VersionedTable, added: DataFrame) -> list[DataFrame
     if not table.exists():
         return [added]
     added = materialize(added)
-    return [added, table.read().join(added.select(*PROVIDER_YEAR), list(PROVIDER_YEAR), "left_semi")]
-
-
-def _first_seen_codes(totals: VersionedTable, lines: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
-    """Record and return the batch's provider, year and procedure combinations that no earlier batch had."""
-    record = TableStore(totals.spark, f"{totals.path}/_seen_codes")
-    codes = lines.select(*PROVIDER_YEAR, "hcpcs_code").distinct()
-    if totals.exists():
-        earlier = totals.spark.read.parquet(record.root).where(f"batch < {batch_id}")
-        codes = codes.join(earlier.join(touched, list(PROVIDER_YEAR), "left_semi"), codes.columns, "left_anti")
-    return record.write(f"batch={batch_id}", codes)
+    return [added, table.read(near=added).join(added.select(*PROVIDER_YEAR), list(PROVIDER_YEAR), "left_semi")]

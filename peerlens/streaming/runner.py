@@ -17,10 +17,10 @@ def start(writer: DataStreamWriter, table_path: str, every: str | None) -> Strea
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], table_path: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows and its id to `handle`, and free its scratch tables afterwards."""
+    """Hand each batch's rows and its id to `handle`, and free its scratch tables afterwards."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, batch_id)
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(run), table_path, every)
+    return start(stream.writeStream.foreachBatch(run), table_path, every)

@@ -11,11 +11,12 @@ from peerlens.peers.benchmark import PEER_GROUP
 from peerlens.sources.scratch import materialize
 from peerlens.sources.versioned_table import VersionedTable
 from peerlens.streaming.runner import start_batches
+from peerlens.streaming.state import COMPACT_AFTER, first_seen, provider_state
 
 
 def monitor_table(spark: SparkSession, path: str) -> VersionedTable:
     """The model's quality figures, one row per specialty and year."""
-    return VersionedTable(spark, path, PEER_GROUP)
+    return VersionedTable(spark, path, PEER_GROUP, COMPACT_AFTER)
 
 
 def monitor_continuously(
@@ -23,29 +24,21 @@ def monitor_continuously(
 ) -> StreamingQuery:
     """Keep confusion counts, precision and recall per specialty and year in `figures`.
 
-    `labels` is a stored table of `high_cost_labels`. Each batch's new scores are counted and added to the figures.
+    `labels` is a stored table of `high_cost_labels`. Each batch's new scores are counted and added to the figures. The
+    provider-years that have been counted are stored with them, so a score counts once however late it comes again.
     """
+    counted = provider_state(figures.spark, f"{figures.path}/_counted")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        # Spark saves a batch's state only once all its rows are computed, so this is done for a replayed one too.
-        new_scores = materialize(batch)
         if figures.latest_version() >= batch_id:
             return
-        counts = confusion_counts(new_scores.join(labels, list(PROVIDER_YEAR)), PEER_GROUP)
+        arrived = batch.groupBy(*PROVIDER_YEAR).agg(*named(predicted_probability="max(predicted_probability)"))
+        counts = confusion_counts(first_seen(counted, arrived, batch_id).join(labels, list(PROVIDER_YEAR)), PEER_GROUP)
         if figures.exists():
+            counts = materialize(counts)
             sums = {name: f"sum({name})" for name in counts.columns if name not in PEER_GROUP}
-            counts = union_all([counts, figures.read()]).groupBy(*PEER_GROUP).agg(*named(**sums))
-        figures.reset(with_scores(counts).drop("f1_score"), batch_id)
+            stored = figures.read().join(counts, list(PEER_GROUP), "left_semi")
+            counts = union_all([counts, stored]).groupBy(*PEER_GROUP).agg(*named(**sums))
+        figures.upsert(with_scores(counts).drop("f1_score"), batch_id)
 
-    return start_batches(_first_arrivals(scores), add, figures.path, every)
-
-
-def _first_arrivals(scores: DataFrame) -> DataFrame:
-    """Each provider-year's finite score, in the batch that first brings it, however late it comes again.
-
-    A streaming `dropDuplicates` would send all copies of a score to one task; an aggregate combines them first.
-    `current_timestamp()` is the batch's time, so a key whose earliest and latest times differ has been seen before.
-    """
-    seen = named(predicted_probability="max(predicted_probability)", is_new="min(arrived) = max(arrived)")
-    stamped = scores.where(is_finite("predicted_probability")).selectExpr("*", "current_timestamp() AS arrived")
-    return stamped.groupBy(*PROVIDER_YEAR).agg(*seen).where("is_new").drop("is_new")
+    return start_batches(scores.where(is_finite("predicted_probability")), add, figures.path, every)

@@ -1,0 +1,33 @@
+"""What streams remember between batches, in stored tables of which a batch reads only the folders that it touches."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from peerlens.marts.providers import PROVIDER_YEAR
+from peerlens.sources.scratch import materialize
+from peerlens.sources.versioned_table import VersionedTable
+
+# A table that changes with every batch is rewritten whole after this many, which keeps its reads cheap.
+COMPACT_AFTER = 16
+BY_YEAR = {"source_year": "source_year"}
+BY_YEAR_AND_PROVIDER = {**BY_YEAR, "rendering_npi": "pmod(xxhash64(rendering_npi), 16)"}
+
+
+def provider_state(spark: SparkSession, path: str, key: Sequence[str] = PROVIDER_YEAR) -> VersionedTable:
+    """A table whose `key` includes provider and year, with a folder per year and bucket of providers."""
+    return VersionedTable(spark, path, key, COMPACT_AFTER, BY_YEAR_AND_PROVIDER, gather=True)
+
+
+def first_seen(record: VersionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Those of a batch's `rows`, one per key, whose key no earlier batch had. Their keys go into `record`.
+
+    A replayed batch is compared with the record as it stood before that batch, and so gets the same rows again.
+    """
+    key, rows = list(record.key), materialize(rows)
+    if record.live_versions(as_of=batch_id - 1):
+        earlier = record.read(as_of=batch_id - 1, near=rows).join(rows, key, "left_semi")
+        rows = materialize(rows.join(earlier, key, "left_anti"))
+    if record.latest_version() < batch_id:
+        record.replace(rows.select(*key), rows.select(*key), batch_id)
+    return rows

@@ -1,5 +1,6 @@
 """Streams fed made-up rows in several batches, stopped in between, and made to replay a batch."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +13,8 @@ from peerlens.sources.inputs import read_input, stream_input
 from peerlens.sources.scratch import materialize
 from peerlens.sources.versioned_table import VersionedTable
 from peerlens.streaming import layers, providers, scores
-from tests.builders import Landing, peer_group, raw_line, write_input, write_landings
+from peerlens.streaming.state import first_seen, provider_state
+from tests.builders import Landing, frame, peer_group, raw_line, unreadable, write_input, write_landings
 from tests.compare import assert_same_table, defined
 
 BATCHES = [
@@ -74,12 +76,12 @@ def test_the_stored_table_is_current_after_every_batch(spark, arrivals, path, op
     ],
 )
 def test_a_stop_in_the_middle_of_a_batch_counts_no_line_twice(spark, arrivals, path, open_table, start, definition):
-    table, replace = open_table(spark, path), VersionedTable.replace
+    table, write = open_table(spark, path), VersionedTable.replace
 
     def stop_before_the_last_write(self, rows, keys, version=None):
         if self.path == path and version == 1:
             raise RuntimeError("stopped")
-        replace(self, rows, keys, version)
+        write(self, rows, keys, version)
 
     for lines in BATCHES:
         write_input(arrivals, "raw_service_lines", lines)
@@ -91,6 +93,32 @@ def test_a_stop_in_the_middle_of_a_batch_counts_no_line_twice(spark, arrivals, p
     assert_same_table(table.read(), defined(definition, str(arrivals)))
 
 
+@pytest.mark.parametrize(
+    ("open_table", "start", "definition", "needed"),
+    [
+        (providers.totals_table, providers.total_continuously, "provider_totals", "=2022/rendering_npi_folder={}/"),
+        (providers.outliers_table, providers.flag_continuously, "provider_outliers", "=2022/"),
+    ],
+)
+def test_a_one_line_batch_reads_only_its_own_folders(spark, arrivals, path, open_table, start, definition, needed):
+    table, (bucket,) = open_table(spark, path), spark.sql("SELECT pmod(xxhash64('Cardiology-5'), 16)").first()
+    write_input(arrivals, "raw_service_lines", BATCHES[0])
+    start(stream_input(spark, str(arrivals), "raw_service_lines"), table).awaitTermination()
+    write_input(arrivals, "raw_service_lines", [raw_line("Cardiology-5", 2022, 900)])
+    with unreadable(file for file in Path(path).rglob("*.parquet") if needed.format(bucket) not in str(file)):
+        start(stream_input(spark, str(arrivals), "raw_service_lines"), table).awaitTermination()
+    assert_same_table(table.read(), defined(definition, str(arrivals)))
+
+
+def test_seen_keys_outlast_compaction_and_a_replay(spark, path):
+    record = replace(provider_state(spark, path), compact_after=1)
+    batches = [(0, "ab", "ab"), (1, "bc", "c"), (2, "ad", "d"), (2, "ad", "d"), (3, "cde", "e")]
+    for batch_id, arriving, new in batches:
+        rows = frame(spark, [(npi, 2023) for npi in arriving], "rendering_npi string, source_year int")
+        assert sorted(row.rendering_npi for row in first_seen(record, rows, batch_id).collect()) == list(new)
+    assert record.live_versions() == [2, 3]
+
+
 def test_deliveries_may_arrive_in_any_order(spark, arrivals, path):
     raw, read_lines = raw_table(spark, path), partial(read_input, spark, str(arrivals), "delivery_lines")
     for landings in [
