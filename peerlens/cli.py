@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.catalog import all_queries
-from peerlens.ingest import loader, manifest, years
+from peerlens.ingest import loader, years
 from peerlens.ingest.csv_files import CsvFile, read_csv_files
 from peerlens.ingest.deliveries import read_deliveries
+from peerlens.ingest.landing import ingest_files
 from peerlens.ml import models, training
 from peerlens.ml.features import FEATURE_BUILDERS
 from peerlens.ml.scores import high_cost_labels
@@ -21,6 +22,7 @@ from peerlens.plans.refresh import refresh
 from peerlens.plans.warehouse import CLEANED, Warehouse, build_analytical, build_cleaned
 from peerlens.quality.validation import SpotChecks, validate_export, write_report
 from peerlens.reports import pages
+from peerlens.reports.refresh import refresh_report
 from peerlens.session import build_session
 from peerlens.sources.inputs import read_input, stream_input
 from peerlens.sources.scratch import materialize
@@ -55,11 +57,16 @@ SHOWN_ROWS = 50
 
 
 def load_files(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load CSV files of one year into the raw table. Ends with status 1 if a file is rejected."""
-    warehouse = Warehouse(spark, args.warehouse)
-    deliveries = read_csv_files(spark, [CsvFile(path, args.year, args.vintage) for path in args.files])
-    manifest.record(warehouse.manifest, deliveries)
-    return loader.load(warehouse.raw, deliveries)
+    """Load CSV files of one year, except those already loaded. Ends with status 1 if a file is rejected."""
+    warehouse, files = Warehouse(spark, args.warehouse), [CsvFile(path, args.year, args.vintage) for path in args.files]
+    return ingest_files(warehouse.raw, warehouse.manifest, files, args.force)
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the raw table without its replaced and rejected rows."""
+    raw = Warehouse(spark, args.warehouse).raw
+    loader.compact(raw)
+    return row_counts({"raw_service_lines": raw.read()}, by=["source_year"])
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -130,6 +137,12 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return PAGES[args.page](TableStore(spark, args.export), _filters(args))
 
 
+def store_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store every page's data from the export, under every saved selection."""
+    selections = spark.read.parquet(args.selections)
+    return refresh_report(TableStore(spark, args.export), selections, TableStore(spark, args.report))
+
+
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from arriving input files. A restart resumes where the last run stopped."""
     arriving = stream_input(spark, args.input, STREAM_INPUTS[args.stream], args.files_per_batch)
@@ -174,9 +187,12 @@ OPTIONS = {
     "--landing": {"required": True, "help": "a folder with the deliveries and delivery_lines tables"},
     "--catalog": {"required": True, "help": "a Parquet table or CSV file of source_year and csv_location"},
     "--table": {"required": True, "help": "the folder of the table to keep current"},
+    "--selections": {"required": True, "help": "a Parquet table of saved slicer selections"},
+    "--report": {"required": True, "help": "the folder of the report's datasets"},
     "--year": {"required": True, "type": int},
     "--years": {"required": True, "type": int, "nargs": "+"},
     "--vintage": {"help": "the release label"},
+    "--force": {"action": "store_true", "help": "load a file even if its checksum and year are unchanged"},
     "--manifest-only": {"action": "store_true", "help": "record the files without loading them"},
     "--trees": {"type": int, "default": DEFAULT_BOOSTING.trees},
     "--state-regions": {"help": "a Parquet state lookup to use instead of the built-in one"},
@@ -199,9 +215,10 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         return command
 
-    add("load", load_files, "files", "--year", "--vintage", "--warehouse", failure="status != 'ok'")
+    add("load", load_files, "files", "--year", "--vintage", "--warehouse", "--force", failure="status != 'ok'")
     ingesting = add("ingest", ingest, "--years", "--catalog", "--warehouse", "--manifest-only")
     ingesting.add_argument("--landing", help=OPTIONS["--landing"]["help"])
+    add("compact", compact, "--warehouse")
     add("clean", clean, "--warehouse")
     add("build", build, "--warehouse")
     add("update", update, "--warehouse")
@@ -214,6 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh", refresh_all, "--landing", "--warehouse", "--export", "--state-regions", "--trees")
     add("measure", measure, "measures", "--by", "--filter", "--export", "--output")
     add("report", report, "page", "--filter", "--export", "--output")
+    add("refresh-report", store_report, "--export", "--selections", "--report")
     streaming = add("stream", stream, "stream", "--input", "--table", "--every", "--files-per-batch", "--output")
     streaming.add_argument("--warehouse", help="for score-quality: the warehouse that has the true labels")
     add("query", run_query, "--input", "--output").add_argument("name", choices=sorted(all_queries()))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlens.ingest.deliveries import read_deliveries
 from peerlens.ingest.loader import load
 from peerlens.ml.specs import DEFAULT_BOOSTING, Boosting
-from peerlens.plans.derived import LazyTables
 from peerlens.plans.incremental import update_provider_year
 from peerlens.plans.refresh import load_and_build, refresh
 from peerlens.plans.warehouse import build_analytical, scratch_warehouse, warehouse_with_raw_copy
@@ -16,7 +15,7 @@ from peerlens.sources.table_store import TableStore
 
 def build_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the eight analytical tables, and count their rows per year."""
-    return build_analytical(scratch_warehouse(spark), LazyTables(spark, data_dir).service_lines)
+    return build_analytical(scratch_warehouse(spark), read_input(spark, data_dir, "raw_service_lines"))
 
 
 def files_to_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

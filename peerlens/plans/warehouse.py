@@ -4,7 +4,7 @@ Every layer is a function of the one before, so a stopped job is simply run agai
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +12,29 @@ from pyspark.sql.types import StructType
 
 from peerlens.ingest.loader import create_if_absent, raw_table
 from peerlens.ingest.manifest import manifest_table
-from peerlens.marts.lines import cleaned_schema, provider_service_latest, service_lines
+from peerlens.marts.lines import DETAIL_COLUMNS, cleaned_schema, provider_service_latest, service_lines
 from peerlens.marts.procedures import procedure_specialty_mix, procedure_year
-from peerlens.marts.providers import provider_year
+from peerlens.marts.providers import ATTRIBUTES, provider_year
 from peerlens.marts.segments import specialty_year, state_year
 from peerlens.peers.benchmark import provider_benchmark
 from peerlens.peers.outliers import provider_outliers
 from peerlens.session import WIDE_ROW_SETTINGS, concurrently, using_settings
 from peerlens.sources.inputs import read_input
-from peerlens.sources.scratch import scratch_dir
+from peerlens.sources.scratch import scratch_dir, scratch_scope
 from peerlens.sources.table_store import TableStore, row_counts
 from peerlens.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
 
-CLEANED = "service_lines"
+CLEANED, LATEST_LINES = "service_lines", "latest_lines"
+
+# The cleaned columns that the analytical tables are computed from.
+ANALYSED_COLUMNS = (*DETAIL_COLUMNS, "provider_last_or_org_name", *sorted(set(ATTRIBUTES) - {"provider_name"}))
 
 # The analytical tables, under the table that each is computed from.
 BUILT_FROM = {
-    CLEANED: {
-        "provider_year": provider_year,
-        "procedure_year": procedure_year,
+    CLEANED: {"provider_year": provider_year, "procedure_year": procedure_year},
+    LATEST_LINES: {
         "provider_service_latest": provider_service_latest,
         "procedure_specialty_mix": procedure_specialty_mix,
     },
@@ -92,20 +94,35 @@ def build_cleaned(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFra
 
 
 def build_analytical(
-    warehouse: Warehouse, lines: DataFrame | None = None, tables: Collection[str] = ANALYTICAL_TABLES
+    warehouse: Warehouse, raw: DataFrame | None = None, tables: Collection[str] = ANALYTICAL_TABLES
 ) -> DataFrame:
-    """Rebuild the analytical tables from `lines` or the stored cleaned table, and count their stored rows per year.
+    """Rebuild the analytical tables from the stored cleaned table, and count their stored rows per year.
 
+    Given `raw` lines, it cleans those once into a scratch table of just the columns needed, and builds from that.
     Each table reads the stored form of the one it depends on, and tables with the same source are built side by
     side. A subset of `tables` must include what its members are built from.
     """
 
-    def build_from(source: str, rows: DataFrame) -> dict[str, DataFrame]:
-        def build(name: str) -> dict[str, DataFrame]:
-            stored = warehouse.write(name, BUILT_FROM[source][name](rows))
-            return {name: stored, **build_from(name, stored)}
-
-        jobs = [partial(build, name) for name in BUILT_FROM.get(source, ()) if name in tables]
+    def build(source: str, rows: DataFrame, name: str) -> dict[str, DataFrame]:
+        stored = {name: warehouse.write(name, BUILT_FROM[source][name](rows))}
+        return stored | build_from(stored)
+
+    def build_from(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        jobs = [
+            partial(build, source, rows, name)
+            for source, rows in sources.items()
+            for name in BUILT_FROM.get(source, ())
+            if name in tables
+        ]
         return {name: stored for built in concurrently(warehouse.spark, jobs) for name, stored in built.items()}
 
-    return row_counts(build_from(CLEANED, warehouse[CLEANED] if lines is None else lines), by=["source_year"])
+    with scratch_scope():
+        if raw is None:
+            store, lines = warehouse, warehouse[CLEANED]
+        else:
+            store = TableStore(warehouse.spark, scratch_dir(warehouse.spark))
+            with using_settings(warehouse.spark, WIDE_ROW_SETTINGS):
+                lines = store.write(CLEANED, service_lines(raw).select(*ANALYSED_COLUMNS), ["source_year"])
+        latest_year = max(map(int, store.partition_values(CLEANED, "source_year")), default=0)
+        built = build_from({CLEANED: lines, LATEST_LINES: lines.where(f"source_year = {latest_year}")})
+    return row_counts(built, by=["source_year"])

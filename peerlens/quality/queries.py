@@ -30,11 +30,11 @@ def warehouse_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and export the star, then reconcile the exported files with the warehouse in eleven checks."""
-    lines = LazyTables(spark, data_dir).service_lines
+    source, unchecked = LazyTables(spark, data_dir), {"provider_service_latest", "procedure_specialty_mix"}
     warehouse, export = scratch_warehouse(spark), TableStore(spark, scratch_dir(spark))
-    build_analytical(warehouse, lines, set(ANALYTICAL_TABLES) - {"provider_service_latest", "procedure_specialty_mix"})
+    build_analytical(warehouse, source.raw, set(ANALYTICAL_TABLES) - unchecked)
     export_star(warehouse, export, only=validation.VALIDATED_TABLES)
-    checks = validation.validate_export(warehouse, lines, export)
+    checks = validation.validate_export(warehouse, source.service_lines, export)
     validation.write_report(checks, warehouse.path("validation_report.md"))
     return checks
 

@@ -3,8 +3,6 @@
 Providers are always told apart by id, because many share a name.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +34,56 @@ OVERVIEW_CARDS = (
     "payment_per_service",
 )
 
-# Each page's payment measure and its one slicer.
+# The one slicer of each page.
+SLICERS = {
+    "provider": "provider_name",
+    "specialty": "provider_specialty",
+    "geography": "census_region",
+    "outliers": "provider_specialty",
+    "procedure": "hcpcs_code",
+}
+
+# The payment measure in each page's yearly trend.
 TRENDS = {
-    "provider": ("total_payments", "provider_name"),
-    "specialty": ("specialty_payments", "provider_specialty"),
-    "geography": ("state_payments", "census_region"),
-    "procedure": ("procedure_payments", "hcpcs_code"),
+    "provider": "total_payments",
+    "specialty": "specialty_payments",
+    "geography": "state_payments",
+    "procedure": "procedure_payments",
+}
+
+# What each ranked table is grouped by, and the measure in each of its columns.
+RANKED_TABLES = {
+    "specialty": (
+        ["provider_specialty"],
+        {
+            "total_payments": "specialty_payments",
+            "total_services": "specialty_services",
+            "total_beneficiary_lines": "specialty_beneficiary_lines",
+            "provider_count": "specialty_provider_count",
+            "payment_per_provider": "specialty_payment_per_provider",
+            "share_of_national_spend": "specialty_share",
+            "latest_median_payment_per_service": "specialty_latest_median_price",
+        },
+    ),
+    "geography": (
+        ["state_code", "state_name", "census_region"],
+        {
+            "total_payments": "state_payments",
+            "provider_count": "state_provider_count",
+            "payment_per_provider": "state_payment_per_provider",
+            "payment_per_beneficiary": "state_payment_per_beneficiary",
+            "share_of_national_spend": "state_share",
+        },
+    ),
+    "procedure": (
+        ["hcpcs_code", "hcpcs_description"],
+        {
+            "total_payments": "procedure_payments",
+            "total_services": "procedure_services",
+            "provider_count": "procedure_provider_count",
+            "payment_per_service": "procedure_payment_per_service",
+        },
+    ),
 }
 
 
@@ -70,10 +112,10 @@ def overview(star: Star, selections: Selections, top: int = TOP_SEGMENTS) -> Dat
 def trends(star: Star, selections: Selections) -> DataFrame:
     """Per selection: the yearly payments shown on the provider, specialty, geography and procedure pages."""
     pages = {
-        page: evaluate_selections(star, [measure], restricted_to(selections, slicer), ["source_year"]).toDF(
+        page: evaluate_selections(star, [measure], restricted_to(selections, SLICERS[page]), ["source_year"]).toDF(
             "selection_id", "source_year", "total_payments"
         )
-        for page, (measure, slicer) in TRENDS.items()
+        for page, measure in TRENDS.items()
     }
     return stack("page", pages).select("selection_id", "page", "source_year", "total_payments")
 
@@ -111,48 +153,17 @@ def provider_scatter(star: Star, filters: Filters | None = None) -> DataFrame:
 
 def specialty_table(star: Star, filters: Filters | None = None, top: int = TOP_SEGMENTS) -> DataFrame:
     """The specialty measures, ranked by payments."""
-    return _ranked_by_payments(
-        star,
-        ["provider_specialty"],
-        filters,
-        top,
-        total_payments="specialty_payments",
-        total_services="specialty_services",
-        total_beneficiary_lines="specialty_beneficiary_lines",
-        provider_count="specialty_provider_count",
-        payment_per_provider="specialty_payment_per_provider",
-        share_of_national_spend="specialty_share",
-        latest_median_payment_per_service="specialty_latest_median_price",
-    )
+    return _ranked_by_payments(star, "specialty", filters, top)
 
 
 def geography_table(star: Star, filters: Filters | None = None, top: int = TOP_SEGMENTS) -> DataFrame:
     """The state measures with each state's region, ranked by payments. Unlisted states share one row."""
-    return _ranked_by_payments(
-        star,
-        ["state_code", "state_name", "census_region"],
-        filters,
-        top,
-        total_payments="state_payments",
-        provider_count="state_provider_count",
-        payment_per_provider="state_payment_per_provider",
-        payment_per_beneficiary="state_payment_per_beneficiary",
-        share_of_national_spend="state_share",
-    )
+    return _ranked_by_payments(star, "geography", filters, top)
 
 
 def procedure_table(star: Star, filters: Filters | None = None, top: int = TOP_SEGMENTS) -> DataFrame:
     """The procedure measures, ranked by payments. The price is weighted by volume."""
-    return _ranked_by_payments(
-        star,
-        ["hcpcs_code", "hcpcs_description"],
-        filters,
-        top,
-        total_payments="procedure_payments",
-        total_services="procedure_services",
-        provider_count="procedure_provider_count",
-        payment_per_service="procedure_payment_per_service",
-    )
+    return _ranked_by_payments(star, "procedure", filters, top)
 
 
 def procedure_specialties(star: Star, filters: Filters | None = None) -> DataFrame:
@@ -203,8 +214,9 @@ def model_table(star: Star, filters: Filters | None = None) -> DataFrame:
     )
 
 
-def _ranked_by_payments(star: Star, by: Sequence[str], filters: Filters | None, top: int, **columns: str) -> DataFrame:
-    """Measures under the page's own `columns` names, numbered by payments with ties going to the first attribute."""
+def _ranked_by_payments(star: Star, page: str, filters: Filters | None, top: int) -> DataFrame:
+    """One of the ranked tables, numbered by payments with ties going to the first attribute."""
+    by, columns = RANKED_TABLES[page]
     table = evaluate(star, list(columns.values()), by, filters).toDF(*by, *columns)
     order = [F.desc_nulls_last("total_payments"), F.asc_nulls_last(by[0])]
     return with_position(table, [], order, "payment_rank").selectExpr("*", f"payment_rank <= {top} AS in_top_{top}")

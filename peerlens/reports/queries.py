@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.marts.segments import UNIT_COSTS, specialty_year
 from peerlens.plans.derived import BenchmarkedTables, LazyTables, SharedTotals
-from peerlens.reports import pages
-from peerlens.star.evaluation import read_selections
+from peerlens.plans.refresh import publish_inputs
+from peerlens.reports import pages, refresh, sliced
+from peerlens.sources.inputs import read_input
+from peerlens.sources.scratch import scratch_dir
+from peerlens.sources.table_store import TableStore
+from peerlens.star.evaluation import Selections, read_selections
 
 
 def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page for each saved selection."""
-    star = SharedTotals(spark, data_dir)
-    return pages.overview(star, read_selections(star.input("slicer_selections")))
+    return pages.overview(SharedTotals(spark, data_dir), _selections(spark, data_dir))
 
 
 def report_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly payment trend of four pages for each saved selection."""
-    star = SharedTotals(spark, data_dir, ["provider_name"])
-    return pages.trends(star, read_selections(star.input("slicer_selections")))
+    return pages.trends(SharedTotals(spark, data_dir, ["provider_name"]), _selections(spark, data_dir))
 
 
 def report_provider(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +66,41 @@ def report_procedure_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted values of both models with the provider's name."""
     return pages.model_table(SharedTotals(spark, data_dir, ["provider_name"]))
+
+
+def report_provider_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider table under each saved selection's provider names."""
+    return sliced.provider_table(BenchmarkedTables(spark, data_dir, ["provider_name"]), _selections(spark, data_dir))
+
+
+def report_outliers_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review list under each saved selection's specialties."""
+    return sliced.outlier_list(BenchmarkedTables(spark, data_dir, ["provider_name"]), _selections(spark, data_dir))
+
+
+def report_rankings_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked specialties, states and procedures that each saved selection keeps."""
+    star = SharedTotals(spark, data_dir, UNIT_COSTS)
+    star.fact_specialty_year = specialty_year(star.provider_year)
+    return sliced.rankings(star, _selections(spark, data_dir))
+
+
+def report_procedure_specialty_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The specialties that were paid for each saved selection's procedures in the latest year."""
+    return sliced.procedure_specialties(LazyTables(spark, data_dir), _selections(spark, data_dir))
+
+
+def report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline cards of five pages for each saved selection."""
+    return sliced.cards(BenchmarkedTables(spark, data_dir, ["provider_name"]), _selections(spark, data_dir))
+
+
+def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star to scratch, store every page's data from those files, and count each dataset's rows."""
+    export, report = TableStore(spark, scratch_dir(spark)), TableStore(spark, scratch_dir(spark))
+    publish_inputs(data_dir, export)
+    return refresh.refresh_report(export, read_input(spark, data_dir, "slicer_selections"), report)
+
+
+def _selections(spark: SparkSession, data_dir: str) -> Selections:
+    return read_selections(read_input(spark, data_dir, "slicer_selections"))

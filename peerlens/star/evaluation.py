@@ -109,6 +109,22 @@ def restricted_to(selections: Selections, *attributes: str) -> Selections:
     return {key: {name: filters.get(name) for name in attributes} for key, filters in selections.items()}
 
 
+def with_selection_ids(rows: DataFrame, selections: Selections) -> DataFrame:
+    """Each row once for every selection that keeps it, led by the `selection_id`. Filters name columns of `rows`."""
+    matches = [f"if({_condition(filters)}, bigint({literal(key)}), NULL)" for key, filters in selections.items()]
+    matched = union_all(
+        rows.selectExpr(f"explode(array({', '.join(batch)})) AS selection_id", "*")
+        for batch in batched(matches or ["bigint(NULL)"], SELECTIONS_PER_PASS)
+    )
+    return matched.where("selection_id IS NOT NULL")
+
+
+def kept_by_own_selection(selections: Selections) -> str:
+    """SQL for whether a row passes the filters of the selection that its `selection_id` names."""
+    cases = " ".join(f"WHEN {literal(key)} THEN {_condition(filters)}" for key, filters in selections.items())
+    return f"CASE selection_id {cases} END" if cases else "false"
+
+
 def fact_rows(star: Star, fact: str, attributes: Sequence[str] = (), filters: Filters | None = None) -> DataFrame:
     """The rows of a fact that pass the filters related to it, with the given attributes as columns."""
     related = _related_filters(fact, filters or {})
@@ -164,12 +180,7 @@ def _per_selection(
     if any(DISTINCT_PROVIDERS in sql for sql in aggregates.values()):
         # Bringing each provider's few rows together once is cheaper than shuffling them once per selection.
         rows = rows.repartition("rendering_npi")
-    matches = [f"if({_condition(filters)}, bigint({literal(key)}), NULL)" for key, filters in related.items()]
-    matched = union_all(
-        rows.selectExpr("*", f"explode(array({', '.join(batch)})) AS selection_id")
-        for batch in batched(matches or ["bigint(NULL)"], SELECTIONS_PER_PASS)
-    )
-    return matched.where("selection_id IS NOT NULL").groupBy("selection_id", *by).agg(*named(**aggregates))
+    return with_selection_ids(rows, related).groupBy("selection_id", *by).agg(*named(**aggregates))
 
 
 def _by_fact(measures: Iterable[str]) -> dict[str, dict[str, str]]:

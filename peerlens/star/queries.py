@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.marts.providers import ATTRIBUTES, RATIOS, TOTALS
-from peerlens.ml.scores import headline_metrics, stored_predictions
 from peerlens.operators.panel import with_calendar_growth
 from peerlens.plans.derived import BenchmarkedTables, LazyTables, SharedTotals
-from peerlens.plans.warehouse import ANALYTICAL_TABLES, build_analytical, scratch_warehouse
+from peerlens.plans.refresh import publish_inputs
 from peerlens.sources.scratch import scratch_dir
 from peerlens.sources.table_store import TableStore
-from peerlens.star import export, tables
+from peerlens.star import tables
 from peerlens.star.evaluation import Filters, evaluate, evaluate_grains, evaluate_selections, read_selections
+from peerlens.star.growth import growth_by_selection
 from peerlens.star.measures import GROWTH_MEASURES, MEASURES
 
 YEARLY_CHANGES = ("yoy_payment_change", "yoy_payment_pct_change", "yoy_services_change", "yoy_services_pct_change")
@@ -49,12 +49,7 @@ def fact_provider_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a scratch warehouse with the stored model scores, publish its star, and count each table's rows."""
-    source, warehouse = LazyTables(spark, data_dir), scratch_warehouse(spark)
-    build_analytical(warehouse, source.service_lines, set(ANALYTICAL_TABLES) - {"provider_outliers"})
-    scores = source.input("payment_forecasts"), source.input("high_cost_scores")
-    predictions = warehouse.write("model_predictions", stored_predictions(*scores, warehouse["provider_year"]))
-    warehouse.write("model_metrics", headline_metrics(predictions))
-    return export.export_star(warehouse, TableStore(spark, scratch_dir(spark)), source.input("state_regions"))
+    return publish_inputs(data_dir, TableStore(spark, scratch_dir(spark)))
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +152,12 @@ def measures_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_selections(star, measures, read_selections(star.input("slicer_selections")))
 
 
+def measures_growth_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment and service growth under each saved selection: per year, per region and overall."""
+    star = SharedTotals(spark, data_dir, ["provider_name"])
+    return growth_by_selection(star, read_selections(star.input("slicer_selections")))
+
+
 def measures_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specialty fact's measures by year and over all years."""
     measures = ["specialty_payments", "specialty_provider_count", "specialty_share", "specialty_payment_per_provider"]

@@ -18,6 +18,7 @@ DEFINED_AS = {
     "files_to_outliers": "outliers_of_loaded_files",
     "incremental_provider_year": "reloaded_provider_year",
     "export_star": "exported_row_counts",
+    "refresh_report": "report_row_counts",
     "validate_export": "faithful_export_checks",
     "stream_raw_load": "loaded_rows",
     "stream_service_lines": "service_lines",

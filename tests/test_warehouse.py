@@ -24,6 +24,7 @@ from tests.builders import (
     peer_group,
     raw_frame,
     raw_line,
+    unreadable,
     write_input,
     write_landings,
 )
@@ -49,6 +50,7 @@ def site(spark, tmp_path_factory):
     warehouse, export = f"--warehouse {root}/warehouse", f"--export {root}/export"
     assert run(f"load {files[2022]} --year 2022 {warehouse}") == 0
     assert run(f"ingest --years 2023 1999 --catalog {root}/source_catalog.parquet {warehouse}") == 0
+    assert run(f"compact {warehouse}") == 0
     assert run(f"clean {warehouse}") == run(f"build {warehouse}") == run(f"export {warehouse} {export}") == 0
     assert len(TableStore(spark, f"{root}/export").names()) == 12
     assert run(f"refresh --landing {root} {warehouse} {export} --trees 2") == 0
@@ -78,8 +80,20 @@ def test_measures_from_the_command_line(spark, site, tmp_path):
 
 
 @pytest.mark.parametrize("page", PAGES)
-def test_every_page_reads_the_export(spark, site, page):
-    assert not PAGES[page](TableStore(spark, f"{site}/export"), {"provider_specialty": ["Cardiology"]}).isEmpty()
+def test_every_page_reads_the_export_and_heeds_its_filters(spark, site, page):
+    export = TableStore(spark, f"{site}/export")
+    matching = PAGES[page](export, {"provider_specialty": ["Cardiology"]})
+    assert matching.count() > PAGES[page](export, {"provider_specialty": ["Allergy"], "source_year": [1999]}).count()
+
+
+def test_a_second_report_refresh_replaces_the_first(spark, site, tmp_path):
+    for folder, selection_id in [("before", 1), ("after", 2)]:
+        write_input(tmp_path / folder, "slicer_selections", [{"selection_id": selection_id}])
+        selections = tmp_path / folder / "slicer_selections.parquet"
+        assert run(f"refresh-report --export {site}/export --selections {selections} --report {tmp_path}/report") == 0
+    report = TableStore(spark, f"{tmp_path}/report")
+    assert len(report.names()) == 11
+    assert report["report_cards"].select("selection_id").collect() == [(2,)] * 9
 
 
 def test_a_saved_model_scores_from_the_command_line(spark, site, tmp_path):
@@ -121,7 +135,7 @@ def test_the_refreshed_fact_equals_its_definition(spark, data_dir):
     assert_same_table(annual_refresh(spark, data_dir, Boosting(trees=2)), defined("reloaded_provider_fact", data_dir))
 
 
-def test_an_update_rewrites_only_the_touched_providers(spark, tmp_path):
+def test_an_update_reads_only_the_changed_year_and_rewrites_only_the_touched_providers(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     lines = [raw_line("gap", year, year - 2020) for year in (2021, 2022, 2023)]
     lines += [raw_line("gone", 2022), raw_line("untouched")]
@@ -130,6 +144,8 @@ def test_an_update_rewrites_only_the_touched_providers(spark, tmp_path):
     update_provider_year(warehouse)
     load(warehouse.raw, deliveries(spark, Landing(1, "2022.csv", [raw_line("fleeting")], year=2022)))
     load(warehouse.raw, deliveries(spark, Landing(2, "2022.csv", [raw_line("new")], year=2022)))
+    with unreadable(file for file in Path(warehouse.raw.path, "rows").rglob("*.parquet") if "=2022/" not in str(file)):
+        update_provider_year(warehouse)
     for _ in range(2):
         assert_same_table(update_provider_year(warehouse), provider_year(service_lines(warehouse.raw.read())))
     rewritten = maintained_provider_year(warehouse).changed_keys().collect()
