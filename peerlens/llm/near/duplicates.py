@@ -26,10 +26,18 @@ from peerlens.llm.frames import (
     salt_of,
     spare_name,
     store,
+    workspace,
 )
 from peerlens.llm.near.components import connected_components
 from peerlens.llm.near.sketch import band_hashes, shingle_sets, similarity_sketches
 from peerlens.llm.near.verification import links_to_centres, remaining_links
+from peerlens.session import using_settings
+
+# While the wanted rows fit in one of Spark's runtime Bloom filters, the other texts are dropped before the shuffle.
+BLOOM_FILTER_SETTINGS = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "128m",
+}
 
 
 @dataclass(frozen=True)
@@ -92,6 +100,11 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, nearness: Nearness, id_col: str, text_col: str) -> DataFrame:
     """For each distinct `row_key`, its `id`, its set's `size`, and the `id` and `row_key` of its group's `keeper`."""
     texts = docs.select(*named(text=quoted(text_col), row_key=row_key(id_col, text_col), id=quoted(id_col)))
+    with workspace() as store_result:
+        return store_result(_find_groups(texts, nearness))
+
+
+def _find_groups(texts: DataFrame, nearness: Nearness) -> DataFrame:
     sketched = store(_sketch(texts, nearness)).select(
         "*", *named(salt=salt_of("row_key"), own="struct(id IS NULL AS is_last, id, row_key)")
     )
@@ -108,7 +121,7 @@ def _groups(docs: DataFrame, nearness: Nearness, id_col: str, text_col: str) ->
     keepers = join_group_summary(rooted, "root", "node", keeper="min(first)")
     keepers = per_salt(keepers.selectExpr("node", "keeper", "row_salts AS salts"))
     grouped = sketched.join(keepers, ["node", "salt"], "left")
-    return store(grouped.selectExpr("row_key", "id", "size", "coalesce(keeper, own) AS keeper").distinct())
+    return grouped.selectExpr("row_key", "id", "size", "coalesce(keeper, own) AS keeper").distinct()
 
 
 def _sketch(texts: DataFrame, nearness: Nearness) -> DataFrame:
@@ -140,6 +153,8 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFr
         sets = shingle_sets(column, nearness.shingle_words)
         return [Ragged(sets.values.view(np.int64), sets.offsets).to_lists()]
 
-    wanted = store(nodes.select("node", "first.row_key"))
+    # Spark builds a Bloom filter only from a side that has a condition of its own.
+    wanted = store(nodes.select("node", "size", "first.row_key")).where("size > 0")
     chosen = texts.join(wanted, "row_key").dropDuplicates(["row_key", "node"])
-    return store(map_texts(chosen, ["text"], shingle, "shingles array<long>", ["node"]))
+    with using_settings(texts.sparkSession, BLOOM_FILTER_SETTINGS):
+        return store(map_texts(chosen, ["text"], shingle, "shingles array<long>", ["node"]))

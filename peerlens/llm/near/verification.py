@@ -46,7 +46,9 @@ def remaining_links(
     members: DataFrame, sets: DataFrame, components: DataFrame, threshold: Fraction, tile_shingles: int
 ) -> DataFrame:
     """Links between the roots of `components` that stand for every link which step 1 has not implied."""
-    contenders = _contenders(_in_split_buckets(members, components), sets, threshold)
+    members = _in_split_buckets(members, components)
+    sets = store(sets.join(members, "node", "left_semi"))
+    contenders = _contenders(members, sets, threshold)
     weight = f"size + {SET_WEIGHT}L"
     tiled = join_group_summary(
         contenders,
@@ -116,8 +118,7 @@ def _in_split_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
 def _contenders(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Drop members that would miss the threshold even if their bucket's smallest set had all their shared shingles."""
     private = (
-        sets.join(members, "node", "left_semi")
-        .selectExpr("node", "explode(shingles) AS shingle")
+        sets.selectExpr("node", "explode(shingles) AS shingle")
         .groupBy("shingle")
         .agg(*named(n_sets="count(*)", node="min(node)"))
         .where("n_sets = 1")
