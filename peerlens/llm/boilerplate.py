@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import SALTS_SEEN, attach, compute_once, per_salt, quoted, row_key, salt_of, spare_name, store
+from peerlens.llm.frames import attach, compute_once, quoted, row_key, spare_name, store, workspace
+from peerlens.operators.salting import SALTS_SEEN, per_salt, salt_of
 
 NEWLINE = literal("\n")
 BLANKS = literal(" \t\v\f\r")
@@ -37,18 +38,11 @@ def remove_shared_lines(
     empty table gives an empty one. `n_lines_removed` replaces an input column of that name.
     """
     key, text = row_key(id_col, text_col), quoted(text_col)
-    lines = store(
-        docs.select(*named(row_key=key, site=f"string({quoted(site_col)})", text=text))
-        .selectExpr("row_key", "site", f"posexplode(split(text, {NEWLINE})) AS (position, line)")
-        .where(f"btrim(line, {BLANKS}) != ''")
-        .select("row_key", "site", "position", *named(line_hash=f"unhex(left(sha2(btrim(line, {BLANKS}), 256), 32))"))
-    ).withColumn("salt", F.expr(salt_of("row_key")))
     removed, split = spare_name(docs, "removed_positions"), spare_name(docs, "all_lines")
-    removals = store(
-        lines.join(store(per_salt(widespread_lines(lines, min_sites, sketch_bits))), ["line_hash", "salt"])
-        .groupBy("row_key")
-        .agg(F.collect_set("position").alias(removed))
-    )
+    with workspace() as store_result:
+        lines = store(_hashed_lines(docs.select(*named(row_key=key, site=f"string({quoted(site_col)})", text=text))))
+        shared = lines.join(store(per_salt(widespread_lines(lines, min_sites, sketch_bits))), ["line_hash", "salt"])
+        removals = store_result(shared.groupBy("row_key").agg(F.collect_set("position").alias(removed)))
     marked = compute_once(attach(docs, removals, key), **{split: f"split(nvl2({removed}, {text}, NULL), {NEWLINE})"})
     remaining = f"transform(array_except(sequence(0, size({split}) - 1), {removed}), i -> {split}[i])"
     return marked.withColumns(
@@ -80,3 +74,12 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
         .where(F.col("n_sites") >= min_sites)
     )
     return spread.where(is_certain).select("line_hash", "salts").union(confirmed.select("line_hash", "salts"))
+
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    line_hash = f"unhex(left(sha2(btrim(line, {BLANKS}), 256), 32))"
+    return (
+        texts.selectExpr("row_key", "site", f"posexplode(split(text, {NEWLINE})) AS (position, line)")
+        .where(f"btrim(line, {BLANKS}) != ''")
+        .select("row_key", "site", "position", *named(line_hash=line_hash, salt=salt_of("row_key")))
+    )

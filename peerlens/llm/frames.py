@@ -8,7 +8,6 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from peerlens.functions.expressions import literal, named
@@ -18,9 +17,6 @@ from peerlens.sources.scratch import materialize, scratch_scope
 
 WORD = literal(r"[^\x20\x09-\x0D]+")
 
-# A row's salt is one of 64, so the salts that occur with a key fit in the bits of one number.
-SALTS_SEEN = "bit_or(shiftleft(1L, salt))"
-
 STORE_SETTINGS = {
     # Nothing rereads a step's shuffle files once its table is written, so they need not wait for garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -94,33 +90,6 @@ def attach(rows: DataFrame, results: DataFrame, key: str) -> DataFrame:
     return keyed.join(results.withColumnRenamed("row_key", key_name), key_name, "left").drop(key_name)
 
 
-def salt_of(column: str) -> str:
-    return f"int(pmod(xxhash64({column}), 64))"
-
-
-def per_salt(lookup: DataFrame) -> DataFrame:
-    """Repeat each row of a lookup for every `salt` among its `salts`, so that joining on both splits a hot key."""
-    salts = "filter(sequence(0, 63), bit -> getbit(salts, bit) = 1)"
-    return lookup.withColumn("salt", F.expr(f"explode({salts})")).drop("salts")
-
-
-def join_group_summary(
-    rows: DataFrame,
-    key: str,
-    spread_by: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda summary: summary,
-    **aggregates: str,
-) -> DataFrame:
-    """Add aggregates of its `key`'s group to each row, without ever bringing a group into one task.
-
-    Groups are summarized by partial aggregation and joined back on the key and a salt from `spread_by`. `finish` may
-    filter the summaries, which drops those groups' rows, or join more columns to them.
-    """
-    salted = rows.withColumn("salt", F.expr(salt_of(spread_by)))
-    summary = finish(salted.groupBy(key).agg(*named(salts=SALTS_SEEN, **aggregates)))
-    return salted.join(per_salt(summary), [key, "salt"]).drop("salt")
-
-
 def map_texts(
     rows: DataFrame,
     inputs: Sequence[str],

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named
-from peerlens.llm.frames import join_group_summary, store
+from peerlens.llm.frames import store
+from peerlens.operators.salting import join_group_summary
 
 
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:

@@ -15,22 +15,11 @@ from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import named
 from peerlens.llm.arrays import Ragged
-from peerlens.llm.frames import (
-    SALTS_SEEN,
-    attach,
-    join_group_summary,
-    map_texts,
-    per_salt,
-    quoted,
-    row_key,
-    salt_of,
-    spare_name,
-    store,
-    workspace,
-)
+from peerlens.llm.frames import attach, map_texts, quoted, row_key, spare_name, store, workspace
 from peerlens.llm.near.components import connected_components
 from peerlens.llm.near.sketch import band_hashes, shingle_sets, similarity_sketches
 from peerlens.llm.near.verification import links_to_centres, remaining_links
+from peerlens.operators.salting import SALTS_SEEN, join_group_summary, per_salt, salt_of
 from peerlens.session import using_settings
 
 # While the wanted rows fit in one of Spark's runtime Bloom filters, the other texts are dropped before the shuffle.

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named
 from peerlens.llm.arrays import Ragged
-from peerlens.llm.frames import SALTS_SEEN, join_group_summary, per_salt, salt_of, store
+from peerlens.llm.frames import store
 from peerlens.llm.near.components import stars
+from peerlens.operators.salting import SALTS_SEEN, join_group_summary, per_salt, salt_of
 
 # In sizing a tile, a set weighs this much more than its shingles. That bounds the sets in a tile as well.
 SET_WEIGHT = 1000

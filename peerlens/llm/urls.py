@@ -11,7 +11,8 @@ letters and digits that every fitting address has; may be empty), `verdict` and
 from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import SALTS_SEEN, ascii_lower, attach, per_salt, quoted, row_key, salt_of, store
+from peerlens.llm.frames import ascii_lower, attach, quoted, row_key, store
+from peerlens.operators.salting import SALTS_SEEN, per_salt, salt_of
 
 TOKEN = literal("[A-Za-z0-9]+")
 # A path is a prefix, so a token at its very end may go on in the URL and cannot serve as a key.
