@@ -9,6 +9,9 @@ class Boosting:
 
     Specialty and state have so many categories that unconstrained trees single out individual providers, so every
     leaf must hold `min_leaf_rows`.
+
+    Spark samples rows task by task, so the layout is part of the model: the training rows are dealt by their keys to
+    as many tasks as give each about `rows_per_task`. The same rows and settings give the same model on any cluster.
     """
 
     trees: int = 400
@@ -17,6 +20,7 @@ class Boosting:
     feature_sampling: float = 0.8
     min_leaf_rows: int = 20
     seed: int = 42
+    rows_per_task: int = 100_000
 
 
 DEFAULT_BOOSTING = Boosting()
@@ -34,6 +38,7 @@ class ModelSpec:
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
     metrics: tuple[str, ...] = ()
+    label_definition: str | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -68,4 +73,8 @@ HIGH_COST_MODEL = ModelSpec(
     numeric=(*PRACTICE_PATTERN, "services_per_beneficiary", "peer_group_size"),
     categorical=CATEGORIES,
     metrics=("PRECISION", "RECALL", "F1", "ROC AUC", "PR AUC"),
+    label_definition=(
+        "1 if at least 90% of the other providers of the same specialty and year are paid less per beneficiary, "
+        "else 0; groups of under 30 providers are not labelled"
+    ),
 )

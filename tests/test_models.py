@@ -64,6 +64,7 @@ def test_training_leaves_models_importances_and_a_report(trained):
         assert [row.importance for row in shares] == sorted((row.importance for row in shares), reverse=True)
         assert sum(row.importance for row in shares) == pytest.approx(1)
     classifier = report[HIGH_COST_MODEL.name]
+    assert "90%" in classifier["label_definition"]
     assert np.sum(classifier["confusion_matrix"]["matrix"]) == classifier["n_test"]
     assert trained["model_predictions"].count() == sum(entry["n_test"] for entry in report.values())
 
@@ -98,6 +99,32 @@ def test_null_features_and_unseen_categories_are_scored(spark, tmp_path):
         assert model.predictions.dropna().count() == 30
 
 
+def test_each_training_row_counts_once_even_if_all_categories_differ(spark, tmp_path):
+    """Thirty rows cannot fill two leaves of twenty, however plainly a feature divides them."""
+    own = [{"rndrng_prvdr_state_abrvtn": f"S{n}", "rndrng_prvdr_ruca": str(n % 2)} for n in range(30)]
+    lines = [raw_line(), *(raw_line(n, 2022, 1 + 999 * (n % 2), **fields) for n, fields in enumerate(own))]
+    trained = training.train(TableStore(spark, str(tmp_path)), PAYMENT_MODEL, provider_year(spark, lines), FEW_TREES)
+    assert [tree.depth for tree in trained.model.stages[-1].trees] == [0, 0, 0]
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, data_dir, tmp_path):
+    providers = SharedTotals(spark, data_dir, FEATURE_SOURCES).provider_year
+    store, boosting = TableStore(spark, str(tmp_path)), Boosting(trees=3, rows_per_task=500)
+    running_settings, scores = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (2, 7):
+            running_settings.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            trained = training.train(store, HIGH_COST_MODEL, providers.repartition(cores), boosting)
+            scores.append(sorted(trained.predictions.collect()))
+    finally:
+        running_settings.remove("spark.default.parallelism")
+    assert trained.split.n_train > 2 * boosting.rows_per_task
+    assert scores[0] == scores[1]
+    saved = Path(training.model_path(store, HIGH_COST_MODEL), "boosting.json")
+    assert Boosting(**json.loads(saved.read_text())) == boosting
+
+
 def test_one_year_cannot_be_split(spark):
     with pytest.raises(ValueError, match="at least two years"):
         temporal_split(payment_features(provider_year(spark, peer_group([1, 2]))), PAYMENT_MODEL)
