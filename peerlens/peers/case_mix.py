@@ -1,8 +1,8 @@
 """A multivariate outlier method: how unusual a provider's whole pattern of practice is among its peers.
 
 The three cost rules look at one number. Here every provider-year is described by eight traits, each standardized
-within its peer group, and scored by its Mahalanobis distance from the typical provider. That also finds providers
-whose traits are ordinary one by one but rare together.
+by the median and spread of its peer group, and scored by its Mahalanobis distance from the typical provider. That
+also finds providers whose traits are ordinary one by one but rare together.
 """
 
 from itertools import combinations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import literal, named
 from peerlens.marts.providers import PROVIDER_YEAR
-from peerlens.operators.combine import join_null_safe
+from peerlens.operators.combine import join_null_safe, melt
+from peerlens.operators.order_statistics import group_quantiles
 from peerlens.peers.benchmark import MIN_PEERS, PEER_GROUP
 from peerlens.peers.outliers import DISCLAIMER_COLUMN, RULE_FLAGS
 from peerlens.sources.scratch import materialize
@@ -36,22 +37,36 @@ MIX_TRAITS = {
 TRAITS = (*SCALE_TRAITS, *MIX_TRAITS)
 COHORT = ("cohort", "source_year")
 
-# The 99.9th percentile of the chi-squared distribution with eight degrees of freedom, one per trait.
-SQUARED_DISTANCE_CUTOFF = 26.124
+# The 99.9th percentile of the chi-squared distribution with eight degrees of freedom, one per trait. Real traits
+# have much heavier tails than that distribution assumes, so passing it is necessary for a flag but not enough.
+LEAST_SQUARED_DISTANCE = 26.124
+FLAG_RATE = 0.001
+
+# The middle 80% of a normal distribution spans this many standard deviations.
+DECILE_RANGE = 2.5631
+SCALE_LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 # Correlations are estimated from scores clipped to this size, so that the anomalies do not define what is normal,
 # and pulled towards 0 by this share, so that the matrix can always be inverted.
 CLIP, SHRINKAGE = 3.0, 0.1
 
-# Below this spread a trait is the same for the whole cohort, up to rounding.
-MIN_SPREAD = 1e-9
+# Most members of a cohort often agree exactly on a trait, such as billing no drugs. No trait's spread is taken to be
+# less than this, which is 5% of a volume or price and five points of a share.
+MIN_SPREAD = 0.05
 
 
 def case_mix_anomalies(
-    lines: DataFrame, provider_year: DataFrame, outliers: DataFrame, min_peers: int = MIN_PEERS
+    lines: DataFrame,
+    provider_year: DataFrame,
+    outliers: DataFrame,
+    min_peers: int = MIN_PEERS,
+    flag_rate: float = FLAG_RATE,
 ) -> DataFrame:
     """Every provider-year with its `anomaly_score`, the trait that adds most to it, and the cost rules' flags.
 
+    The highest-scoring `flag_rate` of all provider-years are anomalies, or fewer if their scores are ones that
+    normally distributed traits would give too.
+
     Providers without a specialty, or with fewer than `min_peers` in it, are compared with each other as one cohort
     per year. A trait that cannot be computed counts as typical.
     """
@@ -63,19 +78,25 @@ def case_mix_anomalies(
     }
     squared_distance = f"greatest({' + '.join(TRAITS)}, 0D)"
     largest = ", ".join(f"named_struct('part', {trait}, 'trait', '{trait}')" for trait in TRAITS)
-    return (
-        scores.select(*PROVIDER_YEAR, "provider_specialty", *named(**parts))
-        .join(outliers.select(*PROVIDER_YEAR, *RULE_FLAGS, "is_high_cost_outlier"), list(PROVIDER_YEAR), "left")
-        .selectExpr(
+    scored = materialize(
+        scores.select(*PROVIDER_YEAR, "provider_specialty", *named(**parts)).selectExpr(
             *PROVIDER_YEAR,
             "provider_specialty",
-            f"sqrt({squared_distance}) AS anomaly_score",
-            f"{squared_distance} > {literal(SQUARED_DISTANCE_CUTOFF)} AS is_case_mix_anomaly",
+            f"{squared_distance} AS squared_distance",
             f"if({squared_distance} > 0, greatest({largest}).trait, NULL) AS leading_trait",
-            *(f"{flag} IS TRUE AS {flag}" for flag in (*RULE_FLAGS, "is_high_cost_outlier")),
-            DISCLAIMER_COLUMN,
         )
     )
+    (rare,) = group_quantiles(scored, [], "squared_distance", {"rare": 1 - flag_rate}).first()
+    flags = outliers.select(*PROVIDER_YEAR, *RULE_FLAGS, "is_high_cost_outlier")
+    return scored.join(flags, list(PROVIDER_YEAR), "left").selectExpr(
+        *PROVIDER_YEAR,
+        "provider_specialty",
+        "sqrt(squared_distance) AS anomaly_score",
+        f"squared_distance > greatest({literal(rare)}, {literal(LEAST_SQUARED_DISTANCE)}) AS is_case_mix_anomaly",
+        "leading_trait",
+        *(f"{flag} IS TRUE AS {flag}" for flag in (*RULE_FLAGS, "is_high_cost_outlier")),
+        DISCLAIMER_COLUMN,
+    )
 
 
 def _with_cohort(provider_year: DataFrame, min_peers: int) -> DataFrame:
@@ -107,13 +128,19 @@ def _profiles(lines: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def _standardized(profiles: DataFrame) -> DataFrame:
-    moments = {f"{trait}_{name}": f"{name}({trait})" for trait in TRAITS for name in ("avg", "stddev_pop")}
-    cohorts = materialize(profiles.groupBy(*COHORT).agg(*named(**moments)))
-    scores = {
-        trait: f"coalesce(if({trait}_stddev_pop > {MIN_SPREAD}, ({trait} - {trait}_avg) / {trait}_stddev_pop, 0), 0)"
+    """Centres and spreads come from quantiles, which the anomalies themselves cannot inflate."""
+    traits = melt(profiles, COHORT, TRAITS, "trait", "double")
+    figures = {"centre": "p50", "spread": f"greatest((p90 - p10) / {literal(DECILE_RANGE)}, {literal(MIN_SPREAD)})"}
+    widened = {
+        f"{trait}_{name}": f"max({sql}) FILTER (WHERE trait = '{trait}')"
         for trait in TRAITS
+        for name, sql in figures.items()
     }
-    return join_null_safe(profiles, cohorts, COHORT).select(*PROVIDER_YEAR, "provider_specialty", *named(**scores))
+    quantiles = group_quantiles(traits, [*COHORT, "trait"], "value", SCALE_LEVELS)
+    cohorts = materialize(quantiles.groupBy(*COHORT).agg(*named(**widened)))
+    scores = {trait: f"coalesce(({trait} - {trait}_centre) / {trait}_spread, 0)" for trait in TRAITS}
+    scaled = join_null_safe(profiles, cohorts, COHORT, "left")
+    return scaled.select(*PROVIDER_YEAR, "provider_specialty", *named(**scores))
 
 
 def _precision_matrix(scores: DataFrame) -> np.ndarray:

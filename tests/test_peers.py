@@ -101,6 +101,11 @@ def test_case_mix_finds_a_provider_that_the_cost_rules_miss(spark, tmp_path):
     assert (rows[-1].rendering_npi, rows[-1].anomaly_score, rows[-1].leading_trait) == ("unknown", 0, None)
 
 
+def test_case_mix_flags_one_provider_year_in_a_thousand(spark, data_dir):
+    rows = queries.case_mix_anomalies(spark, data_dir).collect()
+    assert sum(row.is_case_mix_anomaly for row in rows) == pytest.approx(len(rows) / 1000, abs=1)
+
+
 @pytest.fixture(scope="module", params=["supplied", "large groups"])
 def sketched_dir(request, spark, data_dir, tmp_path_factory):
     """The supplied tables, and made-up ones with groups large enough for the sketches to compress."""
