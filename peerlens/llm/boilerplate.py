@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import attach, compute_once, quoted, row_key, spare_name, store, workspace
+from peerlens.llm.frames import attach, compute_once, quoted, row_key, spare_name, store, store_lookup, workspace
 from peerlens.operators.salting import SALTS_SEEN, per_salt, salt_of
 
 NEWLINE = literal("\n")
@@ -41,7 +41,8 @@ def remove_shared_lines(
     removed, split = spare_name(docs, "removed_positions"), spare_name(docs, "all_lines")
     with workspace() as store_result:
         lines = store(_hashed_lines(docs.select(*named(row_key=key, site=f"string({quoted(site_col)})", text=text))))
-        shared = lines.join(store(per_salt(widespread_lines(lines, min_sites, sketch_bits))), ["line_hash", "salt"])
+        widespread = store_lookup(per_salt(widespread_lines(lines, min_sites, sketch_bits)))
+        shared = lines.join(widespread, ["line_hash", "salt"])
         removals = store_result(shared.groupBy("row_key").agg(F.collect_set("position").alias(removed)))
     marked = compute_once(attach(docs, removals, key), **{split: f"split(nvl2({removed}, {text}, NULL), {NEWLINE})"})
     remaining = f"transform(array_except(sequence(0, size({split}) - 1), {removed}), i -> {split}[i])"
@@ -68,7 +69,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     is_certain = F.col("estimate") > min_sites + doubt
     doubtful = spread.where(~is_certain)
     confirmed = (
-        lines.join(per_salt(doubtful), ["line_hash", "salt"], "left_semi")
+        lines.join(store_lookup(per_salt(doubtful)), ["line_hash", "salt"], "left_semi")
         .groupBy("line_hash")
         .agg(*named(n_sites="count(DISTINCT site)", salts=SALTS_SEEN))
         .where(F.col("n_sites") >= min_sites)

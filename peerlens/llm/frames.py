@@ -17,6 +17,7 @@ from peerlens.sources.scratch import materialize, scratch_scope
 
 WORD = literal(r"[^\x20\x09-\x0D]+")
 
+MAX_BROADCAST_BYTES = 16 << 20
 STORE_SETTINGS = {
     # Nothing rereads a step's shuffle files once its table is written, so they need not wait for garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -32,6 +33,16 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_lookup(rows: DataFrame) -> DataFrame:
+    """Store the small side of a join, to be broadcast only if its rows as text take at most `MAX_BROADCAST_BYTES`.
+
+    Spark would go by the size of the files, and a salted lookup compresses many times better than it fits in memory.
+    """
+    stored = store(rows)
+    (size,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return stored.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
+
 @contextmanager
 def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free the tables stored inside a block at its end. Yields a `store` for the results that are to outlast it."""

@@ -11,7 +11,7 @@ letters and digits that every fitting address has; may be empty), `verdict` and
 from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import ascii_lower, attach, quoted, row_key, store
+from peerlens.llm.frames import ascii_lower, attach, quoted, row_key, store, store_lookup
 from peerlens.operators.salting import SALTS_SEEN, per_salt, salt_of
 
 TOKEN = literal("[A-Za-z0-9]+")
@@ -105,7 +105,7 @@ def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(*named(rarest="min(struct(coalesce(n_urls, 0) AS n_urls, token, salts))"))
         .select("rule", "pattern", "verdict", "priority", "rarest.token", "rarest.salts")
     )
-    return tokens.join(store(per_salt(index)), ["token", "salt"]).drop("salt")
+    return tokens.join(store_lookup(per_salt(index)), ["token", "salt"]).drop("salt")
 
 
 def _escaped(text: str) -> str:

@@ -1,3 +1,4 @@
+from peerlens.llm import frames
 from peerlens.llm.boilerplate import remove_shared_lines
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_runs_no_python, frame
@@ -24,7 +25,8 @@ def test_only_lines_on_enough_distinct_sites_go(spark):
     assert_same_rows(result.collect(), [(doc_id, rest, site, "x", n) for doc_id, site, _, rest, n in cases])
 
 
-def test_a_coarse_sketch_still_decides_exactly_at_the_threshold(spark):
+def test_a_coarse_sketch_still_decides_exactly_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     spreads = [3, 60, *range(180, 221), 600]
     rows = [(site, "\n".join(f"on {n}" for n in spreads if site < n), str(site)) for site in range(600)]
     result = remove_shared_lines(frame(spark, rows, SCHEMA), min_sites=200, sketch_bits=7)
