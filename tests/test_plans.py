@@ -7,7 +7,9 @@ import pytest
 from peerlens.catalog import all_queries
 from peerlens.marts.providers import provider_totals
 from peerlens.plans.derived import LazyTables
+from peerlens.session import using_settings
 from peerlens.sources.scratch import materialize
+from peerlens.star.evaluation import with_dimension
 
 
 @pytest.fixture
@@ -61,6 +63,21 @@ def test_no_rows_are_paired_up_or_sent_to_python(plan_of, query):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", " ".join(operators(plan_of(query))))
 
 
+def test_a_provider_with_most_lines_is_split_when_joined_to_its_name(spark, plan_of):
+    lines = spark.range(0, 60_000, 1, 8).selectExpr("string(if(id % 3 = 0, id, 0)) rendering_npi", "rand(1) AS amount")
+    star = {"dim_provider": spark.range(60_000).selectExpr("string(id) AS rendering_npi", "'x' AS provider_name")}
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with using_settings(spark, small_scale):
+        named = with_dimension(lines, star, "dim_provider", ["provider_name"], skewed=True)
+        totals = named.groupBy("provider_name").sum("amount")
+        totals.collect()
+    assert "skew=true" in plan_of(totals)
+
+
 def test_a_few_stale_providers_are_picked_out_before_any_aggregate(spark, data_dir, plan_of):
     stale = materialize(spark.range(1).selectExpr("'1' AS rendering_npi", "2023 AS source_year"))
     plan = operators(plan_of(provider_totals(LazyTables(spark, data_dir).service_lines, only=stale)))
