@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, strip boilerplate, deduplicate, mix and encode.
 
 Every stage takes the session, the documents that the stage before kept, and the folder of input tables. All but the
-last return the columns they were given. Null, empty and very long texts, null and repeated ids, repeated rows, extra
-columns and empty tables are treated as the stage's operator documents it.
+last return the columns they were given, extra ones unchanged whatever their names. Any column may be null, ids may
+repeat, texts of any length are read whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,29 +21,41 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty ones among them. Repeated rows fare alike."""
     return _restored(score_quality(_shielded(docs)).where("kept"), docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share and recount `n_chars`. A document that this leaves wordless goes."""
+    """Remove the lines that many sources share and recount `n_chars`. A document that this leaves wordless goes.
+
+    Null and empty texts pass unchanged, a null source counts as no source, and repeated rows stay repeated.
+    """
     stripped = remove_shared_lines(_shielded(docs)).where(f"n_lines_removed = 0 OR text RLIKE {WORD}")
     return _restored(stripped.withColumn("n_chars", F.expr("if(n_lines_removed > 0, length(text), n_chars)")), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, with the least id, of each group at a similarity of 0.8 on five-word shingles."""
+    """Keep one document, with the least id, of each group at a similarity of 0.8 on five-word shingles.
+
+    Repeated rows become one, and a null id ranks last. Null and empty texts are copies of nothing, so they stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens so that sources, languages and topics meet their target shares."""
+    """Sample half of the tokens so that sources, languages and topics meet their target shares.
+
+    Null sources and languages are pooled, null and empty texts have no tokens, and repeated rows are drawn together.
+    """
     mixed = mix_to_targets(_shielded(docs).withColumn("topic", topic_of("text")), TRAINING_MIX)
     return _restored(mixed.where("sampled"), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's id, language and source, its token `ids`, and whether they decode to its text (null: empty)."""
+    """Each document's id, language and source, its token `ids`, and whether they decode to its text.
+
+    Null and empty texts have no tokens, repeated rows stay repeated, and other columns are left out.
+    """
     digested = docs.withColumn("text_sha256", F.expr("sha2(coalesce(text, ''), 256)"))
     labels = ["doc_id", "lang", "source"]
     tokenizer = compile_tokenizer(docs, tokenizer_path())

@@ -41,9 +41,9 @@ def test_scarce_absent_pooled_and_null_classes(spark):
     rows += [(4, None, "big"), (5, "", "small"), (6, "w " * 30, "banned")]
     target = Target("source", {"scarce": 0.25, "absent": 0.5, "banned": 0.0}, exponent=0.5, max_classes=1)
     docs = frame(spark, [(*row, "x") for row in rows], f"{SCHEMA}, sampled string")
-    result = mix_to_targets(docs, [target], token_share=0.25).select("doc_id", "n_tokens", "keep_probability", "sampled")
+    result = mix_to_targets(docs, [target], token_share=0.25)
     expected = [(1, 10, 1.0), *[(2, 270, 1 / 9)] * 2, (None, 30, 1 / 3), (3, 30, 1 / 3), (4, 0, 1 / 9), (5, 0, 1 / 3)]
-    drawn = result.collect()
+    drawn = result.select("doc_id", "n_tokens", "keep_probability", "sampled").collect()
     assert_same_rows([row[:3] for row in drawn], [*expected, (6, 30, 0.0)])
     assert len({row.sampled for row in drawn if row.doc_id == 2}) == 1
     assert {row.doc_id: row.sampled for row in drawn if row.doc_id in (1, 6)} == {1: True, 6: False}

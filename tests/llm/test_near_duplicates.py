@@ -80,7 +80,8 @@ def test_components_do_not_depend_on_how_links_are_shared_out(spark):
     links = list(zip(chain, chain[1:])) + [(100 + i, 150) for i in range(30)] + [(7, 7), (200, 201), (201, 200)]
     expected = [(n, 0) for n in range(1, 24)] + [(n, 100) for n in (*range(101, 130), 150)] + [(201, 200)]
     for links_per_task in (1000, 20):
-        assert_same_rows(connected_components(frame(spark, links, "a long, b long"), links_per_task).collect(), expected)
+        components = connected_components(frame(spark, links, "a long, b long"), links_per_task)
+        assert_same_rows(components.collect(), expected)
 
 
 def test_bands_follow_from_the_similarity_and_the_miss_rate():
