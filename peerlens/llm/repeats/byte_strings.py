@@ -4,7 +4,7 @@ No suffix array of the whole corpus is built. The suspect fragments are dealt in
 reduced to their earliest copy, and matching statistics against run-length indexes tell which windows are new.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named
 from peerlens.llm.arrays import Ragged
-from peerlens.llm.frames import attach, map_texts, quoted, row_key, spare_name, store, workspace
+from peerlens.llm.frames import attach, map_texts, quoted, row_key, spare_name, store
 from peerlens.llm.repeats.exchange import SPANS, count_buckets, cover_windows, exchange, in_ranges, per_row, span_lists
 from peerlens.llm.repeats.fragments import Fragmenter
 from peerlens.llm.repeats.screening import screen
@@ -50,20 +50,21 @@ def remove_earlier_strings(
     n_buckets = count_buckets(texts)
     suspect, clear = spare_name(docs, "suspects"), spare_name(docs, "cleared")
 
-    slot = f"if(occurrences > {max_family}, int(pmod(key, {CROWDED_SLOTS})), NULL) AS crowded_slot"
-    with workspace() as store_result:
-        shared = store(screen(texts, fragmenter.anchors, n_buckets).selectExpr("row_key", "start", "stop", slot))
-        crowded = shared.select("crowded_slot").dropna().distinct().toArrow()["crowded_slot"].to_numpy()
-        suspects = store_result(per_row(shared, suspect))
+    slots = f"collect_set(int(pmod(key, {CROWDED_SLOTS}))) FILTER (WHERE occurrences > {max_family})"
+    screened = store(per_row(screen(texts, fragmenter.anchors, n_buckets), suspect, crowded_slots=slots))
+    crowded = screened.selectExpr("explode(crowded_slots) AS slot").distinct().toArrow()["slot"].to_numpy()
+    suspects = screened.drop("crowded_slots")
 
     def fragments(chunk: pa.RecordBatch) -> np.ndarray:
         return fragmenter.suspect_fragments(chunk["text"], chunk["row_key"], chunk["id"], chunk[suspect])
 
-    def thin_out(records: np.ndarray) -> np.ndarray:
+    def thin_out(records: np.ndarray) -> Iterator[np.ndarray]:
         records, *_ = fragmenter.earliest(records)
         is_crowded = np.isin((records["key"] % CROWDED_SLOTS).astype(np.int32), crowded, kind="table")
-        scattered, *_ = fragmenter.earliest(fragmenter.single_windows(records.compress(is_crowded)))
-        return np.concatenate([records.compress(~is_crowded), scattered])
+        yield records.compress(~is_crowded)
+        records, at_once = records.compress(is_crowded), len(records) // fragmenter.most_windows + 1
+        for first in range(0, len(records), at_once):
+            yield fragmenter.earliest(fragmenter.single_windows(records[first : first + at_once]))[0]
 
     def cut(column: pa.Array, suspects: pa.Array, cleared: pa.Array) -> list[pa.Array]:
         raw = Ragged.of_bytes(column)

@@ -6,6 +6,7 @@ one compressed row per bucket, Spark shuffles and groups those rows, and each bu
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ def exchange(
     texts: DataFrame,
     record: np.dtype,
     emit: Callable[[pa.RecordBatch], np.ndarray],
-    combine: Callable[[np.ndarray], np.ndarray],
+    combine: Callable[[np.ndarray], Iterable[np.ndarray]],
     judge: Callable[[np.ndarray], pa.Table],
     n_buckets: int,
     schema: str = RANGE_SCHEMA,
@@ -45,12 +46,12 @@ def exchange(
     """What `judge` finds in each bucket of the records that `emit` makes from chunks of `text`, `row_key` and more.
 
     `combine` thins out a task's records before the shuffle, as a partial aggregate would, so that a key which a third
-    of all texts have does not flood its bucket.
+    of all texts have does not flood its bucket. It may hand them on in several lots.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=1)
-        for records in map(combine, _buffered(map(emit, chunks(batches)))):
+        for records in chain.from_iterable(map(combine, _buffered(map(emit, chunks(batches))))):
             buckets = (records["key"] % n_buckets).astype(np.min_scalar_type(n_buckets))
             order = np.argsort(buckets, kind="stable")
             parcels = Ragged(records.take(order), run_offsets(buckets[order]))
@@ -87,15 +88,15 @@ def ranges_of(records: np.ndarray) -> pa.Table:
     return pa.table({"row_key": row_keys, "start": starts, "stop": starts + records["length"]})
 
 
-def per_row(ranges: DataFrame, name: str) -> DataFrame:
-    """One row per `row_key` with the `starts` and `stops` of its ranges. Ranges that meet become one.
+def per_row(ranges: DataFrame, name: str, **more: str) -> DataFrame:
+    """One row per `row_key` with the `starts` and `stops` of its ranges, and `more` aggregates.
 
-    Ranges may repeat but not overlap, so a row has no more of them than its text has windows.
+    Ranges that meet become one. They may repeat but not overlap, so a row has no more than its text has windows.
     """
-    gathered = ranges.groupBy("row_key").agg(*named(packed="collect_set(shiftleft(bigint(start), 32) + stop)"))
+    gathered = ranges.groupBy("row_key").agg(*named(packed="collect_set(shiftleft(bigint(start), 32) + stop)", **more))
     starts, stops = "transform(packed, x -> int(shiftright(x, 32)))", "transform(packed, x -> int(x & 4294967295L))"
     merged = "struct(array_except(starts, stops) AS starts, array_except(stops, starts) AS stops)"
-    return gathered.select("row_key", *named(starts=starts, stops=stops)).select("row_key", *named(**{name: merged}))
+    return gathered.select("*", *named(starts=starts, stops=stops)).select("row_key", *named(**{name: merged}), *more)
 
 
 def in_ranges(ranges: pa.Array, texts: Ragged) -> np.ndarray:

@@ -17,7 +17,7 @@ from peerlens.llm.repeats.exchange import RECORD_FIELDS, in_ranges, new_records,
 from peerlens.llm.repeats.run_length_index import RunLengthIndex
 from peerlens.llm.repeats.screening import Anchors, anchor_runs
 
-FRAGMENTS_PER_INDEX = 16_000
+FRAGMENTS_PER_INDEX = 8000
 POSITION_MASK = np.uint64(0xFFFFFFFF)
 
 
@@ -88,7 +88,7 @@ class Fragmenter:
         records, variants, distinct = self.earliest(records)
         keys, ids = np.empty(len(distinct), np.uint64), np.empty(len(distinct), np.int64)
         keys[variants], ids[variants] = records["key"], records["id"]
-        is_new = distinct.window_starts(self.width) & (longest_earlier_matches(distinct, keys, ids) < self.width)
+        is_new = distinct.window_starts(self.width) & ~matched_earlier(distinct, keys, ids, self.width)
         rows, starts, stops = Ragged(is_new, distinct.offsets).true_runs()
         picks = Ragged.gather(rows, np.arange(len(rows)), len(distinct)).take(variants)
         cleared = np.repeat(records, picks.lengths)
@@ -100,20 +100,20 @@ class Fragmenter:
         return np.arange(1 - self.width, self.most_windows, dtype=np.int16) < lengths.astype(np.int16)[:, None]
 
 
-def longest_earlier_matches(fragments: Ragged, families: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For every byte, the longest match from there with a fragment of the same family and a smaller id.
+def matched_earlier(fragments: Ragged, families: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
+    """For every byte, whether `width` bytes from there on occur in a fragment of the same family with a smaller id.
 
     The earlier half of each collection is indexed, and the later half streamed against it.
     """
     members, collections, is_later = _halvings(families, ids)
-    longest, edges = np.zeros(len(fragments.values), np.int32), run_offsets(collections)
+    matched, edges = np.zeros(len(fragments.values), bool), run_offsets(collections)
     for first, stop in pairwise(edges[run_offsets(edges[:-1] // FRAGMENTS_PER_INDEX)]):
         some, numbers, later = members[first:stop], collections[first:stop] - collections[first], is_later[first:stop]
         index = RunLengthIndex.build(fragments.take(some[~later]), numbers[~later])
         patterns = fragments.take(some[later])
         places = expand(fragments.starts[some[later]], patterns.lengths)
-        np.maximum.at(longest, places, index.matching_statistics(patterns, numbers[later]))
-    return longest
+        matched[places[index.matching_statistics(patterns, numbers[later], width) >= width]] = True
+    return matched
 
 
 def _halvings(families: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

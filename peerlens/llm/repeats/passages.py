@@ -79,7 +79,8 @@ def remove_repeated_passages(
 
     shared = screen(texts, lambda raw: symbol_anchors(Words.of(raw).hashes, window_words), n_buckets)
     suspects = store(per_row(shared, suspect))
-    unique = exchange(texts.join(suspects, "row_key"), WINDOW, fingerprints, _one_per_window, _unique, n_buckets)
+    examined = texts.join(suspects, "row_key")
+    unique = exchange(examined, WINDOW, fingerprints, lambda records: [_one_per_window(records)], _unique, n_buckets)
     marked = attach(docs, suspects.join(store(per_row(unique, clear)), "row_key", "left"), key)
     schema = f"{quoted(text_col)} string, n_words long, n_removed long, removed_spans {SPANS}"
     return map_texts(marked, [quoted(text_col), suspect, clear], cut, schema, docs.columns if keep is None else keep)

@@ -86,19 +86,20 @@ class RunLengthIndex:
             sliding_window_view(np.pad(text, (0, longest)), longest),
         )
 
-    def matching_statistics(self, patterns: Ragged, collections: np.ndarray) -> np.ndarray:
+    def matching_statistics(self, patterns: Ragged, collections: np.ndarray, at_least: int = 0) -> np.ndarray:
         """For every byte of every pattern, how many bytes from there on occur in a string of its collection.
 
         The patterns stream by from their ends. Each keeps one row of the transform, that row's text position, and the
-        length that it matches there.
+        length that it matches there. A pattern is given up, and the rest of it counts 0, once no match from further
+        left can be `at_least` bytes long.
         """
         statistics = np.zeros(len(patterns.values), np.int32)
         entry = self.entries[collections]
         rows, positions, matched = self._first_rows(entry), self.first_samples[entry], np.zeros(len(entry), np.int64)
-        ends, lengths = patterns.offsets[1:], patterns.lengths
-        for back in range(1, lengths.max(initial=0) + 1):
-            live = np.flatnonzero(lengths >= back)
-            at = ends[live] - back
+        starts, unread = patterns.starts, patterns.lengths
+        while len(live := np.flatnonzero((unread > 0) & (unread + matched >= at_least))):
+            unread[live] -= 1
+            at = starts[live] + unread[live]
             letters = (collections[live].astype(np.int64) << SYMBOL_BITS) + patterns.values[at] + 1
             state = self._prepend(letters, rows[live], positions[live], matched[live])
             rows[live], positions[live], matched[live] = state

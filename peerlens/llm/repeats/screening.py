@@ -50,14 +50,14 @@ def screen(texts: DataFrame, find_anchors: Callable[[Ragged], Anchors], n_bucket
     return exchange(texts, ANCHOR, emit, _send_one_witness, _shared, n_buckets, schema)
 
 
-def _send_one_witness(records: np.ndarray) -> np.ndarray:
+def _send_one_witness(records: np.ndarray) -> list[np.ndarray]:
     """Let one record speak for each key. The others are already known to be shared, and are scattered by a salt."""
     order = np.argsort(records["key"])
     runs = run_offsets(records["key"][order])
     records["count"][order[runs[:-1]]] = np.diff(runs)
     others = np.flatnonzero(records["count"] == 0)
     records["key"][others] = scramble(others.astype(np.uint64) // SALTED_TOGETHER + records["key"].sum())
-    return records
+    return [records]
 
 
 def _shared(records: np.ndarray) -> pa.Table:
