@@ -8,6 +8,7 @@ lexicon changes the speed and never the ids.
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from peerlens.llm.arrays import Ragged, chunks
 from peerlens.llm.bpe.lexicon import Lexicon, compile_lexicon
 from peerlens.llm.bpe.splitting import Splitter, any_of, character_kinds
 from peerlens.llm.bpe.vocabulary import Vocabulary
-from peerlens.llm.frames import map_texts, quoted, store
+from peerlens.llm.frames import map_texts, quoted, store, workspace
 from peerlens.sources import filesystem
 from peerlens.sources.scratch import scratch_dir
 
@@ -51,8 +52,8 @@ class Tokenizer:
 def compile_tokenizer(docs: DataFrame, path: str, lexicon_words: int = 100_000, text_col: str = "text") -> Tokenizer:
     """Prepare the `tokenizer.json` at `path` for texts like those of `docs`, which may be empty.
 
-    The lexicon holds the special tokens and up to `lexicon_words` words that occur more than once, the most frequent
-    first and ties by spelling. The tokenizer encodes any other texts just as exactly.
+    The lexicon holds the special tokens and up to `lexicon_words` of the most frequent words that occur more than
+    once; words of equal frequency are all in or all out. The tokenizer encodes any other texts just as exactly.
     """
     vocabulary = Vocabulary.from_file(path)
     splitter = Splitter(character_kinds(), any_of(vocabulary.special_ids))
@@ -64,8 +65,7 @@ def compile_tokenizer(docs: DataFrame, path: str, lexicon_words: int = 100_000,
             yield counts.filter(pc.less_equal(pc.binary_length(counts["word"]), LONGEST_LEXICON_WORD))
 
     counts = docs.selectExpr(f"{_valid_text(text_col)} AS text").mapInArrow(count_words, "word binary, n long")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    words = store(totals.orderBy(F.desc("n"), "word").limit(lexicon_words)).toArrow()["word"].combine_chunks()
+    words = _most_frequent(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), lexicon_words)
     ids = vocabulary.merge(Ragged.of_bytes(words)).to_lists()
     specials = {spelling: [token_id] for spelling, token_id in vocabulary.special_ids.items()}
     image = compile_lexicon(dict(zip(words.to_pylist(), ids.to_pylist())) | specials)
@@ -122,6 +122,16 @@ def decode(
     return map_texts(rows, [quoted(ids_col)], apply, "decoded string", keep)
 
 
+def _most_frequent(totals: DataFrame, limit: int) -> pa.Array:
+    """At most `limit` words, found by a cutoff on their counts: a top-k of the words would take k from every task."""
+    with workspace():
+        totals = store(totals)
+        words_by_count = totals.groupBy("n").count().orderBy(F.desc("n")).limit(limit).collect()
+        reached = accumulate(n_words for _, n_words in words_by_count)
+        admitted = [count for (count, _), n_words in zip(words_by_count, reached) if n_words <= limit]
+        return totals.where(f"n >= {admitted[-1]}" if admitted else "false").toArrow()["word"].combine_chunks()
+
+
 def _valid_text(text_col: str) -> str:
     return f"make_valid_utf8({quoted(text_col)})"
 

@@ -8,6 +8,7 @@ import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkFiles
 
 from peerlens.llm.arrays import Ragged
 from peerlens.llm.bpe.codec import compile_tokenizer, decode, encode
@@ -82,6 +83,13 @@ def test_an_empty_corpus_still_gives_an_exact_tokenizer(spark, library):
     assert [encode(invalid, bare, keep=[]).first().ids] == ids_by(library, ["a\ufffdb"])
 
 
+def test_the_lexicon_takes_the_most_frequent_words_without_splitting_a_tie(spark):
+    compiled = compile_tokenizer(frame(spark, [(1, " a" * 4 + " b" * 3 + " c d" * 2)]), tokenizer_path(), 3)
+    words = Ragged.of_bytes(pa.array([" a", " b", " c", " d", "<|endoftext|>"]))
+    _, known = Lexicon.open(SparkFiles.get(compiled.lexicon_file)).look_up(words)
+    assert known.tolist() == [True, True, False, False, True]
+
+
 def test_the_lexicon_maps_exactly_its_words(tmp_path):
     rng = random.Random(3)
     words = sorted({bytes(rng.choices(b"\0ab\xff", k=rng.randint(0, 5))) for _ in range(900)})
