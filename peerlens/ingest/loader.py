@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from peerlens.functions.expressions import literal, named, over
 from peerlens.ingest.deliveries import (
@@ -17,7 +17,7 @@ from peerlens.ingest.deliveries import (
     with_status,
 )
 from peerlens.operators.combine import side_by_side
-from peerlens.session import WIDE_ROW_SETTINGS, using_settings
+from peerlens.session import WIDE_ROW_SETTINGS, concurrently, using_settings
 from peerlens.sources.inputs import small_table
 from peerlens.sources.schemas import RAW_SCHEMA
 from peerlens.sources.scratch import materialize, scratch_dir
@@ -129,10 +129,10 @@ def _check_and_replace(raw: VersionedTable, files: DataFrame, deliveries: Delive
     second time only if it has to stand in for a rejected one.
     """
     files = materialize(_with_choice(files, "header_ok"))
-    nothing_new = f"bool_and(is_stored) {over(['source_file'])} AS nothing_new"
-    readable = files.where("header_ok").selectExpr("delivery_id", "field_count", "chosen", nothing_new).collect()
+    readable = files.where("header_ok").collect()
     hoped_for = {file.delivery_id for file in readable if file.chosen}
-    others = {file.delivery_id for file in readable if not file.nothing_new} - hoped_for
+    with_news = {file.source_file for file in readable if not file.is_stored}
+    others = {file.delivery_id for file in readable if file.source_file in with_news} - hoped_for
 
     def parsed(ids: Collection[int]) -> DataFrame:
         width = max(file.field_count for file in readable if file.delivery_id in ids)
@@ -141,11 +141,17 @@ def _check_and_replace(raw: VersionedTable, files: DataFrame, deliveries: Delive
     def landings(ids: Collection[int]) -> DataFrame:
         return files.where(files["delivery_id"].isin(*ids)).select(*LANDING_COLUMNS)
 
-    counts = count_faults(files, deliveries.lines_of(others))
-    if hoped_for:
-        staged = raw.stage(parsed(hoped_for))
-        found = named(lines="count(*)", faults="count_if(ingested_at IS NULL)")
-        counts = counts.union(staged.groupBy("delivery_id").agg(*found))
+    def stage() -> tuple[DataFrame | None, list[Row]]:
+        if not hoped_for:
+            return None, []
+        rows, found = raw.stage(parsed(hoped_for)), named(lines="count(*)", faults="count_if(ingested_at IS NULL)")
+        return rows, rows.groupBy("delivery_id").agg(*found).collect()
+
+    def check_others() -> list[Row]:
+        return count_faults(files, deliveries.lines_of(others)).collect() if others else []
+
+    (staged, staged_counts), other_counts = concurrently(files.sparkSession, [stage, check_others])
+    counts = small_table(files.sparkSession, staged_counts + other_counts, "delivery_id long, lines long, faults long")
     checked = materialize(_with_choice(with_status(files.drop("unchanged", "chosen"), counts), ACCEPTED))
     chosen = {file.delivery_id for file in checked.where("chosen").select("delivery_id").collect()}
     if passed := chosen & hoped_for:
@@ -173,8 +179,10 @@ def _with_choice(files: DataFrame, accepted: str) -> DataFrame:
     """Mark the `unchanged` deliveries, and for each file the `chosen` one: the last that is accepted and changes it."""
     in_turn = over(["source_file", "counts"], "landed_at, delivery_id")
     last_change = f"max((landed_at, delivery_id)) {over(['source_file', 'counts', 'unchanged'])}"
+    # There is just a row per delivery, which is not worth a shuffle.
     return (
-        files.selectExpr("*", f"is_due AND {accepted} AS counts")
+        files.coalesce(1)
+        .selectExpr("*", f"is_due AND {accepted} AS counts")
         .selectExpr("*", f"counts AND may_skip AND nvl(content = lag(content) {in_turn}, is_stored) AS unchanged")
         .selectExpr("*", f"counts AND NOT unchanged AND (landed_at, delivery_id) = {last_change} AS chosen")
         .drop("counts")

@@ -129,8 +129,9 @@ class VersionedTable:
         return {f"{name}_folder": f"bigint(nvl({sql}, 0))" for name, sql in self.partitions.items() if name in among}
 
     def _layout(self, part: str) -> dict[str, str]:
-        """A key's rows may move between the folders of other columns, so keys are filed by their own only."""
-        return self._folder_columns(self.key if part == "keys" else list(self.partitions))
+        """Keys are filed like their rows, unless a key's rows can move from one folder to another."""
+        is_filed = part == "rows" or set(self.partitions) <= set(self.key)
+        return self._folder_columns(list(self.partitions)) if is_filed else {}
 
     def _folders_of(self, rows: DataFrame) -> dict[str, list[int]]:
         numbers = {name: f"collect_set({sql})" for name, sql in self._folder_columns(rows.columns).items()}
