@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import WORD, attach, compute_once, quoted, row_key, store
+from peerlens.llm.frames import WORD, compute_once, other_columns, quoted, store
 from peerlens.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
 
 REPEAT_WINDOW = 8
@@ -54,13 +54,14 @@ def score_quality(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,
     min_probability: float = 0.5,
-    id_col: str = "doc_id",
     text_col: str = "text",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add the `text_statistics` and `votes`, `quality_probability`, `base_failed` and `kept` to every row.
+    """Every row's columns `keep` (by default all), then its `text_statistics` and its verdict.
 
-    `votes` has 1, 0 or -1 for each rule. A text of under 20 words, or with over 30% of its words in repeated windows,
-    is `base_failed` and is not kept whatever the votes.
+    The verdict is `votes` (1, 0 or -1 for each rule), `quality_probability`, `base_failed` and `kept`. A text of
+    under 20 words, or with over 30% of its words in repeated windows, is `base_failed` and is not kept whatever the
+    votes. The input is read once and stored with its statistics, so only the counts of vote patterns are shuffled.
 
     A null text counts as empty: every statistic is 0 and it fails. Long texts are measured whole. Ids may be null
     or repeat, and a repeated row counts each time and stays repeated. A probability equal to `min_probability`
@@ -68,22 +69,23 @@ def score_quality(
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"Give between 1 and {MAX_RULES} rules.")
-    key = row_key(id_col, text_col)
+    carried = {name: f"carried_{i}" for i, name in enumerate(docs.columns if keep is None else keep)}
+    aliased = {alias: quoted(name) for name, alias in carried.items()}
+    measured = store(text_statistics(docs.select(*named(**aliased, text=quoted(text_col)))))
     ballots = (f"CASE WHEN {r.bad_if} THEN {BAD} WHEN {r.good_if} THEN {GOOD} ELSE {ABSTAIN} END" for r in rules)
-    measured = store(text_statistics(docs.select(*named(row_key=key, text=quoted(text_col)))))
     voted = measured.select("*", *named(votes=f"array({', '.join(ballots)})"))
     model = fit_label_model(sorted(voted.groupBy("votes").count().collect()), len(rules))
-    judged = voted.dropDuplicates().select(
-        "*", *named(quality_probability=model.posterior_sql("votes"), base_failed=BASE_FAILED)
-    )
-    verdict = f"NOT base_failed AND quality_probability >= {literal(min_probability)}"
-    return attach(docs, judged.select("*", *named(kept=verdict)), key)
+    scored = voted.select("*", *named(quality_probability=model.posterior_sql("votes"), base_failed=BASE_FAILED))
+    judged = scored.select("*", *named(kept=f"NOT base_failed AND quality_probability >= {literal(min_probability)}"))
+    added = other_columns(judged.columns, aliased)
+    return judged.selectExpr(*(f"{carried[name]} AS {quoted(name)}" for name in other_columns(carried, added)), *added)
 
 
 def text_statistics(texts: DataFrame) -> DataFrame:
-    """The counts that rules vote on, for rows of `row_key` and `text`. Only lines with a word count as lines."""
+    """Replace the column `text` by the counts that rules vote on. Only lines with a word count as lines."""
+    others = [quoted(name) for name in other_columns(texts.columns, ["text"])]
     split = compute_once(
-        texts.selectExpr("row_key", "coalesce(text, '') AS text"),
+        texts.selectExpr(*others, "coalesce(text, '') AS text"),
         words=f"regexp_extract_all(text, {WORD}, 0)",
         lines=f"filter(split(text, {literal(chr(10))}), line -> btrim(line, {literal(' \t\v\f\r')}) != '')",
     )
@@ -102,7 +104,7 @@ def text_statistics(texts: DataFrame) -> DataFrame:
         "n_capitals": _characters(r"\p{Lu}"),
         "n_stop_words": f"size(filter(words, word -> word IN ({', '.join(map(literal, STOP_WORDS))})))",
     }
-    return windowed.select("row_key", *named(**{name: f"bigint({sql})" for name, sql in counts.items()}))
+    return windowed.select(*others, *named(**{name: f"bigint({sql})" for name, sql in counts.items()}))
 
 
 def _characters(character_class: str) -> str:

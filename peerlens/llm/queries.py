@@ -65,7 +65,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic statistics, and whether the weighted vote of the rules keeps it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    scored = score_quality(read_table(spark, data_dir, "documents"))
+    scored = score_quality(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     return scored.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 

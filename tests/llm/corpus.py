@@ -49,6 +49,10 @@ def defined_by(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, as it was adapted and run."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_runs_no_python(result: DataFrame) -> None:
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Pandas|MapInArrow|GroupsInArrow|ExistingRDD", plan)
+    assert not re.search("Python|Pandas|MapInArrow|GroupsInArrow|ExistingRDD", plan_of(result))

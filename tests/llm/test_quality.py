@@ -7,7 +7,7 @@ import pytest
 from peerlens.llm.label_model import fit_label_model
 from peerlens.llm.quality import RULES, Rule, score_quality
 from tests.compare import assert_same_rows
-from tests.llm.corpus import assert_runs_no_python, frame, prose, words_of
+from tests.llm.corpus import assert_runs_no_python, frame, plan_of, prose, words_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -47,12 +47,21 @@ def test_junk_goes_but_one_tripped_rule_is_outvoted(spark):
         "shouting": [" ".join(f"{word}!!" for word in prose(rng).upper().split()) for _ in range(15)],
     }
     docs = frame(spark, [(kind, text) for kind, texts in kinds.items() for text in texts], "kind string, body string")
-    result = score_quality(docs, id_col="kind", text_col="body").collect()
+    result = score_quality(docs, text_col="body").collect()
     verdicts = {"clean": True, "unpunctuated": True, "symbols": False, "shouting": False}
     assert {(row.kind, row.kept) for row in result} == set(verdicts.items())
     assert all(row.votes.count(-1) == 1 for row in result if row.kind == "unpunctuated")
 
 
+def test_chosen_columns_are_carried_along_without_a_shuffle(spark):
+    schema = "body string, text string, `a.b` int, carried_0 int, Kept string, unwanted string"
+    docs = frame(spark, [("two words", "not the body", 1, 2, "x", "y")] * 2, schema)
+    scored = score_quality(docs, text_col="body", keep=["carried_0", "a.b", "text", "Kept"])
+    assert scored.columns[:4] == ["carried_0", "a.b", "text", "n_words"]
+    assert [(*row[:4], row.kept) for row in scored.collect()] == [(2, 1, "not the body", 2, False)] * 2
+    assert "Exchange" not in plan_of(scored)
+
+
 def test_expectation_maximization_recovers_accuracies_without_labels():
     rng, on_good, on_bad = np.random.default_rng(3), [0.99, 0.95, 0.9, 0.7, 0.5], [0.5, 0.9, 0.7, 0.8, 0.5]
     is_good = rng.random((100_000, 1)) < 0.7
