@@ -93,7 +93,8 @@ def compute_once(rows: DataFrame, **expressions: str) -> DataFrame:
 def attach(rows: DataFrame, results: DataFrame, key: str) -> DataFrame:
     """Add the columns of `results`, which has at most one row per `row_key`, to the rows with that `key`.
 
-    Rows without a result get nulls. A result column replaces an input column of the same name.
+    Rows without a result get nulls. A result column replaces an input column of the same name. `results` must come
+    straight from `store`: only then does Spark split the copies of a much repeated row over several tasks.
     """
     added = other_columns(results.columns, ["row_key"])
     key_name = spare_name(rows, "row_key")

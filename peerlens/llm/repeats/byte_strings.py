@@ -75,6 +75,7 @@ def remove_earlier_strings(
 
     examined = texts.join(suspects, "row_key").dropDuplicates(["row_key"])
     new = exchange(examined, fragmenter.record, fragments, thin_out, fragmenter.first_occurrences, n_buckets)
-    marked = attach(docs, suspects.join(store(per_row(new, clear)), "row_key", "left"), key)
+    cleared = store(per_row(new, clear))
+    marked = attach(docs, store(suspects.join(cleared, "row_key", "left")), key)
     schema = f"remaining binary, n_bytes long, n_removed long, removed_spans {SPANS}"
     return map_texts(marked, [quoted(text_col), suspect, clear], cut, schema, docs.columns if keep is None else keep)

@@ -81,7 +81,8 @@ def remove_repeated_passages(
     suspects = store(per_row(shared, suspect))
     examined = texts.join(suspects, "row_key")
     unique = exchange(examined, WINDOW, fingerprints, lambda records: [_one_per_window(records)], _unique, n_buckets)
-    marked = attach(docs, suspects.join(store(per_row(unique, clear)), "row_key", "left"), key)
+    cleared = store(per_row(unique, clear))
+    marked = attach(docs, store(suspects.join(cleared, "row_key", "left")), key)
     schema = f"{quoted(text_col)} string, n_words long, n_removed long, removed_spans {SPANS}"
     return map_texts(marked, [quoted(text_col), suspect, clear], cut, schema, docs.columns if keep is None else keep)
 

@@ -84,7 +84,7 @@ def judge_urls(
     verdicts = addresses.join(winners, "row_key", "left").select(
         "row_key", "host", "path", *named(rule="best.rule", verdict=f"coalesce(best.verdict, {literal(default)})")
     )
-    return attach(pages, verdicts, key)
+    return attach(pages, store(verdicts), key)
 
 
 def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
