@@ -12,8 +12,17 @@ from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named
 from peerlens.llm.arrays import Ragged
-from peerlens.llm.frames import attach, map_texts, quoted, row_key, spare_name, store
-from peerlens.llm.repeats.exchange import SPANS, count_buckets, cover_windows, exchange, in_ranges, per_row, span_lists
+from peerlens.llm.frames import map_texts, quoted, row_key, spare_name, store
+from peerlens.llm.repeats.exchange import (
+    SPANS,
+    attach_ranges,
+    count_buckets,
+    cover_windows,
+    exchange,
+    in_ranges,
+    per_row,
+    span_lists,
+)
 from peerlens.llm.repeats.fragments import Fragmenter
 from peerlens.llm.repeats.screening import screen
 
@@ -75,7 +84,6 @@ def remove_earlier_strings(
 
     examined = texts.join(suspects, "row_key").dropDuplicates(["row_key"])
     new = exchange(examined, fragmenter.record, fragments, thin_out, fragmenter.first_occurrences, n_buckets)
-    cleared = store(per_row(new, clear))
-    marked = attach(docs, store(suspects.join(cleared, "row_key", "left")), key)
+    marked = attach_ranges(docs, suspects, per_row(new, clear), key)
     schema = f"remaining binary, n_bytes long, n_removed long, removed_spans {SPANS}"
     return map_texts(marked, [quoted(text_col), suspect, clear], cut, schema, docs.columns if keep is None else keep)

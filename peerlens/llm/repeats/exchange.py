@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named
 from peerlens.llm.arrays import Ragged, chunks, covered, run_offsets
-from peerlens.llm.frames import other_columns
+from peerlens.llm.frames import attach, other_columns, store
 
 ROW_KEY = np.dtype("V12")
 RECORD_FIELDS = [("key", "u8"), ("row_key", ROW_KEY), ("start", "i4"), ("length", "u2")]
@@ -99,6 +99,13 @@ def per_row(ranges: DataFrame, name: str, **more: str) -> DataFrame:
     return gathered.select("*", *named(starts=starts, stops=stops)).select("row_key", *named(**{name: merged}), *more)
 
 
+def attach_ranges(docs: DataFrame, suspects: DataFrame, cleared: DataFrame, key: str) -> DataFrame:
+    """Add to every document its `per_row` ranges of suspect windows, and those of them that were cleared."""
+    ranges = store(suspects.join(store(cleared), "row_key", "left"))
+    # Ranges grow with the corpus and take far more memory than their files, so they are never broadcast.
+    return attach(docs, ranges.hint("merge"), key)
+
+
 def in_ranges(ranges: pa.Array, texts: Ragged) -> np.ndarray:
     """Which positions of `texts` lie in the ranges that `per_row` gathered for their row."""
     starts, stops = (ends.values + texts.offsets[ends.owners()] for ends in map(Ragged.of_lists, ranges.flatten()))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named
 from peerlens.llm.arrays import Ragged, Words, covered, run_offsets, scramble, window_hashes
-from peerlens.llm.frames import attach, map_texts, quoted, row_key, spare_name, store
+from peerlens.llm.frames import map_texts, quoted, row_key, spare_name, store
 from peerlens.llm.repeats.exchange import (
     RECORD_FIELDS,
     SPANS,
+    attach_ranges,
     count_buckets,
     cover_windows,
     exchange,
@@ -81,8 +82,7 @@ def remove_repeated_passages(
     suspects = store(per_row(shared, suspect))
     examined = texts.join(suspects, "row_key")
     unique = exchange(examined, WINDOW, fingerprints, lambda records: [_one_per_window(records)], _unique, n_buckets)
-    cleared = store(per_row(unique, clear))
-    marked = attach(docs, store(suspects.join(cleared, "row_key", "left")), key)
+    marked = attach_ranges(docs, suspects, per_row(unique, clear), key)
     schema = f"{quoted(text_col)} string, n_words long, n_removed long, removed_spans {SPANS}"
     return map_texts(marked, [quoted(text_col), suspect, clear], cut, schema, docs.columns if keep is None else keep)
 
