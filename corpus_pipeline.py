@@ -13,7 +13,7 @@ from peerlens.llm.bpe.codec import compile_tokenizer, encode
 from peerlens.llm.frames import WORD, store
 from peerlens.llm.mixing import mix_to_targets
 from peerlens.llm.near.duplicates import drop_near_duplicates
-from peerlens.llm.quality import score_quality
+from peerlens.llm.quality import drop_poor_documents
 from peerlens.llm.queries import TRAINING_MIX, read_table, tokenizer_path
 from peerlens.llm.topics import topic_of
 
@@ -22,7 +22,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty ones among them. Repeated rows fare alike."""
-    return _restored(score_quality(_shielded(docs)).where("kept"), docs)
+    return drop_poor_documents(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import WORD, compute_once, other_columns, quoted, store
+from peerlens.llm.frames import WORD, compute_once, other_columns, quoted, row_key, spare_name, store, workspace
 from peerlens.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
 
 REPEAT_WINDOW = 8
@@ -81,6 +82,26 @@ def score_quality(
     return judged.selectExpr(*(f"{carried[name]} AS {quoted(name)}" for name in other_columns(carried, added)), *added)
 
 
+def drop_poor_documents(
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    min_probability: float = 0.5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that `score_quality` keeps, with their columns unchanged whatever their names.
+
+    Only the keys of the rejected rows are stored, so no copy of the corpus is left in the checkpoint folder. The
+    price is a shuffle of the rows once those keys outgrow Spark's broadcast threshold.
+    """
+    key, name = row_key(id_col, text_col), spare_name(docs, "rejected_key")
+    texts = docs.select(*named(row_key=key, text=quoted(text_col)))
+    with workspace() as store_result:
+        scored = score_quality(texts, rules, min_probability, keep=["row_key"])
+        rejected = store_result(scored.where("NOT kept").select(F.col("row_key").alias(name)).distinct())
+    return docs.join(rejected, F.expr(f"{key} = {name}"), "left_anti")
+
+
 def text_statistics(texts: DataFrame) -> DataFrame:
     """Replace the column `text` by the counts that rules vote on. Only lines with a word count as lines."""
     others = [quoted(name) for name in other_columns(texts.columns, ["text"])]

@@ -1,11 +1,12 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from peerlens.llm.label_model import fit_label_model
-from peerlens.llm.quality import RULES, Rule, score_quality
+from peerlens.llm.quality import RULES, Rule, drop_poor_documents, score_quality
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_runs_no_python, frame, plan_of, prose, words_of
 
@@ -62,6 +63,18 @@ def test_chosen_columns_are_carried_along_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_dropping_leaves_the_columns_alone_and_stores_no_text(spark):
+    rng, folder = random.Random(4), Path(spark.conf.get("spark.checkpoint.dir"))
+    good = [(doc_id, prose(rng), "x", "y") for doc_id in (1, 2, None)] * 2
+    poor = [(1, "too short", "x", "y"), (None, None, None, None), (3, "", "x", "y")] * 2
+    before = set(folder.iterdir())
+    kept = drop_poor_documents(frame(spark, good + poor, "doc_id long, text string, kept string, rejected_key string"))
+    assert_runs_no_python(kept)
+    assert_same_rows(kept.collect(), good)
+    (stored,) = {path for path in folder.iterdir() if (path / "rows").exists()} - before
+    assert [kind for _, kind in spark.read.parquet(str(stored / "rows")).dtypes] == ["binary"]
+
+
 def test_expectation_maximization_recovers_accuracies_without_labels():
     rng, on_good, on_bad = np.random.default_rng(3), [0.99, 0.95, 0.9, 0.7, 0.5], [0.5, 0.9, 0.7, 0.8, 0.5]
     is_good = rng.random((100_000, 1)) < 0.7
