@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import WORD, compute_once, other_columns, quoted, row_key, spare_name, store, workspace
+from peerlens.llm.frames import WORD, compute_once, other_columns, quoted, store, workspace
 from peerlens.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
 
 REPEAT_WINDOW = 8
 # Vote patterns are counted on the cluster and fitted in one place, so their number, 3 ** rules, has to be bounded.
 MAX_RULES = 12
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
+# Rejected texts are marked in a bitmap of this many slots. At 64 to a row of two longs, it holds 8 MB at the most.
+MARK_SLOTS = 1 << 25
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -68,38 +70,40 @@ def score_quality(
     or repeat, and a repeated row counts each time and stays repeated. A probability equal to `min_probability`
     keeps. An empty table gives an empty one. Added columns replace input columns of the same name.
     """
-    if not 0 < len(rules) <= MAX_RULES:
-        raise ValueError(f"Give between 1 and {MAX_RULES} rules.")
+    votes = _votes(rules)
     carried = {name: f"carried_{i}" for i, name in enumerate(docs.columns if keep is None else keep)}
     aliased = {alias: quoted(name) for name, alias in carried.items()}
     measured = store(text_statistics(docs.select(*named(**aliased, text=quoted(text_col)))))
-    ballots = (f"CASE WHEN {r.bad_if} THEN {BAD} WHEN {r.good_if} THEN {GOOD} ELSE {ABSTAIN} END" for r in rules)
-    voted = measured.select("*", *named(votes=f"array({', '.join(ballots)})"))
-    model = fit_label_model(sorted(voted.groupBy("votes").count().collect()), len(rules))
-    scored = voted.select("*", *named(quality_probability=model.posterior_sql("votes"), base_failed=BASE_FAILED))
-    judged = scored.select("*", *named(kept=f"NOT base_failed AND quality_probability >= {literal(min_probability)}"))
+    voted = measured.select("*", *named(votes=votes))
+    scored = voted.select("*", *named(quality_probability=_fitted_posterior(voted, rules), base_failed=BASE_FAILED))
+    judged = scored.select("*", *named(kept=_is_kept("quality_probability", min_probability)))
     added = other_columns(judged.columns, aliased)
     return judged.selectExpr(*(f"{carried[name]} AS {quoted(name)}" for name in other_columns(carried, added)), *added)
 
 
 def drop_poor_documents(
-    docs: DataFrame,
-    rules: Sequence[Rule] = RULES,
-    min_probability: float = 0.5,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
     """The rows that `score_quality` keeps, with their columns unchanged whatever their names.
 
-    Only the keys of the rejected rows are stored, so no copy of the corpus is left in the checkpoint folder. The
-    price is a shuffle of the rows once those keys outgrow Spark's broadcast threshold.
+    No text is shuffled or copied. The pass that fits the model marks the hashes of the rejected texts in a bitmap of
+    fixed size. Unmarked rows are then known to be good, and the marked ones are measured again where they lie. The
+    fuller the bitmap, the more good texts are measured twice; the result is the same.
     """
-    key, name = row_key(id_col, text_col), spare_name(docs, "rejected_key")
-    texts = docs.select(*named(row_key=key, text=quoted(text_col)))
+    ballot = {"votes": _votes(rules), "base_failed": BASE_FAILED}
+    carried = [f"carried_{i}" for i in range(len(docs.columns))]
+    texts = docs.select("*", quoted(text_col)).toDF(*carried, "text")
+    texts = texts.select("*", *named(slot=f"pmod(xxhash64(text), {MARK_SLOTS})"))
     with workspace() as store_result:
-        scored = score_quality(texts, rules, min_probability, keep=["row_key"])
-        rejected = store_result(scored.where("NOT kept").select(F.col("row_key").alias(name)).distinct())
-    return docs.join(rejected, F.expr(f"{key} = {name}"), "left_anti")
+        voted = store(text_statistics(texts.select("slot", "text"))).select("slot", *named(**ballot))
+        is_kept = _is_kept(_fitted_posterior(voted, rules), min_probability)
+        rejected = voted.where(f"NOT ({is_kept})").groupBy(*named(mark_row="slot DIV 64"))
+        marks = store_result(rejected.agg(*named(marks="bit_or(shiftleft(1L, int(slot % 64)))")))
+    looked_up = texts.join(F.broadcast(marks), F.expr("slot DIV 64 = mark_row"), "left")
+    is_marked = F.expr("getbit(coalesce(marks, 0L), int(slot % 64)) = 1")
+    doubtful = text_statistics(looked_up.where(is_marked).select(*carried, "text"))
+    cleared = compute_once(doubtful, **ballot).where(is_kept)
+    return looked_up.where(~is_marked).select(*carried).union(cleared.select(*carried)).toDF(*docs.columns)
 
 
 def text_statistics(texts: DataFrame) -> DataFrame:
@@ -128,6 +132,22 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     return windowed.select(*others, *named(**{name: f"bigint({sql})" for name, sql in counts.items()}))
 
 
+def _votes(rules: Sequence[Rule]) -> str:
+    if not 0 < len(rules) <= MAX_RULES:
+        raise ValueError(f"Give between 1 and {MAX_RULES} rules.")
+    ballots = (f"CASE WHEN {r.bad_if} THEN {BAD} WHEN {r.good_if} THEN {GOOD} ELSE {ABSTAIN} END" for r in rules)
+    return f"array({', '.join(ballots)})"
+
+
+def _fitted_posterior(voted: DataFrame, rules: Sequence[Rule]) -> str:
+    """SQL for a row's chance of being good, by a model of all rows' `votes`."""
+    return fit_label_model(sorted(voted.groupBy("votes").count().collect()), len(rules)).posterior_sql("votes")
+
+
+def _is_kept(probability: str, min_probability: float) -> str:
+    return f"NOT base_failed AND ({probability}) >= {literal(min_probability)}"
+
+
 def _characters(character_class: str) -> str:
     return f"regexp_count(text, {literal(character_class)})"
 

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from peerlens.llm.label_model import fit_label_model
-from peerlens.llm.quality import RULES, Rule, drop_poor_documents, score_quality
+from peerlens.llm.quality import MARK_SLOTS, RULES, Rule, drop_poor_documents, score_quality
+from peerlens.session import using_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_runs_no_python, frame, plan_of, prose, words_of
 
@@ -68,11 +69,11 @@ def test_dropping_leaves_the_columns_alone_and_stores_no_text(spark):
     good = [(doc_id, prose(rng), "x", "y") for doc_id in (1, 2, None)] * 2
     poor = [(1, "too short", "x", "y"), (None, None, None, None), (3, "", "x", "y")] * 2
     before = set(folder.iterdir())
-    kept = drop_poor_documents(frame(spark, good + poor, "doc_id long, text string, kept string, rejected_key string"))
+    kept = drop_poor_documents(frame(spark, good + poor, "doc_id long, text string, kept string, marks string"))
     assert_runs_no_python(kept)
     assert_same_rows(kept.collect(), good)
     (stored,) = {path for path in folder.iterdir() if (path / "rows").exists()} - before
-    assert [kind for _, kind in spark.read.parquet(str(stored / "rows")).dtypes] == ["binary"]
+    assert [kind for _, kind in spark.read.parquet(str(stored / "rows")).dtypes] == ["bigint", "bigint"]
 
 
 def test_expectation_maximization_recovers_accuracies_without_labels():
@@ -92,3 +93,20 @@ def test_an_empty_table_and_too_many_rules(spark):
     assert score_quality(frame(spark, []), [Rule("short", "n_words < 5", "n_words > 9")]).collect() == []
     with pytest.raises(ValueError, match="rules"):
         score_quality(frame(spark, []), RULES * 2)
+
+
+@pytest.mark.parametrize("slots", [MARK_SLOTS, 7])
+def test_dropping_follows_the_scores_without_a_shuffle_however_full_the_bitmap(spark, monkeypatch, slots):
+    monkeypatch.setattr("peerlens.llm.quality.MARK_SLOTS", slots)
+    rng = random.Random(3)
+    # The junk is made up for the test.
+    junk = [None, "", "spam " * 100, *(" ".join(f"{word}###" for word in prose(rng).split()) for _ in range(5))]
+    rows = list(enumerate([*(prose(rng) for _ in range(60)), *junk]))
+    docs = frame(spark, [(*row, "x") for row in [*rows, rows[0], rows[-1]]], "doc_id long, text string, slot string")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = drop_poor_documents(docs)
+        kept = sorted(result.collect())
+    assert kept == sorted(score_quality(docs).where("kept").select(*docs.columns).collect())
+    assert [row.doc_id for row in kept] == [0, *range(60)]
+    assert "hashpartitioning" not in plan_of(result)
+    assert_runs_no_python(result)
