@@ -45,7 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens so that sources, languages and topics meet their target shares.
 
-    Null sources and languages are pooled, null and empty texts have no tokens, and repeated rows are drawn together.
+    Null is one more source or language, null and empty texts have no tokens, and repeated rows are drawn together.
     """
     mixed = mix_to_targets(_shielded(docs).withColumn("topic", topic_of("text")), TRAINING_MIX)
     return _restored(mixed.where("sampled"), docs)

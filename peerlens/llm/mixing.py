@@ -2,21 +2,30 @@
 
 Tokens are totalled for every combination of classes, such as source, language and topic. Iterative proportional
 fitting then finds one factor per class such that the products of the factors, taken as sampling probabilities, meet
-every attribute's shares together.
+every attribute's shares together. Every value is a class, however many there are. A small table of combinations is
+fitted in memory, which saves several Spark jobs a sweep; a larger one goes through the same steps as joins.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import WORD, quoted, store
+from peerlens.functions.expressions import literal, named, ratio_or_zero
+from peerlens.llm.frames import STORE_SETTINGS, WORD, attach, quoted, spare_name, store, store_lookup, workspace
+from peerlens.operators.combine import join_null_safe
+from peerlens.session import using_settings
+from peerlens.sources.scratch import scratch_dir
 
 # Factors are held within these bounds, which only the factors of unreachable targets ever meet.
 FACTOR_RANGE = (1e-30, 1e30)
+# Fitting ends with the first sweep that moves no probability by more than this part of itself, or with the last.
+TOLERANCE, SWEEPS = 1e-9, 500
+# This decides only where the factors are fitted, not what they come to.
+CELLS_IN_MEMORY = 100_000
 
 
 @dataclass(frozen=True)
@@ -24,26 +33,31 @@ class Target:
     """The wanted shares of tokens among the values of one column.
 
     Values in `shares` get just that share. The others divide what is left in proportion to their tokens raised to
-    `exponent`: 1 keeps their mix and 0 evens it out. Of those, the `max_classes` largest are classes of their own;
-    the smaller ones and null make up one class together. Shares of absent values go to the rest in proportion.
+    `exponent`: 1 keeps their mix and 0 evens it out. Null counts as one such value. Shares of absent values go to
+    the rest in proportion.
     """
 
     column: str
     shares: Mapping[str, float] = field(default_factory=dict)
     exponent: float = 1.0
-    max_classes: int = 64
 
     def __post_init__(self) -> None:
         if min(self.shares.values(), default=0) < 0 or sum(self.shares.values()) > 1 + 1e-9:
             raise ValueError(f"The shares of {self.column} must not be negative or add up to more than 1.")
 
-    def class_shares(self, values: Sequence[str], tokens: np.ndarray) -> np.ndarray:
-        """The share of the pooled class and then of each of `values`, given the tokens that each has."""
-        fixed = np.array([0.0, *(self.shares.get(value, 0.0) for value in values)]) * (tokens > 0)
-        is_free = np.array([True, *(value not in self.shares for value in values)]) & (tokens > 0)
-        free = np.power(tokens, self.exponent, out=np.zeros(len(tokens)), where=is_free)
-        shares = fixed + max(1 - sum(self.shares.values()), 0) * free / (free.sum() or 1)
-        return shares / (shares.sum() or 1)
+    def wanted_tokens(self, cells: DataFrame, value: str, token_share: float) -> DataFrame:
+        """Every `value` of the cells, with the tokens `wanted` of it in a mix of `token_share` of their `tokens`."""
+        cases = " ".join(f"WHEN {literal(name)} THEN {literal(float(share))}" for name, share in self.shares.items())
+        given = f"CASE {value} {cases} END" if cases else "double(NULL)"
+        fixed = f"if(tokens > 0, nvl({given}, 0D), 0D)"
+        free = f"if(tokens > 0 AND {given} IS NULL, pow(tokens, {literal(float(self.exponent))}), 0D)"
+        classes = cells.groupBy(value).agg(*named(tokens="sum(tokens)"))
+        sums = classes.selectExpr(*(f"nvl(sum({sql}), 0D)" for sql in ("tokens", fixed, free)))
+        all_tokens, all_fixed, all_free = sums.first()
+        left = max(1.0 - sum(self.shares.values()), 0.0) if all_free else 0.0
+        scale = token_share * all_tokens / (all_fixed + left or 1)
+        share = f"{fixed} + {literal(left)} * {ratio_or_zero(free, literal(all_free))}"
+        return classes.select(value, *named(wanted=f"{literal(scale)} * ({share})"))
 
 
 def mix_to_targets(
@@ -63,39 +77,35 @@ def mix_to_targets(
 
     A null or empty text, or a null or negative count, is 0 tokens; such a row is drawn like the others of its
     classes, and never if one of them has no tokens at all. Long texts are counted whole. Ids may be null or repeat.
-    Values that tie for the last own class go by name. An empty table gives an empty one. Added columns replace
-    input columns of the same name.
+    An empty table gives an empty one. Added columns replace input columns of the same name.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Give at least one target, and a token share above 0 and up to 1.")
     counted = quoted(tokens_col) if tokens_col else f"regexp_count({quoted(text_col)}, {WORD})"
     tokens = f"greatest(bigint({counted}), 0L)"
     attributes = {f"value_{i}": f"string({quoted(target.column)})" for i, target in enumerate(targets)}
-    totals = store(
-        docs.select(*named(**attributes, tokens=tokens)).groupBy(*attributes).agg(*named(tokens="sum(tokens)"))
-    )
-    classes = [_own_classes(totals, name, target) for name, target in zip(attributes, targets)]
-
-    # The targets bound this table: it has at most one row for each combination of their classes.
-    table = totals.groupBy(*(F.expr(_class_of(name, values)) for name, values in zip(attributes, classes)))
-    cells = np.array(sorted(table.sum("tokens").collect()), np.int64).reshape(-1, len(targets) + 1)
-    members, supply = cells[:, :-1].T, cells[:, -1].astype(float)
-    wanted = [
-        token_share * supply.sum() * target.class_shares(values, np.bincount(member, supply, len(values) + 1))
-        for target, values, member in zip(targets, classes, members)
-    ]
-    product = " * ".join(
-        f"array({', '.join(map(literal, factors.tolist()))})[{_class_of(value, values)}]"
-        for factors, value, values in zip(rake(members, supply, wanted), attributes.values(), classes)
-    )
-    probability = f"least({product}, 1D)"
+    probability = spare_name(docs, "cell_probability")
+    with workspace() as store_result:
+        cells = store(
+            docs.select(*named(**attributes, tokens=tokens)).groupBy(*attributes).agg(*named(tokens="sum(tokens)"))
+        )
+        wanted = {value: target.wanted_tokens(cells, value, token_share) for value, target in zip(attributes, targets)}
+        fit = _fit_in_memory if cells.count() <= CELLS_IN_MEMORY else _fit_by_joins
+        fitted = store_result(fit(cells, wanted))
+    # Arrays are equal where both hold a null, so rows with null values find their cell too.
+    lookup = fitted.selectExpr(f"array({', '.join(attributes)}) AS row_key", f"probability AS {probability}")
+    weighted = attach(docs, store_lookup(lookup), f"array({', '.join(attributes.values())})")
     draw = f"shiftrightunsigned(xxhash64({seed}, {quoted(id_col)}, {quoted(text_col)}), 11) / {literal(2.0**53)}"
     added = {"n_tokens": tokens, "keep_probability": probability, "sampled": f"{draw} < {probability}"}
-    return docs.withColumns({name: F.expr(sql) for name, sql in added.items()})
+    return weighted.withColumns({name: F.expr(sql) for name, sql in added.items()}).drop(probability)
 
 
 def rake(
-    members: np.ndarray, supply: np.ndarray, wanted: Sequence[np.ndarray], sweeps: int = 500, tolerance: float = 1e-9
+    members: np.ndarray,
+    supply: np.ndarray,
+    wanted: Sequence[np.ndarray],
+    sweeps: int = SWEEPS,
+    tolerance: float = TOLERANCE,
 ) -> list[np.ndarray]:
     """Factors for every attribute's classes under which the expected tokens of each class are those `wanted`.
 
@@ -118,18 +128,51 @@ def rake(
     return factors
 
 
-def _own_classes(totals: DataFrame, column: str, target: Target) -> list[str]:
-    largest = (
-        totals.where(F.col(column).isNotNull() & ~F.col(column).isin(list(target.shares)))
-        .groupBy(column)
-        .agg(*named(tokens="sum(tokens)"))
-        .orderBy(F.desc("tokens"), column)
-        .limit(target.max_classes)
-    )
-    return [*target.shares, *(row[column] for row in largest.collect())]
-
-
-def _class_of(value: str, classes: Sequence[str]) -> str:
-    """A value's place among the own classes, from 1; 0 for the pooled class."""
-    listed = f"CAST(array({', '.join(map(literal, classes))}) AS array<string>)"
-    return f"int(coalesce(array_position({listed}, {value}), 0))"
+def _fit_in_memory(cells: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
+    """Every cell's values and `probability`, given the `wanted` tokens of the classes in each column of values."""
+    for value, classes in wanted.items():
+        cells = join_null_safe(cells, classes.withColumnRenamed("wanted", f"{value}_wanted"), [value], "left")
+    table = cells.toArrow().sort_by([(value, "ascending") for value in wanted])
+    members, totals = [], []
+    for value in wanted:
+        member = table[value].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        members.append(member)
+        totals.append(table[f"{value}_wanted"].to_numpy()[np.unique(member, return_index=True)[1]])
+    factors = rake(np.array(members), table["tokens"].to_numpy().astype(float), totals)
+    product = np.prod([factor[member] for factor, member in zip(factors, members)], axis=0)
+    fitted = table.select(list(wanted)).append_column("probability", pa.array(np.minimum(product, 1)))
+    return cells.sparkSession.createDataFrame(fitted)
+
+
+def _fit_by_joins(cells: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
+    """What `_fit_in_memory` gives, by the steps of `rake` on a stored table of factors for each attribute."""
+    spark, folder = cells.sparkSession, scratch_dir(cells.sparkSession)
+    lowest, highest = map(literal, FACTOR_RANGE)
+    now, before = (f"least({' * '.join(f'{value}_{age}' for value in wanted)}, 1D)" for age in ("now", "before"))
+    factors = {
+        value: store(classes.selectExpr(value, f"wanted AS {value}_wanted", f"double(wanted > 0) AS {value}_now"))
+        for value, classes in wanted.items()
+    }
+
+    def with_factors() -> DataFrame:
+        joined = cells
+        for value, table in factors.items():
+            joined = join_null_safe(joined, table, [value], "left")
+        return joined
+
+    def rescaled(value: str) -> DataFrame:
+        total, factor = f"{value}_wanted", f"{value}_now"
+        classes = with_factors().groupBy(value, total, factor).agg(*named(expected=f"sum(tokens * {now})"))
+        scaled = f"if(expected > 0, least(greatest({factor} * {total} / expected, {lowest}), {highest}), {factor})"
+        return classes.selectExpr(value, total, f"{factor} AS {value}_before", f"{scaled} AS {factor}")
+
+    with using_settings(spark, STORE_SETTINGS):
+        for sweep in range(SWEEPS):
+            for value in wanted:
+                # Two scratch tables take turns, so that the disk needed does not grow with the sweeps.
+                path, table = f"{folder}/{value}_{sweep % 2}", rescaled(value)
+                table.write.parquet(path, "overwrite")
+                factors[value] = spark.read.schema(table.schema).parquet(path)
+            if with_factors().where(f"abs({now} - {before}) > {literal(TOLERANCE)} * {before}").isEmpty():
+                break
+    return with_factors().select(*wanted, *named(probability=now))

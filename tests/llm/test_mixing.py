@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from peerlens.llm import mixing
 from peerlens.llm.mixing import Target, mix_to_targets
 from peerlens.llm.topics import topic_of
 from tests.compare import assert_same_rows
@@ -10,6 +11,13 @@ from tests.llm.corpus import assert_runs_no_python, frame
 SCHEMA = "doc_id long, text string, source string"
 
 
+@pytest.fixture(params=["in memory", "by joins"])
+def either_fit(request, monkeypatch):
+    """Run a test once with each way of fitting the factors."""
+    if request.param == "by joins":
+        monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+
+
 def test_correlated_attributes_meet_all_their_targets(spark):
     rng, rows = random.Random(1), []
     for doc_id in range(20_000):
@@ -35,14 +43,37 @@ def test_correlated_attributes_meet_all_their_targets(spark):
     assert {row.doc_id for row in again} == set(result.doc_id[result.sampled])
 
 
-def test_scarce_absent_pooled_and_null_classes(spark):
-    # Of 160 wanted tokens, "scarce" should give 80 but has 10. The other 80 go 3 : 1 to "big" and the pooled class.
+def test_each_of_a_thousand_sources_gets_its_own_share(spark, either_fit):
+    sizes = [100 + n % 200 for n in range(1000)]
+    docs = frame(spark, [(n, "w " * size, f"site{n}") for n, size in enumerate(sizes)], SCHEMA)
+    mixed = mix_to_targets(docs, [Target("source", exponent=0.5)])
+    scale = 0.5 * sum(sizes) / sum(size**0.5 for size in sizes)
+    expected = {n: scale / size**0.5 for n, size in enumerate(sizes)}
+    assert dict(mixed.select("doc_id", "keep_probability").collect()) == pytest.approx(expected)
+
+
+def test_joins_fit_the_same_probabilities_as_memory(spark, monkeypatch):
+    cells = [("a", "a", 50), ("a", None, 40), (None, "a", 22), (None, None, 20), ("b", "a", 0)]
+    rows = [(n, "w " * size, source, lang) for n, (source, lang, size) in enumerate(cells)]
+    docs = frame(spark, rows, f"{SCHEMA}, lang string")
+    targets = [Target("source", exponent=0.5), Target("lang", {"a": 0.4})]
+    in_memory = dict(mix_to_targets(docs, targets).select("doc_id", "keep_probability").collect())
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    by_joins = dict(mix_to_targets(docs, targets).select("doc_id", "keep_probability").collect())
+    assert by_joins == pytest.approx(in_memory, rel=1e-12)
+    assert 50 * by_joins[0] + 22 * by_joins[2] == pytest.approx(0.4 * 66)
+
+
+def test_scarce_absent_small_and_null_classes(spark, either_fit):
+    # Of 160 wanted tokens, "scarce" should give 80 but has 10. The other 80 go √18 : 1 : 1 to "big", "small" and null.
     rows = [(1, "w " * 10, "scarce"), *[(2, "w " * 270, "big")] * 2, (None, "w " * 30, "small"), (3, "w\n" * 30, None)]
     rows += [(4, None, "big"), (5, "", "small"), (6, "w " * 30, "banned")]
-    target = Target("source", {"scarce": 0.25, "absent": 0.5, "banned": 0.0}, exponent=0.5, max_classes=1)
+    target = Target("source", {"scarce": 0.25, "absent": 0.5, "banned": 0.0}, exponent=0.5)
     docs = frame(spark, [(*row, "x") for row in rows], f"{SCHEMA}, sampled string")
     result = mix_to_targets(docs, [target], token_share=0.25)
-    expected = [(1, 10, 1.0), *[(2, 270, 1 / 9)] * 2, (None, 30, 1 / 3), (3, 30, 1 / 3), (4, 0, 1 / 9), (5, 0, 1 / 3)]
+    part = 80 / (18**0.5 + 2)
+    big, small = 18**0.5 * part / 540, part / 30
+    expected = [(1, 10, 1.0), *[(2, 270, big)] * 2, (None, 30, small), (3, 30, small), (4, 0, big), (5, 0, small)]
     drawn = result.select("doc_id", "n_tokens", "keep_probability", "sampled").collect()
     assert_same_rows([row[:3] for row in drawn], [*expected, (6, 30, 0.0)])
     assert len({row.sampled for row in drawn if row.doc_id == 2}) == 1
