@@ -28,9 +28,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share and recount `n_chars`. A document that this leaves wordless goes.
 
+    Identical texts count for one source, so that a widely copied document is left for deduplication to keep once.
     Null and empty texts pass unchanged, a null source counts as no source, and repeated rows stay repeated.
     """
-    stripped = remove_shared_lines(_shielded(docs)).where(f"n_lines_removed = 0 OR text RLIKE {WORD}")
+    stripped = remove_shared_lines(_shielded(docs), count_copies_once=True)
+    stripped = stripped.where(f"n_lines_removed = 0 OR text RLIKE {WORD}")
     return _restored(stripped.withColumn("n_chars", F.expr("if(n_lines_removed > 0, length(text), n_chars)")), docs)
 
 

@@ -27,21 +27,31 @@ def remove_shared_lines(
     site_col: str = "source",
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_copies_once: bool = False,
 ) -> DataFrame:
     """Take every line that `min_sites` or more sites have out of every text, and add `n_lines_removed`.
 
     Lines end at line feeds and are compared without the blanks around them. Blank lines stay, and so do the order
     and spelling of the rest. A text that loses all its lines becomes empty; its row stays.
 
+    With `count_copies_once`, identical texts count for one site: that of the least id among those that have a site,
+    a null id ranking last and a tie going by site. Being copied whole then does not make a text's lines shared.
+
     Null and empty texts stay as they are, and long ones are read whole. A null site counts as no site, but its
     documents lose shared lines too. Ids may be null or repeat; a repeated row adds no site and stays repeated. An
     empty table gives an empty one. `n_lines_removed` replaces an input column of that name.
     """
     key, text = row_key(id_col, text_col), quoted(text_col)
     removed, split = spare_name(docs, "removed_positions"), spare_name(docs, "all_lines")
+    labels = {"row_key": key, "site": f"string({quoted(site_col)})"}
+    if count_copies_once:
+        labels["text_key"] = row_key(text_col)
     with workspace() as store_result:
-        lines = store(_hashed_lines(docs.select(*named(row_key=key, site=f"string({quoted(site_col)})", text=text))))
-        widespread = store_lookup(per_salt(widespread_lines(lines, min_sites, sketch_bits)))
+        lines = counted = store(_hashed_lines(docs.select(*named(**labels, text=text))))
+        if count_copies_once:
+            origins = store_lookup(per_salt(_origins(docs.select(*named(**labels, id=quoted(id_col))))))
+            counted = lines.join(origins, ["text_key", "salt"], "left").withColumn("site", F.expr("nvl(origin, site)"))
+        widespread = store_lookup(per_salt(widespread_lines(counted, min_sites, sketch_bits)))
         shared = lines.join(widespread, ["line_hash", "salt"])
         removals = store_result(shared.groupBy("row_key").agg(F.collect_set("position").alias(removed)))
     marked = compute_once(attach(docs, removals, key), **{split: f"split(nvl2({removed}, {text}, NULL), {NEWLINE})"})
@@ -77,10 +87,23 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     return spread.where(is_certain).select("line_hash", "salts").union(confirmed.select("line_hash", "salts"))
 
 
+def _origins(copies: DataFrame) -> DataFrame:
+    """The `text_key` and `salts` of the texts that several sites have, and the site of the first copy as `origin`."""
+    return (
+        copies.where("site IS NOT NULL")
+        .select("*", *named(salt=salt_of("row_key")))
+        .groupBy("text_key")
+        .agg(*named(origin="min(struct(isnull(id), id, site)).site", spread="min(site) < max(site)", salts=SALTS_SEEN))
+        .where("spread")
+        .drop("spread")
+    )
+
+
 def _hashed_lines(texts: DataFrame) -> DataFrame:
+    labels = texts.drop("text").columns
     line_hash = f"unhex(left(sha2(btrim(line, {BLANKS}), 256), 32))"
     return (
-        texts.selectExpr("row_key", "site", f"posexplode(split(text, {NEWLINE})) AS (position, line)")
+        texts.selectExpr(*labels, f"posexplode(split(text, {NEWLINE})) AS (position, line)")
         .where(f"btrim(line, {BLANKS}) != ''")
-        .select("row_key", "site", "position", *named(line_hash=line_hash, salt=salt_of("row_key")))
+        .select(*labels, "position", *named(line_hash=line_hash, salt=salt_of("row_key")))
     )

@@ -60,3 +60,16 @@ def test_just_the_sampled_documents_are_encoded(outputs):
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_text_copied_to_many_sources_keeps_its_first_copy(spark):
+    rng = random.Random(2)
+    copied, own = prose(rng, 10), [prose(rng, 10) for _ in range(4)]
+    # The notice is on four sources, and reaches five only if the copies count for the source of id 10.
+    rows = [(n, f"{text}\n{NOTICE}", f"site{n}") for n, text in enumerate(own)]
+    sources = {9: None, 10: "site4", 11: "site0", 12: "site1", 13: "site2", None: "site3"}
+    rows += [(n, f"{copied}\n{NOTICE}", source) for n, source in sources.items()]
+    docs = frame(spark, [(n, text, "en", source, len(text)) for n, text, source in rows], SCHEMA)
+    for name in ("line_dedup", "near_dedup"):
+        docs = store(dict(STAGES)[name](spark, docs, ""))
+    assert sorted(docs.select("doc_id", "text").collect()) == [*enumerate(own), (9, copied)]
