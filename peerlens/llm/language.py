@@ -98,7 +98,7 @@ def fit_language_model(
         slots, values = model.vectors(texts)
         return [slots.to_lists(), Ragged(values, slots.offsets).to_lists()]
 
-    drawn = _sample(examples, sizes, training.max_per_language)
+    drawn = _sample(examples, model.languages, training.max_per_language)
     sample = store(map_texts(drawn, ["text"], vectorize, "slots array<int>, tfidf array<float>", ["language", "place"]))
     set_aside = F.col("place") % training.calibrate_on_every == 0
     fitted = replace(model, weights=_fit_weights(sample.where(~set_aside), model.weights.shape, training))
@@ -176,16 +176,18 @@ def _corpus_counts(examples: DataFrame, max_languages: int) -> tuple[dict[str, i
     return dict(sorted(sizes)), frequencies
 
 
-def _sample(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+def _sample(examples: DataFrame, languages: Sequence[str], limit: int) -> DataFrame:
     """Up to `limit` distinct texts of each language, with their `place` in the order of their hashes.
 
-    A first cut by hash keeps a few more than needed, so that only those are shuffled and ranked.
+    A first cut by hash keeps a few more than needed, so that only those are shuffled and ranked. Copies share a
+    hash, so its rate follows from the number of distinct hashes.
     """
-    rates = ", ".join(literal(1.25 * (limit + 50) / size) for size in sizes.values())
-    language = f"int(array_position(array({', '.join(map(literal, sizes))}), label)) - 1"
+    language = f"int(array_position(array({', '.join(map(literal, languages))}), label)) - 1"
+    hashed = examples.select("text", *named(language=language, draw="shiftrightunsigned(xxhash64(text), 11)"))
+    distinct = dict(hashed.groupBy("language").agg(*named(n="count(DISTINCT draw)")).collect())
+    rates = ", ".join(literal(1.25 * (limit + 50) / distinct.get(i, 1)) for i in range(len(languages)))
     return (
-        examples.select("text", *named(language=language, draw="shiftrightunsigned(xxhash64(text), 11)"))
-        .where(f"draw < array({rates})[language] * {literal(2.0**53)}")
+        hashed.where(f"draw < array({rates})[language] * {literal(2.0**53)}")
         .dropDuplicates()
         .select("*", *named(place="row_number() OVER (PARTITION BY language ORDER BY draw, text)"))
         .where(f"place <= {limit}")

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from peerlens.llm import language
 from peerlens.llm.language import Training, count_grams, fit_language_model, predict_language
 from tests.llm.corpus import frame, invented_words
 
@@ -72,3 +73,18 @@ def test_a_texts_grams_do_not_depend_on_its_neighbours():
     assert np.array_equal(alone[0], among[2])
     assert np.array_equal(alone_counts, counts[among.offsets[2] : among.offsets[3]])
     assert alone_counts.sum() == 8 + 7 + 6
+
+
+def test_copies_do_not_shrink_a_languages_sample(spark, monkeypatch):
+    rows = [(f"{letters} {n}", name) for name, letters in LETTERS.items() for n in range(60 if name == "far" else 300)]
+    rows += [("abc", "close"), ("αβγ", "far")] * 5000
+    draw, drawn = language._sample, []
+
+    def recorded(*arguments):
+        drawn.append(draw(*arguments))
+        return drawn[-1]
+
+    monkeypatch.setattr(language, "_sample", recorded)
+    fitted = fit_language_model(frame(spark, rows, SCHEMA), Training(max_per_language=100, shards=1, epochs=1))
+    sizes = {fitted.languages[i]: n for i, n in drawn[0].groupBy("language").count().collect()}
+    assert sizes == {"close": 100, "far": 61, "near": 100}
