@@ -136,3 +136,13 @@ WITH lines AS (
 )
 SELECT doc_id, rest AS text, coalesce(n, 0) AS n_lines_removed FROM documents LEFT JOIN rebuilt USING (doc_id)
 """
+
+EXACT_DUPLICATES_SQL = """
+WITH normalised AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS t
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
+       sha256(t) AS text_sha256
+FROM normalised WINDOW same AS (PARTITION BY t)
+"""

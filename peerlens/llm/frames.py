@@ -60,6 +60,11 @@ def ascii_lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
+def quick_ascii_lower(column: str) -> str:
+    """`ascii_lower` of a column. On ASCII text, Spark's own `lower` does the same many times faster."""
+    return f"if(octet_length({column}) = length({column}), lower({column}), {ascii_lower(column)})"
+
+
 def row_key(*columns: str) -> str:
     """Twelve bytes that tell rows apart even where ids are null or repeat. Rows equal in `columns` share them."""
     values = ", ".join(map(quoted, columns))

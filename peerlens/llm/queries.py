@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from peerlens.functions.expressions import literal
 from peerlens.llm.boilerplate import remove_shared_lines
 from peerlens.llm.bpe.codec import compile_tokenizer, encode
+from peerlens.llm.exact_duplicates import group_exact_duplicates
 from peerlens.llm.language import fit_language_model, predict_language
 from peerlens.llm.mixing import Target, mix_to_targets
 from peerlens.llm.near.duplicates import Nearness, group_near_duplicates
+from peerlens.llm.periodic.runs import collapse_runs, most_repeated
 from peerlens.llm.quality import score_quality
 from peerlens.llm.repeats.byte_strings import remove_earlier_strings
 from peerlens.llm.repeats.passages import remove_repeated_passages
+from peerlens.llm.spelling.variants import count_words, group_spellings
 from peerlens.llm.top_k import quantized, top_k_inner_products
 from peerlens.llm.topics import topic_of
 from peerlens.llm.urls import judge_urls, keyword_rules, site_rules
@@ -40,6 +43,8 @@ TRAINING_MIX = (
     Target("topic", exponent=0.9),
 )
 
+SINGLE_SPACED = f"trim(regexp_replace(text, {literal(r'\s{2,}|[\t-\r]')}, ' '))"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -95,8 +100,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document loses to repeats of 35 words, with a digest of the rest joined by spaces."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=35, keep=["doc_id"])
-    spaced = f"trim(regexp_replace(text, {literal(r'\s{2,}|[\t-\r]')}, ' '))"
-    return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({spaced}, 256) AS kept_sha256")
+    return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({SINGLE_SPACED}, 256) AS kept_sha256")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +128,27 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     return predict_language(docs, fit_language_model(docs.where("NOT held_out")), keep=["doc_id", "held_out"])
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts, disregarding the case of A to Z, and the one of them that stays."""
+    return group_exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of runs and its most repeated one, with digests of all runs and of the words left."""
+    collapsed = collapse_runs(docs, keep=["doc_id"]).withColumn("best", F.expr(most_repeated("runs")))
+    listed = r"array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n'), '')"
+    return collapsed.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        f"sha2({SINGLE_SPACED}, 256) AS collapsed_sha256",
+    )
+
+
+def spelling_report(docs: DataFrame) -> DataFrame:
+    """Every repeated word of seven or more letters, with the usual form that it may be a misspelling of."""
+    return group_spellings(count_words(docs))

@@ -18,6 +18,7 @@ DEFINED = {
     queries.repeated_passages: definitions.REPEATED_PASSAGES_SQL,
     queries.repeated_bytes: definitions.REPEATED_BYTES_SQL,
     queries.without_shared_lines: definitions.WITHOUT_SHARED_LINES_SQL,
+    queries.exact_duplicates: definitions.EXACT_DUPLICATES_SQL,
 }
 
 
