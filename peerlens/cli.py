@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.catalog import all_queries
 from peerlens.ingest import loader, years
-from peerlens.ingest.csv_files import CsvFile, read_csv_files
+from peerlens.ingest.csv_files import CsvFile, csv_files_in, read_csv_files
 from peerlens.ingest.deliveries import read_deliveries
 from peerlens.ingest.landing import ingest_files
 from peerlens.ml import models, training
@@ -24,7 +24,7 @@ from peerlens.quality.validation import SpotChecks, validate_export, write_repor
 from peerlens.reports import pages
 from peerlens.reports.refresh import refresh_report
 from peerlens.session import build_session
-from peerlens.sources.inputs import read_input, stream_input
+from peerlens.sources.inputs import local_table, read_input, stream_input
 from peerlens.sources.scratch import materialize
 from peerlens.sources.table_store import TableStore, row_counts
 from peerlens.star.evaluation import Filters, evaluate
@@ -59,14 +59,16 @@ SHOWN_ROWS = 50
 def load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load CSV files of one year, except those already loaded. Ends with status 1 if a file is rejected."""
     warehouse, files = Warehouse(spark, args.warehouse), [CsvFile(path, args.year, args.vintage) for path in args.files]
-    return ingest_files(warehouse.raw, warehouse.manifest, files, args.force)
+    files += [file for folder in args.folder for file in csv_files_in(spark, folder, args.year, args.vintage)]
+    if not files:
+        raise SystemExit("there are no files to load")
+    return ingest_files(warehouse.raw, warehouse.manifest, files, args.force, args.quoted_line_breaks)
 
 
-def compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite the raw table without its replaced and rejected rows."""
-    raw = Warehouse(spark, args.warehouse).raw
-    loader.compact(raw)
-    return row_counts({"raw_service_lines": raw.read()}, by=["source_year"])
+def unused(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the raw table's folders of replaced and rejected rows, which may be deleted while no job is running."""
+    folders = Warehouse(spark, args.warehouse).raw.unused_folders()
+    return local_table(spark, [[folder] for folder in folders], "folder string")
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -75,7 +77,7 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.landing:
         deliveries = read_deliveries(spark, args.landing)
     else:
-        deliveries = read_csv_files(spark, years.releases(catalog, args.years))
+        deliveries = read_csv_files(spark, years.releases(catalog, args.years), args.quoted_line_breaks)
     return years.ingest_years(warehouse.raw, warehouse.manifest, deliveries, catalog, args.years, args.manifest_only)
 
 
@@ -176,7 +178,7 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 OPTIONS = {
-    "files": {"nargs": "+", "help": "headed CSV files"},
+    "files": {"nargs": "*", "help": "headed CSV files"},
     "measures": {"nargs": "+", "help": "names from peerlens.star.measures"},
     "model": {"choices": MODELS},
     "page": {"choices": PAGES},
@@ -192,6 +194,8 @@ OPTIONS = {
     "--year": {"required": True, "type": int},
     "--years": {"required": True, "type": int, "nargs": "+"},
     "--vintage": {"help": "the release label"},
+    "--folder": {"action": "append", "default": [], "help": "load every CSV file in this folder; may be repeated"},
+    "--quoted-line-breaks": {"action": "store_true", "help": "let quoted fields span lines"},
     "--force": {"action": "store_true", "help": "load a file even if its checksum and year are unchanged"},
     "--manifest-only": {"action": "store_true", "help": "record the files without loading them"},
     "--trees": {"type": int, "default": DEFAULT_BOOSTING.trees},
@@ -215,10 +219,11 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         return command
 
-    add("load", load_files, "files", "--year", "--vintage", "--warehouse", "--force", failure="status != 'ok'")
-    ingesting = add("ingest", ingest, "--years", "--catalog", "--warehouse", "--manifest-only")
+    reading = ("--warehouse", "--quoted-line-breaks")
+    add("load", load_files, "files", "--folder", "--year", "--vintage", "--force", *reading, failure="status != 'ok'")
+    ingesting = add("ingest", ingest, "--years", "--catalog", "--manifest-only", *reading)
     ingesting.add_argument("--landing", help=OPTIONS["--landing"]["help"])
-    add("compact", compact, "--warehouse")
+    add("unused", unused, "--warehouse", "--output")
     add("clean", clean, "--warehouse")
     add("build", build, "--warehouse")
     add("update", update, "--warehouse")

@@ -1,6 +1,6 @@
 """Small helpers for writing columns as SQL text."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def literal(value: Scalar) -> str:
     raise TypeError(f"{value!r} is not text, a number or a boolean")
 
 
+def is_in(column: str, values: Collection[Scalar]) -> str:
+    """Whether a column has one of some values, of which there may be none. Scans can skip files and row groups by it."""
+    return f"{column} IN ({', '.join(map(literal, values))})" if values else "false"
+
+
 def is_among(columns: Sequence[str], rows: Sequence[Sequence[Scalar]], struct_type: str) -> str:
     """Whether the columns together equal one of a few rows of that type. Here null equals null."""
     listed = ", ".join(f"CAST(struct({', '.join(map(literal, row))}) AS {struct_type})" for row in rows)

@@ -1,26 +1,29 @@
-"""CSV files on a file system, presented as deliveries so that they go through the same checks and loader."""
+"""CSV files on a file system, presented as deliveries so that they go through the same checks and loader.
 
-from collections.abc import Collection, Mapping, Sequence
+All files are read by one scan and told apart by their path, so a thousand take no more Spark jobs than ten.
+"""
+
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import partial
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.functions.expressions import named, over
 from peerlens.ingest.checksums import fingerprint_files
 from peerlens.ingest.deliveries import Deliveries
-from peerlens.operators.combine import union_all
-from peerlens.session import concurrently
+from peerlens.ingest.records import read_records
 from peerlens.sources import filesystem
-from peerlens.sources.inputs import small_table
-from peerlens.sources.scratch import materialize
-
-LISTING_SCHEMA = "delivery_id bigint, source_year int, file_path string, vintage string, uri string, header_line string"
-TEXT_SCHEMA = "delivery_id bigint, split bigint, place bigint, line_text string"
+from peerlens.sources.file_scans import COMPRESSED, StoredFile, locate, scan_splits, scan_unsplit
+from peerlens.sources.inputs import local_table
+from peerlens.sources.schemas import INPUT_SCHEMAS
 
-# The endings by which Spark knows to decompress a text file.
-COMPRESSED = r"uri RLIKE r'\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
-# The low 33 bits of Spark's row ids count a task's rows.
-PLACE_IN_TASK = "monotonically_increasing_id() % shiftleft(1L, 33)"
+IS_HEADER = "split = 0 AND place = 0"
+# A Python worker that leaves input unread has to be replaced, which takes longer than reading this many batches.
+BATCHES_WORTH_FINISHING = 8
 
 
 @dataclass(frozen=True)
@@ -38,46 +41,61 @@ class CsvFile:
 
 @dataclass(frozen=True)
 class StoredDeliveries(Deliveries):
-    """Deliveries whose bytes are at hand, with a scan of each in `texts`."""
+    """Deliveries whose bytes are at hand. `scan` gives the lines of some of the `stored` files."""
 
-    texts: Mapping[int, DataFrame]
+    stored: Mapping[int, StoredFile]
+    scan: Callable[[Collection[StoredFile]], DataFrame]
 
     def lines_of(self, ids: Collection[int]) -> DataFrame:
-        return _all_lines(self.files.sparkSession, [self.texts[delivery_id] for delivery_id in ids])
+        return _data_lines(self.files.sparkSession, {number: self.stored[number] for number in ids}, self.scan)
 
     def fingerprints(self, files: DataFrame) -> DataFrame:
-        """A compressed file has the size and digest of its stored bytes, but the rows of its content."""
-        compressed = [row.delivery_id for row in files.where(COMPRESSED).select("delivery_id").collect()]
-        if not compressed:
-            return fingerprint_files(files)
-        counts = self.lines_of(compressed).groupBy("delivery_id").count()
-        rows = f"if(delivery_id IN ({', '.join(map(str, compressed))}), nvl(count, 0), row_count) AS row_count"
-        counted = fingerprint_files(files).join(counts, "delivery_id", "left")
-        return counted.selectExpr("delivery_id", "file_size_bytes", "sha256", rows)
+        ids = [number for (number,) in files.select("delivery_id").collect()]
+        return fingerprint_files(files.sparkSession, {number: self.stored[number] for number in ids})
+
+
+def csv_files_in(spark: SparkSession, folder: str, year: int, vintage: str | None = None) -> list[CsvFile]:
+    """The CSV files directly in a folder, compressed ones included, in the order of their names."""
+    names = filesystem.matching(spark, folder, f"[!_.]*.{{csv,CSV}}{{,{','.join(COMPRESSED)}}}")
+    return [CsvFile(f"{folder}/{name}", year, vintage) for name in names]
 
 
-def read_csv_files(spark: SparkSession, files: Sequence[CsvFile]) -> Deliveries:
-    """The files as deliveries that land now, numbered from 1 in the given order. Only their first lines are read yet.
+def read_csv_files(spark: SparkSession, files: Sequence[CsvFile], quoted_line_breaks: bool = False) -> Deliveries:
+    """The files as deliveries that land now, numbered from 1 in the given order.
 
-    A file's first split opens the first task of its scan, which is how the header is told from the other lines. Line
-    numbers, from 1 after the header, take a pass of their own that counts each split's lines; loading needs none.
+    Every line is a record, and only the files' beginnings are read yet. With `quoted_line_breaks`, a break inside
+    quotes is part of its field instead; the files are then read twice at once, and their records kept in scratch.
+    Line numbers, from 1 after the header, take a pass of their own that counts each split's lines; loading needs none.
     """
-    if folders := [file.path for file in files if filesystem.is_directory(spark, file.path)]:
-        raise IsADirectoryError(", ".join(folders))
-    scans = [spark.read.text(filesystem.escape_glob(file.path)) for file in files]
-    headers = concurrently(spark, [scan.where("_metadata.file_block_start = 0").first for scan in scans])
-    rows, texts = [], {}
-    for number, (file, scan, header) in enumerate(zip(files, scans, headers), 1):
-        name, uri = file.path if file.name is None else file.name, filesystem.file_uri(spark, file.path)
-        rows.append((number, file.year, name, file.vintage, uri, header and header.value))
-        placed = named(delivery_id=f"{number}L", split="_metadata.file_block_start", place=PLACE_IN_TASK)
-        texts[number] = scan.select(*placed, *named(line_text="value")).where("split > 0 OR place > 0")
-    landed = small_table(spark, rows, LISTING_SCHEMA).selectExpr("*", "now() AS landed_at", "false AS resumed")
-    return StoredDeliveries(materialize(landed), _numbered(_all_lines(spark, list(texts.values()))), texts)
-
-
-def _all_lines(spark: SparkSession, texts: Sequence[DataFrame]) -> DataFrame:
-    return union_all(texts) if texts else small_table(spark, [], TEXT_SCHEMA)
+    stored = dict(enumerate(locate(spark, [file.path for file in files]), 1))
+    if quoted_line_breaks:
+        records = read_records(spark, stored.values())
+        headers, scan = records.where(IS_HEADER), lambda _: records
+    else:
+        headers, scan = _first_lines(scan_unsplit(spark, stored.values())), partial(scan_splits, spark)
+    header_at, now = dict(headers.select("uri", "line_text").collect()), datetime.now(UTC)
+    landings = []
+    for number, file in enumerate(files, 1):
+        name = file.path if file.name is None else file.name
+        landings.append((number, file.year, name, file.vintage, now, False, header_at.get(stored[number].uri)))
+    listing = local_table(spark, landings, INPUT_SCHEMAS["deliveries"])
+    return StoredDeliveries(listing, _numbered(_data_lines(spark, stored, scan)), stored, scan)
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each task's first line. It stops there instead of reading a large file to its end."""
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(islice(batches, BATCHES_WORTH_FINISHING)):
+            if number == 0:
+                yield batch[:1]
+
+    return lines.mapInArrow(first_line, lines.schema)
+
+
+def _data_lines(spark: SparkSession, stored: Mapping[int, StoredFile], scan: Callable) -> DataFrame:
+    ids = local_table(spark, [(number, file.uri) for number, file in stored.items()], "delivery_id bigint, uri string")
+    return ids.hint("broadcast").join(scan(stored.values()).where(f"NOT ({IS_HEADER})"), "uri").drop("uri")
 
 
 def _numbered(text: DataFrame) -> DataFrame:

@@ -9,19 +9,24 @@ from peerlens.ingest.csv_files import CsvFile, read_csv_files
 from peerlens.ingest.deliveries import ACCEPTED
 from peerlens.ingest.loader import load
 from peerlens.ingest.manifest import record
+from peerlens.sources.committed_table import CommittedTable
 from peerlens.sources.scratch import materialize
-from peerlens.sources.versioned_table import VersionedTable
 
 
 def ingest_files(
-    raw: VersionedTable, manifest: VersionedTable, files: Sequence[CsvFile], force: bool = False
+    raw: CommittedTable,
+    manifest: CommittedTable,
+    files: Sequence[CsvFile],
+    force: bool = False,
+    quoted_line_breaks: bool = False,
 ) -> DataFrame:
     """Fingerprint the files, record them in the manifest, and load them in the given order.
 
     Returns the loader's report with each file's size, checksum, row count and `outcome`: 'rejected'; 'unchanged' if
-    its checksum and year are those last loaded under its name, unless `force` is set; or else 'loaded'.
+    its checksum and year are those last loaded under its name, unless `force` is set; or else 'loaded'. The number
+    of Spark jobs does not depend on the number of files. `quoted_line_breaks` is as in `read_csv_files`.
     """
-    found = read_csv_files(raw.spark, files)
+    found = read_csv_files(raw.spark, files, quoted_line_breaks)
     deliveries = replace(found, files=materialize(found.with_fingerprints(found.files)))
     record(manifest, deliveries)
     fingerprints = deliveries.files.select("delivery_id", "file_size_bytes", "sha256", "row_count")

@@ -1,93 +1,136 @@
-"""Loading deliveries into the raw table, where a file's newest valid version replaces its earlier rows."""
+"""Loading deliveries into the raw table, where a file's newest valid version replaces its earlier rows.
+
+A load is one pass over the lines, without a shuffle. It checks them, writes the sound ones to a folder per delivery,
+and counts both kinds on the way. The counts then decide which of those folders are committed.
+"""
 
 import logging
 import time
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from peerlens.functions.expressions import literal, named, over
-from peerlens.ingest.deliveries import (
-    ACCEPTED,
-    Deliveries,
-    count_faults,
-    newest_per_file,
-    parse,
-    with_header_facts,
-    with_status,
-)
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+
+from peerlens.functions.expressions import named
+from peerlens.ingest.deliveries import Deliveries, parse, with_faults, with_header_facts
 from peerlens.operators.combine import side_by_side
-from peerlens.session import WIDE_ROW_SETTINGS, concurrently, using_settings
-from peerlens.sources.inputs import small_table
+from peerlens.session import WIDE_ROW_SETTINGS, using_settings
+from peerlens.sources.committed_table import Commit, CommittedTable
+from peerlens.sources.inputs import local_table
 from peerlens.sources.schemas import RAW_SCHEMA
-from peerlens.sources.scratch import materialize, scratch_dir
-from peerlens.sources.versioned_table import VersionedTable
+from peerlens.sources.scratch import scratch_dir
 
 log = logging.getLogger(__name__)
 
+STORED_SCHEMA = f"{RAW_SCHEMA}, delivery_id bigint"
+# What each line needs to know about its file.
+LINE_FACTS = (
+    "delivery_id bigint, source_year int, source_file string, vintage string, "
+    "field_count int, positions array<int>, pattern string, is_due boolean, slot int"
+)
+REPORT_SCHEMA = (
+    "delivery_id bigint, source_file string, source_year int, status string, data_lines bigint, bad_lines bigint, "
+    "unchanged boolean, loaded boolean, rows_loaded bigint, seconds double"
+)
 LOG_LINE = "%(source_file)s (%(source_year)d): %(status)s, %(rows_loaded)d rows loaded, %(seconds).1f s"
 
-# What the table remembers of each loaded delivery. `content` is its year and checksum, where that was known.
-LANDING_COLUMNS = ("source_file", "landed_at", "delivery_id", "content")
-RAW_PARTITIONS = {"source_year": "source_year", "source_file": "xxhash64(source_file)"}
-# Replaced and rejected rows are read and dropped again until the table is rewritten, after this many loads.
-COMPACT_AFTER = 32
 
+@dataclass(frozen=True)
+class LoadedFile:
+    """What the raw table remembers of the delivery that a file's rows come from.
 
-def raw_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The raw table at `path`: the raw schema plus the `delivery_id` of each row, in a folder per source file."""
-    return VersionedTable(spark, path, key=["source_file"], partitions=RAW_PARTITIONS)
+    `folder` is None if it had no rows. `landed_at` is in microseconds. That and the `sha256` may be unknown.
+    """
 
+    delivery_id: int
+    years: list[int]
+    folder: str | None
+    landed_at: int | None = None
+    sha256: str | None = None
 
-def create_if_absent(raw: VersionedTable, rows: DataFrame | None = None) -> None:
-    """Start the raw table, empty or with rows that were loaded elsewhere. An existing table is left alone."""
-    if not raw.exists():
-        rows = small_table(raw.spark, [], RAW_SCHEMA) if rows is None else rows
-        with using_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
-            raw.reset(rows.selectExpr("*", "bigint(NULL) AS delivery_id"))
+    def precedes(self, file: Row) -> bool:
+        return self.landed_at is None or (self.landed_at, self.delivery_id) < (file.landed_at, file.delivery_id)
 
+    def has_content_of(self, file: Row) -> bool:
+        return file.sha256 is not None and (self.sha256, self.years) == (file.sha256, [file.source_year])
+
+
+NEVER_LOADED = LoadedFile(0, [], None)
+
+
+def raw_table(spark: SparkSession, path: str) -> CommittedTable:
+    """The raw table at `path`: the raw schema plus the `delivery_id` of each row, with a folder per delivery."""
+    return CommittedTable(spark, path, ["delivery_id", "source_year"])
 
-def load(raw: VersionedTable, deliveries: Deliveries, only_newer: bool = False, force: bool = False) -> DataFrame:
-    """Replace each file's rows, all or nothing, by those of its last accepted delivery.
 
-    That equals loading the deliveries one after another, without parsing those that a later one would replace.
-    With `only_newer`, a delivery is passed over if the table already holds it or a later one, so that deliveries may
-    arrive twice or out of order. One that comes with a `sha256` is `unchanged`, and passed over too, if that and its
-    year are the same as for the one loaded before it, unless `force` is set.
+def loaded_files(commit: Commit) -> dict[str, LoadedFile]:
+    """Every `source_file` that the raw table has had, cleared ones included."""
+    return {name: LoadedFile(**note) for name, note in commit.notes.items()}
 
-    Returns one row per delivery: its `status`, whether it was `unchanged` or `loaded`, `rows_loaded`, and the
-    `seconds` that checking and loading took.
+
+def create_if_absent(raw: CommittedTable, rows: DataFrame | None = None) -> None:
+    """Start the raw table, empty or with rows that were loaded elsewhere. An existing table is left alone.
+
+    The files of such rows have no delivery, and are numbered from -1 downwards instead.
     """
-    started = time.monotonic()
-    with using_settings(deliveries.lines.sparkSession, WIDE_ROW_SETTINGS):
-        create_if_absent(raw)
-        files = _with_history(with_header_facts(deliveries.files), raw.changed_keys(), only_newer, force)
-        checked = _check_and_replace(raw, files, deliveries)
-        if len(raw.live_versions()) > COMPACT_AFTER:
-            compact(raw)
-    report = checked.selectExpr(
-        "delivery_id",
-        "source_file",
-        "source_year",
-        "status",
-        "unchanged",
-        "chosen AS loaded",
-        "if(chosen, data_lines, 0) AS rows_loaded",
-        f"{literal(round(time.monotonic() - started, 3))} AS seconds",
-    )
-    if log.isEnabledFor(logging.INFO):
-        for row in report.toLocalIterator():
-            log.info(LOG_LINE, row.asDict())
-    return report
+    if raw.exists():
+        return
+    adopted = {}
+    if rows is not None:
+        found = rows.select("source_file", "source_year").distinct().groupBy("source_file")
+        files = list(enumerate(sorted(found.agg(*named(years="sort_array(collect_list(source_year))")).collect()), 1))
+        ids = local_table(raw.spark, [(name, -n) for n, (name, _) in files], "source_file string, delivery_id bigint")
+        with using_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+            folder = raw.write(rows.join(ids.hint("broadcast"), "source_file"))
+        adopted = {name: LoadedFile(-n, years, f"{folder}/delivery_id={-n}") for n, (name, years) in files}
+    _commit(raw, Commit(), adopted)
 
 
-def compact(raw: VersionedTable) -> None:
-    """Rewrite the table with only its current rows. It still remembers each file's last loaded delivery."""
-    landings = raw.changed_keys()
-    raw.reset(raw.read(), history=None if landings is None else newest_per_file(landings))
+def load(raw: CommittedTable, deliveries: Deliveries, only_newer: bool = False, force: bool = False) -> DataFrame:
+    """Replace each file's rows, all or nothing, by those of its last accepted delivery.
 
+    That equals loading the deliveries one after another. With `only_newer`, a delivery is passed over if the table
+    already holds it or a later one, so that deliveries may arrive twice or out of order. One that comes with a
+    `sha256` is `unchanged`, and passed over too, if that and its year are the same as for the one loaded before it,
+    unless `force` is set.
 
-def reload_files(raw: VersionedTable, deliveries: Deliveries) -> DataFrame:
+    Returns one row per delivery: its `status`, whether it was `unchanged` or `loaded`, `rows_loaded`, and the `seconds`
+    that the whole load took. `data_lines` and `bad_lines` are null if there was no need to read its lines.
+    """
+    started, before = time.monotonic(), raw.last_commit()
+    files, stored = _in_landing_order(deliveries.files), loaded_files(before)
+    previous = {file.delivery_id: stored.get(file.source_file, NEVER_LOADED) for file in files}
+    due = [file for file in files if file.header_ok and (not only_newer or previous[file.delivery_id].precedes(file))]
+    with_news = {file.source_file for file in files if force or not previous[file.delivery_id].has_content_of(file)}
+    read = {file.delivery_id: file for file in files if file.header_ok and file.source_file in with_news}
+    folder, lines, faults = _check_and_write(raw, deliveries, read, due) if read else (None, Counter(), Counter())
+
+    current, unchanged, chosen = dict(stored), set(), {}
+    for file in (file for file in due if not faults[file.delivery_id]):
+        if not force and current.get(file.source_file, NEVER_LOADED).has_content_of(file):
+            unchanged.add(file.delivery_id)
+            continue
+        rows = f"{folder}/delivery_id={file.delivery_id}" if lines[file.delivery_id] else None
+        current[file.source_file] = LoadedFile(file.delivery_id, [file.source_year], rows, file.landed_at, file.sha256)
+        chosen[file.source_file] = file.delivery_id
+    if chosen or before.number < 0:
+        _commit(raw, before, current)
+
+    def outcome(file: Row, number: int) -> dict[str, object]:
+        is_loaded = chosen.get(file.source_file) == number
+        counts = {"data_lines": lines[number], "bad_lines": faults[number]} if number in read else {}
+        fate = {"unchanged": number in unchanged, "loaded": is_loaded, "rows_loaded": lines[number] * is_loaded}
+        return {**file.asDict(), "status": _status(file, faults[number]), **counts, **fate, "seconds": seconds}
+
+    seconds = round(time.monotonic() - started, 3)
+    report = [outcome(file, file.delivery_id) for file in files]
+    for entry in report:
+        log.info(LOG_LINE, entry)
+    return local_table(raw.spark, report, REPORT_SCHEMA)
+
+
+def reload_files(raw: CommittedTable, deliveries: Deliveries) -> DataFrame:
     """Load deliveries into an existing table and report what happened to every file, from the stored rows."""
     create_if_absent(raw)
     before = raw.read()
@@ -116,74 +159,53 @@ def reload_files(raw: VersionedTable, deliveries: Deliveries) -> DataFrame:
 def preview_load(rows: DataFrame, deliveries: Deliveries) -> DataFrame:
     """The raw `rows` as loading the deliveries would leave them. Only the delivered rows are written, to scratch."""
     staging = raw_table(rows.sparkSession, scratch_dir(rows.sparkSession))
-    replaced = load(staging, deliveries).where("loaded").select("source_file")
-    kept = rows.join(materialize(replaced), "source_file", "left_anti")
+    kept = rows.join(load(staging, deliveries).where("loaded").select("source_file"), "source_file", "left_anti")
     return staging.read().drop("delivery_id").unionByName(kept)
 
 
-def _check_and_replace(raw: VersionedTable, files: DataFrame, deliveries: Deliveries) -> DataFrame:
-    """Load the chosen deliveries, and return all with their status.
-
-    Most files are sound. So the deliveries that would be chosen if all were are checked while they are parsed into an
-    uncommitted version, and those that pass are committed. The others are only checked, and one of them is read a
-    second time only if it has to stand in for a rejected one.
-    """
-    files = materialize(_with_choice(files, "header_ok"))
-    readable = files.where("header_ok").collect()
-    hoped_for = {file.delivery_id for file in readable if file.chosen}
-    with_news = {file.source_file for file in readable if not file.is_stored}
-    others = {file.delivery_id for file in readable if file.source_file in with_news} - hoped_for
-
-    def parsed(ids: Collection[int]) -> DataFrame:
-        width = max(file.field_count for file in readable if file.delivery_id in ids)
-        return parse(files, deliveries.lines_of(ids), width)
-
-    def landings(ids: Collection[int]) -> DataFrame:
-        return files.where(files["delivery_id"].isin(*ids)).select(*LANDING_COLUMNS)
-
-    def stage() -> tuple[DataFrame | None, list[Row]]:
-        if not hoped_for:
-            return None, []
-        rows, found = raw.stage(parsed(hoped_for)), named(lines="count(*)", faults="count_if(ingested_at IS NULL)")
-        return rows, rows.groupBy("delivery_id").agg(*found).collect()
-
-    def check_others() -> list[Row]:
-        return count_faults(files, deliveries.lines_of(others)).collect() if others else []
-
-    (staged, staged_counts), other_counts = concurrently(files.sparkSession, [stage, check_others])
-    counts = small_table(files.sparkSession, staged_counts + other_counts, "delivery_id long, lines long, faults long")
-    checked = materialize(_with_choice(with_status(files.drop("unchanged", "chosen"), counts), ACCEPTED))
-    chosen = {file.delivery_id for file in checked.where("chosen").select("delivery_id").collect()}
-    if passed := chosen & hoped_for:
-        raw.commit_staged(staged, landings(passed))
-    if stand_ins := chosen - hoped_for:
-        raw.replace(parsed(stand_ins), landings(stand_ins))
-    return checked
-
-
-def _with_history(files: DataFrame, landings: DataFrame | None, only_newer: bool, force: bool) -> DataFrame:
-    """Add each delivery's `content`, whether it `is_due`, and whether just that content `is_stored` already."""
-    content = "source_year || ' ' || sha256" if "sha256" in files.columns else "string(NULL)"
-    files = files.selectExpr("*", f"{content} AS content", f"{not force} AS may_skip")
-    if landings is None:
-        return files.selectExpr("*", "true AS is_due", "false AS is_stored")
-    last = newest_per_file(landings).selectExpr("source_file", "(landed_at, delivery_id) AS last", "content AS stored")
-    return files.join(last, "source_file", "left").selectExpr(
-        "* EXCEPT (last, stored)",
-        f"{not only_newer} OR ((landed_at, delivery_id) > last) IS NOT FALSE AS is_due",
-        "(content = stored) IS TRUE AS is_stored",
+def _in_landing_order(files: DataFrame) -> list[Row]:
+    """A row of header facts per delivery: as many as the paths that Spark itself has to list for a scan."""
+    checksum = "sha256" if "sha256" in files.columns else "string(NULL)"
+    facts = with_header_facts(files).selectExpr(
+        *("delivery_id", "source_year", "source_file", "vintage", "field_count", "positions", "pattern", "header_ok"),
+        "header_line IS NOT NULL AS has_header",
+        "unix_micros(landed_at) AS landed_at",
+        f"{checksum} AS sha256",
     )
+    return sorted(facts.collect(), key=lambda file: (file.landed_at, file.delivery_id))
+
 
+def _check_and_write(
+    raw: CommittedTable, deliveries: Deliveries, files: Mapping[int, Row], due: Sequence[Row]
+) -> tuple[str, Counter, Counter]:
+    """Write the sound lines of the `due` files. Returns their folder, and every file's data lines and bad lines.
 
-def _with_choice(files: DataFrame, accepted: str) -> DataFrame:
-    """Mark the `unchanged` deliveries, and for each file the `chosen` one: the last that is accepted and changes it."""
-    in_turn = over(["source_file", "counts"], "landed_at, delivery_id")
-    last_change = f"max((landed_at, delivery_id)) {over(['source_file', 'counts', 'unchanged'])}"
-    # There is just a row per delivery, which is not worth a shuffle.
-    return (
-        files.coalesce(1)
-        .selectExpr("*", f"is_due AND {accepted} AS counts")
-        .selectExpr("*", f"counts AND may_skip AND nvl(content = lag(content) {in_turn}, is_stored) AS unchanged")
-        .selectExpr("*", f"counts AND NOT unchanged AND (landed_at, delivery_id) = {last_change} AS chosen")
-        .drop("counts")
+    An observation cannot group, so the lines are tallied by a frequent-items sketch, with a slot for each file's sound
+    lines and one for its bad ones. With room for all slots it never drops a count, which the plain total confirms.
+    """
+    spark, ids, due_ids = deliveries.lines.sparkSession, list(files), {file.delivery_id for file in due}
+    facts = [files[n].asDict() | {"is_due": n in due_ids, "slot": 2 * position} for position, n in enumerate(ids)]
+    slots, seen = 2 * len(ids), Observation()
+    checked = with_faults(deliveries.lines_of(ids), local_table(spark, facts, LINE_FACTS).hint("broadcast")).observe(
+        seen, *named(tally=f"approx_top_k(slot + int(bad), {slots}, {slots + 8})", total="count(*)")
     )
+    with using_settings(spark, WIDE_ROW_SETTINGS):
+        folder = raw.write(parse(checked.where("is_due AND NOT bad"), max(file.field_count for file in files.values())))
+    lines, faults = Counter(), Counter()
+    for slot, count in seen.get["tally"]:
+        lines[ids[slot // 2]] += count
+        faults[ids[slot // 2]] += count * (slot % 2)
+    if lines.total() != seen.get["total"]:
+        raise RuntimeError("the lines counted per delivery do not add up to the lines read")
+    return folder, lines, faults
+
+
+def _status(file: Row, faults: int) -> str:
+    if not file.header_ok:
+        return "bad_header" if file.has_header else "no_header"
+    return "bad_lines" if faults else "ok"
+
+
+def _commit(raw: CommittedTable, after: Commit, files: Mapping[str, LoadedFile]) -> None:
+    folders = [file.folder for file in files.values() if file.folder]
+    raw.commit(after, STORED_SCHEMA, folders, {name: asdict(file) for name, file in files.items()})

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.ingest.deliveries import SOURCE_FILE, Deliveries, later_than, newest_per_file
+from peerlens.sources.committed_table import CommittedTable
 from peerlens.sources.scratch import materialize
-from peerlens.sources.versioned_table import VersionedTable
 
 
-def manifest_table(spark: SparkSession, path: str) -> VersionedTable:
+def manifest_table(spark: SparkSession, path: str) -> CommittedTable:
     """The manifest at `path`, one row per `source_file`."""
-    return VersionedTable(spark, path, key=["source_file"], compact_after=16)
+    return CommittedTable(spark, path)
 
 
 def manifest_entries(deliveries: Deliveries, recorded: DataFrame | None = None) -> DataFrame:
@@ -29,6 +29,6 @@ def manifest_entries(deliveries: Deliveries, recorded: DataFrame | None = None)
     )
 
 
-def record(manifest: VersionedTable, deliveries: Deliveries) -> None:
+def record(manifest: CommittedTable, deliveries: Deliveries) -> None:
     """Upsert the entries of the delivered files, leaving all others as they are. No landing is hashed twice."""
-    manifest.upsert(manifest_entries(deliveries, manifest.read() if manifest.exists() else None))
+    manifest.upsert(manifest_entries(deliveries, manifest.read() if manifest.exists() else None), ["source_file"])

@@ -25,6 +25,11 @@ def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read().drop("delivery_id")
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading every landed file into an empty raw table makes of each, as counted during the write."""
+    return loader.load(scratch_warehouse(spark).raw, read_deliveries(spark, data_dir)).drop("unchanged", "seconds")
+
+
 def reload_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happens to each file's rows when the landed files are loaded into a copy of the existing raw table."""
     return loader.reload_files(warehouse_with_raw_copy(spark, data_dir).raw, read_deliveries(spark, data_dir))

@@ -14,9 +14,9 @@ from peerlens.ingest.loader import create_if_absent, load
 from peerlens.ingest.manifest import record
 from peerlens.operators.combine import union_all
 from peerlens.session import WIDE_ROW_SETTINGS, concurrently, using_settings
+from peerlens.sources.committed_table import CommittedTable
 from peerlens.sources.inputs import small_table
 from peerlens.sources.scratch import materialize
-from peerlens.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,8 @@ def releases(catalog: DataFrame, years: Iterable[int]) -> list[CsvFile]:
 
 
 def ingest_years(
-    raw: VersionedTable,
-    manifest: VersionedTable,
+    raw: CommittedTable,
+    manifest: CommittedTable,
     deliveries: Deliveries,
     catalog: DataFrame,
     years: Iterable[int],

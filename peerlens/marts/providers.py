@@ -8,6 +8,8 @@ from peerlens.functions.expressions import named
 from peerlens.operators.panel import with_change
 
 PROVIDER_YEAR = ("rendering_npi", "source_year")
+# A partition column for the tables that are changed provider by provider.
+PROVIDER_BUCKET = "pmod(hash(rendering_npi), 16) AS provider_bucket"
 
 ATTRIBUTES = (
     "provider_name",

@@ -1,49 +1,65 @@
 """Keeping a stored provider-year table in step with the raw table without rebuilding it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from peerlens.functions.expressions import is_in, named
+from peerlens.ingest.loader import LoadedFile, loaded_files
 from peerlens.marts.lines import service_lines
-from peerlens.marts.providers import PROVIDER_YEAR, provider_totals, provider_year, with_yearly_change
+from peerlens.marts.providers import PROVIDER_BUCKET, PROVIDER_YEAR, provider_totals, with_yearly_change
 from peerlens.plans.warehouse import Warehouse
+from peerlens.sources.committed_table import CommittedTable
+from peerlens.sources.inputs import local_table
 from peerlens.sources.scratch import materialize
-from peerlens.sources.versioned_table import VersionedTable
 
 
-def maintained_provider_year(warehouse: Warehouse) -> VersionedTable:
-    """The incrementally maintained table. Each of its versions has the number of the raw version it reflects."""
-    return VersionedTable(
-        warehouse.spark, warehouse.path("maintained_provider_year"), ["rendering_npi"], compact_after=8
-    )
+def maintained_provider_year(warehouse: Warehouse) -> CommittedTable:
+    """The provider-year table with each row's `source_files`. Its notes name the raw folders that it reflects."""
+    return CommittedTable(warehouse.spark, warehouse.path("maintained_provider_year"), ["provider_bucket"])
 
 
 def update_provider_year(warehouse: Warehouse) -> DataFrame:
-    """Bring the maintained table up to the raw table's latest version, and return it.
+    """Bring the maintained table up to date with the raw table, and return it. The first run builds it whole.
 
-    What is out of date follows from the two version numbers alone, so a run that stops between a load and this
-    update loses nothing. Only the changed files are read to find the providers, and only those files' years to total
-    them again. The first run builds the table whole, as does the first after the raw table was compacted.
-    """
-    raw, table = warehouse.raw, maintained_provider_year(warehouse)
-    reflected, latest = table.latest_version(), raw.latest_version()
-    if reflected not in raw.live_versions():
-        table.reset(provider_year(service_lines(raw.read())), latest)
-    elif reflected < latest:
-        files = raw.changed_keys(after=reflected).select("source_file")
-        changed = raw.read(reflected, near=files).union(raw.read(near=files))
-        stale = materialize(service_lines(changed).select(*PROVIDER_YEAR).distinct())
-        lines = service_lines(raw.read(near=stale))
-        table.replace(_recomputed(table.read(), lines, stale), stale.select("rendering_npi"), latest)
-    return table.read()
-
-
-def _recomputed(stored: DataFrame, lines: DataFrame, stale: DataFrame) -> DataFrame:
-    """All rows of the providers with a `stale` year.
-
-    Only the stale years are totalled from their lines again. A provider's other years keep their stored totals and
-    just get new yearly changes.
+    What is out of date follows from the two tables' last commits alone, so a run that stops between a load and this
+    update loses nothing. Only the changed files are read to find the providers, and only their years to total them.
     """
-    fresh = provider_totals(lines, only=stale)
-    kept = stored.join(stale.select("rendering_npi"), "rendering_npi", "left_semi").join(
-        stale, list(PROVIDER_YEAR), "left_anti"
+    table, files = maintained_provider_year(warehouse), loaded_files(warehouse.raw.last_commit())
+    raw, folders = warehouse.raw.read(), {name: file.folder for name, file in files.items()}
+    reflected = table.last_commit().notes
+    if not table.exists():
+        table.overwrite(_finished(_traced_totals(service_lines(raw))), folders)
+    elif changed := {name: file for name, file in files.items() if file.folder != reflected.get(name)}:
+        stored = table.read()
+        stale = materialize(_stale_years(stored, raw, changed))
+        years = [year for (year,) in stale.select("source_year").distinct().collect()]
+        fresh = _traced_totals(service_lines(raw.where(is_in("source_year", years))), only=stale)
+        # A provider's other years keep their stored totals and just get new yearly changes.
+        others = stored.join(stale, "rendering_npi", "left_semi").join(stale, list(PROVIDER_YEAR), "left_anti")
+        rows = _finished(fresh.unionByName(others.select(*fresh.columns)))
+        table.replace(rows, stale.selectExpr("rendering_npi", PROVIDER_BUCKET), folders)
+    return table.read().drop("source_files", "provider_bucket")
+
+
+def _stale_years(stored: DataFrame, raw: DataFrame, changed: Mapping[str, LoadedFile]) -> DataFrame:
+    """The provider-years that had lines in one of the changed files, or have now."""
+    names = local_table(raw.sparkSession, [[name] for name in changed], "source_file string")
+    had = stored.selectExpr(*PROVIDER_YEAR, "explode(source_files) AS source_file")
+    in_folders = raw.where(is_in("delivery_id", [file.delivery_id for file in changed.values()])).where(
+        is_in("source_year", {year for file in changed.values() for year in file.years})
     )
-    return with_yearly_change(fresh.unionByName(kept.selectExpr(*fresh.columns)))
+    either = had.union(service_lines(in_folders).select(*had.columns))
+    return either.join(names, "source_file", "left_semi").select(*PROVIDER_YEAR).distinct()
+
+
+def _traced_totals(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    origins = lines.select(*PROVIDER_YEAR, "source_file").distinct()
+    if only is not None:
+        origins = origins.join(only, list(PROVIDER_YEAR), "left_semi")
+    files = origins.groupBy(*PROVIDER_YEAR).agg(*named(source_files="collect_list(source_file)"))
+    return provider_totals(lines, only=only).join(files, list(PROVIDER_YEAR))
+
+
+def _finished(totals: DataFrame) -> DataFrame:
+    return with_yearly_change(totals).selectExpr("*", PROVIDER_BUCKET)

@@ -19,10 +19,10 @@ from peerlens.marts.segments import specialty_year, state_year
 from peerlens.peers.benchmark import provider_benchmark
 from peerlens.peers.outliers import provider_outliers
 from peerlens.session import WIDE_ROW_SETTINGS, concurrently, using_settings
+from peerlens.sources.committed_table import CommittedTable
 from peerlens.sources.inputs import read_input
 from peerlens.sources.scratch import scratch_dir, scratch_scope
 from peerlens.sources.table_store import TableStore, row_counts
-from peerlens.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +52,11 @@ class Warehouse(TableStore):
     """The raw table and its manifest, which change file by file, beside the tables that are rebuilt from them."""
 
     @property
-    def raw(self) -> VersionedTable:
+    def raw(self) -> CommittedTable:
         return raw_table(self.spark, self.path("raw_service_lines"))
 
     @property
-    def manifest(self) -> VersionedTable:
+    def manifest(self) -> CommittedTable:
         return manifest_table(self.spark, self.path("file_manifest"))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:

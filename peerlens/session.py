@@ -39,6 +39,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Another session of the same application, with the settings of `spark` and then these."""
+    side = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - side.conf.getAll.items():
+        side.conf.set(key, value)
+    return side
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, in a session that may have been built elsewhere.

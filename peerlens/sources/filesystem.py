@@ -23,10 +23,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(location).isDirectory()
 
 
-def file_uri(spark: SparkSession, path: str) -> str:
-    """The full URI of a path, spelled as in the `_metadata.file_path` column of a file scan."""
+def size(spark: SparkSession, path: str) -> int:
     fs, location = _resolve(spark, path)
-    return _resolve(spark, fs.makeQualified(location).toString())[1].toUri().toString()
+    return fs.getFileStatus(location).getLen()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its folders, spelled as Spark lists it."""
+    fs, location = _resolve(spark, path)
+    return fs.makeQualified(location).toString()
 
 
 def escape_glob(path: str) -> str:
@@ -40,6 +45,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in fs.listStatus(location)] if fs.exists(location) else []
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under a folder that fit a glob pattern, relative to the folder."""
+    fs, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in fs.globStatus(location) or [])
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     fs, location = _resolve(spark, path)

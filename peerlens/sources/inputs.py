@@ -1,8 +1,11 @@
 """Reading the input tables from a folder that holds one `<table>.parquet` file or directory for each."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from peerlens.functions.expressions import Scalar, literal
 from peerlens.sources import filesystem
@@ -28,3 +31,10 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Scalar]], schema: s
     """A few rows of arguments or summary figures as constants of the plan, which needs no Python workers."""
     records = ", ".join(f"CAST(struct({', '.join(map(literal, row))}) AS struct<{schema}>)" for row in rows)
     return spark.sql(f"SELECT inline(CAST(array({records}) AS array<struct<{schema}>>))")
+
+
+def local_table(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str) -> DataFrame:
+    """`small_table` for lists too long to spell out, such as one row per file. A row may give its values by name."""
+    declared = StructType.fromDDL(schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

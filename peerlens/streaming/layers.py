@@ -9,12 +9,12 @@ from peerlens.ingest.deliveries import Deliveries
 from peerlens.ingest.loader import create_if_absent, load
 from peerlens.marts.lines import cleaned_schema, service_lines
 from peerlens.session import WIDE_ROW_SETTINGS, using_settings
-from peerlens.sources.versioned_table import VersionedTable
+from peerlens.sources.committed_table import CommittedTable
 from peerlens.streaming.runner import start, start_batches
 
 
 def load_continuously(
-    files: DataFrame, read_lines: Callable[[], DataFrame], raw: VersionedTable, every: str | None = None
+    files: DataFrame, read_lines: Callable[[], DataFrame], raw: CommittedTable, every: str | None = None
 ) -> StreamingQuery:
     """Load a stream of deliveries, keeping each file's newest valid version whatever the order of arrival.
 
@@ -22,7 +22,7 @@ def load_continuously(
     deliveries already in the table and changes nothing.
     """
 
-    def load_batch(batch: DataFrame, _: int) -> None:
+    def load_batch(batch: DataFrame) -> None:
         load(raw, Deliveries(batch, read_lines()), only_newer=True)
 
     create_if_absent(raw)

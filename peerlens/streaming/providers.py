@@ -1,8 +1,8 @@
 """Streams that keep provider totals and the outlier list current.
 
-Lines count however late they come, so no watermark could ever release state. The stored table is therefore the
-state: each batch is aggregated on its own and added to the stored rows it touches. A table's version is the id of
-the last batch in it, which is how a replayed batch is recognized.
+The running totals are an ordinary streaming aggregation, in Spark's checkpointed state. Lines count however late they
+come, so there is no watermark. Each batch yields the new totals of the provider-years that it changed, and storing
+those a second time after a restart does no harm.
 """
 
 from functools import partial
@@ -10,89 +10,61 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from peerlens.functions.expressions import named
+from peerlens.functions.expressions import is_in, named
 from peerlens.marts.lines import service_lines
-from peerlens.marts.providers import PROVIDER_YEAR, RATIOS, SEGMENT_ATTRIBUTES, TOTALS, merge_totals
-from peerlens.operators.combine import union_all
+from peerlens.marts.providers import PROVIDER_BUCKET, PROVIDER_YEAR, RATIOS, TOTALS
 from peerlens.peers.benchmark import BENEFICIARY_COST, PEER_GROUP, provider_benchmark
 from peerlens.peers.outliers import provider_outliers
+from peerlens.sources.committed_table import CommittedTable
 from peerlens.sources.scratch import materialize
-from peerlens.sources.versioned_table import VersionedTable
 from peerlens.streaming.runner import start_batches
-from peerlens.streaming.state import BY_YEAR, COMPACT_AFTER, first_seen, provider_state
 
 PEER_TOTALS = ("provider_total_beneficiaries", "provider_total_payment")
 
 
-def totals_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A table that is upserted by provider and year."""
-    return provider_state(spark, path)
+def totals_table(spark: SparkSession, path: str) -> CommittedTable:
+    """A table of provider-years, with a folder per year and `provider_bucket`."""
+    return CommittedTable(spark, path, ["source_year", "provider_bucket"])
 
 
-def outliers_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The outlier list, which is replaced peer group by peer group."""
-    return VersionedTable(spark, path, PEER_GROUP, COMPACT_AFTER, BY_YEAR)
+def outliers_table(spark: SparkSession, path: str) -> CommittedTable:
+    """The outlier list, with a folder per year."""
+    return CommittedTable(spark, path, ["source_year"])
 
 
-def total_continuously(raw: DataFrame, totals: VersionedTable, every: str | None = None) -> StreamingQuery:
+def total_continuously(raw: DataFrame, totals: CommittedTable, every: str | None = None) -> StreamingQuery:
     """Keep every provider-year's totals, exact number of distinct procedures and unit costs in `totals`."""
-    return start_batches(raw, partial(add_to_totals, totals), totals.path, every)
+    figures = named(distinct_hcpcs_codes="bigint(size(collect_set(hcpcs_code)))", **TOTALS)
+    running = service_lines(raw).groupBy(*PROVIDER_YEAR).agg(*figures).select("*", *named(**RATIOS))
+    upsert = partial(totals.upsert, key=PROVIDER_YEAR)
+    return start_batches(running.selectExpr("*", PROVIDER_BUCKET), upsert, totals.path, every, "update")
 
 
-def flag_continuously(raw: DataFrame, outliers: VersionedTable, every: str | None = None) -> StreamingQuery:
+def flag_continuously(raw: DataFrame, outliers: CommittedTable, every: str | None = None) -> StreamingQuery:
     """Keep `outliers` equal to the outlier list over all lines seen so far."""
-    return start_batches(raw, partial(update_outliers, outliers), outliers.path, every)
-
-
-def add_to_totals(totals: VersionedTable, raw: DataFrame, batch_id: int) -> None:
-    """Add one batch of raw lines to the stored totals, unless it is in them already."""
-    if totals.latest_version() >= batch_id:
-        return
-    lines = service_lines(raw)
-    parts = _with_stored_rows(totals, lines.groupBy(*PROVIDER_YEAR).agg(*named(**TOTALS)))
-    seen = provider_state(totals.spark, f"{totals.path}/_seen_codes", [*PROVIDER_YEAR, "hcpcs_code"])
-    new_codes = first_seen(seen, lines.select(*seen.key).distinct(), batch_id)
-    parts.append(new_codes.selectExpr(*PROVIDER_YEAR, "1L AS distinct_hcpcs_codes"))
-    merged = merge_totals(union_all(parts), [], ["distinct_hcpcs_codes", *TOTALS]).select("*", *named(**RATIOS))
-    totals.replace(merged, parts[0].select(*PROVIDER_YEAR), batch_id)
-
-
-def update_outliers(outliers: VersionedTable, raw: DataFrame, batch_id: int) -> None:
-    """Add one batch of raw lines to the peers' costs, and flag the peer groups that it touches again.
-
-    A line can move its provider to another specialty, so both the groups before and after the batch count.
+    figures = named(
+        specialties="collect_set(provider_specialty)",
+        provider_state="min(provider_state)",
+        **{name: TOTALS[name] for name in PEER_TOTALS},
+    )
+    running = service_lines(raw).groupBy(*PROVIDER_YEAR).agg(*figures)
+    priced = running.selectExpr(
+        "*",
+        "array_min(specialties) AS provider_specialty",
+        f"{RATIOS[BENEFICIARY_COST]} AS {BENEFICIARY_COST}",
+        PROVIDER_BUCKET,
+    )
+    return start_batches(priced, partial(_flag_again, outliers), outliers.path, every, "update")
+
+
+def _flag_again(outliers: CommittedTable, changed: DataFrame) -> None:
+    """Store the changed provider-years' costs, and flag their peer groups again.
+
+    A line can move its provider to another specialty, so every specialty that a provider-year has had counts.
     """
-    if outliers.latest_version() >= batch_id:
-        return
-    costs, lines = provider_state(outliers.spark, f"{outliers.path}/_peer_costs"), service_lines(raw)
-    if costs.latest_version() < batch_id:
-        _add_to_costs(costs, lines, batch_id)
-    if not outliers.exists():
-        outliers.reset(_flagged(costs.read()), batch_id)
-        return
-    touched = materialize(lines.select(*PROVIDER_YEAR).distinct())
-    members = costs.read(outliers.latest_version(), near=touched).union(costs.read(near=touched))
-    groups = materialize(members.join(touched, list(PROVIDER_YEAR), "left_semi").select(*PEER_GROUP).distinct())
-    peers = materialize(costs.read(near=groups).join(groups, list(PEER_GROUP), "left_semi"))
-    outliers.replace(_flagged(peers), groups, batch_id)
-
-
-def _add_to_costs(costs: VersionedTable, lines: DataFrame, batch_id: int) -> None:
-    """Update what the benchmark needs of each provider-year."""
-    sums = named(**{name: TOTALS[name] for name in PEER_TOTALS})
-    parts = _with_stored_rows(costs, lines.groupBy(*PROVIDER_YEAR, *SEGMENT_ATTRIBUTES).agg(*sums))
-    merged = merge_totals(union_all(parts), SEGMENT_ATTRIBUTES, PEER_TOTALS)
-    priced = merged.selectExpr("*", f"{RATIOS[BENEFICIARY_COST]} AS {BENEFICIARY_COST}")
-    costs.replace(priced, parts[0].select(*PROVIDER_YEAR), batch_id)
-
-
-def _flagged(peers: DataFrame) -> DataFrame:
-    return provider_outliers(provider_benchmark(peers, metrics=[BENEFICIARY_COST]))
-
-
-def _with_stored_rows(table: VersionedTable, added: DataFrame) -> list[DataFrame]:
-    """A batch's aggregates, followed by the stored rows of the same provider-years if there is a table yet."""
-    if not table.exists():
-        return [added]
-    added = materialize(added)
-    return [added, table.read(near=added).join(added.select(*PROVIDER_YEAR), list(PROVIDER_YEAR), "left_semi")]
+    changed, costs = materialize(changed), totals_table(outliers.spark, f"{outliers.path}/_peer_costs")
+    costs.replace(changed.drop("specialties"), changed.select(*PROVIDER_YEAR, "provider_bucket"))
+    groups = materialize(changed.selectExpr("explode(specialties) AS provider_specialty", "source_year").distinct())
+    years = [year for (year,) in groups.select("source_year").distinct().collect()]
+    peers = materialize(costs.read().where(is_in("source_year", years)).join(groups, list(PEER_GROUP), "left_semi"))
+    outliers.replace(provider_outliers(provider_benchmark(peers, metrics=[BENEFICIARY_COST])), groups)

@@ -31,7 +31,7 @@ def stream_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every provider's yearly totals and unit costs current while lines arrive."""
     totals = providers.totals_table(spark, scratch_dir(spark))
     providers.total_continuously(stream_input(spark, data_dir, "raw_service_lines"), totals).awaitTermination()
-    return totals.read()
+    return totals.read().drop("provider_bucket")
 
 
 def stream_provider_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

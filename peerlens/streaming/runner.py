@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from peerlens.session import using_settings
 from peerlens.sources.scratch import scratch_scope
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(writer: DataStreamWriter, table_path: str, every: str | None) -> StreamingQuery:
     """Run a batch at an interval such as '5 minutes'; without one, process what has arrived and stop."""
@@ -15,12 +19,17 @@ def start(writer: DataStreamWriter, table_path: str, every: str | None) -> Strea
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], table_path: str, every: str | None
+    stream: DataFrame, handle: Callable[[DataFrame], None], table_path: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each batch's rows and its id to `handle`, and free its scratch tables afterwards."""
+    """Hand each batch's rows to `handle`, which must bear a replay, and free its scratch tables afterwards.
+
+    State is kept in RocksDB, so that it need not fit in the executors' memory, unless the session names a store.
+    """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, _: int) -> None:
         with scratch_scope():
-            handle(batch, batch_id)
+            handle(batch)
 
-    return start(stream.writeStream.foreachBatch(run), table_path, every)
+    spark = stream.sparkSession
+    with using_settings(spark, {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKS_DB)}):
+        return start(stream.writeStream.outputMode(mode).foreachBatch(run), table_path, every)

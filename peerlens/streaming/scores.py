@@ -3,42 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from peerlens.functions.expressions import is_finite, named
-from peerlens.marts.providers import PROVIDER_YEAR
 from peerlens.ml.metrics import confusion_counts, with_scores
-from peerlens.operators.combine import union_all
+from peerlens.ml.scores import matched_scores
 from peerlens.peers.benchmark import PEER_GROUP
-from peerlens.sources.scratch import materialize
-from peerlens.sources.versioned_table import VersionedTable
+from peerlens.sources.committed_table import CommittedTable
 from peerlens.streaming.runner import start_batches
-from peerlens.streaming.state import COMPACT_AFTER, first_seen, provider_state
 
 
-def monitor_table(spark: SparkSession, path: str) -> VersionedTable:
+def monitor_table(spark: SparkSession, path: str) -> CommittedTable:
     """The model's quality figures, one row per specialty and year."""
-    return VersionedTable(spark, path, PEER_GROUP, COMPACT_AFTER)
+    return CommittedTable(spark, path)
 
 
 def monitor_continuously(
-    scores: DataFrame, labels: DataFrame, figures: VersionedTable, every: str | None = None
+    scores: DataFrame, labels: DataFrame, figures: CommittedTable, every: str | None = None
 ) -> StreamingQuery:
     """Keep confusion counts, precision and recall per specialty and year in `figures`.
 
-    `labels` is a stored table of `high_cost_labels`. Each batch's new scores are counted and added to the figures. The
-    provider-years that have been counted are stored with them, so a score counts once however late it comes again.
+    `labels` is a stored table of `high_cost_labels`. Spark's state holds the provider-years that have been counted,
+    with no watermark, so a score counts once however late it comes again.
     """
-    counted = provider_state(figures.spark, f"{figures.path}/_counted")
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        if figures.latest_version() >= batch_id:
-            return
-        arrived = batch.groupBy(*PROVIDER_YEAR).agg(*named(predicted_probability="max(predicted_probability)"))
-        counts = confusion_counts(first_seen(counted, arrived, batch_id).join(labels, list(PROVIDER_YEAR)), PEER_GROUP)
-        if figures.exists():
-            counts = materialize(counts)
-            sums = {name: f"sum({name})" for name in counts.columns if name not in PEER_GROUP}
-            stored = figures.read().join(counts, list(PEER_GROUP), "left_semi")
-            counts = union_all([counts, stored]).groupBy(*PEER_GROUP).agg(*named(**sums))
-        figures.upsert(with_scores(counts).drop("f1_score"), batch_id)
-
-    return start_batches(scores.where(is_finite("predicted_probability")), add, figures.path, every)
+    quality = with_scores(confusion_counts(matched_scores(scores, labels), PEER_GROUP)).drop("f1_score")
+    return start_batches(quality, figures.overwrite, figures.path, every, "complete")

@@ -9,7 +9,7 @@ import time
 import pytest
 
 from peerlens.functions.csv_lines import line_pattern, matches
-from peerlens.ingest import checksums, loader, manifest
+from peerlens.ingest import checksums, manifest
 from peerlens.ingest.csv_files import CsvFile, read_csv_files
 from peerlens.ingest.deliveries import check
 from peerlens.ingest.landing import ingest_files
@@ -121,11 +121,10 @@ def test_an_earlier_delivery_stands_in_for_a_rejected_one(spark, warehouse):
     assert 0.8 * elapsed < report.first().seconds <= elapsed
 
 
-def test_compaction_drops_dead_rows_and_remembers_the_last_landings(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(loader, "COMPACT_AFTER", 2)
+def test_dead_rows_are_never_read_and_the_last_landings_are_remembered(spark, warehouse):
     load(warehouse.raw, deliveries(spark, Landing(5, "a.csv", [raw_line("old")]), Landing(6, "emptied.csv")))
     load(warehouse.raw, deliveries(spark, Landing(7, "a.csv", [raw_line("new")])))
-    assert len(warehouse.raw.live_versions()) == len(warehouse.raw.read().inputFiles()) == 1
+    assert len(warehouse.raw.read().inputFiles()) == len(warehouse.raw.unused_folders()) == 1
     late = [Landing(number, name, [raw_line("late")]) for number, name in enumerate(["a.csv", "emptied.csv", "c.csv"])]
     load(warehouse.raw, deliveries(spark, *late), only_newer=True)
     assert loaded(warehouse) == [("a.csv", "new"), ("c.csv", "late")]
@@ -159,8 +158,11 @@ def test_a_compressed_file_has_its_stored_digest_and_its_true_rows(spark, wareho
 
 
 def test_checksums_span_many_parts_and_the_manifest_is_upserted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(checksums, "LINES_AT_ONCE", 2)
-    many_parts = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "3"}
+    monkeypatch.setattr(checksums, "LINES_PER_CHUNK", 25)
+    many_parts = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
     lines = [f"línea {n}" for n in range(25)] + [""]
     landings = Landing(1, "a.csv", lines, header="h"), Landing(2, "b.csv", ["old"]), Landing(3, "c.csv", header=None)
     with using_settings(spark, many_parts):

@@ -1,6 +1,5 @@
 """Streams fed made-up rows in several batches, stopped in between, and made to replay a batch."""
 
-from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -9,12 +8,11 @@ import pytest
 from peerlens.ingest.loader import raw_table
 from peerlens.ml.scores import high_cost_labels
 from peerlens.plans.derived import SharedTotals
+from peerlens.sources.committed_table import CommittedTable
 from peerlens.sources.inputs import read_input, stream_input
 from peerlens.sources.scratch import materialize
-from peerlens.sources.versioned_table import VersionedTable
 from peerlens.streaming import layers, providers, scores
-from peerlens.streaming.state import first_seen, provider_state
-from tests.builders import Landing, frame, peer_group, raw_line, unreadable, write_input, write_landings
+from tests.builders import Landing, peer_group, raw_line, unreadable, write_input, write_landings
 from tests.compare import assert_same_table, defined
 
 BATCHES = [
@@ -64,7 +62,7 @@ def test_the_stored_table_is_current_after_every_batch(spark, arrivals, path, op
     for lines in [*BATCHES, []]:
         write_input(arrivals, "raw_service_lines", lines)
         start(stream_input(spark, str(arrivals), "raw_service_lines"), table).awaitTermination()
-        assert_same_table(table.read(), defined(definition, str(arrivals)))
+        assert_same_table(table.read().drop("provider_bucket"), defined(definition, str(arrivals)))
         forget_last_batch(path)
 
 
@@ -76,47 +74,38 @@ def test_the_stored_table_is_current_after_every_batch(spark, arrivals, path, op
     ],
 )
 def test_a_stop_in_the_middle_of_a_batch_counts_no_line_twice(spark, arrivals, path, open_table, start, definition):
-    table, write = open_table(spark, path), VersionedTable.replace
+    table, commit = open_table(spark, path), CommittedTable.commit
 
-    def stop_before_the_last_write(self, rows, keys, version=None):
-        if self.path == path and version == 1:
+    def stop_before_the_second_commit(self, after, *change):
+        if self.path == path and after.number == 0:
             raise RuntimeError("stopped")
-        write(self, rows, keys, version)
+        commit(self, after, *change)
 
     for lines in BATCHES:
         write_input(arrivals, "raw_service_lines", lines)
     arriving = stream_input(spark, str(arrivals), "raw_service_lines", files_per_batch=1)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(VersionedTable, "replace", stop_before_the_last_write)
+        patch.setattr(CommittedTable, "commit", stop_before_the_second_commit)
         start(arriving, table).awaitTermination()
     start(arriving, table).awaitTermination()
-    assert_same_table(table.read(), defined(definition, str(arrivals)))
+    assert_same_table(table.read().drop("provider_bucket"), defined(definition, str(arrivals)))
 
 
 @pytest.mark.parametrize(
     ("open_table", "start", "definition", "needed"),
     [
-        (providers.totals_table, providers.total_continuously, "provider_totals", "=2022/rendering_npi_folder={}/"),
+        (providers.totals_table, providers.total_continuously, "provider_totals", "=2022/provider_bucket={}/"),
         (providers.outliers_table, providers.flag_continuously, "provider_outliers", "=2022/"),
     ],
 )
 def test_a_one_line_batch_reads_only_its_own_folders(spark, arrivals, path, open_table, start, definition, needed):
-    table, (bucket,) = open_table(spark, path), spark.sql("SELECT pmod(xxhash64('Cardiology-5'), 16)").first()
+    table, (bucket,) = open_table(spark, path), spark.sql("SELECT pmod(hash('Cardiology-5'), 16)").first()
     write_input(arrivals, "raw_service_lines", BATCHES[0])
     start(stream_input(spark, str(arrivals), "raw_service_lines"), table).awaitTermination()
     write_input(arrivals, "raw_service_lines", [raw_line("Cardiology-5", 2022, 900)])
     with unreadable(file for file in Path(path).rglob("*.parquet") if needed.format(bucket) not in str(file)):
         start(stream_input(spark, str(arrivals), "raw_service_lines"), table).awaitTermination()
-    assert_same_table(table.read(), defined(definition, str(arrivals)))
-
-
-def test_seen_keys_outlast_compaction_and_a_replay(spark, path):
-    record = replace(provider_state(spark, path), compact_after=1)
-    batches = [(0, "ab", "ab"), (1, "bc", "c"), (2, "ad", "d"), (2, "ad", "d"), (3, "cde", "e")]
-    for batch_id, arriving, new in batches:
-        rows = frame(spark, [(npi, 2023) for npi in arriving], "rendering_npi string, source_year int")
-        assert sorted(row.rendering_npi for row in first_seen(record, rows, batch_id).collect()) == list(new)
-    assert record.live_versions() == [2, 3]
+    assert_same_table(table.read().drop("provider_bucket"), defined(definition, str(arrivals)))
 
 
 def test_deliveries_may_arrive_in_any_order(spark, arrivals, path):

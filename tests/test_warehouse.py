@@ -50,7 +50,7 @@ def site(spark, tmp_path_factory):
     warehouse, export = f"--warehouse {root}/warehouse", f"--export {root}/export"
     assert run(f"load {files[2022]} --year 2022 {warehouse}") == 0
     assert run(f"ingest --years 2023 1999 --catalog {root}/source_catalog.parquet {warehouse}") == 0
-    assert run(f"compact {warehouse}") == 0
+    assert run(f"unused {warehouse}") == 0
     assert run(f"clean {warehouse}") == run(f"build {warehouse}") == run(f"export {warehouse} {export}") == 0
     assert len(TableStore(spark, f"{root}/export").names()) == 12
     assert run(f"refresh --landing {root} {warehouse} {export} --trees 2") == 0
@@ -142,11 +142,21 @@ def test_an_update_reads_only_the_changed_year_and_rewrites_only_the_touched_pro
     lines += [raw_line("split", 2022), raw_line("split", 2022, source_file="late.csv")]
     create_if_absent(warehouse.raw, raw_frame(spark, lines))
     update_provider_year(warehouse)
+    first_files = set(maintained_provider_year(warehouse).read().inputFiles())
     load(warehouse.raw, deliveries(spark, Landing(1, "2022.csv", [raw_line("fleeting")], year=2022)))
     load(warehouse.raw, deliveries(spark, Landing(2, "2022.csv", [raw_line("new")], year=2022)))
     with unreadable(file for file in Path(warehouse.raw.path, "rows").rglob("*.parquet") if "=2022/" not in str(file)):
         update_provider_year(warehouse)
     for _ in range(2):
         assert_same_table(update_provider_year(warehouse), provider_year(service_lines(warehouse.raw.read())))
-    rewritten = maintained_provider_year(warehouse).changed_keys().collect()
-    assert_same_rows(rewritten, [["gap"], ["gone"], ["split"], ["new"]])
+    left_alone = first_files.intersection(maintained_provider_year(warehouse).read().inputFiles())
+    assert spark.read.parquet(*left_alone).select("rendering_npi").collect() == [("untouched",)]
+
+
+def test_an_update_follows_a_file_that_is_cleared_or_moves_to_another_year(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    landings = [Landing(1, "a.csv", [raw_line("moves")]), Landing(2, "b.csv", [raw_line("moves")], year=2021)]
+    for arriving in [landings, [Landing(3, "a.csv", [raw_line("moves")], year=2019)], [Landing(4, "b.csv")]]:
+        load(warehouse.raw, deliveries(spark, *arriving))
+        assert_same_table(update_provider_year(warehouse), provider_year(service_lines(warehouse.raw.read())))
+    assert_same_rows(update_provider_year(warehouse).select("rendering_npi", "source_year").collect(), [("moves", 2019)])
