@@ -14,6 +14,7 @@ from peerlens.ingest.csv_files import CsvFile, csv_files_in, read_csv_files
 from peerlens.ingest.deliveries import read_deliveries
 from peerlens.ingest.landing import ingest_files
 from peerlens.ml import models, training
+from peerlens.ml.explanations import explain_scores
 from peerlens.ml.features import FEATURE_BUILDERS
 from peerlens.ml.scores import high_cost_labels
 from peerlens.ml.specs import DEFAULT_BOOSTING, HIGH_COST_MODEL, PAYMENT_MODEL, Boosting
@@ -27,14 +28,16 @@ from peerlens.session import build_session
 from peerlens.sources.inputs import local_table, read_input, stream_input
 from peerlens.sources.scratch import materialize
 from peerlens.sources.table_store import TableStore, row_counts
-from peerlens.star.evaluation import Filters, evaluate
+from peerlens.star.drill_through import drill_through
+from peerlens.star.evaluation import evaluate
 from peerlens.star.export import export_star
+from peerlens.star.selections import Filters, selections_of
 from peerlens.streaming import layers, providers, scores
 
 MODELS = {"payment": PAYMENT_MODEL, "high-cost": HIGH_COST_MODEL}
 PAGES = {
-    "overview": lambda star, filters: pages.overview(star, {0: filters}).drop("selection_id"),
-    "trends": lambda star, filters: pages.trends(star, {0: filters}).drop("selection_id"),
+    "overview": lambda star, filters: _under_filters(pages.overview, star, filters),
+    "trends": lambda star, filters: _under_filters(pages.trends, star, filters),
     "providers": pages.provider_table,
     "provider-procedures": pages.provider_procedure_mix,
     "provider-scatter": pages.provider_scatter,
@@ -88,7 +91,7 @@ def clean(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the eight analytical tables from the cleaned table."""
-    return build_analytical(Warehouse(spark, args.warehouse))
+    return build_analytical(Warehouse(spark, args.warehouse, args.database))
 
 
 def update(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,10 +106,10 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score one year's providers with a saved model."""
+    """Score one year's providers with a saved model, or explain their scores."""
     warehouse, spec = Warehouse(spark, args.warehouse), MODELS[args.model]
     rows = FEATURE_BUILDERS[spec](warehouse["provider_year"]).where(f"source_year = {args.year}")
-    return models.predictions(spec, training.load_model(warehouse, spec), rows)
+    return (explain_scores if args.explain else models.predictions)(spec, training.load_model(warehouse, spec), rows)
 
 
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -139,6 +142,12 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return PAGES[args.page](TableStore(spark, args.export), _filters(args))
 
 
+def look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the exported rows of the providers with some names, reading little else."""
+    names = local_table(spark, [[name] for name in args.names], "provider_name string")
+    return drill_through(TableStore(spark, args.export), args.fact, names)
+
+
 def store_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store every page's data from the export, under every saved selection."""
     selections = spark.read.parquet(args.selections)
@@ -180,6 +189,8 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
 OPTIONS = {
     "files": {"nargs": "*", "help": "headed CSV files"},
     "measures": {"nargs": "+", "help": "names from peerlens.star.measures"},
+    "names": {"nargs": "+", "help": "providers' last or organization names"},
+    "--fact": {"default": "fact_provider_service_year", "help": "a fact with rows for each provider"},
     "model": {"choices": MODELS},
     "page": {"choices": PAGES},
     "stream": {"choices": STREAM_INPUTS},
@@ -196,8 +207,10 @@ OPTIONS = {
     "--vintage": {"help": "the release label"},
     "--folder": {"action": "append", "default": [], "help": "load every CSV file in this folder; may be repeated"},
     "--quoted-line-breaks": {"action": "store_true", "help": "let quoted fields span lines"},
+    "--database": {"help": "also keep the bucketed provider tables in this database of the session's catalog"},
     "--force": {"action": "store_true", "help": "load a file even if its checksum and year are unchanged"},
     "--manifest-only": {"action": "store_true", "help": "record the files without loading them"},
+    "--explain": {"action": "store_true", "help": "give each feature's contribution to every score"},
     "--trees": {"type": int, "default": DEFAULT_BOOSTING.trees},
     "--state-regions": {"help": "a Parquet state lookup to use instead of the built-in one"},
     "--by": {"nargs": "+", "default": [], "metavar": "ATTRIBUTE"},
@@ -225,10 +238,10 @@ def build_parser() -> argparse.ArgumentParser:
     ingesting.add_argument("--landing", help=OPTIONS["--landing"]["help"])
     add("unused", unused, "--warehouse", "--output")
     add("clean", clean, "--warehouse")
-    add("build", build, "--warehouse")
+    add("build", build, "--warehouse", "--database")
     add("update", update, "--warehouse")
     add("train", train, "--warehouse", "--trees")
-    add("score", score, "model", "--year", "--warehouse", "--output")
+    add("score", score, "model", "--year", "--warehouse", "--explain", "--output")
     add("export", export, "--warehouse", "--export", "--state-regions")
     validating = add("validate", validate, "--warehouse", "--export", failure="NOT passed")
     for name, default in vars(SpotChecks()).items():
@@ -236,6 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh", refresh_all, "--landing", "--warehouse", "--export", "--state-regions", "--trees")
     add("measure", measure, "measures", "--by", "--filter", "--export", "--output")
     add("report", report, "page", "--filter", "--export", "--output")
+    add("look-up", look_up, "names", "--fact", "--export", "--output")
     add("refresh-report", store_report, "--export", "--selections", "--report")
     streaming = add("stream", stream, "stream", "--input", "--table", "--every", "--files-per-batch", "--output")
     streaming.add_argument("--warehouse", help="for score-quality: the warehouse that has the true labels")
@@ -260,6 +274,10 @@ def _state_regions(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return spark.read.parquet(args.state_regions) if args.state_regions else None
 
 
+def _under_filters(page: Callable, star: TableStore, filters: Filters) -> DataFrame:
+    return page(star, selections_of(star.spark, {0: filters})).drop("selection_id")
+
+
 def _filters(args: Namespace) -> Filters:
     filters: dict[str, list[str]] = {}
     for attribute, _, value in (text.partition("=") for text in args.filter):

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named
-from peerlens.operators.order_statistics import MEDIAN, group_quantiles
+from peerlens.operators.hot_groups import by_group_size
+from peerlens.operators.order_statistics import MEDIAN, quantiles_by_counting, quantiles_by_sorting
 from peerlens.operators.panel import latest_period, with_change
 from peerlens.sources.scratch import materialize
 
@@ -12,21 +13,29 @@ PROCEDURE_YEAR = ("hcpcs_code", "source_year")
 
 def procedure_totals(lines: DataFrame) -> DataFrame:
     """`procedure_year` without its median and yearly change."""
-    return _totals_and_line_counts(lines).drop("count")
+    return _joined(_totals_and_line_counts(lines), _provider_counts(lines))
 
 
 def procedure_year(lines: DataFrame) -> DataFrame:
     """Per procedure and year: providers, volume, spending and its change, and the typical price.
 
-    The mean and median price take one value per line; they are not weighted by volume.
+    The mean and median price take one value per line; they are not weighted by volume. One pass over the lines sums
+    and counts them, and a second finds the providers and the median together. Only hot groups take more.
     """
+
+    def ordinary(groups: DataFrame) -> DataFrame:
+        providers = "bigint(size(collect_set(rendering_npi)))"
+        return quantiles_by_sorting(groups, PROCEDURE_YEAR, MEDIAN, provider_count=providers)
+
+    def hot(groups: DataFrame) -> DataFrame:
+        medians = quantiles_by_counting(groups, PROCEDURE_YEAR, MEDIAN)
+        return _provider_counts(groups).join(medians, list(PROCEDURE_YEAR), "left")
+
     totals = materialize(_totals_and_line_counts(lines))
-    medians = group_quantiles(lines, PROCEDURE_YEAR, "avg_payment_amt", MEDIAN, sizes=totals)
-    medians = medians.withColumnRenamed("p50", "median_payment_per_service")
-    priced = totals.drop("count").join(medians, list(PROCEDURE_YEAR), "left")
-    leading = ("hcpcs_code", "hcpcs_description", "is_drug_code")
-    ordered = priced.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
-    return with_change(ordered, ["hcpcs_code"], "source_year", {"yoy_payment": "total_payment"})
+    prices = lines.selectExpr(*PROCEDURE_YEAR, "rendering_npi", "avg_payment_amt AS value")
+    spread = by_group_size(prices, PROCEDURE_YEAR, ordinary, hot, sizes=totals)
+    priced = _joined(totals, spread.withColumnRenamed("p50", "median_payment_per_service"))
+    return with_change(priced, ["hcpcs_code"], "source_year", {"yoy_payment": "total_payment"})
 
 
 def procedure_specialty_mix(lines: DataFrame) -> DataFrame:
@@ -64,10 +73,16 @@ def _totals_and_line_counts(lines: DataFrame) -> DataFrame:
         "avg_payment_per_service": "try_divide(sum(price_sum), sum(price_count))",
         "count": "sum(lines)",
     }
-    totals = wordings.groupBy(*PROCEDURE_YEAR).agg(
+    return wordings.groupBy(*PROCEDURE_YEAR).agg(
         *named(hcpcs_description="min(hcpcs_description)", is_drug_code="min(is_drug_code)", **figures)
     )
-    providers = lines.groupBy(*PROCEDURE_YEAR).agg(*named(provider_count="count(DISTINCT rendering_npi)"))
-    return totals.join(providers, list(PROCEDURE_YEAR), "left").selectExpr(
-        "hcpcs_code", "hcpcs_description", "is_drug_code", "source_year", "provider_count", *figures
-    )
+
+
+def _provider_counts(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*PROCEDURE_YEAR).agg(*named(provider_count="count(DISTINCT rendering_npi)"))
+
+
+def _joined(totals: DataFrame, providers: DataFrame) -> DataFrame:
+    leading = ("hcpcs_code", "hcpcs_description", "is_drug_code", "source_year", "provider_count")
+    joined = totals.join(providers, list(PROCEDURE_YEAR), "left")
+    return joined.selectExpr(*leading, f"* EXCEPT (count, {', '.join(leading)})")

@@ -63,9 +63,9 @@ def provider_totals(
         .agg(*named(**sums))
         .transform(merge_totals, attributes, list(sums))
     )
-    # Counted apart, the codes shuffle three narrow columns instead of dragging every total along with each code,
-    # and Spark leaves the join out when nothing reads the count.
-    codes = lines.groupBy(*PROVIDER_YEAR).agg(*named(distinct_hcpcs_codes="count(DISTINCT hcpcs_code)"))
+    # Counted apart, the codes do not drag every total along, and Spark leaves the join out when nothing reads the
+    # count. A set holds each procedure code once at most, however many lines its provider has.
+    codes = lines.groupBy(*PROVIDER_YEAR).agg(*named(distinct_hcpcs_codes="bigint(size(collect_set(hcpcs_code)))"))
     if only is not None:
         totals, codes = (rows.join(only, list(PROVIDER_YEAR), "left_semi") for rows in (totals, codes))
     return totals.join(codes, list(PROVIDER_YEAR), "left").selectExpr(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.marts.providers import PROVIDER_YEAR
 from peerlens.ml import features, leakage, metrics, scores, training
+from peerlens.ml.explanations import explain_scores
 from peerlens.ml.models import with_score
 from peerlens.ml.specs import DECISION_CUTOFF, DEFAULT_BOOSTING, HIGH_COST_MODEL, PAYMENT_MODEL, Boosting
 from peerlens.plans.derived import REPORT_YEAR, LazyTables, SharedTotals
@@ -49,6 +50,12 @@ def high_cost_classifier(spark: SparkSession, data_dir: str, boosting: Boosting
     return training.train(store, HIGH_COST_MODEL, _feature_source(spark, data_dir), boosting).predictions
 
 
+def explain_high_cost_scores(spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
+    """How far each feature raised or lowered the log-odds of each provider's high-cost score in the latest year."""
+    trained = training.train(scratch_warehouse(spark), HIGH_COST_MODEL, _feature_source(spark, data_dir), boosting)
+    return explain_scores(HIGH_COST_MODEL, trained.model, trained.split.test)
+
+
 def score_saved_model(spark: SparkSession, data_dir: str, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
     """The latest year scored by the high-cost model before saving, and again by the model read from its files."""
     store = scratch_warehouse(spark)

@@ -1,7 +1,7 @@
 """Exact quantiles, median absolute deviations and ranks for groups of any size.
 
 Quantile q of n values lies at position q * (n - 1) of their ascending order, interpolated linearly. Null values
-are skipped. Ordinary groups are ordered by a window. Hot groups give the same numbers without ever meeting in one
+are skipped. An ordinary group is sorted in a task. Hot groups give the same numbers without ever meeting in one
 task: quantiles alone are located by counting, and everything else is read from one ordering of their distinct values
 that is spread over the cluster. Inputs are read several times and must give the same values each time.
 """
@@ -25,25 +25,49 @@ QUARTILES: Levels = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 BAND = "rint(signum(value) * log1p(abs(value)) * 64)"
 
 
-def group_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, levels: Levels, sizes: DataFrame | None = None
-) -> DataFrame:
-    """One row per group that has a value in `column`: its keys and one column per entry of `levels`.
-
-    `sizes` is as in `by_group_size`.
-    """
+def group_quantiles(rows: DataFrame, keys: Sequence[str], column: str, levels: Levels) -> DataFrame:
+    """One row per group that has a value in `column`: its keys and one column per entry of `levels`."""
 
     def ordinary(groups: DataFrame) -> DataFrame:
-        counted = groups.where("value IS NOT NULL").selectExpr(
-            "*",
-            "1 AS ties",
-            f"row_number() {over(keys, 'value')} AS running_ties",
-            f"count(*) {over(keys, 'value ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')} AS total_ties",
-        )
-        return read_quantiles(counted, keys, levels)
+        return quantiles_by_sorting(groups.where("value IS NOT NULL"), keys, levels)
 
     values = rows.selectExpr(*keys, f"double({column}) AS value")
-    return by_group_size(values, keys, ordinary, partial(_select_quantiles, keys=keys, levels=levels), sizes)
+    return by_group_size(values, keys, ordinary, partial(quantiles_by_counting, keys=keys, levels=levels))
+
+
+def quantiles_by_sorting(groups: DataFrame, keys: Sequence[str], levels: Levels, **aggregates: str) -> DataFrame:
+    """Quantiles of `value`, and other `aggregates` of the same pass, for groups that are within the size limit."""
+    quantiles = {}
+    for name, level in levels.items():
+        position = f"{literal(level)} * (size(_sorted) - 1)"
+        lower, upper = (f"get(_sorted, int({end}({position})))" for end in ("floor", "ceil"))
+        blend = f"(ceil({position}) - {position}) * {lower} + ({position} - floor({position})) * {upper}"
+        quantiles[name] = f"if({lower} = {upper}, {lower}, {blend})"
+    listed = groups.groupBy(*keys).agg(*named(_sorted="sort_array(collect_list(value))", **aggregates))
+    return listed.select(*keys, *named(**quantiles), *aggregates)
+
+
+def quantiles_by_counting(rows: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
+    """Quantiles of `value` in two scans, without sorting or shuffling the group.
+
+    The first scan counts the values per band, which shows the bands that hold the wanted positions. The second
+    keeps just those, and only their distinct values are put in order.
+    """
+    values = rows.where("value IS NOT NULL").selectExpr(*keys, "value", f"{BAND} AS _band")
+    wanted_bands = (
+        values.groupBy(*keys, "_band")
+        .agg(*named(ties="count(*)"))
+        .selectExpr("*", f"sum(ties) {over(keys, '_band')} AS running_ties", f"sum(ties) {over(keys)} AS total_ties")
+        .where(holds_any(levels))
+        .selectExpr(*keys, "_band", "running_ties - ties AS _before", "total_ties AS _total")
+    )
+    band = [*keys, "_before", "_total"]
+    candidates = join_null_safe(values, materialize(wanted_bands), [*keys, "_band"])
+    distinct = materialize(candidates.groupBy(*band, "value").agg(*named(ties="count(*)")))
+    counted = running_totals(distinct, band, ["value"], ["ties"]).selectExpr(
+        *keys, "value", "ties", "_before + running_ties AS running_ties", "_total AS total_ties"
+    )
+    return read_quantiles(counted, keys, levels)
 
 
 def robust_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Levels) -> DataFrame:
@@ -124,26 +148,3 @@ def _with_window_statistics(rows: DataFrame, keys: Sequence[str], columns: Seque
         )
         .selectExpr("*", *(f"percentile(abs({name} - {name}_p50), 0.5) {group} AS {name}_mad" for name in columns))
     )
-
-
-def _select_quantiles(rows: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
-    """Quantiles of `value` in two scans, without sorting or shuffling the group.
-
-    The first scan counts the values per band, which shows the bands that hold the wanted positions. The second
-    keeps just those, and only their distinct values are put in order.
-    """
-    values = rows.where("value IS NOT NULL").selectExpr(*keys, "value", f"{BAND} AS _band")
-    wanted_bands = (
-        values.groupBy(*keys, "_band")
-        .agg(*named(ties="count(*)"))
-        .selectExpr("*", f"sum(ties) {over(keys, '_band')} AS running_ties", f"sum(ties) {over(keys)} AS total_ties")
-        .where(holds_any(levels))
-        .selectExpr(*keys, "_band", "running_ties - ties AS _before", "total_ties AS _total")
-    )
-    band = [*keys, "_before", "_total"]
-    candidates = join_null_safe(values, materialize(wanted_bands), [*keys, "_band"])
-    distinct = materialize(candidates.groupBy(*band, "value").agg(*named(ties="count(*)")))
-    counted = running_totals(distinct, band, ["value"], ["ties"]).selectExpr(
-        *keys, "value", "ties", "_before + running_ties AS running_ties", "_total AS total_ties"
-    )
-    return read_quantiles(counted, keys, levels)

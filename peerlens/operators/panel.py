@@ -16,6 +16,16 @@ def latest_period(rows: DataFrame, period: str) -> DataFrame:
     return rows.where(F.col(period) == rows.selectExpr(f"max({period})").scalar())
 
 
+def join_panels(left: DataFrame, right: DataFrame, entity: str, period: str, how: str = "inner") -> DataFrame:
+    """An inner or left join on entity and period that needs its sides to be partitioned by the entity alone.
+
+    Spark would shuffle even bucketed tables by every key of an equi-join, so the periods are compared by difference.
+    """
+    same_row = F.expr(f"{entity} = _entity AND {period} - _period = 0")
+    keyed = right.withColumnsRenamed({entity: "_entity", period: "_period"})
+    return left.join(keyed, same_row, how).drop("_entity", "_period")
+
+
 def with_previous(panel: DataFrame, entity: Sequence[str], period: str, columns: Mapping[str, str]) -> DataFrame:
     """For each `new name: column`, add the column's value in the entity's previous observed period."""
     history = over(entity, period)

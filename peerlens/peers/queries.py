@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.ingest.deliveries import read_deliveries
 from peerlens.ingest.loader import preview_load
-from peerlens.peers import approximate, benchmark, case_mix, iterated, outliers
+from peerlens.peers import approximate, benchmark, case_mix, history, iterated, outliers, spending
 from peerlens.plans.derived import BenchmarkedTables, SharedTotals
+from peerlens.plans.warehouse import build_analytical, scratch_warehouse
 from peerlens.session import WIDE_ROW_SETTINGS, concurrently, using_settings
 from peerlens.sources.inputs import read_input
 
@@ -27,6 +28,19 @@ def provider_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return BenchmarkedTables(spark, data_dir).provider_outliers
 
 
+def outlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flagged provider-year with its provider's earlier flags, from the bucketed tables of a scratch warehouse."""
+    warehouse, tables = scratch_warehouse(spark), ("provider_year", "provider_benchmark")
+    build_analytical(warehouse, read_input(spark, data_dir, "raw_service_lines"), tables)
+    return history.outlier_history(*map(warehouse.read, tables))
+
+
+def spending_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each provider's and state's difference from its peers is due to prices, intensity and mix."""
+    tables = SharedTotals(spark, data_dir)
+    return spending.spending_drivers(tables.service_lines, tables.provider_year)
+
+
 def iterated_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-cost providers by the robust z rule, including those that more extreme peers had masked."""
     return iterated.iterated_peer_outliers(SharedTotals(spark, data_dir).provider_year)

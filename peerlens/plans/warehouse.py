@@ -4,7 +4,7 @@ Every layer is a function of the one before, so a stopped job is simply run agai
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +12,16 @@ from pyspark.sql.types import StructType
 
 from peerlens.ingest.loader import create_if_absent, raw_table
 from peerlens.ingest.manifest import manifest_table
-from peerlens.marts.lines import DETAIL_COLUMNS, cleaned_schema, provider_service_latest, service_lines
+from peerlens.marts.lines import cleaned_schema, provider_service_latest, service_lines
 from peerlens.marts.procedures import procedure_specialty_mix, procedure_year
-from peerlens.marts.providers import ATTRIBUTES, provider_year
+from peerlens.marts.providers import PROVIDER_YEAR, provider_year
 from peerlens.marts.segments import specialty_year, state_year
 from peerlens.peers.benchmark import provider_benchmark
 from peerlens.peers.outliers import provider_outliers
 from peerlens.session import WIDE_ROW_SETTINGS, concurrently, using_settings
 from peerlens.sources.committed_table import CommittedTable
 from peerlens.sources.inputs import read_input
+from peerlens.sources.layouts import Buckets, Ranges
 from peerlens.sources.scratch import scratch_dir, scratch_scope
 from peerlens.sources.table_store import TableStore, row_counts
 
@@ -28,8 +29,9 @@ log = logging.getLogger(__name__)
 
 CLEANED, LATEST_LINES = "service_lines", "latest_lines"
 
-# The cleaned columns that the analytical tables are computed from.
-ANALYSED_COLUMNS = (*DETAIL_COLUMNS, "provider_last_or_org_name", *sorted(set(ATTRIBUTES) - {"provider_name"}))
+# These have a row or two per provider and year, and are joined and windowed by provider.
+BUCKETED_TABLES = ("provider_year", "provider_benchmark", "provider_outliers", "model_predictions")
+BUCKETS_SETTING = "spark.peerlens.providerBuckets"
 
 # The analytical tables, under the table that each is computed from.
 BUILT_FROM = {
@@ -49,7 +51,10 @@ ANALYTICAL_TABLES = tuple(name for tables in BUILT_FROM.values() for name in tab
 
 
 class Warehouse(TableStore):
-    """The raw table and its manifest, which change file by file, beside the tables that are rebuilt from them."""
+    """The raw table and its manifest, which change file by file, beside the tables that are rebuilt from them.
+
+    The provider tables have as many buckets as `spark.peerlens.providerBuckets` says, or else as a shuffle has parts.
+    """
 
     @property
     def raw(self) -> CommittedTable:
@@ -64,6 +69,14 @@ class Warehouse(TableStore):
             schema = cleaned_schema(self.spark)
         return super().read(name, schema)
 
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), layout: Buckets | Ranges | None = None
+    ) -> DataFrame:
+        if name in BUCKETED_TABLES and layout is None:
+            count = self.spark.conf.get(BUCKETS_SETTING, self.spark.conf.get("spark.sql.shuffle.partitions"))
+            layout = Buckets("rendering_npi", PROVIDER_YEAR, int(count))
+        return super().write(name, rows, partition_by, layout)
+
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse that lasts as long as the application."""
@@ -98,7 +111,7 @@ def build_analytical(
 ) -> DataFrame:
     """Rebuild the analytical tables from the stored cleaned table, and count their stored rows per year.
 
-    Given `raw` lines, it cleans those once into a scratch table of just the columns needed, and builds from that.
+    Given `raw` lines, it builds from those instead, and each pass cleans just the columns that it needs.
     Each table reads the stored form of the one it depends on, and tables with the same source are built side by
     side. A subset of `tables` must include what its members are built from.
     """
@@ -116,13 +129,11 @@ def build_analytical(
         ]
         return {name: stored for built in concurrently(warehouse.spark, jobs) for name, stored in built.items()}
 
+    if raw is None:
+        lines = warehouse[CLEANED]
+        latest_year = max(map(int, warehouse.partition_values(CLEANED, "source_year")), default=0)
+        sources = {CLEANED: lines, LATEST_LINES: lines.where(f"source_year = {latest_year}")}
+    else:
+        sources = dict.fromkeys([CLEANED, LATEST_LINES], service_lines(raw))
     with scratch_scope():
-        if raw is None:
-            store, lines = warehouse, warehouse[CLEANED]
-        else:
-            store = TableStore(warehouse.spark, scratch_dir(warehouse.spark))
-            with using_settings(warehouse.spark, WIDE_ROW_SETTINGS):
-                lines = store.write(CLEANED, service_lines(raw).select(*ANALYSED_COLUMNS), ["source_year"])
-        latest_year = max(map(int, store.partition_values(CLEANED, "source_year")), default=0)
-        built = build_from({CLEANED: lines, LATEST_LINES: lines.where(f"source_year = {latest_year}")})
-    return row_counts(built, by=["source_year"])
+        return row_counts(build_from(sources), by=["source_year"])

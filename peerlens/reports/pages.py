@@ -10,17 +10,8 @@ from peerlens.functions.expressions import named
 from peerlens.operators.combine import melt, stack
 from peerlens.operators.ranking import top_per_group, with_position
 from peerlens.peers.outliers import DISCLAIMER_COLUMN
-from peerlens.star.evaluation import (
-    Filters,
-    Selections,
-    Star,
-    evaluate,
-    evaluate_grains,
-    evaluate_selections,
-    fact_rows,
-    restricted_to,
-    with_dimension,
-)
+from peerlens.star.evaluation import Star, evaluate, evaluate_grains, evaluate_selections, fact_rows, with_dimension
+from peerlens.star.selections import Filters, Selections, restricted_to
 
 TOP_SEGMENTS = 15
 TOP_PROCEDURES = 10
@@ -91,15 +82,8 @@ def overview(star: Star, selections: Selections, top: int = TOP_SEGMENTS) -> Dat
     """Per selection: six headline figures, and payments by year, by leading specialty and by state."""
     selections = restricted_to(selections, "source_year", "provider_specialty", "state_code")
 
-    # Payments add up, so they are summed by the slicers' columns before any row is repeated for each selection.
-    segments = star["fact_provider_year"].groupBy("source_year", "provider_specialty", "provider_state")
-    summed = {
-        "fact_provider_year": segments.agg(*named(provider_total_payment="sum(provider_total_payment)")),
-        "dim_geography": star["dim_geography"],
-    }
-
-    def panel(measure: str, attribute: str, source: Star = star) -> DataFrame:
-        figures = evaluate_selections(source, [measure], selections, [attribute])
+    def panel(measure: str, attribute: str) -> DataFrame:
+        figures = evaluate_selections(star, [measure], selections, [attribute])
         return figures.selectExpr("selection_id", f"string({attribute}) AS item", f"{measure} AS figure")
 
     totals = evaluate_selections(star, OVERVIEW_CARDS, selections)
@@ -109,7 +93,7 @@ def overview(star: Star, selections: Selections, top: int = TOP_SEGMENTS) -> Dat
         "panel",
         {
             "card": cards.withColumnRenamed("value", "figure"),
-            "year": panel("total_payments", "source_year", summed),
+            "year": panel("total_payments", "source_year"),
             "specialty": top_per_group(specialties, ["selection_id"], "figure DESC, item", top, "place"),
             "state": panel("state_payments", "state_name"),
         },

@@ -9,7 +9,7 @@ from peerlens.reports import pages, refresh, sliced
 from peerlens.sources.inputs import read_input
 from peerlens.sources.scratch import scratch_dir
 from peerlens.sources.table_store import TableStore
-from peerlens.star.evaluation import Selections, read_selections
+from peerlens.star.selections import Selections, read_selections
 
 
 def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from peerlens.operators.combine import stack
 from peerlens.reports import pages, sliced
 from peerlens.session import concurrently
 from peerlens.sources.table_store import TableStore
-from peerlens.star.evaluation import Star, read_selections
+from peerlens.star.evaluation import Star
+from peerlens.star.selections import read_selections
 
 PER_SELECTION = {
     "report_overview": pages.overview,

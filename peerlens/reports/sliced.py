@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from peerlens.operators.combine import melt, stack
 from peerlens.operators.ranking import with_position
 from peerlens.reports import pages
-from peerlens.star.evaluation import Selections, Star, evaluate, evaluate_selections, restricted_to, with_selection_ids
+from peerlens.star.evaluation import Star, evaluate, evaluate_selections
+from peerlens.star.selections import Selections, restricted_to, with_selection_ids
 
 # Each page's cards, with the measure that each shows.
 CARDS = {

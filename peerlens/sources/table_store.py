@@ -9,14 +9,19 @@ from pyspark.sql.types import StructType
 from peerlens.functions.expressions import named
 from peerlens.operators.combine import stack
 from peerlens.sources import filesystem
+from peerlens.sources.layouts import Buckets, Ranges, is_bucketed, read_bucketed
 
 
 @dataclass(frozen=True)
 class TableStore:
-    """Tables at `<root>/<name>`, readable by any Parquet tool. `store[name]` reads one."""
+    """Tables at `<root>/<name>`, readable by any Parquet tool. `store[name]` reads one.
+
+    With a `database`, the bucketed tables are also kept under their names in the session's catalog.
+    """
 
     spark: SparkSession
     root: str
+    database: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -32,20 +37,31 @@ class TableStore:
         """A completely written table. A partitioned one needs its `schema` to come back in column order."""
         if name not in self:
             raise KeyError(f"{self.path(name)} is missing or incomplete; run the job that writes it")
+        if is_bucketed(self.spark, self.path(name)):
+            return read_bucketed(self.spark, self.path(name))
         if schema is None:
             return self.spark.read.parquet(self.path(name))
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table, all its partitions included, and return it as stored.
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), layout: Buckets | Ranges | None = None
+    ) -> DataFrame:
+        """Replace a table, all its partitions included, and return it as stored. It has partitions or a `layout`.
 
         A folder that holds anything but a table's files is refused, in case `root` points to the wrong place.
         """
         own_prefixes = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
         if not all(entry.startswith(own_prefixes) for entry in filesystem.list_names(self.spark, self.path(name))):
             raise FileExistsError(f"{self.path(name)} holds files that do not belong to a table")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        if isinstance(layout, Buckets):
+            if self.database:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            return layout.write(rows, self.path(name), self.database and f"{self.database}.{name}")
+        if isinstance(layout, Ranges):
+            layout.write(rows, self.path(name))
+        else:
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.read(name, rows.schema)
 
     def partition_values(self, name: str, column: str) -> list[str]:

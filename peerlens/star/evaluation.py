@@ -6,34 +6,40 @@ side by side, so no fact's rows multiply another's.
 - A filter reaches only the facts that its attribute is related to, and an empty filter keeps everything.
 - Grouping a measure by an unrelated attribute is refused.
 - Facts without a dimension row fall into the null group, so totals hold.
+- A growth measure compares with the calendar year before, whether or not that year is selected. In a group of several
+  years it describes the latest.
+
+A fact is read once for all subtotals and selections, and one with rows for every provider is totalled by cell before
+anything is repeated for them.
 """
 
+from collections import ChainMap
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from itertools import batched
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from peerlens.functions.expressions import Scalar, literal, named
-from peerlens.operators.combine import side_by_side, union_all
+from peerlens.functions.expressions import is_in, literal, named
+from peerlens.operators.combine import side_by_side
 from peerlens.operators.panel import with_calendar_growth
-from peerlens.sources.inputs import small_table
+from peerlens.operators.rollups import roll_up
 from peerlens.sources.scratch import materialize
-from peerlens.star.measures import DIMENSIONS, DISTINCT_PROVIDERS, FACT_ATTRIBUTES, GROWTH_MEASURES, MEASURES
-
-Filters = Mapping[str, Collection[Scalar] | None]
-Selections = Mapping[int, Filters]
-
-# The list in a saved selection that holds the chosen values of each attribute.
-SLICER_LISTS = {
-    "source_year": "source_years",
-    "provider_specialty": "specialties",
-    "state_code": "states",
-    "census_region": "regions",
-    "provider_name": "provider_names",
-    "hcpcs_code": "hcpcs_codes",
-}
-SELECTIONS_PER_PASS = 32
+from peerlens.star.measures import DIMENSIONS, FACT_ATTRIBUTES, GROWTH_MEASURES, MEASURES, Measure
+from peerlens.star.selections import (
+    Filters,
+    Selections,
+    attributes_of,
+    chosen_values,
+    kept_by_own_selection,
+    restricted_to,
+    with_selection_ids,
+)
+
+Grains = Mapping[str, Sequence[str]]
+
+YEAR = "source_year"
 
 # In these facts one provider or procedure can have very many rows.
 LINE_LEVEL_FACTS = {"fact_provider_service_year"}
@@ -46,88 +52,35 @@ class Star(Protocol):
 
 
 def evaluate(star: Star, measures: Sequence[str], by: Sequence[str] = (), filters: Filters | None = None) -> DataFrame:
-    """One row per occurring combination of `by`, with one column per measure.
-
-    A growth measure compares with the calendar year before, whether or not the filters select that year. In a
-    group of several years it describes the latest.
-    """
-    filters = filters or {}
-    growth = {name: GROWTH_MEASURES[name] for name in measures if name in GROWTH_MEASURES}
-    parts = [
-        fact_rows(star, fact, by, filters).groupBy(*by).agg(*named(**aggregates))
-        for fact, aggregates in _by_fact(name for name in measures if name not in growth).items()
-    ]
-    if growth:
-        parts.append(_growth(star, growth, by, filters))
-    return _merged(parts, by, measures)
+    """One row per occurring combination of `by`, with one column per measure."""
+    return _evaluate(star, measures, _Groups(by, filters or {}))
 
 
 def evaluate_grains(
-    star: Star, measures: Sequence[str], grains: Mapping[str, Sequence[str]], filters: Filters | None = None
+    star: Star,
+    measures: Sequence[str],
+    grains: Grains,
+    filters: Filters | None = None,
+    selections: Selections | None = None,
 ) -> DataFrame:
-    """Measures with subtotals: each entry of `grains` is a grouping, named in the `grain` column."""
+    """Measures with subtotals: each entry of `grains` is a grouping, named in the `grain` column.
+
+    With `selections`, all of it is given for each `selection_id`.
+    """
     by = list(dict.fromkeys(attribute for grouping in grains.values() for attribute in grouping))
-    labels = " ".join(
-        f"WHEN {' AND '.join(f'grouping({name}) = {int(name not in grouping)}' for name in by)} THEN {literal(label)}"
-        for label, grouping in grains.items()
-    )
-    parts = [
-        fact_rows(star, fact, by, filters)
-        .groupingSets([list(grouping) for grouping in grains.values()], *by)
-        .agg(*named(grain=f"CASE {labels} END", **aggregates))
-        for fact, aggregates in _by_fact(measures).items()
-    ]
-    return _merged(parts, ["grain", *by], measures)
+    return _evaluate(star, measures, _Groups(by, filters or {}, grains, selections))
 
 
 def evaluate_selections(
     star: Star, measures: Sequence[str], selections: Selections, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Measures under many sets of filters at once, per `selection_id`. Without `by`, every selection has a row.
-
-    A fact is read once for a whole batch of selections, and each row goes on only to the selections it matches.
-    """
-    keys = ["selection_id", *by]
-    parts = [
-        _per_selection(star, fact, aggregates, by, selections) for fact, aggregates in _by_fact(measures).items()
-    ]
-    if not by:
-        parts.append(small_table(parts[0].sparkSession, [[key] for key in selections], "selection_id bigint"))
-    return _merged(parts, keys, measures)
-
-
-def read_selections(saved: DataFrame) -> dict[int, Filters]:
-    """The report's saved slicer settings as filters. They are configuration, and do not grow with the data."""
-    return {
-        row["selection_id"]: {attribute: row[column] for attribute, column in SLICER_LISTS.items()}
-        for row in saved.toLocalIterator()
-    }
-
-
-def restricted_to(selections: Selections, *attributes: str) -> Selections:
-    """The selections as a page that has only these slicers sees them."""
-    return {key: {name: filters.get(name) for name in attributes} for key, filters in selections.items()}
-
-
-def with_selection_ids(rows: DataFrame, selections: Selections) -> DataFrame:
-    """Each row once for every selection that keeps it, led by the `selection_id`. Filters name columns of `rows`."""
-    matches = [f"if({_condition(filters)}, bigint({literal(key)}), NULL)" for key, filters in selections.items()]
-    matched = union_all(
-        rows.selectExpr(f"explode(array({', '.join(batch)})) AS selection_id", "*")
-        for batch in batched(matches or ["bigint(NULL)"], SELECTIONS_PER_PASS)
-    )
-    return matched.where("selection_id IS NOT NULL")
-
-
-def kept_by_own_selection(selections: Selections) -> str:
-    """SQL for whether a row passes the filters of the selection that its `selection_id` names."""
-    cases = " ".join(f"WHEN {literal(key)} THEN {_condition(filters)}" for key, filters in selections.items())
-    return f"CASE selection_id {cases} END" if cases else "false"
+    """Measures under many sets of filters at once, per `selection_id`. Without `by`, every selection has a row."""
+    return _evaluate(star, measures, _Groups(by, {}, selections=selections))
 
 
 def fact_rows(star: Star, fact: str, attributes: Sequence[str] = (), filters: Filters | None = None) -> DataFrame:
     """The rows of a fact that pass the filters related to it, with the given attributes as columns."""
-    related = _related_filters(fact, filters or {})
+    related = {attribute: filters[attribute] for attribute in _related(fact, filters or ()) if filters[attribute]}
     return _with_attributes(star, fact, [*attributes, *related]).where(_condition(related))
 
 
@@ -161,54 +114,114 @@ def _with_attributes(star: Star, fact: str, attributes: Collection[str]) -> Data
     return rows
 
 
-def _related_filters(fact: str, filters: Filters) -> Filters:
-    if unknown := set(filters).difference(*map(_reachable, FACT_ATTRIBUTES)):
+def _related(fact: str, attributes: Collection[str]) -> list[str]:
+    if unknown := set(attributes).difference(*map(_reachable, FACT_ATTRIBUTES)):
         raise ValueError(f"unknown attribute: {', '.join(sorted(unknown))}")
-    return {attribute: values for attribute, values in filters.items() if values and attribute in _reachable(fact)}
+    return [attribute for attribute in attributes if attribute in _reachable(fact)]
 
 
 def _condition(filters: Filters) -> str:
-    tests = [f"{attribute} IN ({', '.join(map(literal, values))})" for attribute, values in filters.items() if values]
-    return " AND ".join(tests) or "true"
+    return " AND ".join(is_in(attribute, values) for attribute, values in filters.items() if values) or "true"
 
 
-def _per_selection(
-    star: Star, fact: str, aggregates: Mapping[str, str], by: Sequence[str], selections: Selections
-) -> DataFrame:
-    related = {key: _related_filters(fact, filters) for key, filters in selections.items()}
-    rows = _with_attributes(star, fact, set(by).union(*related.values()))
-    if any(DISTINCT_PROVIDERS in sql for sql in aggregates.values()):
-        # Bringing each provider's few rows together once is cheaper than shuffling them once per selection.
-        rows = rows.repartition("rendering_npi")
-    return with_selection_ids(rows, related).groupBy("selection_id", *by).agg(*named(**aggregates))
-
-
-def _by_fact(measures: Iterable[str]) -> dict[str, dict[str, str]]:
-    aggregates: dict[str, dict[str, str]] = {}
-    for name in measures:
-        if name in GROWTH_MEASURES:
-            raise ValueError(f"{name} cannot be combined with subtotals or selections")
-        if name not in MEASURES:
-            raise ValueError(f"unknown measure: {name}")
-        aggregates.setdefault(MEASURES[name].fact, {})[name] = MEASURES[name].sql
-    return aggregates
-
-
-def _growth(star: Star, growth: Mapping[str, str], by: Sequence[str], filters: Filters) -> DataFrame:
-    series = [attribute for attribute in by if attribute != "source_year"]
-    yearly = evaluate(star, list(growth.values()), [*series, "source_year"], {**filters, "source_year": None})
-    return (
-        with_calendar_growth(yearly, series, "source_year", growth)
-        .where(_condition({"source_year": filters.get("source_year")}))
-        .groupBy(*by)
-        .agg(*named(**{name: f"max_by({name}, source_year)" for name in growth}))
-    )
+@dataclass(frozen=True)
+class _Groups:
+    """The groups that measures are asked for. `by` has the attributes of all `grains`."""
+
+    by: Sequence[str]
+    filters: Filters
+    grains: Grains | None = None
+    selections: Selections | None = None
 
+    @property
+    def keys(self) -> list[str]:
+        leading = {"selection_id": self.selections, "grain": self.grains}
+        return [*(name for name, asked in leading.items() if asked is not None), *self.by]
 
-def _merged(parts: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    if not measures:
+    @property
+    def slicers(self) -> list[str]:
+        return [] if self.selections is None else attributes_of(self.selections)
+
+    def spread(self, rows: DataFrame, slicers: Sequence[str]) -> DataFrame:
+        """Each row once for every group that it belongs to, with that group's `keys`."""
+        if self.selections is not None:
+            rows = with_selection_ids(rows, restricted_to(self.selections, *slicers))
+        if self.grains is not None:
+            rows = rows.selectExpr("*", f"explode(array({', '.join(map(literal, self.grains))})) AS grain")
+        return self.subtotalled(rows)
+
+    def subtotalled(self, rows: DataFrame) -> DataFrame:
+        """The rows with null for the attributes that their `grain` does not group by."""
+        if self.grains is None:
+            return rows
+        using = {name: [label for label, grouping in self.grains.items() if name in grouping] for name in self.by}
+        return rows.withColumns({name: F.expr(f"if({is_in('grain', using[name])}, {name}, NULL)") for name in using})
+
+
+def _evaluate(star: Star, names: Sequence[str], groups: _Groups) -> DataFrame:
+    if not names:
         raise ValueError("name at least one measure")
-    filled = (
-        f"coalesce({name}, {MEASURES[name].when_empty}) AS {name}" if name in MEASURES else name for name in measures
+    if unknown := set(names) - MEASURES.keys() - GROWTH_MEASURES.keys():
+        raise ValueError(f"unknown measure: {', '.join(sorted(unknown))}")
+    by_fact: dict[str, dict[str, Measure]] = {}
+    for name in (name for name in names if name in MEASURES):
+        by_fact.setdefault(MEASURES[name].fact, {})[name] = MEASURES[name]
+    parts = [_on_fact(star, fact, measures, groups) for fact, measures in by_fact.items()]
+    if growth := {name: GROWTH_MEASURES[name] for name in names if name in GROWTH_MEASURES}:
+        parts.append(_growth(star, growth, groups))
+    if groups.keys == ["selection_id"]:
+        parts.append(groups.selections.select("selection_id"))
+    filled = (f"coalesce({name}, {MEASURES[name].when_empty}) AS {name}" if name in MEASURES else name for name in names)
+    return side_by_side(parts, groups.keys).selectExpr(*groups.keys, *filled)
+
+
+def _on_fact(star: Star, fact: str, measures: Mapping[str, Measure], groups: _Groups) -> DataFrame:
+    slicers = _related(fact, groups.slicers)
+    cell = list(dict.fromkeys([*groups.by, *slicers]))
+    rows = fact_rows(_with_only_chosen_names(star, groups, cell), fact, cell, groups.filters)
+    # A subtotal over the years has no year of its own, so measures read it from a copy.
+    rows = rows.withColumn("fact_year", F.col(YEAR)) if YEAR in FACT_ATTRIBUTES[fact] else rows
+    totals = list(dict.fromkeys(total for measure in measures.values() for total in measure.totals))
+    # Where nothing but sums is repeated for a few subtotals, Spark's partial aggregation does as well as cells would.
+    repeats_members = groups.grains is not None and any(total.member for total in totals)
+    if not (repeats_members or totals and groups.selections is not None):
+        aggregates = named(**{name: measure.sql for name, measure in measures.items()})
+        return groups.spread(rows, slicers).groupBy(*groups.keys).agg(*aggregates)
+    columns = {total: f"_total_{position}" for position, total in enumerate(totals)}
+    rolled = roll_up(
+        rows,
+        cell,
+        lambda cells: groups.spread(cells, slicers),
+        groups.keys,
+        {name: total for total, name in columns.items()},
+        affinity=[name for name in cell if name != YEAR],
+    )
+    formulas = {name: measure.formula.format(*map(columns.get, measure.totals)) for name, measure in measures.items()}
+    return rolled.select(*groups.keys, *named(**formulas))
+
+
+def _with_only_chosen_names(star: Star, groups: _Groups, cell: Sequence[str]) -> Star:
+    """Where names serve only as a slicer, the providers that no selection names go without, and so share cells."""
+    needed = DIMENSIONS["dim_provider"].attributes.keys() & {*cell, *groups.filters}
+    if needed != {"provider_name"} or "provider_name" in {*groups.by, *groups.filters}:
+        return star
+    chosen = star["dim_provider"].join(chosen_values(groups.selections, "provider_name"), "provider_name", "left_semi")
+    return ChainMap({"dim_provider": chosen}, star)
+
+
+def _growth(star: Star, growth: Mapping[str, str], groups: _Groups) -> DataFrame:
+    """Every group's totals are taken year by year without the year filters, which then pick among the results."""
+    grains, selections = groups.grains, groups.selections
+    every_year = _Groups(
+        list(dict.fromkeys([*groups.by, YEAR])),
+        {**groups.filters, YEAR: None},
+        grains and {label: [*grouping, YEAR] for label, grouping in grains.items()},
+        None if selections is None else selections.drop(YEAR),
     )
-    return side_by_side(parts, keys).selectExpr(*keys, *filled)
+    series = [key for key in groups.keys if key != YEAR]
+    grown = with_calendar_growth(_evaluate(star, list(growth.values()), every_year), series, YEAR, growth)
+    selected = grown.where(_condition({YEAR: groups.filters.get(YEAR)}))
+    if selections is not None:
+        selected = kept_by_own_selection(selected, restricted_to(selections, YEAR))
+    latest = named(**{name: f"max_by({name}, fact_year)" for name in growth})
+    return groups.subtotalled(selected.withColumn("fact_year", F.col(YEAR))).groupBy(*groups.keys).agg(*latest)

@@ -1,12 +1,14 @@
 """Publishing the star schema as Parquet for a reporting tool."""
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from peerlens.session import concurrently
 from peerlens.sources.census import census_state_regions
+from peerlens.sources.layouts import Ranges
 from peerlens.sources.table_store import TableStore, row_counts
 from peerlens.star import tables
 
@@ -19,17 +21,28 @@ COPIED_TABLES = {
     "fact_procedure_specialty_mix": "procedure_specialty_mix",
 }
 
+# The tables that grow with the providers, in the order of the columns that a report filters them by.
+BY_YEAR_AND_PROVIDER = Ranges(("source_year", "rendering_npi"), searched=("rendering_npi",))
+LAYOUTS = {
+    "fact_provider_year": BY_YEAR_AND_PROVIDER,
+    "fact_model_predictions": BY_YEAR_AND_PROVIDER,
+    "fact_provider_service_year": Ranges(("rendering_npi", "hcpcs_code", "est_total_payment")),
+    "dim_provider": Ranges(("rendering_npi",), searched=("provider_name",)),
+}
+
 
 def export_star(
     warehouse: TableStore,
     export: TableStore,
     state_regions: DataFrame | None = None,
     only: Collection[str] | None = None,
+    rows_per_group: int = Ranges.rows_per_group,
 ) -> DataFrame:
     """Replace the exported tables, or `only` some, and return the row count of each as read back.
 
     The two model tables are skipped while the warehouse has no predictions. Without `state_regions`, the built-in
-    census lookup is used. Facts whose key has no dimension row are kept.
+    census lookup is used. Facts whose key has no dimension row are kept. In the large tables, a filter on year or
+    provider skips all but a few row groups, each of which has `rows_per_group` rows at most.
     """
     lookup = census_state_regions(warehouse.spark) if state_regions is None else state_regions
     sources: dict[str, Callable[[], DataFrame]] = {
@@ -50,6 +63,7 @@ def export_star(
     names = [name for name in sources if only is None or name in only]
 
     def publish(name: str) -> DataFrame:
-        return export.write(name, sources[name]())
+        layout = replace(LAYOUTS[name], rows_per_group=rows_per_group) if name in LAYOUTS else None
+        return export.write(name, sources[name](), layout=layout)
 
     return row_counts(dict(zip(names, concurrently(warehouse.spark, [partial(publish, name) for name in names]))))

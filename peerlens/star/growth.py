@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import named, over
 from peerlens.operators.combine import stack
-from peerlens.star.evaluation import Selections, Star, evaluate_selections, kept_by_own_selection, restricted_to
+from peerlens.star.evaluation import Star, evaluate_selections
+from peerlens.star.selections import Selections, kept_by_own_selection, restricted_to
 
 
 def growth_by_selection(star: Star, selections: Selections) -> DataFrame:
@@ -13,9 +14,8 @@ def growth_by_selection(star: Star, selections: Selections) -> DataFrame:
     A group of several years shows its own latest selected year. That is compared with the calendar year before it,
     selected or not, under all the other filters; after a gap there is nothing to compare with.
     """
-    all_years = {key: {**filters, "source_year": None} for key, filters in selections.items()}
     totals = ["total_payments", "total_services"]
-    regional = evaluate_selections(star, totals, all_years, ["census_region", "source_year"])
+    regional = evaluate_selections(star, totals, selections.drop("source_year"), ["census_region", "source_year"])
     national = regional.groupBy("selection_id", "source_year").agg(*named(**{name: f"sum({name})" for name in totals}))
     series = ["selection_id", "grain", "census_region"]
     year_before = over(series, "source_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
@@ -29,7 +29,7 @@ def growth_by_selection(star: Star, selections: Selections) -> DataFrame:
             "total_services AS current_services",
             f"max(total_services) {year_before} AS prior_services",
         )
-        .where(kept_by_own_selection(restricted_to(selections, "source_year")))
+        .transform(kept_by_own_selection, restricted_to(selections, "source_year"))
         .selectExpr("*", f"grain = 'year' OR source_year = max(source_year) {over(series)} AS is_shown")
         .where("is_shown")
         .withColumnRenamed("source_year", "current_year")

@@ -4,17 +4,26 @@ from dataclasses import dataclass
 
 from peerlens.functions.expressions import literal
 from peerlens.ml.specs import HIGH_COST_MODEL, PAYMENT_MODEL
+from peerlens.operators.rollups import Total, count_of, distinct_codes, distinct_members, max_of, sum_of
 from peerlens.peers.outliers import DISCLAIMER
 
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over one fact table, and its value for a group that has no rows there."""
+    """An aggregate over one fact table, and its value for a group that has no rows there.
+
+    On a fact with rows for every provider, the `formula` has a `{}` for each of some `totals` that can be rolled up.
+    """
 
     fact: str
-    sql: str
+    formula: str
+    totals: tuple[Total, ...] = ()
     when_empty: str = "NULL"
 
+    @property
+    def sql(self) -> str:
+        return self.formula.format(*(total.direct for total in self.totals))
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -67,14 +76,30 @@ FACT_ATTRIBUTES = {
 }
 
 
-def _on(fact: str, when_empty: str = "NULL", **aggregates: str) -> dict[str, Measure]:
-    return {name: Measure(fact, sql, when_empty) for name, sql in aggregates.items()}
+def _on(fact: str, when_empty: str = "NULL", **aggregates: str | Total | tuple[Total, Total]) -> dict[str, Measure]:
+    """Measures from plain SQL, from one total, or from a pair of totals that stands for their ratio."""
+
+    def measure(aggregate: str | Total | tuple[Total, Total]) -> Measure:
+        if isinstance(aggregate, str):
+            return Measure(fact, aggregate, (), when_empty)
+        if isinstance(aggregate, Total):
+            return Measure(fact, "{}", (aggregate,), when_empty)
+        return Measure(fact, "try_divide({}, {})", aggregate, when_empty)
+
+    return {name: measure(aggregate) for name, aggregate in aggregates.items()}
+
+
+def _mean(value: str) -> tuple[Total, Total]:
+    return sum_of(value), count_of(value)
 
 
-_PAYMENTS = "sum(provider_total_payment)"
-DISTINCT_PROVIDERS = "count(DISTINCT rendering_npi)"
-_BENCHMARKABLE = f"{DISTINCT_PROVIDERS} FILTER (WHERE benchmark_reliable)"
-_HIGH_COST = f"{DISTINCT_PROVIDERS} FILTER (WHERE is_high_cost_outlier)"
+_PAYMENTS = sum_of("provider_total_payment")
+_SERVICES = sum_of("provider_total_services")
+_BENEFICIARIES = sum_of("provider_total_beneficiaries")
+_ALLOWED = sum_of("provider_total_allowed_amount")
+_PROVIDERS = distinct_members("rendering_npi")
+_BENCHMARKABLE = distinct_members("rendering_npi", where="benchmark_reliable")
+_HIGH_COST = distinct_members("rendering_npi", where="is_high_cost_outlier")
 
 # Ratios divide totals; they are never means of ratios. The provider counts of the specialty, state and procedure
 # facts add up yearly counts, so there a provider counts once in every year.
@@ -82,24 +107,26 @@ MEASURES = {
     **_on(
         "fact_provider_year",
         total_payments=_PAYMENTS,
-        total_services="sum(provider_total_services)",
-        total_beneficiary_lines="sum(provider_total_beneficiaries)",
-        total_submitted_charges="sum(provider_total_submitted_charge)",
-        total_allowed_amount="sum(provider_total_allowed_amount)",
-        payment_per_provider=f"try_divide({_PAYMENTS}, {DISTINCT_PROVIDERS})",
-        payment_per_beneficiary=f"try_divide({_PAYMENTS}, sum(provider_total_beneficiaries))",
-        payment_per_service=f"try_divide({_PAYMENTS}, sum(provider_total_services))",
-        payment_to_allowed_ratio=f"try_divide({_PAYMENTS}, sum(provider_total_allowed_amount))",
-        avg_peer_median="avg(specialty_median_payment_per_beneficiary)",
-        avg_percentile_rank="avg(percentile_rank_payment_per_beneficiary)",
-        avg_relative_cost_ratio="avg(relative_cost_ratio_beneficiary)",
-        avg_robust_z="avg(robust_z_payment_per_beneficiary)",
-        high_cost_provider_rate=f"try_divide({_HIGH_COST}, {_BENCHMARKABLE})",
+        total_services=_SERVICES,
+        total_beneficiary_lines=_BENEFICIARIES,
+        total_submitted_charges=sum_of("provider_total_submitted_charge"),
+        total_allowed_amount=_ALLOWED,
+        payment_per_provider=(_PAYMENTS, _PROVIDERS),
+        payment_per_beneficiary=(_PAYMENTS, _BENEFICIARIES),
+        payment_per_service=(_PAYMENTS, _SERVICES),
+        payment_to_allowed_ratio=(_PAYMENTS, _ALLOWED),
+        avg_peer_median=_mean("specialty_median_payment_per_beneficiary"),
+        avg_percentile_rank=_mean("percentile_rank_payment_per_beneficiary"),
+        avg_relative_cost_ratio=_mean("relative_cost_ratio_beneficiary"),
+        avg_robust_z=_mean("robust_z_payment_per_beneficiary"),
+        high_cost_provider_rate=(_HIGH_COST, _BENCHMARKABLE),
+        current_year=max_of("fact_year"),
     ),
     **_on(
         "fact_provider_year",
         when_empty="0",
-        provider_count=DISTINCT_PROVIDERS,
+        provider_years=count_of("*"),
+        provider_count=_PROVIDERS,
         benchmarkable_provider_count=_BENCHMARKABLE,
         high_cost_provider_count=_HIGH_COST,
     ),
@@ -131,16 +158,16 @@ MEASURES = {
     ),
     **_on(
         "fact_provider_service_year",
-        service_line_payments="sum(est_total_payment)",
-        service_line_volume="sum(total_services)",
+        service_line_payments=sum_of("est_total_payment"),
+        service_line_volume=sum_of("total_services"),
     ),
-    **_on("fact_provider_service_year", when_empty="0", distinct_procedures="count(DISTINCT hcpcs_code)"),
+    **_on("fact_provider_service_year", when_empty="0", distinct_procedures=distinct_codes("hcpcs_code")),
     **_on("fact_procedure_specialty_mix", mix_payments="sum(total_payment)"),
     **_on(
         "fact_model_predictions",
-        avg_predicted_payment=f"avg(predicted_value) FILTER (WHERE model = '{PAYMENT_MODEL.name}')",
-        avg_actual_payment=f"avg(actual_value) FILTER (WHERE model = '{PAYMENT_MODEL.name}')",
-        avg_predicted_probability=f"avg(predicted_probability) FILTER (WHERE model = '{HIGH_COST_MODEL.name}')",
+        avg_predicted_payment=_mean(f"if(model = '{PAYMENT_MODEL.name}', predicted_value, NULL)"),
+        avg_actual_payment=_mean(f"if(model = '{PAYMENT_MODEL.name}', actual_value, NULL)"),
+        avg_predicted_probability=_mean(f"if(model = '{HIGH_COST_MODEL.name}', predicted_probability, NULL)"),
     ),
     **{
         f"{prefix}_{metric.lower().replace(' ', '_')}": Measure(

@@ -1,6 +1,7 @@
 """Star tables and measures, computed from a folder of input tables."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,15 +9,20 @@ from peerlens.marts.providers import ATTRIBUTES, RATIOS, TOTALS
 from peerlens.operators.panel import with_calendar_growth
 from peerlens.plans.derived import BenchmarkedTables, LazyTables, SharedTotals
 from peerlens.plans.refresh import publish_inputs
+from peerlens.sources.inputs import read_input
 from peerlens.sources.scratch import scratch_dir
 from peerlens.sources.table_store import TableStore
 from peerlens.star import tables
-from peerlens.star.evaluation import Filters, evaluate, evaluate_grains, evaluate_selections, read_selections
+from peerlens.star.drill_through import drill_through
+from peerlens.star.evaluation import evaluate, evaluate_grains, evaluate_selections
 from peerlens.star.growth import growth_by_selection
 from peerlens.star.measures import GROWTH_MEASURES, MEASURES
+from peerlens.star.selections import Filters, chosen_values, read_selections
 
 YEARLY_CHANGES = ("yoy_payment_change", "yoy_payment_pct_change", "yoy_services_change", "yoy_services_pct_change")
 SPECIALTY_AND_YEAR = ("provider_specialty", "source_year")
+GEOGRAPHY = ("census_region", "census_division", "state_name")
+GEOGRAPHY_LEVELS = {level: GEOGRAPHY[:depth] for depth, level in enumerate(["all", "region", "division", "state"])}
 
 
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +58,16 @@ def export_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_inputs(data_dir, TableStore(spark, scratch_dir(spark)))
 
 
+def provider_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest-year lines of the providers that saved selections name, looked up in a star published to scratch."""
+    export, selections = TableStore(spark, scratch_dir(spark)), read_input(spark, data_dir, "slicer_selections")
+    publish_inputs(data_dir, export)
+    names = chosen_values(read_selections(selections), "provider_name")
+    return drill_through(export, "fact_provider_service_year", names)
+
+
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core measures for the nation and every region, division and state."""
-    hierarchy = ["census_region", "census_division", "state_name"]
-    levels = {level: hierarchy[:depth] for depth, level in enumerate(["all", "region", "division", "state"])}
     measures = [
         "total_payments",
         "total_services",
@@ -64,7 +76,27 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "payment_per_provider",
         "payment_per_beneficiary",
     ]
-    return evaluate_grains(LazyTables(spark, data_dir), measures, levels).withColumnRenamed("grain", "geo_level")
+    table = evaluate_grains(LazyTables(spark, data_dir), measures, GEOGRAPHY_LEVELS)
+    return table.withColumnRenamed("grain", "geo_level")
+
+
+def geography_growth_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Under each saved selection: totals and growth at every level of the geography, per year and over all years."""
+    star = SharedTotals(spark, data_dir, ["provider_name"])
+    yearly = {f"{level} by year": [*grouping, "source_year"] for level, grouping in GEOGRAPHY_LEVELS.items()}
+    measures = ["current_year", "total_payments", "total_services", "provider_count", *GROWTH_MEASURES]
+    selections = read_selections(star.input("slicer_selections"))
+    table = evaluate_grains(star, measures, GEOGRAPHY_LEVELS | yearly, selections=selections)
+    return table.selectExpr("selection_id", "split_part(grain, ' ', 1) AS geo_level", "* EXCEPT (selection_id, grain)")
+
+
+def provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct, benchmarkable and high-cost providers for every mix of the year, specialty and state slicers."""
+    slicers = {"year": "source_year", "specialty": "provider_specialty", "state": "provider_state"}
+    mixes = (mix for size in range(len(slicers) + 1) for mix in combinations(slicers, size))
+    grains = {"_".join(mix) or "all": [slicers[name] for name in mix] for mix in mixes}
+    measures = ["provider_years", "provider_count", "benchmarkable_provider_count", "high_cost_provider_count"]
+    return evaluate_grains(BenchmarkedTables(spark, data_dir), measures, grains)
 
 
 def measures_core(spark: SparkSession, data_dir: str) -> DataFrame:

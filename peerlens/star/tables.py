@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from peerlens.functions.expressions import named
 from peerlens.marts.providers import ATTRIBUTES, PROVIDER_YEAR
 from peerlens.operators.combine import stack
-from peerlens.operators.panel import latest_known
+from peerlens.operators.panel import join_panels, latest_known
 from peerlens.peers.outliers import DEFAULT_RULES, OutlierRules, with_outlier_flags
 
 BENCHMARK_COLUMNS = (
@@ -35,7 +35,7 @@ def fact_provider_year(
     standing = with_outlier_flags(benchmark, rules).selectExpr(
         *PROVIDER_YEAR, *BENCHMARK_COLUMNS, "is_high_cost_outlier", "methods_triggered_count"
     )
-    return provider_year.join(standing, list(PROVIDER_YEAR), "left").selectExpr(
+    return join_panels(provider_year, standing, "rendering_npi", "source_year", "left").selectExpr(
         *(name for name in provider_year.columns if name not in UNPUBLISHED_COLUMNS),
         *BENCHMARK_COLUMNS,
         "coalesce(is_high_cost_outlier, false) AS is_high_cost_outlier",

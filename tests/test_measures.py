@@ -3,7 +3,8 @@
 import pytest
 
 from peerlens.plans.derived import SharedTotals
-from peerlens.star.evaluation import SELECTIONS_PER_PASS, evaluate, evaluate_grains, evaluate_selections
+from peerlens.star.evaluation import evaluate, evaluate_grains, evaluate_selections
+from peerlens.star.selections import selections_of
 from tests.builders import raw_line, write_input
 from tests.compare import assert_same_rows
 
@@ -60,8 +61,32 @@ def test_growth_looks_past_the_year_filter_but_not_across_a_gap(star):
     )
 
 
-@pytest.mark.parametrize("count", [0, SELECTIONS_PER_PASS + 3])
-def test_any_number_of_selections_is_evaluated(star, count):
-    selections = {n: {"source_year": [2020 + n % 4]} for n in range(count)}
+@pytest.mark.parametrize("count", [0, 1000])
+def test_any_number_of_selections_is_evaluated(spark, star, count):
+    selections = selections_of(spark, {n: {"source_year": [2020 + n % 4]} for n in range(count)})
     counts = evaluate_selections(star, ["provider_count"], selections)
     assert_same_rows(counts.collect(), [(n, [0, 2, 1, 3][n % 4]) for n in range(count)])
+
+
+def test_each_subtotal_grows_by_its_own_totals(star):
+    # Payments are 100, 200 and 600 in CA; 20, nothing and 20 in NV; and 40 in the last year in an unlisted state.
+    grains = {"all": [], "region": ["census_region"], "state": ["census_region", "state_name"], "year": ["source_year"]}
+    measures = ["current_year", "total_payments", "yoy_payment_pct_change", "yoy_services_pct_change"]
+    expected = [
+        ("all", None, None, None, 2023, 980.0, 460 / 200, 2.0),
+        ("region", "West", None, None, 2023, 940.0, 420 / 200, 1.0),
+        ("region", None, None, None, 2023, 40.0, None, None),
+        ("state", "West", "Caland", None, 2023, 900.0, 2.0, 0.0),
+        ("state", "West", "Nevland", None, 2023, 40.0, None, None),
+        ("state", None, None, None, 2023, 40.0, None, None),
+        ("year", None, None, 2021, 2021, 120.0, None, None),
+        ("year", None, None, 2022, 2022, 200.0, 80 / 120, -0.5),
+        ("year", None, None, 2023, 2023, 660.0, 460 / 200, 2.0),
+    ]
+    assert_same_rows(evaluate_grains(star, measures, grains).collect(), expected)
+
+
+def test_growth_under_a_selection_includes_states_that_have_since_dropped_out(spark, star):
+    settings = {1: {"source_year": [2022]}, 2: {"source_year": [2022], "state_code": ["CA"]}, 3: {"source_year": [1]}}
+    grown = evaluate_selections(star, ["provider_count", "yoy_payment_pct_change"], selections_of(spark, settings))
+    assert_same_rows(grown.collect(), [(1, 1, 80 / 120), (2, 1, 1.0), (3, 0, None)])

@@ -102,6 +102,12 @@ def test_a_saved_model_scores_from_the_command_line(spark, site, tmp_path):
     assert_same_table(spark.read.parquet(f"{tmp_path}/x"), stored)
 
 
+def test_scores_are_explained_and_providers_looked_up_from_the_command_line(spark, site, tmp_path):
+    assert run(f"score high-cost --explain --year 2024 --warehouse {site}/warehouse --output {tmp_path}/why") == 0
+    assert run(f"look-up Example --fact fact_provider_year --export {site}/export --output {tmp_path}/who") == 0
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("why", "who")] == [9 * 40, 3 * 40]
+
+
 def test_validation_fails_once_a_fact_row_is_lost(spark, site, tmp_path):
     report = Path(site, "warehouse", "validation_report.md")
     assert run(f"validate --warehouse {site}/warehouse --export {site}/export") == 0
