@@ -34,6 +34,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(location).toString()
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, spelled as in the `_metadata.file_path` column of a file scan."""
+    return _resolve(spark, qualified(spark, path))[1].toUri().toString()
+
+
 def escape_glob(path: str) -> str:
     """A path as a pattern that matches only itself. Spark's readers take every path for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
