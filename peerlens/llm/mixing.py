@@ -2,30 +2,27 @@
 
 Tokens are totalled for every combination of classes, such as source, language and topic. Iterative proportional
 fitting then finds one factor per class such that the products of the factors, taken as sampling probabilities, meet
-every attribute's shares together. Every value is a class, however many there are. A small table of combinations is
-fitted in memory, which saves several Spark jobs a sweep; a larger one goes through the same steps as joins.
+every attribute's shares together. Every value is a class, however many there are.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.functions.expressions import literal, named, ratio_or_zero
-from peerlens.llm.frames import STORE_SETTINGS, WORD, attach, quoted, spare_name, store, store_lookup, workspace
+from peerlens.functions.expressions import literal, named
+from peerlens.llm.frames import WORD, attach, quoted, spare_name, store, store_lookup, workspace
+from peerlens.llm.raking import Raking, rake
 from peerlens.operators.combine import join_null_safe
-from peerlens.session import using_settings
-from peerlens.sources.scratch import scratch_dir
 
-# Factors are held within these bounds, which only the factors of unreachable targets ever meet.
-FACTOR_RANGE = (1e-30, 1e30)
-# Fitting ends with the first sweep that moves no probability by more than this part of itself, or with the last.
-TOLERANCE, SWEEPS = 1e-9, 500
-# This decides only where the factors are fitted, not what they come to.
-CELLS_IN_MEMORY = 100_000
+
+class TargetsNotMet(UserWarning):
+    """The fitted mix misses a target, mostly because those of different attributes contradict each other.
+
+    A smaller `token_share` often helps: classes that are taken whole leave the other attributes no freedom.
+    """
 
 
 @dataclass(frozen=True)
@@ -34,7 +31,8 @@ class Target:
 
     Values in `shares` get just that share. The others divide what is left in proportion to their tokens raised to
     `exponent`: 1 keeps their mix and 0 evens it out. Null counts as one such value. Shares of absent values go to
-    the rest in proportion.
+    the rest in proportion. No document is taken twice, so a value with too few tokens for its share is taken whole.
+    What it lacks goes to the values without a share of their own, and to those with one only if the former run out.
     """
 
     column: str
@@ -45,19 +43,32 @@ class Target:
         if min(self.shares.values(), default=0) < 0 or sum(self.shares.values()) > 1 + 1e-9:
             raise ValueError(f"The shares of {self.column} must not be negative or add up to more than 1.")
 
-    def wanted_tokens(self, cells: DataFrame, value: str, token_share: float) -> DataFrame:
-        """Every `value` of the cells, with the tokens `wanted` of it in a mix of `token_share` of their `tokens`."""
+    def share_of(self, value: str) -> str:
+        """SQL for a value's own share; null if it has none."""
         cases = " ".join(f"WHEN {literal(name)} THEN {literal(float(share))}" for name, share in self.shares.items())
-        given = f"CASE {value} {cases} END" if cases else "double(NULL)"
-        fixed = f"if(tokens > 0, nvl({given}, 0D), 0D)"
-        free = f"if(tokens > 0 AND {given} IS NULL, pow(tokens, {literal(float(self.exponent))}), 0D)"
-        classes = cells.groupBy(value).agg(*named(tokens="sum(tokens)"))
-        sums = classes.selectExpr(*(f"nvl(sum({sql}), 0D)" for sql in ("tokens", fixed, free)))
-        all_tokens, all_fixed, all_free = sums.first()
-        left = max(1.0 - sum(self.shares.values()), 0.0) if all_free else 0.0
-        scale = token_share * all_tokens / (all_fixed + left or 1)
-        share = f"{fixed} + {literal(left)} * {ratio_or_zero(free, literal(all_free))}"
-        return classes.select(value, *named(wanted=f"{literal(scale)} * ({share})"))
+        return f"CASE {value} {cases} END" if cases else "double(NULL)"
+
+    def wanted_tokens(self, cells: DataFrame, value: str, token_share: float) -> DataFrame:
+        """Every `value` of the cells, with the tokens `wanted` of it in a mix of `token_share` of their `tokens`.
+
+        None is asked for more than its cells' `supply`.
+        """
+        given, exponent = self.share_of(value), literal(float(self.exponent))
+        classes = store(
+            cells.groupBy(value)
+            .agg(*named(tokens="sum(tokens)", supply="sum(supply)"))
+            .selectExpr(
+                "*",
+                f"if(supply > 0, nvl({given}, 0D), 0D) AS fixed",
+                f"if(supply > 0 AND {given} IS NULL, pow(tokens, {exponent}), 0D) AS free",
+            )
+        )
+        all_tokens, all_fixed, free_supply = _sums(classes, "tokens", "fixed", "if(free > 0, supply, 0)")
+        total, left = token_share * all_tokens, round(1.0 - sum(self.shares.values()), 9) if free_supply else 0.0
+        (fixed_total,) = _sums(classes, f"least(supply, fixed * {literal(total / (all_fixed + left or 1))})")
+        free_total = min(total - fixed_total, free_supply) if left > 0 else 0.0
+        fixed, free = _fill_level(classes, "fixed", total - free_total), _fill_level(classes, "free", free_total)
+        return classes.select(value, *named(wanted=f"least(supply, fixed * {literal(fixed)} + free * {literal(free)})"))
 
 
 def mix_to_targets(
@@ -68,12 +79,13 @@ def mix_to_targets(
     tokens_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    raking: Raking = Raking(),
 ) -> DataFrame:
     """Add `n_tokens`, `keep_probability` and `sampled` to every row, to keep about `token_share` of the tokens.
 
-    Tokens are words unless `tokens_col` has a count. No document is taken twice, so a class with too few tokens for
-    its share is taken whole and falls short. The draw is a hash of the seed, id and text: it is the same on every
-    run and cluster, and repeated rows are all sampled or all left.
+    Tokens are words unless `tokens_col` has a count. The draw is a hash of the seed, id and text: it is the same on
+    every run and cluster, and repeated rows are all sampled or all left. If fitting gives up, the last target is the
+    one met best, and a `TargetsNotMet` warning tells the error; a warning filter can make that an exception.
 
     A null or empty text, or a null or negative count, is 0 tokens; such a row is drawn like the others of its
     classes, and never if one of them has no tokens at all. Long texts are counted whole. Ids may be null or repeat.
@@ -86,12 +98,11 @@ def mix_to_targets(
     attributes = {f"value_{i}": f"string({quoted(target.column)})" for i, target in enumerate(targets)}
     probability = spare_name(docs, "cell_probability")
     with workspace() as store_result:
-        cells = store(
-            docs.select(*named(**attributes, tokens=tokens)).groupBy(*attributes).agg(*named(tokens="sum(tokens)"))
-        )
-        wanted = {value: target.wanted_tokens(cells, value, token_share) for value, target in zip(attributes, targets)}
-        fit = _fit_in_memory if cells.count() <= CELLS_IN_MEMORY else _fit_by_joins
-        fitted = store_result(fit(cells, wanted))
+        fit = rake(_cells(docs.select(*named(**attributes, tokens=tokens)), targets, token_share), attributes, raking)
+        fitted = store_result(fit.cells)
+    if fit.error > raking.tolerance:
+        message = f"After {fit.sweeps} sweeps, a class still misses its tokens by {100 * fit.error:.3g}%."
+        warnings.warn(message, TargetsNotMet, stacklevel=2)
     # Arrays are equal where both hold a null, so rows with null values find their cell too.
     lookup = fitted.selectExpr(f"array({', '.join(attributes)}) AS row_key", f"probability AS {probability}")
     weighted = attach(docs, store_lookup(lookup), f"array({', '.join(attributes.values())})")
@@ -100,79 +111,32 @@ def mix_to_targets(
     return weighted.withColumns({name: F.expr(sql) for name, sql in added.items()}).drop(probability)
 
 
-def rake(
-    members: np.ndarray,
-    supply: np.ndarray,
-    wanted: Sequence[np.ndarray],
-    sweeps: int = SWEEPS,
-    tolerance: float = TOLERANCE,
-) -> list[np.ndarray]:
-    """Factors for every attribute's classes under which the expected tokens of each class are those `wanted`.
+def _cells(rows: DataFrame, targets: Sequence[Target], token_share: float) -> DataFrame:
+    """The `tokens` of every combination of the rows' values, with the tokens wanted of each of its classes."""
+    by_value = dict(zip(rows.columns, targets))
+    is_banned = " OR ".join(f"{target.share_of(value)} <=> 0" for value, target in by_value.items())
+    totals = rows.groupBy(*by_value).agg(*named(tokens="sum(tokens)"))
+    cells = joined = store(totals.select("*", *named(supply=f"if({is_banned}, 0, tokens)")))
+    for value, target in by_value.items():
+        wanted = target.wanted_tokens(cells, value, token_share).withColumnRenamed("wanted", f"{value}_wanted")
+        joined = join_null_safe(joined, wanted, [value], "left")
+    return store(joined)
+
+
+def _sums(classes: DataFrame, *amounts: str) -> Sequence[float]:
+    return classes.selectExpr(*(f"nvl(double(sum({amount})), 0D)" for amount in amounts)).first()
+
+
+def _fill_level(classes: DataFrame, weight: str, total: float) -> float:
+    """The tokens per unit of `weight` at which the classes give `total`, or all they have, none beyond its supply.
 
-    `members[a][c]` is cell c's class on attribute a, and `supply[c]` its tokens. A cell is sampled at the product of
-    its classes' factors, or at 1 if that is less. Each step rescales one attribute's factors to meet its totals.
+    Each pass takes the classes that the level exhausts as they are, and raises it for the others to make up the rest.
     """
-    factors = [(totals > 0).astype(float) for totals in wanted]
-
-    def probabilities() -> np.ndarray:
-        return np.minimum(np.prod([factor[member] for factor, member in zip(factors, members)], axis=0), 1)
-
-    for _ in range(sweeps):
-        before = probabilities()
-        for factor, member, totals in zip(factors, members, wanted):
-            expected = np.bincount(member, supply * probabilities(), len(totals))
-            live = expected > 0
-            factor[live] = np.clip(factor[live] * totals[live] / expected[live], *FACTOR_RANGE)
-        if np.allclose(probabilities(), before, rtol=tolerance, atol=0):
+    level = 0.0
+    while total > 0:
+        is_exhausted = f"{weight} > 0 AND supply <= {weight} * {literal(level)}"
+        given, still_open = _sums(classes, f"if({is_exhausted}, supply, 0)", f"if({is_exhausted}, 0, {weight})")
+        if not still_open or (total - given) / still_open <= level * (1 + 1e-12):
             break
-    return factors
-
-
-def _fit_in_memory(cells: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
-    """Every cell's values and `probability`, given the `wanted` tokens of the classes in each column of values."""
-    for value, classes in wanted.items():
-        cells = join_null_safe(cells, classes.withColumnRenamed("wanted", f"{value}_wanted"), [value], "left")
-    table = cells.toArrow().sort_by([(value, "ascending") for value in wanted])
-    members, totals = [], []
-    for value in wanted:
-        member = table[value].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-        members.append(member)
-        totals.append(table[f"{value}_wanted"].to_numpy()[np.unique(member, return_index=True)[1]])
-    factors = rake(np.array(members), table["tokens"].to_numpy().astype(float), totals)
-    product = np.prod([factor[member] for factor, member in zip(factors, members)], axis=0)
-    fitted = table.select(list(wanted)).append_column("probability", pa.array(np.minimum(product, 1)))
-    return cells.sparkSession.createDataFrame(fitted)
-
-
-def _fit_by_joins(cells: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
-    """What `_fit_in_memory` gives, by the steps of `rake` on a stored table of factors for each attribute."""
-    spark, folder = cells.sparkSession, scratch_dir(cells.sparkSession)
-    lowest, highest = map(literal, FACTOR_RANGE)
-    now, before = (f"least({' * '.join(f'{value}_{age}' for value in wanted)}, 1D)" for age in ("now", "before"))
-    factors = {
-        value: store(classes.selectExpr(value, f"wanted AS {value}_wanted", f"double(wanted > 0) AS {value}_now"))
-        for value, classes in wanted.items()
-    }
-
-    def with_factors() -> DataFrame:
-        joined = cells
-        for value, table in factors.items():
-            joined = join_null_safe(joined, table, [value], "left")
-        return joined
-
-    def rescaled(value: str) -> DataFrame:
-        total, factor = f"{value}_wanted", f"{value}_now"
-        classes = with_factors().groupBy(value, total, factor).agg(*named(expected=f"sum(tokens * {now})"))
-        scaled = f"if(expected > 0, least(greatest({factor} * {total} / expected, {lowest}), {highest}), {factor})"
-        return classes.selectExpr(value, total, f"{factor} AS {value}_before", f"{scaled} AS {factor}")
-
-    with using_settings(spark, STORE_SETTINGS):
-        for sweep in range(SWEEPS):
-            for value in wanted:
-                # Two scratch tables take turns, so that the disk needed does not grow with the sweeps.
-                path, table = f"{folder}/{value}_{sweep % 2}", rescaled(value)
-                table.write.parquet(path, "overwrite")
-                factors[value] = spark.read.schema(table.schema).parquet(path)
-            if with_factors().where(f"abs({now} - {before}) > {literal(TOLERANCE)} * {before}").isEmpty():
-                break
-    return with_factors().select(*wanted, *named(probability=now))
+        level = (total - given) / still_open
+    return level

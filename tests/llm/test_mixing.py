@@ -1,21 +1,26 @@
 import random
 
+import numpy as np
 import pytest
 
-from peerlens.llm import mixing
-from peerlens.llm.mixing import Target, mix_to_targets
+from peerlens.llm import raking
+from peerlens.llm.mixing import Target, TargetsNotMet, mix_to_targets
+from peerlens.llm.raking import Raking
 from peerlens.llm.topics import topic_of
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_runs_no_python, frame
 
+pytestmark = pytest.mark.filterwarnings("error::peerlens.llm.mixing.TargetsNotMet")
+
 SCHEMA = "doc_id long, text string, source string"
+THREE_TARGETS = [Target("source", exponent=0.5), Target("lang", {"0": 0.5}, 0.5), Target("topic", exponent=0.9)]
 
 
 @pytest.fixture(params=["in memory", "by joins"])
 def either_fit(request, monkeypatch):
     """Run a test once with each way of fitting the factors."""
     if request.param == "by joins":
-        monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+        monkeypatch.setattr(raking, "CELLS_IN_MEMORY", 0)
 
 
 def test_correlated_attributes_meet_all_their_targets(spark):
@@ -58,20 +63,94 @@ def test_joins_fit_the_same_probabilities_as_memory(spark, monkeypatch):
     docs = frame(spark, rows, f"{SCHEMA}, lang string")
     targets = [Target("source", exponent=0.5), Target("lang", {"a": 0.4})]
     in_memory = dict(mix_to_targets(docs, targets).select("doc_id", "keep_probability").collect())
-    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    monkeypatch.setattr(raking, "CELLS_IN_MEMORY", 0)
     by_joins = dict(mix_to_targets(docs, targets).select("doc_id", "keep_probability").collect())
     assert by_joins == pytest.approx(in_memory, rel=1e-12)
     assert 50 * by_joins[0] + 22 * by_joins[2] == pytest.approx(0.4 * 66)
 
 
+def filled(supply, weights, total):
+    """Tokens in proportion to the weights but within each supply, by bisection."""
+    low, high = 0.0, (supply / weights).max()
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if np.minimum(supply, middle * weights).sum() < total else (low, middle)
+    return np.minimum(supply, high * weights)
+
+
+def solved(tokens, members, wanted):
+    """Probabilities that meet the wanted tokens, with every class's factor found in turn by bisection."""
+    logs = [np.zeros(len(totals)) for totals in wanted]
+    for _ in range(60):
+        for own, member, totals in zip(logs, members, wanted):
+            others = sum(log[cells] for log, cells in zip(logs, members)) - own[member]
+            own[:] = 0
+            for step in 20 * 0.5 ** np.arange(50):
+                expected = np.bincount(member, tokens * np.exp(np.minimum(others + own[member], 0)))
+                own += np.where(expected <= totals, step, -step)
+    return np.exp(np.minimum(sum(log[cells] for log, cells in zip(logs, members)), 0))
+
+
+def long_tail(spark, languages):
+    """3,000 sources of size 1 / rank: the table, and each row's source, language, topic and tokens."""
+    rng = np.random.default_rng(1)
+    source = np.repeat(np.arange(3000), 6)
+    lang, topic = rng.choice(3, len(source), p=languages), rng.choice(4, len(source), p=[0.4, 0.3, 0.2, 0.1])
+    tokens = np.ceil(rng.uniform(1e5, 1e6, len(source)) / (source + 1)).astype(int)
+    rows = zip(range(len(source)), [""] * len(source), *(column.tolist() for column in (source, lang, topic, tokens)))
+    docs = frame(spark, list(rows), "doc_id long, text string, source int, lang int, topic int, size long")
+    return docs, source, lang, topic, tokens
+
+
+def test_a_tail_that_brings_too_much_of_one_language_is_reported_and_fits_a_smaller_mix(spark):
+    docs, *_ = long_tail(spark, languages=[0.6, 0.3, 0.1])
+    with pytest.warns(TargetsNotMet):
+        mix_to_targets(docs, THREE_TARGETS, tokens_col="size")
+    mix_to_targets(docs, THREE_TARGETS, token_share=0.3, tokens_col="size")
+
+
+def test_a_long_tail_of_sources_equals_an_independent_solution(spark, either_fit):
+    docs, source, lang, topic, tokens = long_tail(spark, languages=[0.52, 0.27, 0.21])
+    mixed = mix_to_targets(docs, THREE_TARGETS, tokens_col="size", raking=Raking(tolerance=1e-4))
+    found = mixed.orderBy("doc_id").toArrow()["keep_probability"].to_numpy()
+
+    members, half = [source, lang, topic], tokens.sum() / 2
+    of_source, of_lang, of_topic = (np.bincount(member, tokens) for member in members)
+    wanted = [
+        filled(of_source, of_source**0.5, half),
+        np.r_[half / 2, filled(of_lang[1:], of_lang[1:] ** 0.5, half / 2)],
+        filled(of_topic, of_topic**0.9, half),
+    ]
+    assert (wanted[0] == of_source).sum() > 1000
+    assert found == pytest.approx(solved(tokens, members, wanted), rel=2e-3)
+    for member, totals in zip(members, wanted):
+        assert np.bincount(member, tokens * found) == pytest.approx(totals, rel=3e-4)
+
+
+def test_contradicting_targets_are_reported(spark, either_fit):
+    docs = frame(spark, [(1, "w " * 100, "a", "x"), (2, "w " * 100, "b", "y")], f"{SCHEMA}, lang string")
+    with pytest.warns(TargetsNotMet, match="After 3 sweeps, .* by 150%"):
+        mixed = mix_to_targets(docs, [Target("source"), Target("lang", {"x": 0.2})], raking=Raking(patience=2))
+    assert_same_rows(mixed.select("doc_id", "keep_probability").collect(), [(1, 0.2), (2, 0.8)])
+
+
+def test_a_fixed_share_grows_only_when_the_others_run_out_and_banned_tokens_are_no_supply(spark):
+    rows = [(1, "", "big", "x", 900), (2, "", "small", "x", 40), (3, "", "small", "banned", 60)]
+    rows += [(4, "w", "big", "x", None), (5, "w", "big", "x", -5)]
+    targets = [Target("source", {"big": 0.5}), Target("lang", {"banned": 0.0})]
+    mixed = mix_to_targets(frame(spark, rows, f"{SCHEMA}, lang string, n int"), targets, tokens_col="n")
+    expected = [(1, 900, 460 / 900), (2, 40, 1.0), (3, 60, 0.0), (4, 0, 460 / 900), (5, 0, 460 / 900)]
+    assert_same_rows(mixed.select("doc_id", "n_tokens", "keep_probability").collect(), expected)
+
+
 def test_scarce_absent_small_and_null_classes(spark, either_fit):
-    # Of 160 wanted tokens, "scarce" should give 80 but has 10. The other 80 go √18 : 1 : 1 to "big", "small" and null.
+    # Of 160 wanted tokens, "scarce" should give 80 but has 10. The other 150 go √18 : 1 : 1 to "big", "small" and null.
     rows = [(1, "w " * 10, "scarce"), *[(2, "w " * 270, "big")] * 2, (None, "w " * 30, "small"), (3, "w\n" * 30, None)]
     rows += [(4, None, "big"), (5, "", "small"), (6, "w " * 30, "banned")]
     target = Target("source", {"scarce": 0.25, "absent": 0.5, "banned": 0.0}, exponent=0.5)
     docs = frame(spark, [(*row, "x") for row in rows], f"{SCHEMA}, sampled string")
     result = mix_to_targets(docs, [target], token_share=0.25)
-    part = 80 / (18**0.5 + 2)
+    part = 150 / (18**0.5 + 2)
     big, small = 18**0.5 * part / 540, part / 30
     expected = [(1, 10, 1.0), *[(2, 270, big)] * 2, (None, 30, small), (3, 30, small), (4, 0, big), (5, 0, small)]
     drawn = result.select("doc_id", "n_tokens", "keep_probability", "sampled").collect()
