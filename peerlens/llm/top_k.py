@@ -1,16 +1,17 @@
 """Exact top-k search by inner product, with the three-phase uniform threshold method (Cao and Wang, 2004).
 
 An inner product is a sum of partial scores, one for each slice of the dimensions, and each slice of each block of
-rows makes a local score list.
+rows makes a local score list. Blocks go from the longest rows to the shortest.
 
-1. Every list nominates its k best rows. The k-th best total among all nominees is a safe cutoff: the true k-th best
-   score is no lower.
-2. The cutoff goes back to all blocks. A row can reach it only if one of its m partial scores reaches cutoff / m, so
-   each list gives up just those entries. Rows whose upper bound stays under the cutoff are dropped.
+1. The lists of the first few blocks are gathered. Their k-th best total is a safe cutoff: the true k-th best score is
+   no lower.
+2. The cutoff goes to the other blocks, except those whose rows are too short to reach it. A row can reach it only if
+   one of its m partial scores reaches cutoff / m, so each list gives up just those entries, and one that is too short
+   for that is not computed. Rows whose upper bound stays under the cutoff are dropped.
 3. The missing partial scores of the rest are looked up, and totals that reach the cutoff are ranked.
 
-All slices of a block lie in one task, so phases 2 and 3 need no shuffle between them, and the final shuffle holds
-little more than the answers.
+All slices of a block lie in one task, so phases 2 and 3 need no shuffle between them. No partial score is computed
+twice, and no two blocks meet twice.
 """
 
 import math
@@ -20,26 +21,29 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.functions.expressions import literal, named
+from peerlens.functions.expressions import is_finite, literal, named
 from peerlens.llm.arrays import Ragged, expand, run_offsets
 from peerlens.llm.frames import quoted, store
 
-# Under this squared length every score, partial score and bound fits in 64 bits.
-MAX_SQUARED_LENGTH = 2.0**60
-NO_CUTOFF = -(2**61)
+LEAST_SCORE, GREATEST_SCORE = -(2**63), 2**63 - 1
+# Lengths are rounded, so bounds from them are widened by this factor.
+ROUNDING_MARGIN = 1 + 1e-9
 TILE_SCORES = 1 << 20
 LOOKUPS_AT_ONCE = 1 << 14
 
+FOUND = "query_block long, slot long, query_id long, query_length double, vec_id long, score long, fits boolean"
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def quantized(vector: str, scale: int) -> str:
-    """SQL for floor(scale * x) of each component; null if the vector has a null or non-finite one."""
-    usable = f"forall({vector}, x -> x IS NOT NULL AND abs(double(x)) * {scale} < {literal(2.0**62)})"
-    return f"if({usable}, transform({vector}, x -> floor(double(x) * {scale})), NULL)"
+    """SQL for floor(scale * x) of each component; null if one is null or not finite, an error beyond 64 bits."""
+    scaled = f"double(x) * {scale}"
+    component = f"if(abs({scaled}) < {literal(2.0**63)}, floor({scaled}), raise_error('A component exceeds 64 bits.'))"
+    return f"if(forall({vector}, x -> ({is_finite('x')}) IS TRUE), transform({vector}, x -> {component}), NULL)"
 
 
 def top_k_inner_products(
@@ -50,101 +54,99 @@ def top_k_inner_products(
     block_size: int = 8192,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
+    work: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's `k` best rows as `query_id`, `rank`, `vec_id` and `score`. Ids and components are integers.
 
     A row with the query's own id is no candidate, equal scores go to the smaller id, and a query with fewer than `k`
-    candidates gets them all. Rows and queries take no part if the id, the vector or a component is null, or if the
-    vector is longer than 2 ** 30, where scores could overflow. Missing trailing components are 0. A repeated row is
-    a candidate each time, and a repeated query is answered each time. Empty tables give an empty result, and other
-    columns are ignored.
+    candidates gets them all. Rows and queries take no part if the id, the vector or a component is null. Vectors of
+    any length are scored exactly, and it is an error only if a score to be returned exceeds 64 bits. Missing trailing
+    components are 0. A repeated row is a candidate each time, and a repeated query is answered each time. Empty tables
+    give an empty result, and other columns are ignored. `work` is given the number of partial scores computed.
     """
     if min(k, slices, block_size) < 1:
         raise ValueError("k, slices and block_size must be positive.")
     row_blocks, n_row_blocks = _blocks(rows, id_col, vector_col, block_size, "row")
     query_blocks, n_query_blocks = _blocks(queries, id_col, vector_col, block_size, "query")
+    n_tasks = min(n_row_blocks * n_query_blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def best_entries(blocks: DataFrame, phase: Callable[[Tile, int], Entries]) -> DataFrame:
-        """Run a phase on every block of queries with every block of rows, and rank what it finds."""
-        cell = ["row_block", "query_block"]
-        n_tasks = min(n_row_blocks * n_query_blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        left = row_blocks.selectExpr("*", f"explode(sequence(0, {n_query_blocks - 1})) AS query_block")
-        right = blocks.selectExpr("*", f"explode(sequence(0, {n_row_blocks - 1})) AS row_block")
-        found = left.repartition(n_tasks, *cell).join(right.repartition(n_tasks, *cell).hint("merge"), cell).mapInArrow(
-            lambda cells: _search(cells, phase, k, slices),
-            "query_block long, slot long, query_id long, vec_id long, score long",
-        )
+    def search(some_rows: DataFrame, bounded_queries: DataFrame, phase: Callable[[Tile, int], Entries]) -> DataFrame:
+        cells = _within_reach(some_rows, bounded_queries, n_tasks)
+        return cells.mapInArrow(lambda batches: _search(batches, phase, k, slices, work), FOUND)
+
+    def best(found: DataFrame) -> DataFrame:
         rank = "row_number() OVER (PARTITION BY query_block, slot ORDER BY score DESC, vec_id)"
         return found.select("*", *named(rank=rank)).where(f"rank <= {k}")
 
-    unbounded = query_blocks.selectExpr("*", "CAST(NULL AS map<long, long>) AS cutoffs")
-    cutoffs = store(
-        best_entries(unbounded, Tile.nominate)
-        .where(f"rank = {k}")
-        .groupBy("query_block")
-        .agg(*named(cutoffs="map_from_entries(collect_list(struct(slot, score)))"))
+    is_seed = F.col("row_block") < math.ceil(math.sqrt(n_row_blocks))
+    unbounded = query_blocks.selectExpr("*", "CAST(NULL AS map<long, long>) AS cutoffs", "0D AS needed_length")
+    seeds = store(best(search(row_blocks.where(is_seed), unbounded, Tile.gather)))
+    bounds = named(
+        cutoffs="map_from_entries(collect_list(struct(slot, score)))",
+        needed_length=f"min(coalesce(try_divide(score, query_length * {literal(ROUNDING_MARGIN)}), 0))",
     )
-    answers = best_entries(query_blocks.join(cutoffs, "query_block", "left"), Tile.resolve)
-    return answers.select("query_id", "rank", "vec_id", "score")
+    cutoffs = store(seeds.where(f"rank = {k}").groupBy("query_block").agg(*bounds))
+    bounded = query_blocks.join(cutoffs, "query_block", "left")
+    bounded = bounded.withColumn("needed_length", F.expr("if(size(cutoffs) = size(query_ids), needed_length, 0)"))
+    answers = best(seeds.drop("rank").union(search(row_blocks.where(~is_seed), bounded, Tile.resolve)))
+    score = "if(fits, score, raise_error('A score exceeds 64 bits.')) AS score"
+    return answers.selectExpr("query_id", "rank", "vec_id", score)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Tile:
-    """Some queries and a block of rows, each as one matrix per slice of the dimensions."""
+    """Some queries and a block of rows, each as one matrix per slice, and each slice's `longest` row."""
 
     queries: list[np.ndarray]
     rows: list[np.ndarray]
+    longest: list[float]
     query_ids: np.ndarray
     row_ids: np.ndarray
     cutoffs: np.ndarray
+    scores_computed: int = 0
 
-    def nominate(self, k: int) -> Entries:
-        """Phase 1: the totals of the rows that lead one of the local lists."""
-        leading = np.zeros((len(self.query_ids), len(self.row_ids)), bool)
-        first = max(len(self.row_ids) - k - 1, 0)
-        for queries, rows in zip(self.queries, self.rows):
-            np.put_along_axis(leading, np.argpartition(queries @ rows.T, first)[:, first:], True, axis=1)
-        query, row = np.nonzero(leading)
-        return self._best(query, row, sum(self._look_up(part, query, row) for part in range(len(self.rows))), k)
+    def gather(self, k: int) -> Entries:
+        """Phase 1: the best totals of the whole local lists."""
+        totals = sum(self._score_lists(part, slice(None)) for part in range(len(self.rows)))
+        is_own = self.query_ids[:, None] == self.row_ids
+        place = max(len(self.row_ids) - k - int(is_own.sum(axis=1).max()), 0)
+        query, row = np.nonzero(totals >= np.partition(totals, place)[:, place, None])
+        return self._best(query, row, totals[query, row], k)
 
     def resolve(self, k: int) -> Entries:
         """Phases 2 and 3: the totals that reach the cutoff, from the entries that reach the uniform threshold."""
-        threshold = -(-self.cutoffs // len(self.rows))
-        query, row, partial, is_known = self._collect(threshold)
-        upper_bound = np.where(is_known, partial, threshold[query] - 1).sum(axis=0)
-        alive = upper_bound >= self.cutoffs[query]
-        for part, missing in enumerate(alive & ~is_known):
-            partial[part, missing] = self._look_up(part, query[missing], row[missing])
-        totals = partial.sum(axis=0)
-        alive &= totals >= self.cutoffs[query]
+        threshold, lists = -(-self.cutoffs // len(self.rows)), []
+        # An entry that is not given up lies under the threshold, so it is taken to be just under it.
+        upper_bound = np.repeat((threshold[:, None] - 1) * len(self.rows), len(self.row_ids), axis=1)
+        for part, longest in enumerate(self.longest):
+            is_asked = _lengths(self.queries[part]) * longest * ROUNDING_MARGIN >= threshold
+            lists.append((is_asked, self._score_lists(part, is_asked)))
+            upper_bound[is_asked] += np.maximum(lists[-1][1] - threshold[is_asked, None] + 1, 0)
+        query, row = np.nonzero(upper_bound >= self.cutoffs[:, None])
+        totals = np.zeros(len(query), self.cutoffs.dtype)
+        for part, (is_asked, scores) in enumerate(lists):
+            is_listed = is_asked[query]
+            totals[is_listed] += scores[(np.cumsum(is_asked) - 1)[query[is_listed]], row[is_listed]]
+            totals[~is_listed] += self._look_up(part, query[~is_listed], row[~is_listed])
+        alive = totals >= self.cutoffs[query]
         return self._best(query[alive], row[alive], totals[alive], k)
 
-    def _collect(self, threshold: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs that some list reports, their partial scores by list, and which of those were reported."""
-        reports = []
-        for queries, rows in zip(self.queries, self.rows):
-            scores = (queries @ rows.T).astype(np.int64)
-            places = np.flatnonzero(scores >= threshold[:, None])
-            reports.append((places, scores.ravel()[places]))
-        places = np.sort(np.concatenate([places for places, _ in reports]))
-        pairs = places[run_offsets(places)[:-1]]
-        partial = np.zeros((len(reports), len(pairs)), np.int64)
-        is_known = np.zeros(partial.shape, bool)
-        for part, (places, scores) in enumerate(reports):
-            at = np.searchsorted(pairs, places)
-            partial[part, at], is_known[part, at] = scores, True
-        return *np.divmod(pairs, len(self.row_ids)), partial, is_known
+    def _score_lists(self, part: int, queries: np.ndarray | slice) -> np.ndarray:
+        scores = self.queries[part][queries] @ self.rows[part].T
+        self.scores_computed += scores.size
+        return scores
 
     def _look_up(self, part: int, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-        scores = np.zeros(len(query), np.int64)
+        scores = np.zeros(len(query), self.cutoffs.dtype)
         for start in range(0, len(query), LOOKUPS_AT_ONCE):
             some = slice(start, start + LOOKUPS_AT_ONCE)
-            scores[some] = np.einsum("ij,ij->i", self.queries[part][query[some]], self.rows[part][row[some]])
+            scores[some] = (self.queries[part][query[some]] * self.rows[part][row[some]]).sum(axis=1)
+        self.scores_computed += len(query)
         return scores
 
     def _best(self, query: np.ndarray, row: np.ndarray, totals: np.ndarray, k: int) -> Entries:
         """Each query's `k` best of these entries, without its own row."""
-        order = np.lexsort((self.row_ids[row], -totals, query))
+        order = np.lexsort((self.row_ids[row], -np.unique(totals, return_inverse=True)[1], query))
         order = order[self.row_ids[row[order]] != self.query_ids[query[order]]]
         offsets = run_offsets(query[order])
         best = order[expand(offsets[:-1], np.minimum(np.diff(offsets), k))]
@@ -152,49 +154,79 @@ class Tile:
 
 
 def _blocks(table: DataFrame, id_col: str, vector_col: str, size: int, side: str) -> tuple[DataFrame, int]:
-    """The usable vectors, dealt evenly into numbered blocks of one row each, and the number of blocks."""
-    usable = table.select(*named(id=f"bigint({quoted(id_col)})", vector=f"CAST({quoted(vector_col)} AS array<long>)"))
-    squared_length = "aggregate(vector, 0D, (total, x) -> total + pow(x, 2))"
-    usable = store(usable).where(f"id IS NOT NULL AND {squared_length} <= {literal(MAX_SQUARED_LENGTH)}")
+    """The usable vectors in numbered blocks of one row each, from the longest down, and the number of blocks."""
+    typed = table.select(*named(id=f"bigint({quoted(id_col)})", vector=f"CAST({quoted(vector_col)} AS array<long>)"))
+    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+    # The row number lets a range end among the copies of one row.
+    usable = store(typed.select("*", *named(length=length, number="monotonically_increasing_id()"))).dropna()
     n_blocks = max(math.ceil(usable.count() / size), 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if dealt := list(batches):
-            ids, vectors, block = pa.concat_batches(dealt).columns
-            whole = [pa.ListArray.from_arrays([0, len(ids)], column) for column in (ids, vectors)]
-            yield pa.record_batch([block[:1], *whole], ["block", "ids", "vectors"])
-
-    dealt = usable.repartition(n_blocks).withColumn("block", F.spark_partition_id())
-    schema = f"{side}_block int, {side}_ids array<long>, {side}_vectors array<array<long>>"
+            block, lengths, *members = pa.concat_batches(dealt).columns
+            whole = [pa.ListArray.from_arrays([0, len(block)], column) for column in members]
+            longest = pa.array([lengths.to_numpy().max()])
+            yield pa.record_batch([block[:1], longest, *whole], ["block", "longest", "ids", "vectors"])
+
+    ranged = usable.repartitionByRange(n_blocks, F.desc("length"), "number")
+    dealt = ranged.selectExpr("spark_partition_id() AS block", "length", "id", "vector")
+    schema = f"{side}_block int, {side}_longest double, {side}_ids array<long>, {side}_vectors array<array<long>>"
     return store(dealt.mapInArrow(pack, schema)), n_blocks
 
 
+def _within_reach(row_blocks: DataFrame, query_blocks: DataFrame, n_tasks: int) -> DataFrame:
+    """The pairs of blocks in which the longest row has the length that some query needs. No others are shuffled."""
+    cell = ["row_block", "query_block"]
+
+    def addressed(blocks: DataFrame, others: DataFrame, other: str, figure: str, meets: str) -> DataFrame:
+        listing = others.selectExpr(f"collect_list(struct({other} AS number, {figure} AS figure))").scalar()
+        partners = f"explode(filter(listing, other -> {meets}).number) AS {other}"
+        repeated = blocks.withColumn("listing", listing).selectExpr("* EXCEPT (listing)", partners)
+        return repeated.repartition(n_tasks, *cell)
+
+    left = addressed(row_blocks, query_blocks, "query_block", "needed_length", "row_longest >= other.figure")
+    right = addressed(query_blocks, row_blocks, "row_block", "row_longest", "other.figure >= needed_length")
+    return left.join(right.hint("merge"), cell)
+
+
 def _search(
-    cells: Iterator[pa.RecordBatch], phase: Callable[[Tile, int], Entries], k: int, slices: int
+    cells: Iterator[pa.RecordBatch], phase: Callable, k: int, slices: int, work: Accumulator | None
 ) -> Iterator[pa.RecordBatch]:
     for cell in (cell for batch in cells for cell in batch.to_struct_array()):
         query_ids, row_ids = (cell[name].values.to_numpy() for name in ("query_ids", "row_ids"))
-        vectors = (Ragged.of_lists(cell[name].values) for name in ("query_vectors", "row_vectors"))
-        queries, rows = _sliced_matrices(*vectors, slices)
-        cutoffs = np.full(len(query_ids), NO_CUTOFF)
-        for slot, cutoff in cell["cutoffs"].as_py() or []:
-            cutoffs[slot] = cutoff
+        vectors = [Ragged.of_lists(cell[name].values) for name in ("query_vectors", "row_vectors")]
+        queries, rows, cutoffs = _in_exact_type(*vectors, dict(cell["cutoffs"].as_py() or []))
+        cuts = list(pairwise(np.linspace(0, rows.shape[1], slices + 1).astype(int)))
+        row_slices = [np.ascontiguousarray(rows[:, start:stop]) for start, stop in cuts]
+        longest, query_lengths = [_lengths(part).max() for part in row_slices], _lengths(queries)
         step = max(TILE_SCORES // len(row_ids), 1)
-        for start in range(0, len(query_ids), step):
-            some = slice(start, start + step)
-            tile = Tile([part[some] for part in queries], rows, query_ids[some], row_ids, cutoffs[some])
-            query, row, score = phase(tile, k)
-            block, slot = np.full(len(query), cell["query_block"].as_py()), start + query
-            columns = [block, slot, query_ids[slot], row_ids[row], score]
-            yield pa.record_batch(columns, ["query_block", "slot", "query_id", "vec_id", "score"])
-
-
-def _sliced_matrices(queries: Ragged, rows: Ragged, slices: int) -> Iterator[list[np.ndarray]]:
-    """Both sets of vectors, padded to one width and cut into slices. Doubles are used while they are exact."""
+        for first in range(0, len(query_ids), step):
+            some = slice(first, first + step)
+            query_slices = [queries[some, start:stop] for start, stop in cuts]
+            tile = Tile(query_slices, row_slices, longest, query_ids[some], row_ids, cutoffs[some])
+            query, row, totals = phase(tile, k)
+            if work is not None:
+                work.add(tile.scores_computed)
+            block, slot = np.full(len(query), cell["query_block"].as_py()), first + query
+            scores = np.clip(totals, LEAST_SCORE, GREATEST_SCORE).astype(np.int64)
+            columns = [block, slot, query_ids[slot], query_lengths[slot], row_ids[row], scores, scores == totals]
+            yield pa.record_batch(columns, [field.split()[0] for field in FOUND.split(", ")])
+
+
+def _in_exact_type(queries: Ragged, rows: Ragged, cutoffs: dict[int, int]) -> Iterator[np.ndarray]:
+    """Both sets of vectors as matrices of one width, and each query's cutoff, in the fastest type that is exact."""
     width = int(max(queries.lengths.max(), rows.lengths.max()))
-    largest_score = width * math.prod(int(np.abs(side.values).max(initial=0)) for side in (queries, rows))
-    cuts = np.linspace(0, width, slices + 1).astype(int)
+    largest = (max(int(side.values.max(initial=1)), -int(side.values.min(initial=0))) for side in (queries, rows))
+    beyond = width * math.prod(largest) + 1
+    # A bound adds up a few values of a score's size, so some bits are kept spare.
+    exact_type = np.float64 if beyond < 2**50 else np.int64 if beyond < 2**60 else object
     for vectors in (queries, rows):
-        matrix = np.zeros((len(vectors), width), np.float64 if largest_score < 2**53 else np.int64)
+        matrix = np.zeros((len(vectors), width), np.int64)
         matrix[np.arange(width) < vectors.lengths[:, None]] = vectors.values
-        yield [np.ascontiguousarray(matrix[:, start:stop]) for start, stop in pairwise(cuts)]
+        yield matrix.astype(exact_type)
+    known = (cutoffs.get(slot, LEAST_SCORE) for slot in range(len(queries)))
+    yield np.array([-beyond if at == LEAST_SCORE else min(max(at, -beyond), beyond) for at in known], exact_type)
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors.astype(np.float64), axis=1)

@@ -11,7 +11,7 @@ SCHEMA = "vec_id long, embedding array<long>, score string"
 
 def brute_force(rows, queries, k):
     def usable(table):
-        return [(i, v) for i, v, _ in table if None not in (i, v) and None not in v and sum(x * x for x in v) <= 2**60]
+        return [(i, v) for i, v, _ in table if None not in (i, v) and None not in v]
 
     answers = []
     for query_id, query in usable(queries):
@@ -24,7 +24,7 @@ def brute_force(rows, queries, k):
 def test_results_equal_brute_force_on_awkward_rows(spark, k, slices, block_size):
     rng = random.Random(k)
     vectors = [[rng.randint(-4, 4) for _ in range(7)] for _ in range(150)] + [[3, -3, 3, 0, 1, 2, 2]] * 80
-    vectors += [[0] * 7, [], [9, 9], None, [1, None], [2**40] * 7, [2**29 + 1, 1], [2**29 + 3, -1], [1] * 3000]
+    vectors += [[0] * 7, [], [9, 9], None, [1, None], [2**31] * 7, [2**29 + 1, 1], [2**29 + 3, -1], [1] * 3000]
     rows = [(i, vector, "x") for i, vector in zip(rng.sample(range(-100, 1000), len(vectors)), vectors)]
     rows += [rows[0], (rows[1][0], [4] * 7, "x"), (None, [4] * 7, "x")]
     queries = rows[::8] + rows[-12:]
@@ -33,6 +33,35 @@ def test_results_equal_brute_force_on_awkward_rows(spark, k, slices, block_size)
     assert_same_rows(result.collect(), brute_force(rows, queries, k))
 
 
+def test_long_vectors_are_scored_exactly_and_only_a_returned_overflow_is_an_error(spark):
+    vectors = {0: [1.0, 0.0], 1: [2e7, 0.0], 2: [0.5, 0.5], 20: [2e7, 1.0]}
+    table = frame(spark, vectors.items(), "vec_id long, v array<float>")
+    table = table.selectExpr("vec_id", f"{quantized('v', 64)} AS embedding")
+    rows = [(i, [int(64 * x) for x in vector], "x") for i, vector in vectors.items()]
+    found = top_k_inner_products(table, table.where("vec_id % 20 = 0")).collect()
+    assert len(found) == 6
+    assert_same_rows(found, brute_force(rows, rows[::3], 20))
+
+    # The products of the first two rows with the query exceed 64 bits, but cancel out. Those of the last do not.
+    rows = [(1, [2**62, 1 - 2**62], "x"), (2, [2**62, -(2**62)], "x"), (3, [1, 1], "x"), (4, [-(2**63), 0], "x")]
+    queries = [(0, [2**40, 2**40], "x")]
+    tables = frame(spark, rows, SCHEMA), frame(spark, queries, SCHEMA)
+    assert_same_rows(top_k_inner_products(*tables, k=2, block_size=1).collect(), brute_force(rows, queries, 2))
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        top_k_inner_products(*tables, k=4).collect()
+
+
+@pytest.mark.parametrize(("length_spread", "share_of_a_pass"), [(0, 1), (12, 0.4)])
+def test_no_score_is_computed_twice_and_short_rows_not_at_all(spark, length_spread, share_of_a_pass):
+    rng, work = random.Random(1), spark.sparkContext.accumulator(0)
+    scales = [2 ** rng.uniform(0, length_spread) for _ in range(1000)]
+    rows = [(i, [round(rng.gauss(0, 20) * scale) for _ in range(6)], "x") for i, scale in enumerate(scales)]
+    tables = frame(spark, rows, SCHEMA), frame(spark, rows[::20], SCHEMA)
+    found = top_k_inner_products(*tables, k=3, slices=2, block_size=25, work=work).collect()
+    assert_same_rows(found, brute_force(rows, rows[::20], 3))
+    assert 0 < work.value <= share_of_a_pass * 2 * 1000 * 50
+
+
 def test_no_rows_and_no_queries(spark):
     one, none = frame(spark, [(1, [1], "x")], SCHEMA), frame(spark, [], SCHEMA)
     assert top_k_inner_products(none, one).union(top_k_inner_products(one, none)).collect() == []
