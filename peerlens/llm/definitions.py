@@ -59,10 +59,17 @@ SELECT doc_id, len(w) AS n_words, length(regexp_replace(t, '[\x20\x09-\x0D]', ''
 FROM split LEFT JOIN repeats USING (doc_id)
 """
 
-URL_VERDICTS_SQL = """
+URL_VERDICTS_SQL = r"""
 WITH sites(site, prefix, verdict) AS (
     VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
            ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+), patterns(pattern, meaning) AS (
+    VALUES ('||ads.', '^([^/]*\.)?ads\.'), ('||adserver^', '^([^/]*\.)?adserver([^A-Za-z0-9]|$)'),
+           ('||tracker.', '^([^/]*\.)?tracker\.'), ('/login^', '/login([^A-Za-z0-9]|$)'),
+           ('/signup^', '/signup([^A-Za-z0-9]|$)'), ('/cart^', '/cart([^A-Za-z0-9]|$)'),
+           ('/checkout^', '/checkout([^A-Za-z0-9]|$)'), ('/wp-admin/', '/wp-admin/'),
+           ('/tag/*/page/', '/tag/.*/page/'), ('/feed|', '/feed$'), ('/sitemap*.xml|', '/sitemap.*\.xml$'),
+           ('/*.exe|', '/.*\.exe$'), ('/*.zip|', '/.*\.zip$')
 ), addresses AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1) AS spelled,
            translate(spelled, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
@@ -72,12 +79,13 @@ WITH sites(site, prefix, verdict) AS (
     SELECT *, list_max(list_intersect(
         regexp_extract_all(host, '[a-z0-9]+'),
         ['casino', 'bets', 'betting', 'poker', 'porn', 'xxx', 'adult', 'pills', 'viagra']
-    )) AS word
+    )) AS word, (SELECT max(pattern) FROM patterns WHERE regexp_matches(host || path, meaning, 's')) AS fitting
     FROM addresses LEFT JOIN sites ON suffix('.' || host, '.' || site) AND starts_with(path, prefix)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
 )
-SELECT page_id, host, path, site || prefix AS rule, coalesce(verdict, if(word IS NULL, 'allow', 'block')) AS verdict,
-       if(site IS NULL, word, NULL) AS keyword
+SELECT page_id, host, path, site || prefix AS rule,
+       coalesce(verdict, if(word IS NULL AND fitting IS NULL, 'allow', 'block')) AS verdict,
+       if(site IS NULL, word, NULL) AS keyword, if(site IS NULL AND word IS NULL, fitting, NULL) AS pattern
 FROM judged
 """
 

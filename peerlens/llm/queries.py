@@ -22,7 +22,7 @@ from peerlens.llm.repeats.passages import remove_repeated_passages
 from peerlens.llm.spelling.variants import count_words, group_spellings
 from peerlens.llm.top_k import quantized, top_k_inner_products
 from peerlens.llm.topics import topic_of
-from peerlens.llm.urls import judge_urls, keyword_rules, site_rules
+from peerlens.llm.urls import judge_urls, keyword_rules, pattern_rules, site_rules
 from peerlens.sources.inputs import small_table
 
 # Host, start of the path, and verdict.
@@ -35,6 +35,12 @@ SITE_RULES = (
 )
 # Words in a host name that mark gambling, adult and pill-selling sites.
 BLOCKED_KEYWORDS = ("casino", "bets", "betting", "poker", "porn", "xxx", "adult", "pills", "viagra")
+# Addresses that seldom lead to prose: advertising hosts, account and shop pages, listings and downloads.
+BLOCKED_PATTERNS = (
+    *("||ads.", "||adserver^", "||tracker."),
+    *("/login^", "/signup^", "/cart^", "/checkout^", "/wp-admin/"),
+    *("/tag/*/page/", "/feed|", "/sitemap*.xml|", "/*.exe|", "/*.zip|"),
+)
 
 # Half of the tokens in English; small sources and languages are lifted, and rare topics a little.
 TRAINING_MIX = (
@@ -84,16 +90,19 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict: that of its longest site `rule`, else a block by a `keyword` in its host, else allow."""
+    """Every page's verdict: that of its longest site `rule`, else a block by `keyword` or `pattern`, else allow."""
     sites = site_rules(small_table(spark, SITE_RULES, "host string, path string, verdict string"))
     keywords = small_table(spark, [(word, "block") for word in BLOCKED_KEYWORDS], "keyword string, verdict string")
-    return judge_urls(read_table(spark, data_dir, "pages"), sites.union(keyword_rules(keywords))).selectExpr(
+    patterns = small_table(spark, [(text, "block") for text in BLOCKED_PATTERNS], "pattern string, verdict string")
+    rules = sites.union(keyword_rules(keywords)).union(pattern_rules(patterns))
+    return judge_urls(read_table(spark, data_dir, "pages"), rules).selectExpr(
         "page_id",
         "host",
         "path",
-        "if(startswith(rule, 'keyword:'), NULL, rule) AS rule",
+        "if(rule RLIKE '^(keyword|pattern):', NULL, rule) AS rule",
         "verdict",
         "nullif(regexp_extract(rule, '^keyword:(.*)'), '') AS keyword",
+        "nullif(regexp_extract(rule, '^pattern:(.*)'), '') AS pattern",
     )
 
 

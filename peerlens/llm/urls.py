@@ -4,8 +4,8 @@ Each rule is filed under the one of its literal tokens that the fewest URLs have
 few rules that could fit it, and only those run their regular expression.
 
 A rule table has the columns `rule` (a name), `pattern` (searched for in host + path), `tokens` (whole runs of ASCII
-letters and digits that every fitting address has; may be empty), `verdict` and `priority`. `site_rules` and
-`keyword_rules` build such tables, and tables can be united.
+letters and digits that every fitting address has; may be empty), `verdict` and `priority`. `site_rules`,
+`keyword_rules` and `pattern_rules` build such tables, and tables can be united.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from peerlens.operators.salting import SALTS_SEEN, per_salt, salt_of
 TOKEN = literal("[A-Za-z0-9]+")
 # A path is a prefix, so a token at its very end may go on in the URL and cannot serve as a key.
 CLOSED_TOKEN = literal("[A-Za-z0-9]++(?=[^A-Za-z0-9])")
+ENCLOSED_TOKEN = literal("(?<=[^A-Za-z0-9*])[A-Za-z0-9]++(?=[^*])")
+PATTERN_PARTS = literal(r"(?s)^(\|{0,2})(.*?)(\|?)\z")
 ADDRESS = literal("://([^/?#]*)([^?#]*)")
 
 
@@ -53,6 +55,32 @@ def keyword_rules(keywords: DataFrame) -> DataFrame:
     )
 
 
+def pattern_rules(patterns: DataFrame) -> DataFrame:
+    """Rules from rows of `pattern` and `verdict`, in the notation of filter lists. Site and keyword rules beat them.
+
+    A pattern is searched for in host + path, case and all. `*` stands for anything, and `^` for a character that is no
+    ASCII letter or digit, or for the end. A leading `||` ties it to the start of the host or of one of its labels, a
+    leading `|` to the start of the host, and a trailing `|` to the end. Null and empty patterns are ignored.
+    """
+    parts = {name: f"regexp_extract(pattern, {PATTERN_PARTS}, {n})" for n, name in enumerate(("lead", "body", "end"), 1)}
+    plain = patterns.where("pattern != ''").select("pattern", "verdict", *named(**parts))
+    lead = f"CASE lead WHEN '||' THEN {literal(r'^(?:[^/]*\.)?')} WHEN '|' THEN '^' ELSE '' END"
+    separator, end = literal(r"(?:[^A-Za-z0-9]|\z)"), literal(r"\z")
+    meaning = f"CASE character WHEN '*' THEN '.*?' WHEN '^' THEN {separator} ELSE {_escaped('character')} END"
+    body = f"array_join(transform(split(body, ''), character -> {meaning}), '')"
+    # An end that is not tied down is as open as a wildcard, and a token beside a wildcard may go on in the URL.
+    closed = "if(lead = '', '*', '|') || body || if(`end` = '', '*', '|')"
+    return plain.select(
+        *named(
+            rule="'pattern:' || pattern",
+            pattern=f"'(?s)' || {lead} || {body} || if(`end` = '', '', {end})",
+            tokens=f"regexp_extract_all({closed}, {ENCLOSED_TOKEN}, 0)",
+            verdict="verdict",
+            priority="-2",
+        )
+    )
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = "allow", id_col: str = "page_id", url_col: str = "url"
 ) -> DataFrame:

@@ -1,11 +1,17 @@
 """All addresses here are made up."""
 
-from peerlens.llm.queries import SITE_RULES
-from peerlens.llm.urls import candidate_rules, judge_urls, keyword_rules, site_rules
-from tests.compare import assert_same_rows
+import random
+
+import duckdb
+
+from peerlens.llm.definitions import URL_VERDICTS_SQL
+from peerlens.llm.queries import SITE_RULES, url_verdicts
+from peerlens.llm.urls import candidate_rules, judge_urls, keyword_rules, pattern_rules, site_rules
+from tests.compare import assert_same_rows, assert_same_table
 from tests.llm.corpus import assert_runs_no_python, frame
 
 SITES = "host string, path string, verdict string"
+PATTERNS = "pattern string, verdict string"
 LONG_PATH = "/es/" + "x/" * 50_000
 
 CASES = [
@@ -55,3 +61,61 @@ def test_no_pages_and_no_rules(spark):
     rules, schema = site_rules(frame(spark, [], SITES)), "page_id long, url string"
     assert judge_urls(frame(spark, [], schema), rules).collect() == []
     assert judge_urls(frame(spark, [(1, "a://b")], schema), rules, default="block").first().verdict == "block"
+
+
+def fits(pattern, address):
+    """Whether a pattern fits, by following the set of places in the address that its characters can lead to."""
+    host = address.partition("/")[0]
+    if pattern.startswith("||"):
+        places, pattern = {0, *(i + 1 for i, character in enumerate(host) if character == ".")}, pattern[2:]
+    elif pattern.startswith("|"):
+        places, pattern = {0}, pattern[1:]
+    else:
+        places = set(range(len(address) + 1))
+    for character in pattern.removesuffix("|"):
+        if character == "*":
+            places = set(range(min(places), len(address) + 1))
+        elif character == "^":
+            places = {min(i + 1, len(address)) for i in places if not address[i : i + 1].encode().isalnum()}
+        else:
+            places = {i + 1 for i in places if address.startswith(character, i)}
+        if not places:
+            return False
+    return len(address) in places or not pattern.endswith("|")
+
+
+def test_derived_tokens_lose_no_match_of_thousands_of_random_patterns(spark):
+    rng, words = random.Random(1), ["ad", "ads", "bad", "a", "x1", "Ad", "é"]
+
+    def joined(glue, count):
+        return "".join(rng.choice(words) + rng.choice(glue) for _ in range(count))
+
+    addresses = {(joined(".-", 2).lower() + "a", rng.choice(["", "/" + joined([*"/.+|\n", ""], 3)])) for _ in range(150)}
+    bodies = (rng.choice(["", *"*^/."]) + joined([*"**^^/.-+|\\", ""], rng.randint(1, 3)) for _ in range(4000))
+    patterns = {rng.choice(["", "", "|", "||"]) + body + rng.choice(["", "", "|"]) for body in bodies} | {"|", "||", "*"}
+    rules = pattern_rules(frame(spark, [(text, "block") for text in [*patterns, "", None]], PATTERNS))
+    pages = frame(spark, [(n, *address) for n, address in enumerate(addresses)], "row_key long, host string, path string")
+    tried = candidate_rules(pages, rules).selectExpr("address", "rule", "regexp_like(address, pattern)").collect()
+    expected = [(url, f"pattern:{text}") for url in map("".join, addresses) for text in patterns if fits(text, url)]
+    assert_same_rows([row[:2] for row in tried if row[2]], expected)
+    assert 2000 < len(patterns) < len(expected) and len(tried) < 0.7 * len(addresses) * len(patterns)
+
+
+def test_the_production_patterns_yield_to_sites_and_keywords(spark, tmp_path):
+    expected = {
+        "http://x.ads.net/": "||ads.",
+        "http://roads.net/login.php": "/login^",
+        "http://a.net/logins/feed/": None,
+        "http://a.net/tag/x/page/2": "/tag/*/page/",
+        "http://a.net/sitemap-1.xml?x": "/sitemap*.xml|",
+        "http://a.zip": None,
+        "http://a.org/cart": None,
+        "http://poker.net/cart": None,
+    }
+    pages = frame(spark, list(enumerate(expected)), "page_id long, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    verdicts = url_verdicts(spark, str(tmp_path)).orderBy("page_id").toArrow()
+    assert verdicts["pattern"].to_pylist() == list(expected.values())
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(tmp_path / "pages.parquet" / "*.parquet")).create_view("pages")
+        assert_same_table(verdicts, connection.sql(URL_VERDICTS_SQL).to_arrow_table())
