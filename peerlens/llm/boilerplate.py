@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import literal, named
 from peerlens.llm.frames import attach, compute_once, quoted, row_key, spare_name, store, store_lookup, workspace
-from peerlens.operators.salting import SALTS_SEEN, per_salt, salt_of
+from peerlens.operators.salting import SALTS_SEEN, join_group_summary, per_salt, salt_of
 
 NEWLINE = literal("\n")
 BLANKS = literal(" \t\v\f\r")
@@ -28,6 +28,7 @@ def remove_shared_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     count_copies_once: bool = False,
+    spare_first_copy: bool = False,
 ) -> DataFrame:
     """Take every line that `min_sites` or more sites have out of every text, and add `n_lines_removed`.
 
@@ -36,6 +37,8 @@ def remove_shared_lines(
 
     With `count_copies_once`, identical texts count for one site: that of the least id among those that have a site,
     a null id ranking last and a tie going by site. Being copied whole then does not make a text's lines shared.
+    With `spare_first_copy`, a text whose bytes are mostly shared lines is taken for a syndicated one. Each of those
+    lines then stays in the syndicated text of least id that has it, so that the corpus does not lose it altogether.
 
     Null and empty texts stay as they are, and long ones are read whole. A null site counts as no site, but its
     documents lose shared lines too. Ids may be null or repeat; a repeated row adds no site and stays repeated. An
@@ -46,13 +49,16 @@ def remove_shared_lines(
     labels = {"row_key": key, "site": f"string({quoted(site_col)})"}
     if count_copies_once:
         labels["text_key"] = row_key(text_col)
+    whole = {"id": quoted(id_col), "text_bytes": f"octet_length({text})"} if spare_first_copy else {}
     with workspace() as store_result:
-        lines = counted = store(_hashed_lines(docs.select(*named(**labels, text=text))))
+        lines = counted = store(_hashed_lines(docs.select(*named(**labels, **whole, text=text))))
         if count_copies_once:
             origins = store_lookup(per_salt(_origins(docs.select(*named(**labels, id=quoted(id_col))))))
             counted = lines.join(origins, ["text_key", "salt"], "left").withColumn("site", F.expr("nvl(origin, site)"))
         widespread = store_lookup(per_salt(widespread_lines(counted, min_sites, sketch_bits)))
         shared = lines.join(widespread, ["line_hash", "salt"])
+        if spare_first_copy:
+            shared = _without_first_copies(shared)
         removals = store_result(shared.groupBy("row_key").agg(F.collect_set("position").alias(removed)))
     marked = compute_once(attach(docs, removals, key), **{split: f"split(nvl2({removed}, {text}, NULL), {NEWLINE})"})
     remaining = f"transform(array_except(sequence(0, size({split}) - 1), {removed}), i -> {split}[i])"
@@ -99,11 +105,22 @@ def _origins(copies: DataFrame) -> DataFrame:
     )
 
 
+def _without_first_copies(shared: DataFrame) -> DataFrame:
+    """The shared lines, except where each stands in the first of the texts that are mostly such lines."""
+    shared = store(shared.select("row_key", "position", "line_hash", "id", "bytes", "text_bytes").distinct())
+    syndicated = shared.groupBy("row_key", "text_bytes").agg(*named(bytes="sum(bytes)")).where("bytes > text_bytes / 2")
+    bodies = shared.join(syndicated.hint("merge"), "row_key", "left_semi")
+    ranked = join_group_summary(bodies, "line_hash", "row_key", first="min(struct(isnull(id), id, row_key))")
+    spared = store(ranked.where("row_key = first.row_key").select("row_key", "position"))
+    return shared.join(spared.hint("merge"), ["row_key", "position"], "left_anti")
+
+
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     labels = texts.drop("text").columns
     line_hash = f"unhex(left(sha2(btrim(line, {BLANKS}), 256), 32))"
+    facts = named(line_hash=line_hash, salt=salt_of("row_key"), bytes="octet_length(line)")
     return (
         texts.selectExpr(*labels, f"posexplode(split(text, {NEWLINE})) AS (position, line)")
         .where(f"btrim(line, {BLANKS}) != ''")
-        .select(*labels, "position", *named(line_hash=line_hash, salt=salt_of("row_key")))
+        .select(*labels, "position", *facts)
     )

@@ -1,3 +1,8 @@
+import random
+from collections import defaultdict
+
+import pytest
+
 from peerlens.llm import frames
 from peerlens.llm.boilerplate import remove_shared_lines
 from tests.compare import assert_same_rows
@@ -35,3 +40,31 @@ def test_a_coarse_sketch_still_decides_exactly_at_the_threshold(spark, monkeypat
 
 def test_an_empty_table(spark):
     assert remove_shared_lines(frame(spark, [], SCHEMA)).collect() == []
+
+
+def brute_force(rows, min_sites, copies_once, spare_first):
+    sites = defaultdict(set)
+    for _, text, site in rows:
+        copies = [(doc_id, other) for doc_id, same, other in rows if same == text and other is not None]
+        for line in text.split("\n"):
+            sites[line.strip()].add(min(copies)[1] if copies_once and copies else site)
+    shared = {line for line, found in sites.items() if line and len(found - {None}) >= min_sites}
+    keeper = {}
+    for doc_id, text, _ in sorted(rows, key=lambda row: row[0]) if spare_first else ():
+        if 2 * sum(len(line) for line in text.split("\n") if line.strip() in shared) > len(text):
+            keeper = {line.strip(): doc_id for line in text.split("\n")} | keeper
+    for doc_id, text, site in rows:
+        left = [line for line in text.split("\n") if line.strip() not in shared or keeper.get(line.strip()) == doc_id]
+        yield doc_id, "\n".join(left), site, text.count("\n") + 1 - len(left)
+
+
+@pytest.mark.parametrize(("copies_once", "spare_first"), [(False, False), (True, False), (True, True)])
+def test_random_texts_equal_brute_force(spark, copies_once, spare_first):
+    rng, sites = random.Random(1), [*"abcdefg", None]
+    lines = ["", " ", *(f"{pad}line {n}" for n in range(60) for pad in ("", " "))]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 5))) for _ in range(70)]
+    rows = [(doc_id, rng.choice(texts), rng.choice(sites)) for doc_id in range(120)]
+    rows += [(doc_id, text, rng.choice(sites)) for doc_id, text, _ in rows[:40]]
+    docs = frame(spark, rows, SCHEMA)
+    result = remove_shared_lines(docs, 3, count_copies_once=copies_once, spare_first_copy=spare_first)
+    assert_same_rows(result.collect(), brute_force(rows, 3, copies_once, spare_first))

@@ -73,3 +73,25 @@ def test_a_text_copied_to_many_sources_keeps_its_first_copy(spark):
     for name in ("line_dedup", "near_dedup"):
         docs = store(dict(STAGES)[name](spark, docs, ""))
     assert sorted(docs.select("doc_id", "text").collect()) == [*enumerate(own), (9, copied)]
+
+
+def test_a_syndicated_article_stays_whole_once_and_leaves_no_stubs(spark):
+    rng = random.Random(3)
+    article, own = prose(rng, 40), prose(rng, 10)
+    texts = [f"{article}\nBrought to you by site{n}." for n in range(6)] + [f"{own}\n{article.splitlines()[0]}"]
+    docs = frame(spark, [(6 - n, text, "en", f"site{n}", len(text)) for n, text in enumerate(texts)], SCHEMA)
+    left = dict(STAGES)["line_dedup"](spark, docs, "")
+    assert sorted(left.select("doc_id", "text").collect()) == [(0, own), (1, texts[5])]
+
+
+@pytest.mark.parametrize("name", [name for name, _ in STAGES[1:]])
+def test_each_later_stage_alone_passes_null_and_empty_texts_on(spark, name):
+    rows = [(n, [None, ""][n % 2], "en", "site", None) for n in range(40)]
+    rows += [(40, prose(random.Random(4)), "en", "site", 1)]
+    left = dict(STAGES)[name](spark, frame(spark, rows, SCHEMA), "").where("doc_id < 40").collect()
+    if name == "bpe_encoding":
+        assert [(row.ids, row.round_trips) for row in left] == [([], True)] * 40
+    elif name == "source_mixing":
+        assert {None, ""} == {row.text for row in left} and set(map(tuple, left)) < set(rows)
+    else:
+        assert sorted(left) == rows[:40]
