@@ -18,6 +18,8 @@ from peerlens.llm.queries import TRAINING_MIX, read_table, tokenizer_path
 from peerlens.llm.topics import topic_of
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# As many as the quality rules ask of any document.
+FEWEST_WORDS_LEFT = 20
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,13 +28,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share and recount `n_chars`. A document that this leaves wordless goes.
+    """Remove the lines that many sources share and recount `n_chars`. A document that this leaves a stub goes.
 
-    Identical texts count for one source, so that a widely copied document is left for deduplication to keep once.
+    Identical texts count for one source, so that a widely copied document is left for deduplication to keep once. Of a
+    text that many sources carry with small changes, the copy with the least id keeps its lines.
     Null and empty texts pass unchanged, a null source counts as no source, and repeated rows stay repeated.
     """
-    stripped = remove_shared_lines(_shielded(docs), count_copies_once=True)
-    stripped = stripped.where(f"n_lines_removed = 0 OR text RLIKE {WORD}")
+    stripped = remove_shared_lines(_shielded(docs), count_copies_once=True, spare_first_copy=True)
+    stripped = stripped.where(f"n_lines_removed = 0 OR regexp_count(text, {WORD}) >= {FEWEST_WORDS_LEFT}")
     return _restored(stripped.withColumn("n_chars", F.expr("if(n_lines_removed > 0, length(text), n_chars)")), docs)
 
 
