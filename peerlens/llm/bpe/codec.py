@@ -108,7 +108,8 @@ def decode(
     """The columns `keep` (by default all) with the text `decoded` from ids in either of `encode`'s forms.
 
     Special tokens are spelled out. A null gives an empty text, null and unknown ids are passed over, and bytes that
-    are not UTF-8 become U+FFFD. `decoded` replaces an input column of that name.
+    are not UTF-8 become U+FFFD. Long lists are decoded whole, repeated rows stay repeated, and an empty table gives an
+    empty one. `decoded` replaces an input column of that name.
     """
 
     def apply(ids: pa.Array) -> list[pa.Array]:

@@ -79,7 +79,11 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, nearness: Nearness = Nearness(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Exactly one row of each group of `group_near_duplicates`, one with its least id, with the columns unchanged."""
+    """Exactly one row of each group of `group_near_duplicates`, one with its least id, with the columns unchanged.
+
+    Of different texts under that id, a hash of id and text picks the same one on every run. Of rows equal in both, any
+    one stays.
+    """
     key = spare_name(docs, "row_key")
     keepers = _groups(docs, nearness, id_col, text_col).where("row_key = keeper.row_key")
     keyed = docs.withColumn(key, F.expr(row_key(id_col, text_col))).dropDuplicates([key])

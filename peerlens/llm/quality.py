@@ -89,6 +89,9 @@ def drop_poor_documents(
     No text is shuffled or copied. The pass that fits the model marks the hashes of the rejected texts in a bitmap of
     fixed size. Unmarked rows are then known to be good, and the marked ones are measured again where they lie. The
     fuller the bitmap, the more good texts are measured twice; the result is the same.
+
+    Null and empty texts go, long ones are measured whole, repeated rows all stay or all go, and an empty table gives an
+    empty one.
     """
     ballot = {"votes": _votes(rules), "base_failed": BASE_FAILED}
     carried = [f"carried_{i}" for i in range(len(docs.columns))]

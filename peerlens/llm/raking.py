@@ -83,11 +83,9 @@ def _fit_in_memory(cells: DataFrame, attributes: Sequence[str], raking: Raking)
             log_weight[:] += np.where(wanted > 0, change, 0)
             return np.abs((whole + partial) / wanted - 1)[wanted > 0].max(initial=0)
 
-    classes = [
-        (table[name].combine_chunks().dictionary_encode("encode").indices.to_numpy(), table[f"{name}_wanted"].to_numpy())
-        for name in attributes
-    ]
-    outcome = raking.follow(max(step(*attribute) for attribute in classes) for _ in count())
+    members = [table[name].combine_chunks().dictionary_encode("encode").indices.to_numpy() for name in attributes]
+    targets = [table[f"{name}_wanted"].to_numpy() for name in attributes]
+    outcome = raking.follow(max(map(step, members, targets)) for _ in count())
     fitted = table.select(list(attributes)).append_column("log_weight", pa.array(log_weight))
     return cells.sparkSession.createDataFrame(fitted), outcome
 

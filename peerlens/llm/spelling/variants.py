@@ -18,7 +18,8 @@ def count_words(
     """Each `word` of `min_letters` or more code points that occurs `n` >= `min_count` times in all texts.
 
     A word is a longest stretch of the character class `letter`, with A to Z in lower case. Null and empty texts have
-    none, long texts and words are read whole, and a repeated row counts each time. Other columns play no part.
+    none, long texts and words are read whole, and a repeated row counts each time. An empty table gives an empty one,
+    and other columns play no part.
     """
     spelled = f"explode(regexp_extract_all({quoted(text_col)}, {literal(f'{letter}{{{max(min_letters, 1)},}}')}, 0))"
     words = docs.select(*named(spelled=spelled)).select(*named(word=quick_ascii_lower("spelled")))

@@ -62,7 +62,8 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     ASCII letter or digit, or for the end. A leading `||` ties it to the start of the host or of one of its labels, a
     leading `|` to the start of the host, and a trailing `|` to the end. Null and empty patterns are ignored.
     """
-    parts = {name: f"regexp_extract(pattern, {PATTERN_PARTS}, {n})" for n, name in enumerate(("lead", "body", "end"), 1)}
+    groups = enumerate(("lead", "body", "end"), 1)
+    parts = {name: f"regexp_extract(pattern, {PATTERN_PARTS}, {group})" for group, name in groups}
     plain = patterns.where("pattern != ''").select("pattern", "verdict", *named(**parts))
     lead = f"CASE lead WHEN '||' THEN {literal(r'^(?:[^/]*\.)?')} WHEN '|' THEN '^' ELSE '' END"
     separator, end = literal(r"(?:[^A-Za-z0-9]|\z)"), literal(r"\z")

@@ -79,6 +79,7 @@ def test_broken_ids_decode_as_in_the_library(spark, tokenizer, library):
 def test_an_empty_corpus_still_gives_an_exact_tokenizer(spark, library):
     bare = compile_tokenizer(frame(spark, []), tokenizer_path())
     assert encode(frame(spark, []), bare).collect() == []
+    assert decode(frame(spark, [], "ids array<int>"), bare.vocabulary).collect() == []
     invalid = spark.sql("SELECT string(x'61ff62') AS text")
     assert [encode(invalid, bare, keep=[]).first().ids] == ids_by(library, ["a\ufffdb"])
 

@@ -1,6 +1,8 @@
 """The languages here are made up: each draws its words from its own mix of letters."""
 
+import math
 import random
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -88,3 +90,40 @@ def test_copies_do_not_shrink_a_languages_sample(spark, monkeypatch):
     fitted = fit_language_model(frame(spark, rows, SCHEMA), Training(max_per_language=100, shards=1, epochs=1))
     sizes = {fitted.languages[i]: n for i, n in drawn[0].groupBy("language").count().collect()}
     assert sizes == {"close": 100, "far": 61, "near": 100}
+
+
+def test_a_pass_equals_ftrl_taken_one_coordinate_at_a_time():
+    rng, training = random.Random(3), Training(l1=0.3, l2=0.5)
+    rows = [(rng.randrange(3), {slot: rng.random() for slot in rng.sample(range(40), 3)}) for _ in range(60)]
+    pull, squares = defaultdict(float), defaultdict(float)
+
+    def weight(cell):
+        if abs(pull[cell]) <= training.l1:
+            return 0.0
+        resistance = (training.smoothing + math.sqrt(squares[cell])) / training.learning_rate + training.l2
+        return (math.copysign(training.l1, pull[cell]) - pull[cell]) / resistance
+
+    for label, features in rows:
+        odds = [math.exp(sum(value * weight((slot, own)) for slot, value in features.items())) for own in range(3)]
+        for slot, value in features.items():
+            for own in range(3):
+                cell, gradient = (slot, own), value * (odds[own] / sum(odds) - (own == label))
+                gain = (math.sqrt(squares[cell] + gradient**2) - math.sqrt(squares[cell])) / training.learning_rate
+                pull[cell] += gradient - gain * weight(cell)
+                squares[cell] += gradient**2
+
+    shard = [
+        {"place": place, "language": label, "slots": list(features), "tfidf": list(features.values())}
+        for place, (label, features) in enumerate(rows)
+    ]
+    state = np.zeros((2, 40, 3))
+    changes = language._one_pass(pa.Table.from_pylist(shard[::-1]), state, training)
+    state.reshape(-1)[changes["cell"].to_numpy()] = changes["change"].to_numpy()
+    expected = np.array([[weight((slot, own)) for own in range(3)] for slot in range(40)])
+    assert training.weights(*state) == pytest.approx(expected) and 0 < np.count_nonzero(expected) < expected.size
+
+
+def test_equal_probabilities_go_to_the_first_language_by_name(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    found = predict_language(frame(spark, [("αβγ", None)], SCHEMA), undecided).first()
+    assert (found.lang_pred, found.score) == ("close", pytest.approx(1 / 3))

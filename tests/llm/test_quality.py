@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from pathlib import Path
@@ -110,3 +111,44 @@ def test_dropping_follows_the_scores_without_a_shuffle_however_full_the_bitmap(s
     assert [row.doc_id for row in kept] == [0, *range(60)]
     assert "hashpartitioning" not in plan_of(result)
     assert_runs_no_python(result)
+
+
+def plain_em(ballots, steps=400):
+    """Each row's chance of being good, by EM over single rows and products of probabilities."""
+
+    def smoothed(hits, trials, prior):
+        return min(max((hits + 20 * prior) / (trials + 20), 0.001), 0.999)
+
+    def accuracy(rule, weights, right, prior):
+        voted = [(ballot[rule], weight) for ballot, weight in zip(ballots, weights) if ballot[rule]]
+        return smoothed(sum(w for vote, w in voted if vote == right), sum(w for _, w in voted), prior)
+
+    def likelihood(ballot, accuracies, right):
+        return math.prod(chance if vote == right else 1 - chance for vote, chance in zip(ballot, accuracies) if vote)
+
+    rules = range(len(ballots[0]))
+    share, on_good, on_bad = 0.8, [0.98 for _ in rules], [0.4 for _ in rules]
+    for _ in range(steps):
+        joint = [(share * likelihood(row, on_good, 1), (1 - share) * likelihood(row, on_bad, -1)) for row in ballots]
+        belief = [good / (good + bad) for good, bad in joint]
+        share, doubt = smoothed(sum(belief), len(belief), 0.8), [1 - chance for chance in belief]
+        on_good = [accuracy(rule, belief, 1, 0.98) for rule in rules]
+        on_bad = [max(accuracy(rule, doubt, -1, 0.4), 1 - on_good[rule]) for rule in rules]
+    return belief
+
+
+def test_probabilities_and_verdicts_equal_a_plain_em_and_the_threshold_itself_keeps(spark):
+    # Made-up prose, deliberately spoiled in up to three ways.
+    rng = random.Random(5)
+    spoilers = [str.upper, lambda text: text.replace(" ", "# "), lambda text: text.replace(".", "")]
+    texts = [prose(rng, rng.randint(1, 5)) for _ in range(80)]
+    for spoil in spoilers:
+        texts = [spoil(text) if rng.random() < 0.2 else text for text in texts]
+    docs = frame(spark, list(enumerate(texts)))
+    scored = score_quality(docs).collect()
+    expected = plain_em([row.votes for row in scored])
+    assert [row.quality_probability for row in scored] == pytest.approx(expected, abs=1e-6)
+    assert [row.kept for row in scored] == [p >= 0.5 and not row.base_failed for p, row in zip(expected, scored)]
+    eligible = [row.quality_probability for row in scored if not row.base_failed]
+    assert 0 < sum(row.kept for row in scored) < len(eligible) < len(texts)
+    assert score_quality(docs, min_probability=min(eligible)).where("kept").count() == len(eligible)

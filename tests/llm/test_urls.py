@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows, assert_same_table
 from tests.llm.corpus import assert_runs_no_python, frame
 
 SITES = "host string, path string, verdict string"
+ADDRESSES = "row_key long, host string, path string"
 PATTERNS = "pattern string, verdict string"
 LONG_PATH = "/es/" + "x/" * 50_000
 
@@ -53,7 +54,7 @@ def test_verdicts_on_awkward_addresses(spark):
 def test_a_url_meets_only_the_rules_filed_under_its_tokens(spark):
     rules = site_rules(frame(spark, [(f"site{n}.example.org", "/", "block") for n in range(500)], SITES))
     addresses = [(n, f"site{n}.example.org", "/") for n in range(400, 600)]
-    candidates = candidate_rules(frame(spark, addresses, "row_key long, host string, path string"), rules)
+    candidates = candidate_rules(frame(spark, addresses, ADDRESSES), rules)
     assert_same_rows(candidates.select("row_key", "token").collect(), [(n, f"site{n}") for n in range(400, 500)])
 
 
@@ -90,11 +91,13 @@ def test_derived_tokens_lose_no_match_of_thousands_of_random_patterns(spark):
     def joined(glue, count):
         return "".join(rng.choice(words) + rng.choice(glue) for _ in range(count))
 
-    addresses = {(joined(".-", 2).lower() + "a", rng.choice(["", "/" + joined([*"/.+|\n", ""], 3)])) for _ in range(150)}
+    hosts = (joined(".-", 2).lower() + "a" for _ in range(150))
+    addresses = {(host, rng.choice(["", "/" + joined([*"/.+|\n", ""], 3)])) for host in hosts}
     bodies = (rng.choice(["", *"*^/."]) + joined([*"**^^/.-+|\\", ""], rng.randint(1, 3)) for _ in range(4000))
-    patterns = {rng.choice(["", "", "|", "||"]) + body + rng.choice(["", "", "|"]) for body in bodies} | {"|", "||", "*"}
+    patterns = {rng.choice(["", "", "|", "||"]) + body + rng.choice(["", "", "|"]) for body in bodies}
+    patterns |= {"|", "||", "*"}
     rules = pattern_rules(frame(spark, [(text, "block") for text in [*patterns, "", None]], PATTERNS))
-    pages = frame(spark, [(n, *address) for n, address in enumerate(addresses)], "row_key long, host string, path string")
+    pages = frame(spark, [(n, *address) for n, address in enumerate(addresses)], ADDRESSES)
     tried = candidate_rules(pages, rules).selectExpr("address", "rule", "regexp_like(address, pattern)").collect()
     expected = [(url, f"pattern:{text}") for url in map("".join, addresses) for text in patterns if fits(text, url)]
     assert_same_rows([row[:2] for row in tried if row[2]], expected)
