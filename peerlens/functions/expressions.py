@@ -27,7 +27,7 @@ def literal(value: Scalar) -> str:
 
 
 def is_in(column: str, values: Collection[Scalar]) -> str:
-    """Whether a column has one of some values, of which there may be none. Scans can skip files and row groups by it."""
+    """Whether a column has one of some values, of which there may be none. Scans skip files and row groups by it."""
     return f"{column} IN ({', '.join(map(literal, values))})" if values else "false"
 
 

@@ -29,7 +29,7 @@ def provider_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flagged provider-year with its provider's earlier flags, from the bucketed tables of a scratch warehouse."""
+    """Every flagged provider-year with its provider's earlier flags, from a scratch warehouse's bucketed tables."""
     warehouse, tables = scratch_warehouse(spark), ("provider_year", "provider_benchmark")
     build_analytical(warehouse, read_input(spark, data_dir, "raw_service_lines"), tables)
     return history.outlier_history(*map(warehouse.read, tables))

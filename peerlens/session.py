@@ -1,5 +1,6 @@
 """A Spark session with the settings the jobs are tuned for, and a way to run jobs side by side in it."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,6 +36,10 @@ DEFAULT_SETTINGS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
+# For each session and setting that a block is using: the value before, then that of each such block.
+_values_in_use: dict[tuple[SparkSession, str], list[str | None]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without `master`, the one given to spark-submit applies."""
@@ -54,20 +59,34 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, in a session that may have been built elsewhere.
 
-    Settings belong to the whole session. One that already has its value is left alone, so a job that runs others
-    side by side enters this around them all, and their own uses of it then change nothing.
+    Settings belong to the whole session. So a setting lasts until the last block that uses it has ended, in any thread:
+    a write that was planned under one setting can fail if it runs under another.
     """
-    before = {key: old for key, value in settings.items() if (old := spark.conf.get(key, None)) != value}
+    entered = []
     try:
-        for key in before:
-            spark.conf.set(key, settings[key])
+        with _settings_lock:
+            for key, value in settings.items():
+                _values_in_use.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
+                entered.append((key, value))
+                _apply(spark, key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key, value in entered:
+                values = _values_in_use[spark, key]
+                del values[-1 - values[::-1].index(value)]
+                if len(values) == 1:
+                    del _values_in_use[spark, key]
+                _apply(spark, key, values[-1])
+
+
+def _apply(spark: SparkSession, key: str, value: str | None) -> None:
+    if spark.conf.get(key, None) == value:
+        return
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -81,6 +81,8 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
 def _catalog_entry(spark: SparkSession, lasting_name: str | None = None) -> Iterator[str]:
     """A name for an external table. One that is made up here is forgotten afterwards, which leaves the files alone."""
     name = lasting_name or f"peerlens_{uuid.uuid4().hex}"
+    if lasting_name and spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise FileExistsError(f"{name} is a managed table, whose files would be deleted if it were replaced")
     try:
         yield name
     finally:

@@ -171,7 +171,7 @@ def _evaluate(star: Star, names: Sequence[str], groups: _Groups) -> DataFrame:
         parts.append(_growth(star, growth, groups))
     if groups.keys == ["selection_id"]:
         parts.append(groups.selections.select("selection_id"))
-    filled = (f"coalesce({name}, {MEASURES[name].when_empty}) AS {name}" if name in MEASURES else name for name in names)
+    filled = (name if name in growth else f"coalesce({name}, {MEASURES[name].when_empty}) AS {name}" for name in names)
     return side_by_side(parts, groups.keys).selectExpr(*groups.keys, *filled)
 
 

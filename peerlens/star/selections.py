@@ -37,7 +37,7 @@ def selections_of(spark: SparkSession, settings: Mapping[int, Filters]) -> Selec
         [key, *([None if value is None else str(value) for value in filters.get(name) or ()] for name in attributes)]
         for key, filters in settings.items()
     ]
-    return local_table(spark, rows, ", ".join(["selection_id bigint", *(f"{name} array<string>" for name in attributes)]))
+    return local_table(spark, rows, "selection_id bigint" + "".join(f", {name} array<string>" for name in attributes))
 
 
 def attributes_of(selections: Selections) -> list[str]:

@@ -43,7 +43,8 @@ def test_contributions_equal_the_definition(spark, classifier):
     strange = {"rendering_npi": "new", "provider_specialty": "Unheard of", "services_per_beneficiary": None}
     rows = usual.union(usual.limit(1).withColumns({name: F.lit(value) for name, value in strange.items()}))
     model, n = classifier.model, len(HIGH_COST_MODEL.features)
-    explained = {(row.rendering_npi, row.feature): row for row in explain_scores(HIGH_COST_MODEL, model, rows).collect()}
+    reasons = explain_scores(HIGH_COST_MODEL, model, rows).collect()
+    explained = {(row.rendering_npi, row.feature): row for row in reasons}
     trees = list(zip(model.stages[-1].treeWeights, tree_nodes(spark, model)))
     subsets = [frozenset(known) for size in range(n + 1) for known in itertools.combinations(range(n), size)]
     for npi, vector in PipelineModel(model.stages[:-1]).transform(rows).select("rendering_npi", "features").collect():

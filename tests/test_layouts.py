@@ -89,6 +89,9 @@ def test_a_database_follows_a_rebuild_with_other_buckets(spark, warehouse, tmp_p
         assert json.loads(Path(named.path("provider_year"), BUCKETS_FILE).read_text())["count"] == count
     with_other_buckets = tables.fact_provider_year(named["provider_year"], warehouse["provider_benchmark"])
     assert with_other_buckets.where("benchmark_reliable").count() == 4 * PROVIDERS
+    spark.range(1).write.saveAsTable("claims.provider_outliers")
+    with pytest.raises(FileExistsError, match="managed table"):
+        named.write("provider_outliers", warehouse["provider_outliers"])
 
 
 @pytest.mark.parametrize(

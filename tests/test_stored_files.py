@@ -148,7 +148,7 @@ def test_files_warehouse_and_scratch_may_all_lie_where_only_spark_can_read(spark
 def test_records_are_whole_wherever_splits_and_batches_end(spark, tmp_path, split_bytes, lines_per_batch):
     rng, expected = random.Random(split_bytes), []
     for name, line_end in [("a", "\n"), ("b", "\r\n")]:
-        fields = ["".join(rng.choices(["é", ",", '"', "\n", "\r\n", "\\"], k=rng.choice([0, 2, 40]))) for _ in range(24)]
+        fields = ["".join(rng.choices([*'é,"\n\\', "\r\n"], k=rng.choice([0, 2, 40]))) for _ in range(24)]
         records = [csv_text([pair], "\r\n")[:-2] for pair in zip(fields[::2], fields[1::2])] + ["", "last"]
         (tmp_path / name).write_bytes(line_end.join(records).encode())
         expected += records

@@ -165,4 +165,4 @@ def test_an_update_follows_a_file_that_is_cleared_or_moves_to_another_year(spark
     for arriving in [landings, [Landing(3, "a.csv", [raw_line("moves")], year=2019)], [Landing(4, "b.csv")]]:
         load(warehouse.raw, deliveries(spark, *arriving))
         assert_same_table(update_provider_year(warehouse), provider_year(service_lines(warehouse.raw.read())))
-    assert_same_rows(update_provider_year(warehouse).select("rendering_npi", "source_year").collect(), [("moves", 2019)])
+    assert update_provider_year(warehouse).select("rendering_npi", "source_year").collect() == [("moves", 2019)]
