@@ -60,7 +60,8 @@ def remove_earlier_strings(
     suspect, clear = spare_name(docs, "suspects"), spare_name(docs, "cleared")
 
     slots = f"collect_set(int(pmod(key, {CROWDED_SLOTS}))) FILTER (WHERE occurrences > {max_family})"
-    screened = store(per_row(screen(texts, fragmenter.anchors, n_buckets), suspect, crowded_slots=slots))
+    shared = screen(texts, lambda raw: [fragmenter.anchors(raw)], n_buckets)
+    screened = store(per_row(shared, suspect, crowded_slots=slots))
     crowded = screened.selectExpr("explode(crowded_slots) AS slot").distinct().toArrow()["slot"].to_numpy()
     suspects = screened.drop("crowded_slots")
 

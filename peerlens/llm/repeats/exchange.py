@@ -2,14 +2,20 @@
 
 A record is a NumPy structure that stands for `length` consecutive windows of one text. Tasks pack their records into
 one compressed row per bucket, Spark shuffles and groups those rows, and each bucket is judged on its own.
+
+Buckets grow in number with the corpus, and a task's records do not. So that parcels stay full, the records of a large
+corpus travel in hops, each of which settles one digit of the bucket's number. The digits still open are the sender's
+own, which spreads the records in transit as evenly as the buckets will.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from functools import reduce
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -20,6 +26,7 @@ from peerlens.llm.frames import attach, other_columns, store
 ROW_KEY = np.dtype("V12")
 RECORD_FIELDS = [("key", "u8"), ("row_key", ROW_KEY), ("start", "i4"), ("length", "u2")]
 RANGE_SCHEMA = "row_key binary, start int, stop int"
+PARCEL_SCHEMA = "bucket long, parcel binary"
 SPANS = "array<struct<start: int, stop: int>>"
 
 # A bucket takes the records of about this much text, whatever the number of shuffle partitions.
@@ -27,6 +34,8 @@ TEXT_BYTES_PER_BUCKET = 4 << 20
 # Buckets are dealt to partitions by hash, so it takes several per partition to load them evenly.
 FEWEST_BUCKETS = 256
 BUFFER_BYTES = 24 << 20
+# The most parcels made of one buffer or bucket. One hop serves 32 GiB of text, and two serve 256 TiB.
+FAN_OUT = 8192
 
 
 def count_buckets(texts: DataFrame) -> int:
@@ -48,25 +57,41 @@ def exchange(
     `combine` thins out a task's records before the shuffle, as a partial aggregate would, so that a key which a third
     of all texts have does not flood its bucket. It may hand them on in several lots.
     """
+    parcels = deliver(texts, record, emit, combine, n_buckets)
+    return parcels.groupBy("bucket").applyInArrow(lambda bucket: judge(_unpack(bucket, record)), schema)
+
+
+def deliver(
+    texts: DataFrame,
+    record: np.dtype,
+    emit: Callable[[pa.RecordBatch], np.ndarray],
+    combine: Callable[[np.ndarray], Iterable[np.ndarray]],
+    n_buckets: int,
+) -> DataFrame:
+    """The records of an `exchange` as rows of `PARCEL_SCHEMA`, ready for their last hop."""
+    first_stride, *later_strides = hop_strides(n_buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=1)
         for records in chain.from_iterable(map(combine, _buffered(map(emit, chunks(batches))))):
-            buckets = (records["key"] % n_buckets).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            parcels = Ragged(records.take(order), run_offsets(buckets[order]))
-            addresses = buckets[order[parcels.starts]].astype(np.int64)
-            packed = pa.array(map(compressor.compress, parcels.to_binary().to_pylist()), pa.binary())
-            yield pa.record_batch([addresses, packed], ["bucket", "parcel"])
+            sender = xxhash.xxh3_64_intdigest(records[:1].tobytes() + records["key"].sum().tobytes())
+            yield _pack(records, n_buckets, first_stride, sender)
+
+    def relay(parcels: DataFrame, stride: int) -> DataFrame:
+        def forward(held: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([_pack(_unpack(held, record), n_buckets, stride, held["bucket"][0].as_py())])
 
-    def receive(bucket: pa.Table) -> pa.Table:
-        unpacked = b"".join(map(zstandard.ZstdDecompressor().decompress, bucket["parcel"].to_pylist()))
-        return judge(np.frombuffer(unpacked, record))
+        return parcels.groupBy("bucket").applyInArrow(forward, PARCEL_SCHEMA)
 
     # What `combine` keeps depends on the order of rows. Sorted, a task that is run again sends the same parcels.
     ordered = texts.select("text", *other_columns(texts.columns, ["text"])).sortWithinPartitions("row_key")
-    parcels = ordered.mapInArrow(send, "bucket long, parcel binary")
-    return parcels.groupBy("bucket").applyInArrow(receive, schema)
+    return reduce(relay, later_strides, ordered.mapInArrow(send, PARCEL_SCHEMA))
+
+
+def hop_strides(n_buckets: int) -> list[int]:
+    """For each hop, the number of neighbouring buckets that it does not yet tell apart."""
+    n_hops = next(n for n in count(1) if FAN_OUT**n >= n_buckets)
+    base = next(base for base in count(1) if base**n_hops >= n_buckets)
+    return [base**hop for hop in reversed(range(n_hops))]
 
 
 def new_records(
@@ -125,6 +150,22 @@ def span_lists(rows: np.ndarray, starts: np.ndarray, stops: np.ndarray, n_rows:
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), spans)
 
 
+def _pack(records: np.ndarray, n_buckets: int, stride: int, sender: int) -> pa.RecordBatch:
+    """A parcel for every `stride` buckets that have records, addressed to the one of them that the `sender` picks."""
+    groups = (records["key"] % n_buckets // stride).astype(np.min_scalar_type(n_buckets // stride))
+    order = np.argsort(groups, kind="stable")
+    parcels = Ragged(records.take(order), run_offsets(groups[order]))
+    addresses = groups[order[parcels.starts]].astype(np.int64) * stride + sender % stride
+    packed = pa.array(map(zstandard.ZstdCompressor(level=1).compress, parcels.to_binary().to_pylist()), pa.binary())
+    return pa.record_batch([addresses, packed], ["bucket", "parcel"])
+
+
+def _unpack(bucket: pa.Table, record: np.dtype) -> np.ndarray:
+    """A bucket's records, in an order that does not depend on how its parcels arrived."""
+    parcels = sorted(bucket["parcel"].to_pylist())
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, parcels)), record)
+
+
 def _buffered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, size = [], 0
     for array in arrays:

@@ -1,7 +1,9 @@
 """Removing every occurrence of the passages that a corpus repeats.
 
-Recompression reveals the suspects: windows whose high-level symbol is shared. Only their 128-bit fingerprints are
-shuffled, to verify which of them really occur twice.
+Recompression reveals the suspects, windows around a shared symbol, and verifies those that lie inside a shared symbol.
+That settles copied texts and the interior of long passages. Towards a passage's ends its occurrences are compressed
+differently, so the suspects left there are compared by 128-bit fingerprints, with each other and with one occurrence
+of what was verified.
 """
 
 from collections.abc import Sequence
@@ -26,7 +28,7 @@ from peerlens.llm.repeats.exchange import (
     ranges_of,
     span_lists,
 )
-from peerlens.llm.repeats.recompression import symbol_anchors
+from peerlens.llm.repeats.recompression import anchors_and_proofs
 from peerlens.llm.repeats.screening import screen
 
 WINDOW = np.dtype([*RECORD_FIELDS, ("check", "u8"), ("is_repeated", "?")])
@@ -60,9 +62,11 @@ def remove_repeated_passages(
 
     def fingerprints(chunk: pa.RecordBatch) -> np.ndarray:
         words = Words.of(Ragged.of_bytes(chunk["text"])).hashes
-        starts = np.flatnonzero(in_ranges(chunk[suspect], words))
+        suspected, proven, witnessed = (in_ranges(chunk[name], words) for name in (suspect, "proven", "witnessed"))
+        starts = np.flatnonzero(suspected & ~proven | witnessed)
         one, other = (window_hashes(lane, window_words)[starts] for lane in (words.values, scramble(words.values)))
-        return new_records(WINDOW, chunk["row_key"], words, starts, key=one, check=other, length=1)
+        fields = {"key": one, "check": other, "length": 1, "is_repeated": witnessed[starts]}
+        return new_records(WINDOW, chunk["row_key"], words, starts, **fields)
 
     def cut(column: pa.Array, suspects: pa.Array, cleared: pa.Array) -> list[pa.Array]:
         raw = Ragged.of_bytes(column)
@@ -78,15 +82,34 @@ def remove_repeated_passages(
             span_lists(rows, starts - raw.offsets[rows], stops - raw.offsets[rows], len(raw)),
         ]
 
-    shared = screen(texts, lambda raw: symbol_anchors(Words.of(raw).hashes, window_words), n_buckets)
-    suspects = store(per_row(shared, suspect))
+    suspects = store(judge_by_symbols(texts, window_words, n_buckets, suspect))
     examined = texts.join(suspects, "row_key")
     unique = exchange(examined, WINDOW, fingerprints, lambda records: [_one_per_window(records)], _unique, n_buckets)
-    marked = attach_ranges(docs, suspects, per_row(unique, clear), key)
+    marked = attach_ranges(docs, suspects.select("row_key", suspect), per_row(unique, clear), key)
     schema = f"{quoted(text_col)} string, n_words long, n_removed long, removed_spans {SPANS}"
     return map_texts(marked, [quoted(text_col), suspect, clear], cut, schema, docs.columns if keep is None else keep)
 
 
+def judge_by_symbols(texts: DataFrame, width: int, n_buckets: int, name: str) -> DataFrame:
+    """Per `row_key`, the ranges of suspect windows under `name`, and those of them that a shared symbol has `proven`.
+
+    One occurrence of each such symbol is also listed as `witnessed`.
+    """
+
+    def gathered(condition: str) -> str:
+        starts, stops = (f"collect_set(if({condition}, proof_{end}, NULL))" for end in ("start", "stop"))
+        return f"struct(array_except({starts}, {stops}) AS starts, array_except({stops}, {starts}) AS stops)"
+
+    shared = screen(texts, lambda raw: anchors_and_proofs(Words.of(raw).hashes, width), n_buckets, with_proofs=True)
+    ranges = shared.selectExpr(
+        "row_key",
+        "occurrences IS NOT NULL AS is_witness",
+        *(f"if(is_proof, NULL, {end}) AS {end}" for end in ("start", "stop")),
+        *(f"if(is_proof, {end}, NULL) AS proof_{end}" for end in ("start", "stop")),
+    )
+    return per_row(ranges, name, proven=gathered("true"), witnessed=gathered("is_witness"))
+
+
 def _one_per_window(records: np.ndarray) -> np.ndarray:
     """One record for each fingerprint, which tells whether there were more."""
     order = np.lexsort((records["check"], records["key"]))

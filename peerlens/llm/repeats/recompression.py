@@ -1,4 +1,4 @@
-"""Anchors for windows of words by recompression (Jez, 2015).
+"""Revealing and verifying repeated windows of words by recompression (Jez, 2015).
 
 Rounds of two steps turn a text into ever fewer, longer symbols. First every run of one symbol becomes a new symbol.
 Then the symbols are divided into left and right ones, and every left symbol before a right one forms a new symbol
@@ -8,14 +8,18 @@ tasks agree on them without exchanging a dictionary after each round.
 Two occurrences of a passage are thus compressed alike, except near their ends. To make that exact, each symbol
 carries its context: the stretch of words that decided how it came about. Wherever those words recur, so does the
 symbol. A window's anchor is the best symbol whose context lies inside it, and equal windows have equal anchors.
+
+The rounds go on until each text is one symbol. Equal names stand for equal words, so a symbol that occurs twice proves
+that every window inside it is repeated. A window's proof is the first symbol that holds it whole.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-from peerlens.llm.arrays import Ragged, hash_pair, run_heads
+from peerlens.llm.arrays import Ragged, hash_pair, run_heads, scramble
 from peerlens.llm.repeats.screening import Anchors, anchor_runs
 
 # A symbol of this many words hardly recurs by chance, so beyond it a narrow context counts for more than length.
@@ -42,12 +46,26 @@ class Symbols(NamedTuple):
         np.maximum.at(self.high, picks, others.high)
 
 
-def symbol_anchors(words: Ragged, width: int) -> Anchors:
+class Step(NamedTuple):
+    """The symbols that one step `made`, and the `seams` at which their second parts begin. A run's is its start."""
+
+    made: Symbols
+    seams: np.ndarray
+
+
+def anchors_and_proofs(words: Ragged, width: int) -> tuple[Anchors, Anchors]:
+    """The symbols that reveal the repeats of `width` words, and those that verify them."""
+    steps = list(recompress(words))
+    # A context that fits a window cannot survive many more rounds than a symbol needs to grow to that width.
+    return _anchors(words, steps[: 4 * width.bit_length()], width), _proofs(words, steps, width)
+
+
+def _anchors(words: Ragged, steps: Sequence[Step], width: int) -> Anchors:
     """The anchor of every window of `width` words. A window that no symbol fits is anchored by its first word."""
     size = len(words.values)
     fitting = [
         made.take(np.flatnonzero((made.high - made.low <= width) & (made.stop - made.start >= FEWEST_WORDS)))
-        for made in recompress(words.values, width)
+        for made, _ in steps
     ]
     symbols = Symbols(*map(np.concatenate, zip(*fitting)))
     length = np.minimum(symbols.stop - symbols.start, DISTINCTIVE_WORDS).astype(np.int64)
@@ -58,24 +76,38 @@ def symbol_anchors(words: Ragged, width: int) -> Anchors:
     return Anchors(words, starts, lengths, np.concatenate([words.values, symbols.name])[choices[starts]])
 
 
-def recompress(words: np.ndarray, width: int) -> Iterator[Symbols]:
-    """The symbols that each step makes, for as long as any context is at most `width` words.
-
-    The words of many texts may be laid end to end: a symbol that two texts had a say in fits no window of either.
-    """
-    positions = np.arange(len(words), dtype=np.int32)
-    symbols = Symbols(words, positions, positions + 1, positions, positions + 1)
-    # A context that fits a window cannot survive many more rounds than a symbol needs to grow to that width.
-    for turn in range(2 * width.bit_length()):
-        symbols, made = _name_runs(symbols, words)
-        yield symbols.take(made)
-        symbols, made = _name_pairs(symbols, turn)
-        yield symbols.take(made)
-
-
-def _name_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray]:
+def _proofs(words: Ragged, steps: Sequence[Step], width: int) -> Anchors:
+    """Each pair of `width` words or more, with the windows inside it that cross its seam. No window has two."""
+    found = []
+    for made, seams in steps:
+        long = np.flatnonzero((made.stop - made.start >= width) & (seams > made.start))
+        found.append((made.name[long], made.start[long], seams[long], made.stop[long]))
+    names, starts, seams, stops = map(np.concatenate, zip(*found))
+    first, last = np.maximum(starts, seams - width + 1), np.minimum(seams - 1, stops - width)
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(words.values))])
+    checks = (totals[stops] - totals[starts]) | np.uint64(1)
+    return Anchors(words, *(column[first <= last] for column in (first, last - first + 1, names, checks)))
+
+
+def recompress(words: Ragged) -> Iterator[Step]:
+    """The steps that turn every text into one symbol. No symbol reaches across texts."""
+    positions = np.arange(len(words.values), dtype=np.int32)
+    symbols = Symbols(words.values, positions, positions + 1, positions, positions + 1)
+    opens_text = np.zeros(len(positions) + 1, bool)
+    opens_text[words.offsets] = True
+    n_texts = np.count_nonzero(words.lengths)
+    for turn in count():
+        symbols, made = _name_runs(symbols, words.values, opens_text)
+        yield Step(symbols.take(made), symbols.start[made])
+        symbols, made, seams = _name_pairs(symbols, turn, opens_text)
+        yield Step(symbols.take(made), seams)
+        if len(symbols.name) == n_texts:
+            return
+
+
+def _name_runs(symbols: Symbols, words: np.ndarray, opens_text: np.ndarray) -> tuple[Symbols, np.ndarray]:
     """Replace each longest run of one symbol. Returns the new sequence and where its new symbols are."""
-    heads = run_heads(symbols.name)
+    heads = run_heads(symbols.name) | opens_text.take(symbols.start)
     firsts, later = np.flatnonzero(heads), np.flatnonzero(~heads)
     counts = np.diff(firsts, append=len(heads))
     runs, made = symbols.take(firsts), np.flatnonzero(counts > 1)
@@ -94,20 +126,20 @@ def _name_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray
     return runs, made
 
 
-def _name_pairs(symbols: Symbols, turn: int) -> tuple[Symbols, np.ndarray]:
-    """Replace each left symbol and the right one after it. Returns the new sequence and where its new symbols are."""
+def _name_pairs(symbols: Symbols, turn: int, opens_text: np.ndarray) -> tuple[Symbols, np.ndarray, np.ndarray]:
+    """Replace each left symbol and the right one after it. Returns the new sequence, its new places and their seams."""
     is_left = hash_pair(symbols.name, -1 - turn).view(np.int64) < 0
     # Paired or not, a symbol's fate is decided by the neighbour that it faces.
     faced = np.arange(len(is_left)) + (2 * is_left.view(np.int8) - 1)
     low = np.minimum(symbols.low, symbols.low.take(faced, mode="clip"))
     high = np.maximum(symbols.high, symbols.high.take(faced, mode="clip"))
-    lefts = np.flatnonzero(is_left[:-1] & ~is_left[1:])
+    lefts = np.flatnonzero(is_left[:-1] & ~is_left[1:] & ~opens_text.take(symbols.start[1:]))
     stays = np.ones(len(is_left), bool)
     stays[lefts + 1] = False
     pairs, made = symbols._replace(low=low, high=high).take(np.flatnonzero(stays)), lefts - np.arange(len(lefts))
     pairs.name[made] = hash_pair(symbols.name[lefts], symbols.name[lefts + 1])
     pairs.stop[made] = symbols.stop[lefts + 1]
-    return pairs, made
+    return pairs, made, symbols.stop[lefts]
 
 
 def _greatest_over_ranges(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """The first step of both repeat operators: finding the windows whose anchor occurs more than once in the corpus."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,18 +12,25 @@ from peerlens.llm.repeats.exchange import RANGE_SCHEMA, RECORD_FIELDS, exchange,
 
 # `count` is the number of occurrences that a record speaks for.
 ANCHOR = np.dtype([*RECORD_FIELDS, ("count", "u4")])
+# `check` is 0 for an anchor. For a proof it is a second, independent hash, which must agree as well as the key.
+ANCHOR_OR_PROOF = np.dtype([*ANCHOR.descr, ("check", "u8")])
 # Neighbouring records get the same salt, because they compress well together.
 SALTED_TOGETHER = 64
 
 
 @dataclass(frozen=True)
 class Anchors:
-    """Runs of consecutive windows that share one occurrence of an anchor. `starts` count through all `texts`."""
+    """Runs of consecutive windows that share one occurrence of an anchor. `starts` count through all `texts`.
+
+    A run with a check other than 0 is a proof: its key names a stretch that holds its windows whole, so that they are
+    certainly repeated if the key is.
+    """
 
     texts: Ragged
     starts: np.ndarray
     lengths: np.ndarray
     keys: np.ndarray
+    checks: np.ndarray | int = 0
 
 
 def anchor_runs(texts: Ragged, choices: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,24 +43,37 @@ def anchor_runs(texts: Ragged, choices: np.ndarray, width: int) -> tuple[np.ndar
     return offsets[:-1][wanted], np.diff(offsets)[wanted]
 
 
-def screen(texts: DataFrame, find_anchors: Callable[[Ragged], Anchors], n_buckets: int) -> DataFrame:
-    """Rows of `RANGE_SCHEMA` for the suspect windows.
+def screen(
+    texts: DataFrame, find_anchors: Callable[[Ragged], Sequence[Anchors]], n_buckets: int, with_proofs: bool = False
+) -> DataFrame:
+    """Rows of `RANGE_SCHEMA` for the suspect windows and, where `is_proof`, for windows known to be repeated.
 
     One row of each shared anchor also has its `key` and its number of `occurrences`; the others have nulls there.
     """
+    record = ANCHOR_OR_PROOF if with_proofs else ANCHOR
+
+    def records_of(found: Anchors, row_keys: pa.Array) -> np.ndarray:
+        checks = {"check": found.checks} if with_proofs else {}
+        return new_records(record, row_keys, found.texts, found.starts, key=found.keys, length=found.lengths, **checks)
 
     def emit(chunk: pa.RecordBatch) -> np.ndarray:
-        found = find_anchors(Ragged.of_bytes(chunk["text"]))
-        return new_records(ANCHOR, chunk["row_key"], found.texts, found.starts, key=found.keys, length=found.lengths)
+        kinds = find_anchors(Ragged.of_bytes(chunk["text"]))
+        return np.concatenate([records_of(found, chunk["row_key"]) for found in kinds])
+
+    schema = f"{RANGE_SCHEMA}, key long, occurrences long, is_proof boolean"
+    return exchange(texts, record, emit, _send_one_witness, _shared, n_buckets, schema)
+
 
-    schema = f"{RANGE_SCHEMA}, key long, occurrences long"
-    return exchange(texts, ANCHOR, emit, _send_one_witness, _shared, n_buckets, schema)
+def _group(records: np.ndarray, picks: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the picked records in which equal anchors are neighbours, and the offsets of their runs."""
+    columns = [records[name][picks] for name in ("check", "key") if name in records.dtype.names]
+    order = np.lexsort(columns) if len(columns) > 1 else np.argsort(columns[0])
+    return order, run_offsets(*(column[order] for column in columns))
 
 
 def _send_one_witness(records: np.ndarray) -> list[np.ndarray]:
     """Let one record speak for each key. The others are already known to be shared, and are scattered by a salt."""
-    order = np.argsort(records["key"])
-    runs = run_offsets(records["key"][order])
+    order, runs = _group(records)
     records["count"][order[runs[:-1]]] = np.diff(runs)
     others = np.flatnonzero(records["count"] == 0)
     records["key"][others] = scramble(others.astype(np.uint64) // SALTED_TOGETHER + records["key"].sum())
@@ -62,14 +82,17 @@ def _send_one_witness(records: np.ndarray) -> list[np.ndarray]:
 
 def _shared(records: np.ndarray) -> pa.Table:
     witnesses = np.flatnonzero(records["count"])
-    witnesses = witnesses[np.argsort(records["key"][witnesses])]
-    by_key = Ragged(records["count"][witnesses], run_offsets(records["key"][witnesses]))
+    order, runs = _group(records, witnesses)
+    witnesses = witnesses[order]
+    by_key = Ragged(records["count"][witnesses], runs)
     occurrences = np.zeros(len(records), np.int64)
     occurrences[witnesses[by_key.starts]] = by_key.sums(np.int64)
     shared = np.flatnonzero(occurrences != 1)
     records, occurrences = records.take(shared), occurrences[shared]
+    is_proof = records["check"] != 0 if "check" in records.dtype.names else np.zeros(len(records), bool)
     return (
         ranges_of(records)
         .append_column("key", pa.array(records["key"].astype(np.int64), mask=occurrences == 0))
         .append_column("occurrences", pa.array(occurrences, mask=occurrences == 0))
+        .append_column("is_proof", pa.array(is_proof))
     )

@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from peerlens.llm.arrays import Ragged, offsets_of, scramble
+from peerlens.llm.repeats import exchange
 from peerlens.llm.repeats.byte_strings import remove_earlier_strings
 from peerlens.llm.repeats.fragments import Fragmenter
-from peerlens.llm.repeats.passages import remove_repeated_passages
-from peerlens.llm.repeats.recompression import symbol_anchors
+from peerlens.llm.repeats.passages import judge_by_symbols, remove_repeated_passages
+from peerlens.llm.repeats.recompression import anchors_and_proofs
 from peerlens.llm.repeats.run_length_index import RunLengthIndex
 from tests.compare import assert_same_rows
 from tests.llm.corpus import edited, frame, invented_words, words_of
@@ -52,6 +53,10 @@ def repetitive_sequences(rng, alphabet):
     ]
 
 
+def symbol_anchors(words, width):
+    return anchors_and_proofs(words, width)[0]
+
+
 def assert_equal_windows_have_equal_anchors(sequences, width, find_anchors):
     keys = defaultdict(set)
     for some in (sequences[:1], sequences[1:20], sequences[20:]):
@@ -84,6 +89,43 @@ def test_recompression_leaves_few_anchors_and_they_hardly_recur_by_chance():
     assert len(set(found.keys)) > 0.95 * len(found.keys)
 
 
+@pytest.mark.parametrize("alphabet", [2, 8, 250])
+@pytest.mark.parametrize("width", [2, 13, 35])
+def test_equal_proofs_hold_equal_windows_and_no_window_has_two(alphabet, width):
+    sequences = repetitive_sequences(random.Random(width), alphabet)
+    values = [value for sequence in sequences for value in sequence]
+    words = Ragged(scramble(np.array(values, np.uint64) + 1), offsets_of(np.array([len(s) for s in sequences])))
+    _, proofs = anchors_and_proofs(words, width)
+    windows, places = defaultdict(set), []
+    for start, length, key in zip(proofs.starts, proofs.lengths, proofs.keys):
+        windows[key].add(tuple(values[start : start + length + width - 1]))
+        places += range(start, start + length)
+    assert {len(stretches) for stretches in windows.values()} == {1} and len(windows) < len(proofs.keys)
+    assert len(set(places)) == len(places) and words.window_starts(width)[places].all()
+
+
+def test_symbols_verify_a_copied_text_whole_and_most_of_a_long_passage(spark):
+    rng = random.Random(8)
+    copied, passage = invented_words(rng, 300), invented_words(rng, 5000)
+    texts = [copied, copied, copied, ["before", *passage], [*passage, "after"], invented_words(rng, 300)]
+    rows = [(" ".join(words), bytes([number]) * 12) for number, words in enumerate(texts)]
+    judged = judge_by_symbols(frame(spark, rows, "text string, row_key binary"), 35, 16, "suspects").collect()
+    proven, witnessed = (
+        Counter({row.row_key[0]: sum(row[name].stops) - sum(row[name].starts) for row in judged})
+        for name in ("proven", "witnessed")
+    )
+    assert proven[0] == proven[1] == proven[2] == witnessed[0] + witnessed[1] + witnessed[2] == 300 - 34
+    assert proven[3] == proven[4] == witnessed[3] + witnessed[4] > 0.85 * len(passage)
+    assert proven[5] == 0
+
+
+def test_an_excerpt_of_a_text_that_symbols_verified_is_still_found(spark):
+    words = invented_words(random.Random(9), 400)
+    rows = [(1, " ".join(words)), (2, " ".join(words)), (3, " ".join(["own", *words[200:235], "words"]))]
+    result = remove_repeated_passages(frame(spark, rows)).select("doc_id", "n_removed")
+    assert_same_rows(result.collect(), [(1, 400), (2, 400), (3, 35)])
+
+
 strings = st.lists(st.sampled_from(b"\0ab\xff"), max_size=14).map(bytes)
 
 
@@ -153,3 +195,36 @@ def test_earlier_strings_equal_brute_force(spark, width, max_family):
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_earlier_strings])
 def test_an_empty_table_has_no_repeats(spark, operator):
     assert operator(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_passages, remove_earlier_strings])
+def test_texts_without_words_lose_nothing(spark, operator):
+    assert [row.n_removed for row in operator(frame(spark, [(1, None), (2, ""), (3, " ")])).collect()] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_passages, remove_earlier_strings])
+def test_three_hops_give_the_result_of_one(spark, monkeypatch, operator):
+    docs = frame(spark, awkward_rows())
+    direct = sorted(map(repr, operator(docs).collect()))
+    monkeypatch.setattr(exchange, "FAN_OUT", 7)
+    assert exchange.hop_strides(exchange.FEWEST_BUCKETS) == [49, 7, 1]
+    assert sorted(map(repr, operator(docs).collect())) == direct
+
+
+@pytest.mark.parametrize("n_buckets", [10**6, 25 * 10**6])
+def test_parcels_stay_full_with_millions_of_buckets(n_buckets):
+    rng, record = np.random.default_rng(1), np.dtype(exchange.RECORD_FIELDS)
+    first_stride, last_stride = exchange.hop_strides(n_buckets)
+    buffer = np.zeros(exchange.BUFFER_BYTES // record.itemsize, record)
+    buffer["key"] = rng.integers(0, 1 << 63, len(buffer))
+    sent = exchange._pack(buffer, n_buckets, first_stride, sender=17)
+    assert len(buffer) / len(sent) > 150 and set(sent["bucket"].to_numpy() % first_stride) == {17}
+
+    # In transit, a bucket holds as many records as a final one, all bound for its own stretch of buckets.
+    held = buffer[:100_000].copy()
+    held["key"] = 3 * first_stride + held["key"] % first_stride + n_buckets * (held["key"] >> 40)
+    forwarded = pa.Table.from_batches([exchange._pack(held, n_buckets, last_stride, 3 * first_stride + 17)])
+    assert len(held) / len(forwarded) >= 20
+    assert sorted(exchange._unpack(forwarded, record)["key"]) == sorted(held["key"])
+    for at, bucket in enumerate(forwarded["bucket"].to_pylist()):
+        assert set(exchange._unpack(forwarded.slice(at, 1), record)["key"] % n_buckets) == {bucket}
