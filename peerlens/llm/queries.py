@@ -12,6 +12,7 @@ from peerlens.functions.expressions import literal
 from peerlens.llm.boilerplate import remove_shared_lines
 from peerlens.llm.bpe.codec import compile_tokenizer, encode
 from peerlens.llm.exact_duplicates import group_exact_duplicates
+from peerlens.llm.frames import WORD
 from peerlens.llm.language import fit_language_model, predict_language
 from peerlens.llm.mixing import Target, mix_to_targets
 from peerlens.llm.near.duplicates import Nearness, group_near_duplicates
@@ -21,7 +22,7 @@ from peerlens.llm.repeats.byte_strings import remove_earlier_strings
 from peerlens.llm.repeats.passages import remove_repeated_passages
 from peerlens.llm.spelling.variants import count_words, group_spellings
 from peerlens.llm.top_k import quantized, top_k_inner_products
-from peerlens.llm.topics import topic_of
+from peerlens.llm.topics import with_topics
 from peerlens.llm.urls import judge_urls, keyword_rules, pattern_rules, site_rules
 from peerlens.sources.inputs import small_table
 
@@ -42,7 +43,7 @@ BLOCKED_PATTERNS = (
     *("/tag/*/page/", "/feed|", "/sitemap*.xml|", "/*.exe|", "/*.zip|"),
 )
 
-# Half of the tokens in English; small sources and languages are lifted, and rare topics a little.
+# Half of the tokens in English; small sources and languages are lifted, and each language's rare topics a little.
 TRAINING_MIX = (
     Target("source", exponent=0.5),
     Target("lang", {"en": 0.5}, exponent=0.5),
@@ -125,10 +126,15 @@ def without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_shared_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines_removed")
 
 
+def draw_training_mix(docs: DataFrame) -> DataFrame:
+    """Add every document's learned `topic`, and its tokens, chance and draw under `TRAINING_MIX`."""
+    counted = docs.withColumn("n_tokens", F.expr(f"regexp_count(text, {WORD})"))
+    return mix_to_targets(with_topics(counted), TRAINING_MIX, tokens_col="n_tokens")
+
+
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being drawn, and its draw, for a mix of half the tokens at the target shares."""
-    docs = read_table(spark, data_dir, "documents").withColumn("topic", topic_of("text"))
-    mixed = mix_to_targets(docs, TRAINING_MIX)
+    mixed = draw_training_mix(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "keep_probability", "sampled")
 
 

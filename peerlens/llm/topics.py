@@ -1,25 +1,94 @@
-"""A coarse topic for corpora that come without one, in Spark SQL alone."""
+"""Topics for corpora that come without them, learned from all documents in Spark SQL alone.
 
-from collections.abc import Mapping, Sequence
+A document is described by its keywords, the long words that it uses most, and spherical k-means clusters those.
+Languages share few words, so clustering a whole corpus would only find its languages again. Each language therefore
+has topics of its own, numbered by size. Keywords are hashed together with the language into one table of fixed size,
+which is all that is collected, however many languages and words there are.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from peerlens.functions.expressions import literal
-from peerlens.llm.frames import quoted
+from pyspark.sql import DataFrame
 
-# Phrases that give away what a document is about.
-TOPIC_CUES = {
-    "legal": ("License", "license", "Copyright", "rights reserved"),
-    "code": (" = ", "();", "#include", "</"),
-    "contact": ("@", "+1 (", "Phone:", "Tel."),
-}
+from peerlens.functions.expressions import literal, named
+from peerlens.llm.frames import compute_once, other_columns, quoted, spare_name, store
 
+# Centres are rounded to whole multiples of one over this, so that scores do not depend on the order of a sum.
+WEIGHT_UNITS = 100_000
 
-def topic_of(text_col: str, cues: Mapping[str, Sequence[str]] = TOPIC_CUES, default: str = "general") -> Column:
-    """The topic with the most cues in a text, the first listed on a tie; `default` without cues or for null."""
-    scores = [f"named_struct('cues', 0, 'order', 0, 'topic', {literal(default)})"]
-    for order, (topic, phrases) in enumerate(cues.items(), start=1):
-        found = " + ".join(["0", *(f"int(contains({quoted(text_col)}, {literal(phrase)}))" for phrase in phrases)])
-        scores.append(f"named_struct('cues', {found}, 'order', -{order}, 'topic', {literal(topic)})")
-    return F.expr(f"array_max(array({', '.join(scores)})).topic")
+
+@dataclass(frozen=True)
+class Clustering:
+    """At most `n_topics` a language, from each document's `n_keywords` commonest words of `min_letters` or more."""
+
+    n_topics: int = 8
+    n_keywords: int = 16
+    min_letters: int = 5
+    n_slots: int = 1 << 14
+    passes: int = 6
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if min(self.n_topics, self.n_keywords, self.min_letters, self.n_slots, self.passes) < 1:
+            raise ValueError("Topics, keywords, letters, slots and passes must each be at least 1.")
+
+
+def with_topics(
+    docs: DataFrame, clustering: Clustering = Clustering(), text_col: str = "text", within: Sequence[str] = ("lang",)
+) -> DataFrame:
+    """Add every row's `topic`, a number that counts from the largest topic among rows equal in the columns `within`.
+
+    The result depends on the rows and the seed, not on their order or partitions. Of equally frequent words, those in
+    the higher slots are keywords, and of equally near topics the larger wins. A text that is null, empty or without
+    long words has topic 0. Long texts are read whole, and null is one more value of `within`. Repeated rows all count
+    and get the same topic. An empty table gives an empty one. `topic` replaces an input column of that name.
+    """
+    text, group = quoted(text_col), f"xxhash64({', '.join([str(clustering.seed), *map(quoted, within)])})"
+    keywords = spare_name(docs, "keywords")
+    described = store(_with_keywords(docs, keywords, text, group, clustering))
+    points = store(described.select(*named(group_key=group, keywords=keywords)))
+    centres = _centres(points, f"int(pmod(xxhash64(keywords), {clustering.n_topics}))", clustering)
+    for _ in range(clustering.passes - 1):
+        previous, centres = centres, _centres(points, _nearest("keywords", centres, clustering), clustering)
+        if centres == previous:
+            break
+    carried = map(quoted, other_columns(docs.columns, ["topic"]))
+    labelled = compute_once(described.select(*carried, keywords), topic=_nearest(keywords, centres, clustering))
+    return labelled.drop(keywords)
+
+
+def _with_keywords(docs: DataFrame, name: str, text: str, group: str, clustering: Clustering) -> DataFrame:
+    """Add the slots of each row's keywords. They are counted as runs of a sorted array, so no word is shuffled."""
+    slots, ends, n_slots = spare_name(docs, "slots"), spare_name(docs, "run_ends"), clustering.n_slots
+    words = f"regexp_extract_all(nvl({text}, ''), {literal(rf'\p{{L}}{{{clustering.min_letters},}}+')}, 0)"
+    hashed = f"sort_array(transform({words}, word -> pmod(hash(word, {group}), {n_slots})))"
+    run_ends = f"array_remove(transform({slots}, (slot, i) -> if(slot <=> get({slots}, i + 1), 0, i + 1)), 0)"
+    counted = f"transform({ends}, (stop, i) -> (stop - nvl(get({ends}, i - 1), 0)) * {n_slots}L + {slots}[stop - 1])"
+    commonest = f"transform(slice(sort_array({counted}, false), 1, {clustering.n_keywords}), x -> int(x % {n_slots}))"
+    runs = compute_once(compute_once(docs, **{slots: hashed}), **{ends: run_ends})
+    return runs.select(*map(quoted, docs.columns), *named(**{name: commonest}))
+
+
+def _centres(points: DataFrame, topic: str, clustering: Clustering) -> list[int]:
+    """For each slot and topic, its weight in the unit-length sum of the points that `topic` assigns there."""
+    assigned = compute_once(points, topic=topic).selectExpr("group_key", "topic", "explode(keywords) AS slot")
+    counts = assigned.groupBy("group_key", "topic", "slot").agg(*named(n="count(*)"))
+    # A group has at most one count for each slot and topic, so these windows do not grow with the corpus.
+    of_topic = "OVER (PARTITION BY group_key, topic)"
+    weight = f"bigint({WEIGHT_UNITS} * n / sqrt(sum(pow(n, 2)) {of_topic}))"
+    number = "dense_rank() OVER (PARTITION BY group_key ORDER BY topic_size DESC, topic) - 1"
+    weighted = counts.select("*", *named(weight=weight, topic_size=f"sum(n) {of_topic}"))
+    placed = weighted.select("weight", *named(place=f"slot * {clustering.n_topics} + {number}"))
+    weights = dict(placed.groupBy("place").sum("weight").collect())
+    return [weights.get(place, 0) for place in range(clustering.n_slots * clustering.n_topics)]
+
+
+def _nearest(keywords: str, centres: Sequence[int], clustering: Clustering) -> str:
+    """SQL for the topic whose centre has most weight in the slots `keywords`."""
+    last = clustering.n_topics - 1
+    table = f"from_json('{json.dumps(centres, separators=(',', ':'))}', 'array<long>')"
+    score = f"aggregate({keywords}, 0L, (total, slot) -> total + {table}[slot * {last + 1} + number])"
+    ranked = f"transform(sequence(0, {last}), number -> {score} * {last + 1} + {last} - number)"
+    return f"int({last} - array_max({ranked}) % {last + 1})"

@@ -6,7 +6,6 @@ import pytest
 from peerlens.llm import raking
 from peerlens.llm.mixing import Target, TargetsNotMet, mix_to_targets
 from peerlens.llm.raking import Raking
-from peerlens.llm.topics import topic_of
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_runs_no_python, frame
 
@@ -168,10 +167,3 @@ def test_a_very_long_text_and_an_empty_table(spark):
 def test_shares_cannot_exceed_the_whole():
     with pytest.raises(ValueError, match="more than 1"):
         Target("source", {"a": 0.7, "b": 0.7})
-
-
-def test_the_topic_with_most_cues_wins(spark):
-    cues = {"law": ("court", "judge"), "sport": ("court", "ball", "net")}
-    cases = [("a judge", "law"), ("court", "law"), ("court ball", "sport"), ("", "general"), (None, "general")]
-    tagged = frame(spark, cases, "text string, topic string").withColumn("topic", topic_of("text", cues))
-    assert_same_rows(tagged.collect(), cases)
