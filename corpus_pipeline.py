@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from peerlens.llm.boilerplate import remove_shared_lines
 from peerlens.llm.bpe.codec import compile_tokenizer, encode
 from peerlens.llm.frames import WORD, store
-from peerlens.llm.mixing import mix_to_targets
 from peerlens.llm.near.duplicates import drop_near_duplicates
 from peerlens.llm.quality import drop_poor_documents
-from peerlens.llm.queries import TRAINING_MIX, read_table, tokenizer_path
-from peerlens.llm.topics import topic_of
+from peerlens.llm.queries import draw_training_mix, read_table, tokenizer_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # As many as the quality rules ask of any document.
@@ -48,12 +46,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens so that sources, languages and topics meet their target shares.
+    """Sample half of the tokens so that sources, languages and learned topics meet their target shares.
 
     Null is one more source or language, null and empty texts have no tokens, and repeated rows are drawn together.
     """
-    mixed = mix_to_targets(_shielded(docs).withColumn("topic", topic_of("text")), TRAINING_MIX)
-    return _restored(mixed.where("sampled"), docs)
+    return _restored(draw_training_mix(_shielded(docs)).where("sampled"), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
