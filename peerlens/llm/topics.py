@@ -60,15 +60,22 @@ def with_topics(
 
 
 def _with_keywords(docs: DataFrame, name: str, text: str, group: str, clustering: Clustering) -> DataFrame:
-    """Add the slots of each row's keywords. They are counted as runs of a sorted array, so no word is shuffled."""
-    slots, ends, n_slots = spare_name(docs, "slots"), spare_name(docs, "run_ends"), clustering.n_slots
-    words = f"regexp_extract_all(nvl({text}, ''), {literal(rf'\p{{L}}{{{clustering.min_letters},}}+')}, 0)"
-    hashed = f"sort_array(transform({words}, word -> pmod(hash(word, {group}), {n_slots})))"
-    run_ends = f"array_remove(transform({slots}, (slot, i) -> if(slot <=> get({slots}, i + 1), 0, i + 1)), 0)"
-    counted = f"transform({ends}, (stop, i) -> (stop - nvl(get({ends}, i - 1), 0)) * {n_slots}L + {slots}[stop - 1])"
-    commonest = f"transform(slice(sort_array({counted}, false), 1, {clustering.n_keywords}), x -> int(x % {n_slots}))"
-    runs = compute_once(compute_once(docs, **{slots: hashed}), **{ends: run_ends})
-    return runs.select(*map(quoted, docs.columns), *named(**{name: commonest}))
+    """Add the slots of each row's keywords. Repeats are counted as runs of a sorted array, so no word is shuffled."""
+    key, slots, repeats, ends = (spare_name(docs, wanted) for wanted in ("group_key", "slots", "repeats", "run_ends"))
+    size, long_word = clustering.n_slots, literal(rf"\p{{L}}{{{clustering.min_letters},}}+")
+    words = f"regexp_extract_all(nvl({text}, ''), {long_word}, 0)"
+    # Each of these is used more than once, so the optimizer leaves it a projection of its own, which is compiled.
+    steps = {
+        slots: f"sort_array(transform({words}, word -> nvl(pmod(hash(word, {key}), {size}), 0)))",
+        repeats: f"filter({slots}, (slot, i) -> slot <=> get({slots}, i + 1))",
+        ends: f"array_remove(transform({repeats}, (slot, i) -> if(slot <=> get({repeats}, i + 1), 0, i + 1)), 0)",
+    }
+    counted = f"transform({ends}, (stop, i) -> (stop - nvl(get({ends}, i - 1), 0)) * {size}L + {repeats}[stop - 1])"
+    ranked = f"array_union(transform(sort_array({counted}, false), x -> int(x % {size})), reverse({slots}))"
+    rows = compute_once(docs, **{key: group})
+    for column, sql in steps.items():
+        rows = rows.selectExpr("*", f"{sql} AS {column}")
+    return rows.select(*map(quoted, docs.columns), *named(**{name: f"slice({ranked}, 1, {clustering.n_keywords})"}))
 
 
 def _centres(points: DataFrame, topic: str, clustering: Clustering) -> list[int]:
