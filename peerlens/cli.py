@@ -16,10 +16,11 @@ from peerlens.ingest.landing import ingest_files
 from peerlens.ml import models, training
 from peerlens.ml.explanations import explain_scores
 from peerlens.ml.features import FEATURE_BUILDERS
-from peerlens.ml.scores import high_cost_labels
+from peerlens.ml.scores import benchmark_labels
 from peerlens.ml.specs import DEFAULT_BOOSTING, HIGH_COST_MODEL, PAYMENT_MODEL, Boosting
 from peerlens.plans.incremental import update_provider_year
 from peerlens.plans.refresh import refresh
+from peerlens.plans.stored_scores import evaluate_scores, import_scores
 from peerlens.plans.warehouse import CLEANED, Warehouse, build_analytical, build_cleaned
 from peerlens.quality.validation import SpotChecks, validate_export, write_report
 from peerlens.reports import pages
@@ -112,6 +113,15 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
     return (explain_scores if args.explain else models.predictions)(spec, training.load_model(warehouse, spec), rows)
 
 
+def backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Hold scores from elsewhere against the true values. They take the place of trained models' predictions."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.input:
+        read = partial(read_input, spark, args.input)
+        import_scores(warehouse, read("payment_forecasts"), read("high_cost_scores"))
+    return evaluate_scores(warehouse)
+
+
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the star schema as Parquet."""
     return export_star(Warehouse(spark, args.warehouse), TableStore(spark, args.export), _state_regions(spark, args))
@@ -174,7 +184,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
         case _:
             if not args.warehouse:
                 raise SystemExit("score-quality needs --warehouse for the true labels")
-            labels = materialize(high_cost_labels(Warehouse(spark, args.warehouse)["provider_year"]))
+            labels = materialize(benchmark_labels(Warehouse(spark, args.warehouse)["provider_benchmark"]))
             table = scores.monitor_table(spark, args.table)
             query = scores.monitor_continuously(arriving, labels, table, args.every)
     query.awaitTermination()
@@ -242,6 +252,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("update", update, "--warehouse")
     add("train", train, "--warehouse", "--trees")
     add("score", score, "model", "--year", "--warehouse", "--explain", "--output")
+    backtesting = add("backtest", backtest, "--warehouse")
+    backtesting.add_argument("--input", help="a folder with both tables of scores; by default, those given last time")
     add("export", export, "--warehouse", "--export", "--state-regions")
     validating = add("validate", validate, "--warehouse", "--export", failure="NOT passed")
     for name, default in vars(SpotChecks()).items():

@@ -36,13 +36,18 @@ def payment_features(provider_year: DataFrame) -> DataFrame:
     )
 
 
+def high_cost_label(rank: str) -> str:
+    """SQL for 1 if a percentile rank lies in the costliest tenth, and otherwise 0."""
+    return f"int({rank} >= {literal(DEFAULT_RULES.percentile_rank)})"
+
+
 def with_high_cost_label(provider_year: DataFrame) -> DataFrame:
     """The members of reliable peer groups with their group's size, labelled 1 if in its costliest tenth."""
     ranked = with_ranks(provider_year.where(IS_PEER), PEER_GROUP, [BENEFICIARY_COST])
     return ranked.where(f"group_size >= {MIN_PEERS}").selectExpr(
         *provider_year.columns,
         "group_size AS peer_group_size",
-        f"int({percentile_rank(BENEFICIARY_COST)} >= {literal(DEFAULT_RULES.percentile_rank)}) AS is_high_cost_p90",
+        f"{high_cost_label(percentile_rank(BENEFICIARY_COST))} AS is_high_cost_p90",
     )
 
 

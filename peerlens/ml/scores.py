@@ -1,15 +1,29 @@
 """Predictions beside their true values, whether from a model just trained or from scores kept earlier."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from peerlens.functions.expressions import is_finite
 from peerlens.marts.providers import PROVIDER_YEAR
-from peerlens.ml.features import HAS_PAYMENT, with_high_cost_label
+from peerlens.ml.features import HAS_PAYMENT, high_cost_label, with_high_cost_label
 from peerlens.ml.metrics import classification_metrics, ranking_metrics, regression_metrics
 from peerlens.ml.specs import DECISION_CUTOFF, HIGH_COST_MODEL, PAYMENT_MODEL, ModelSpec
 from peerlens.operators.combine import union_all
 from peerlens.peers.benchmark import BENEFICIARY_COST
 
+Join = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def on_provider_and_year(scores: DataFrame, truth: DataFrame) -> DataFrame:
+    """The join for scores in no particular layout. It reuses the shuffle that removed their copies."""
+    return scores.join(truth, list(PROVIDER_YEAR))
+
+
+def usable_scores(scores: DataFrame, column: str) -> DataFrame:
+    """Finite scores, each provider-year once. Its repeated rows are copies."""
+    return scores.where(is_finite(column)).dropDuplicates(list(PROVIDER_YEAR))
+
 
 def high_cost_labels(provider_year: DataFrame) -> DataFrame:
     """The `actual_label` and specialty of every provider-year that has one."""
@@ -17,15 +31,22 @@ def high_cost_labels(provider_year: DataFrame) -> DataFrame:
     return labelled.selectExpr(*PROVIDER_YEAR, "provider_specialty", f"{HIGH_COST_MODEL.target} AS actual_label")
 
 
-def matched_forecasts(forecasts: DataFrame, provider_year: DataFrame) -> DataFrame:
+def benchmark_labels(benchmark: DataFrame) -> DataFrame:
+    """`high_cost_labels` from the ranks that a provider benchmark already has, so that no peer group is ordered."""
+    label = high_cost_label(f"percentile_rank_{BENEFICIARY_COST}")
+    reliable = benchmark.where("benchmark_reliable")
+    return reliable.selectExpr(*PROVIDER_YEAR, "provider_specialty", f"{label} AS actual_label")
+
+
+def matched_forecasts(forecasts: DataFrame, provider_year: DataFrame, join: Join = on_provider_and_year) -> DataFrame:
     """Stored payment forecasts with the payment that came true."""
     actual = provider_year.where(HAS_PAYMENT).selectExpr(*PROVIDER_YEAR, f"{PAYMENT_MODEL.target} AS actual_payment")
-    return _usable(forecasts, "predicted_payment").join(actual, list(PROVIDER_YEAR))
+    return join(usable_scores(forecasts, "predicted_payment"), actual)
 
 
-def matched_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
+def matched_scores(scores: DataFrame, labels: DataFrame, join: Join = on_provider_and_year) -> DataFrame:
     """Stored high-cost scores with their `high_cost_labels`."""
-    matched = _usable(scores, "predicted_probability").join(labels, list(PROVIDER_YEAR))
+    matched = join(usable_scores(scores, "predicted_probability"), labels)
     return matched.selectExpr("*", f"int(predicted_probability >= {DECISION_CUTOFF}) AS predicted_label")
 
 
@@ -72,11 +93,6 @@ def headline_metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _usable(scores: DataFrame, column: str) -> DataFrame:
-    """Finite scores, each provider-year once. Its repeated rows are copies."""
-    return scores.where(is_finite(column)).dropDuplicates(list(PROVIDER_YEAR))
-
-
 def _latest(yearly: DataFrame, spec: ModelSpec, metrics: dict[str, str]) -> DataFrame:
     latest = yearly.selectExpr(*(f"max_by({column}, source_year) AS {column}" for column in metrics.values()))
     cells = ", ".join(f"'{metric}', {column}" for metric, column in metrics.items())

@@ -30,7 +30,10 @@ log = logging.getLogger(__name__)
 CLEANED, LATEST_LINES = "service_lines", "latest_lines"
 
 # These have a row or two per provider and year, and are joined and windowed by provider.
-BUCKETED_TABLES = ("provider_year", "provider_benchmark", "provider_outliers", "model_predictions")
+BUCKETED_TABLES = (
+    *("provider_year", "provider_benchmark", "provider_outliers"),
+    *("payment_forecasts", "high_cost_scores", "model_predictions"),
+)
 BUCKETS_SETTING = "spark.peerlens.providerBuckets"
 
 # The analytical tables, under the table that each is computed from.
