@@ -6,9 +6,11 @@ has topics of its own, numbered by size. Keywords are hashed together with the l
 which is all that is collected, however many languages and words there are.
 """
 
+import heapq
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -36,25 +38,32 @@ class Clustering:
 
 
 def with_topics(
-    docs: DataFrame, clustering: Clustering = Clustering(), text_col: str = "text", within: Sequence[str] = ("lang",)
+    docs: DataFrame,
+    clustering: Clustering = Clustering(),
+    text_col: str = "text",
+    within: Sequence[str] = ("lang",),
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add every row's `topic`, a number that counts from the largest topic among rows equal in the columns `within`.
 
+    The input is read once, and its columns `keep` (by default all) are stored, so leave out a text that is not needed.
+
     The result depends on the rows and the seed, not on their order or partitions. Of equally frequent words, those in
     the higher slots are keywords, and of equally near topics the larger wins. A text that is null, empty or without
     long words has topic 0. Long texts are read whole, and null is one more value of `within`. Repeated rows all count
     and get the same topic. An empty table gives an empty one. `topic` replaces an input column of that name.
     """
     text, group = quoted(text_col), f"xxhash64({', '.join([str(clustering.seed), *map(quoted, within)])})"
-    keywords = spare_name(docs, "keywords")
-    described = store(_with_keywords(docs, keywords, text, group, clustering))
-    points = store(described.select(*named(group_key=group, keywords=keywords)))
+    keywords, key = spare_name(docs, "keywords"), spare_name(docs, "group_key")
+    carried = list(map(quoted, other_columns(docs.columns if keep is None else keep, ["topic"])))
+    described = _with_keywords(docs, keywords, text, group, clustering)
+    described = store(described.select(*carried, keywords, *named(**{key: group})))
+    points = store(described.select(*named(group_key=key, keywords=keywords)))
     centres = _centres(points, f"int(pmod(xxhash64(keywords), {clustering.n_topics}))", clustering)
     for _ in range(clustering.passes - 1):
         previous, centres = centres, _centres(points, _nearest("keywords", centres, clustering), clustering)
         if centres == previous:
             break
-    carried = map(quoted, other_columns(docs.columns, ["topic"]))
     labelled = compute_once(described.select(*carried, keywords), topic=_nearest(keywords, centres, clustering))
     return labelled.drop(keywords)
 
@@ -93,9 +102,21 @@ def _centres(points: DataFrame, topic: str, clustering: Clustering) -> list[int]
 
 
 def _nearest(keywords: str, centres: Sequence[int], clustering: Clustering) -> str:
-    """SQL for the topic whose centre has most weight in the slots `keywords`."""
-    last = clustering.n_topics - 1
-    table = f"from_json('{json.dumps(centres, separators=(',', ':'))}', 'array<long>')"
-    score = f"aggregate({keywords}, 0L, (total, slot) -> total + {table}[slot * {last + 1} + number])"
-    ranked = f"transform(sequence(0, {last}), number -> {score} * {last + 1} + {last} - number)"
-    return f"int({last} - array_max({ranked}) % {last + 1})"
+    """SQL for the topic whose centre has most weight in the distinct slots `keywords`.
+
+    Several topics' weights share one number, each in as many bits as the highest score takes, and are summed at once.
+    """
+    n = clustering.n_topics
+    highest = max(sum(heapq.nlargest(clustering.n_keywords, centres[topic::n])) for topic in range(n))
+    bits = max(highest.bit_length(), 1)
+    slots, lots = batched(centres, n), list(batched(range(n), 63 // bits))
+    packed = [sum(slot[topic] << bits * i for i, topic in enumerate(lot)) for slot in slots for lot in lots]
+    table = f"from_json('{json.dumps(packed, separators=(',', ':'))}', 'array<long>')"
+    summed = f"aggregate({keywords}, 0L, (total, slot) -> total + {table}[slot * {len(lots)} + lot])"
+    sums = f"transform(sequence(0, {len(lots) - 1}), lot -> {summed})"
+    ranked = ", ".join(
+        f"(shiftright(sums[{number}], {bits * i}) & {(1 << bits) - 1}L) * {n} + {n - 1 - topic}"
+        for number, lot in enumerate(lots)
+        for i, topic in enumerate(lot)
+    )
+    return f"transform(array({sums}), sums -> int({n - 1} - array_max(array({ranked})) % {n}))[0]"

@@ -3,6 +3,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from peerlens.llm import topics
+from peerlens.llm.frames import store
 from peerlens.llm.topics import Clustering, with_topics
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_runs_no_python, frame, invented_words
@@ -50,6 +52,24 @@ def test_the_largest_topic_is_the_first_and_takes_the_texts_without_keywords(spa
     assert_same_rows(result.collect(), [(text, None, *"bcd", int(text == "ballot voters")) for text in texts])
 
 
+@pytest.mark.parametrize(("n_topics", "heaviest"), [(1, 5), (8, 0), (8, 1), (8, 100_000), (3, 1 << 40), (70, 3)])
+def test_the_nearest_centre_equals_brute_force_and_a_tie_goes_to_the_first(spark, n_topics, heaviest):
+    rng, clustering = random.Random(2), Clustering(n_topics, n_keywords=4, n_slots=12)
+    centres = [rng.choice([0, heaviest, rng.randint(0, heaviest)]) for _ in range(12 * n_topics)]
+    points = frame(spark, [[rng.sample(range(12), n % 5)] for n in range(200)], "keywords array<int>")
+    for keywords, nearest in points.selectExpr("keywords", topics._nearest("keywords", centres, clustering)).collect():
+        scores = [sum(centres[slot * n_topics + topic] for slot in keywords) for topic in range(n_topics)]
+        assert nearest == scores.index(max(scores))
+
+
+def test_a_text_that_is_not_kept_is_never_stored(planted, learned, monkeypatch):
+    stored = set()
+    monkeypatch.setattr(topics, "store", lambda rows: stored.update(rows.columns) or store(rows))
+    result = with_topics(planted, keep=["subject"])
+    assert "text" not in stored
+    assert_same_rows(result.collect(), [(row.subject, row.topic) for row in learned])
+
+
 def test_an_empty_table_has_no_topics(spark):
     assert with_topics(frame(spark, []), Clustering(n_slots=16), within=()).collect() == []
 
