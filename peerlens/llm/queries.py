@@ -4,6 +4,7 @@ Where an operator rewrites texts, the query reports counts and a SHA-256 digest
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from peerlens.functions.expressions import literal
 from peerlens.llm.boilerplate import remove_shared_lines
 from peerlens.llm.bpe.codec import compile_tokenizer, encode
 from peerlens.llm.exact_duplicates import group_exact_duplicates
-from peerlens.llm.frames import WORD
+from peerlens.llm.frames import WORD, spare_name
 from peerlens.llm.language import fit_language_model, predict_language
 from peerlens.llm.mixing import Target, mix_to_targets
 from peerlens.llm.near.duplicates import Nearness, group_near_duplicates
@@ -126,15 +127,20 @@ def without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_shared_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines_removed")
 
 
-def draw_training_mix(docs: DataFrame) -> DataFrame:
-    """Add every document's learned `topic`, and its tokens, chance and draw under `TRAINING_MIX`."""
-    counted = docs.withColumn("n_tokens", F.expr(f"regexp_count(text, {WORD})"))
-    return mix_to_targets(with_topics(counted), TRAINING_MIX, tokens_col="n_tokens")
+def draw_training_mix(docs: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """Add every document's learned `topic`, and its tokens, chance and draw under `TRAINING_MIX`.
+
+    The columns `without` are neither stored nor returned. The text may be one of them; the draw is the same.
+    """
+    digest = spare_name(docs, "text_hash")
+    counted = docs.withColumns({"n_tokens": F.expr(f"regexp_count(text, {WORD})"), digest: F.xxhash64("text")})
+    labelled = with_topics(counted, keep=counted.drop(*without).columns)
+    return mix_to_targets(labelled, TRAINING_MIX, tokens_col="n_tokens", text_col=digest).drop(digest)
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being drawn, and its draw, for a mix of half the tokens at the target shares."""
-    mixed = draw_training_mix(read_table(spark, data_dir, "documents"))
+    mixed = draw_training_mix(read_table(spark, data_dir, "documents"), without=["text"])
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "keep_probability", "sampled")
 
 
