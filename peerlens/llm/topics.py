@@ -3,19 +3,18 @@
 A document is described by its keywords, the long words that it uses most, and spherical k-means clusters those.
 Languages share few words, so clustering a whole corpus would only find its languages again. Each language therefore
 has topics of its own, numbered by size. Keywords are hashed together with the language into one table of fixed size,
-which is all that is collected, however many languages and words there are.
+which is all that is broadcast, however many languages and words there are.
 """
 
-import heapq
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import literal, named
-from peerlens.llm.frames import compute_once, other_columns, quoted, spare_name, store
+from peerlens.llm.frames import compute_once, other_columns, quoted, spare_name, store, workspace
 
 # Centres are rounded to whole multiples of one over this, so that scores do not depend on the order of a sum.
 WEIGHT_UNITS = 100_000
@@ -58,14 +57,13 @@ def with_topics(
     carried = list(map(quoted, other_columns(docs.columns if keep is None else keep, ["topic"])))
     described = _with_keywords(docs, keywords, text, group, clustering)
     described = store(described.select(*carried, keywords, *named(**{key: group})))
-    points = store(described.select(*named(group_key=key, keywords=keywords)))
-    centres = _centres(points, f"int(pmod(xxhash64(keywords), {clustering.n_topics}))", clustering)
-    for _ in range(clustering.passes - 1):
-        previous, centres = centres, _centres(points, _nearest("keywords", centres, clustering), clustering)
-        if centres == previous:
-            break
-    labelled = compute_once(described.select(*carried, keywords), topic=_nearest(keywords, centres, clustering))
-    return labelled.drop(keywords)
+    with workspace() as store_result:
+        points = store(described.select(*named(group_key=key, keywords=keywords)))
+        assigned = points.select("*", *named(topic=f"int(pmod(xxhash64(keywords), {clustering.n_topics}))"))
+        for _ in range(clustering.passes - 1):
+            assigned = _with_nearest(points, "keywords", store(_centres(assigned, clustering)), clustering)
+        centres = store_result(_centres(assigned, clustering))
+    return _with_nearest(described.drop(key), keywords, centres, clustering).drop(keywords)
 
 
 def _with_keywords(docs: DataFrame, name: str, text: str, group: str, clustering: Clustering) -> DataFrame:
@@ -87,36 +85,36 @@ def _with_keywords(docs: DataFrame, name: str, text: str, group: str, clustering
     return rows.select(*map(quoted, docs.columns), *named(**{name: f"slice({ranked}, 1, {clustering.n_keywords})"}))
 
 
-def _centres(points: DataFrame, topic: str, clustering: Clustering) -> list[int]:
-    """For each slot and topic, its weight in the unit-length sum of the points that `topic` assigns there."""
-    assigned = compute_once(points, topic=topic).selectExpr("group_key", "topic", "explode(keywords) AS slot")
-    counts = assigned.groupBy("group_key", "topic", "slot").agg(*named(n="count(*)"))
-    # A group has at most one count for each slot and topic, so these windows do not grow with the corpus.
-    of_topic = "OVER (PARTITION BY group_key, topic)"
-    weight = f"bigint({WEIGHT_UNITS} * n / sqrt(sum(pow(n, 2)) {of_topic}))"
-    number = "dense_rank() OVER (PARTITION BY group_key ORDER BY topic_size DESC, topic) - 1"
-    weighted = counts.select("*", *named(weight=weight, topic_size=f"sum(n) {of_topic}"))
-    placed = weighted.select("weight", *named(place=f"slot * {clustering.n_topics} + {number}"))
-    weights = dict(placed.groupBy("place").sum("weight").collect())
-    return [weights.get(place, 0) for place in range(clustering.n_slots * clustering.n_topics)]
+def _centres(assigned: DataFrame, clustering: Clustering) -> DataFrame:
+    """Each `slot` in use with its `weights`: for every topic, that in the unit-length sum of the topic's points."""
+    used = assigned.selectExpr("group_key", "topic", "explode(keywords) AS slot")
+    counts = store(used.groupBy("group_key", "topic", "slot").agg(*named(n="count(*)")))
+    totals = counts.groupBy("group_key", "topic").agg(*named(size="sum(n)", length="sqrt(sum(pow(n, 2)))"))
+    number = "row_number() OVER (PARTITION BY group_key ORDER BY size DESC, topic) - 1"
+    placed = counts.join(totals.select("*", *named(number=number)), ["group_key", "topic"])
+    weights = (f"sum(if(number = {i}, bigint({WEIGHT_UNITS} * n / length), 0))" for i in range(clustering.n_topics))
+    return placed.groupBy("slot").agg(*named(weights=f"array({', '.join(weights)})"))
 
 
-def _nearest(keywords: str, centres: Sequence[int], clustering: Clustering) -> str:
-    """SQL for the topic whose centre has most weight in the distinct slots `keywords`.
+def _with_nearest(rows: DataFrame, keywords: str, centres: DataFrame, clustering: Clustering) -> DataFrame:
+    """Add the `topic` whose centre has most weight in the slots `keywords`.
 
-    Several topics' weights share one number, each in as many bits as the highest score takes, and are summed at once.
+    Each keyword is one lookup in the same broadcast of at most `n_slots` rows, so no row is repeated or shuffled.
+    Several topics' weights share one number, each in as many bits as a score can take, and are summed at once.
     """
-    n = clustering.n_topics
-    highest = max(sum(heapq.nlargest(clustering.n_keywords, centres[topic::n])) for topic in range(n))
-    bits = max(highest.bit_length(), 1)
-    slots, lots = batched(centres, n), list(batched(range(n), 63 // bits))
-    packed = [sum(slot[topic] << bits * i for i, topic in enumerate(lot)) for slot in slots for lot in lots]
-    table = f"from_json('{json.dumps(packed, separators=(',', ':'))}', 'array<long>')"
-    summed = f"aggregate({keywords}, 0L, (total, slot) -> total + {table}[slot * {len(lots)} + lot])"
-    sums = f"transform(sequence(0, {len(lots) - 1}), lot -> {summed})"
+    (heaviest,) = centres.selectExpr("greatest(max(array_max(weights)), 1)").first()
+    n, bits = clustering.n_topics, (clustering.n_keywords * heaviest).bit_length()
+    lots = {spare_name(rows, f"sums_{lot[0]}"): lot for lot in batched(range(n), 63 // bits)}
+    slot, gains = spare_name(rows, "slot"), {sums: spare_name(rows, f"more_{sums}") for sums in lots}
+    packed = (" + ".join(f"(weights[{topic}] << {bits * i})" for i, topic in enumerate(lot)) for lot in lots.values())
+    lookup = centres.selectExpr("slot", *packed).toDF(slot, *gains.values()).hint("broadcast")
+    carried, summed = list(map(quoted, rows.columns)), rows.selectExpr("*", *(f"0L AS {sums}" for sums in lots))
+    for place in range(clustering.n_keywords):
+        found = summed.join(lookup, F.expr(f"{slot} = get({keywords}, {place})"), "left")
+        summed = found.selectExpr(*carried, *(f"{sums} + nvl({gain}, 0) AS {sums}" for sums, gain in gains.items()))
     ranked = ", ".join(
-        f"(shiftright(sums[{number}], {bits * i}) & {(1 << bits) - 1}L) * {n} + {n - 1 - topic}"
-        for number, lot in enumerate(lots)
+        f"(({sums} >> {bits * i}) & {(1 << bits) - 1}L) * {n} + {n - 1 - topic}"
+        for sums, lot in lots.items()
         for i, topic in enumerate(lot)
     )
-    return f"transform(array({sums}), sums -> int({n - 1} - array_max(array({ranked})) % {n}))[0]"
+    return summed.selectExpr(*carried, f"int({n - 1} - greatest(0L, {ranked}) % {n}) AS topic")

@@ -55,10 +55,11 @@ def test_the_largest_topic_is_the_first_and_takes_the_texts_without_keywords(spa
 @pytest.mark.parametrize(("n_topics", "heaviest"), [(1, 5), (8, 0), (8, 1), (8, 100_000), (3, 1 << 40), (70, 3)])
 def test_the_nearest_centre_equals_brute_force_and_a_tie_goes_to_the_first(spark, n_topics, heaviest):
     rng, clustering = random.Random(2), Clustering(n_topics, n_keywords=4, n_slots=12)
-    centres = [rng.choice([0, heaviest, rng.randint(0, heaviest)]) for _ in range(12 * n_topics)]
+    weights = {n: [rng.choice([0, heaviest, rng.randint(0, heaviest)]) for _ in range(n_topics)] for n in range(11)}
+    centres = frame(spark, list(weights.items()), "slot int, weights array<long>")
     points = frame(spark, [[rng.sample(range(12), n % 5)] for n in range(200)], "keywords array<int>")
-    for keywords, nearest in points.selectExpr("keywords", topics._nearest("keywords", centres, clustering)).collect():
-        scores = [sum(centres[slot * n_topics + topic] for slot in keywords) for topic in range(n_topics)]
+    for keywords, nearest in topics._with_nearest(points, "keywords", centres, clustering).collect():
+        scores = [sum(weights[slot][topic] for slot in keywords if slot in weights) for topic in range(n_topics)]
         assert nearest == scores.index(max(scores))
 
 
