@@ -3,10 +3,22 @@
 import uuid
 from collections.abc import Callable, Iterator
 
+from pyspark import SparkStageInfo
 from pyspark.sql import DataFrame, SparkSession
 
 
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    return len(_jobs(spark, action))
+
+
+def stages(spark: SparkSession, action: Callable[[], object]) -> list[SparkStageInfo]:
+    """The stages that an action ran, without the skipped ones."""
+    tracker = spark.sparkContext.statusTracker()
+    numbers = {number for job in _jobs(spark, action) for number in tracker.getJobInfo(job).stageIds}
+    return [stage for stage in map(tracker.getStageInfo, sorted(numbers)) if stage and stage.numCompletedTasks]
+
+
+def _jobs(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -14,7 +26,7 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
 
 
 def steps(result: DataFrame) -> list[tuple[str, int | None]]:
