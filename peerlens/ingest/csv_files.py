@@ -17,7 +17,15 @@ from peerlens.ingest.checksums import fingerprint_files
 from peerlens.ingest.deliveries import Deliveries
 from peerlens.ingest.records import read_records
 from peerlens.sources import filesystem
-from peerlens.sources.file_scans import COMPRESSED, StoredFile, locate, scan_splits, scan_unsplit
+from peerlens.sources.file_scans import (
+    COMPRESSED,
+    StoredFile,
+    locate,
+    scan_small,
+    scan_splits,
+    scan_unsplit,
+    small_files,
+)
 from peerlens.sources.inputs import local_table
 from peerlens.sources.schemas import INPUT_SCHEMAS
 
@@ -72,7 +80,7 @@ def read_csv_files(spark: SparkSession, files: Sequence[CsvFile], quoted_line_br
         records = read_records(spark, stored.values())
         headers, scan = records.where(IS_HEADER), lambda _: records
     else:
-        headers, scan = _first_lines(scan_unsplit(spark, stored.values())), partial(scan_splits, spark)
+        headers, scan = _first_lines(spark, stored.values()), partial(scan_splits, spark)
     header_at, now = dict(headers.select("uri", "line_text").collect()), datetime.now(UTC)
     landings = []
     for number, file in enumerate(files, 1):
@@ -82,15 +90,17 @@ def read_csv_files(spark: SparkSession, files: Sequence[CsvFile], quoted_line_br
     return StoredDeliveries(listing, _numbered(_data_lines(spark, stored, scan)), stored, scan)
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each task's first line. It stops there instead of reading a large file to its end."""
+def _first_lines(spark: SparkSession, files: Collection[StoredFile]) -> DataFrame:
+    """Each file's first line. The task of a large file stops there instead of reading it to its end."""
 
     def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(islice(batches, BATCHES_WORTH_FINISHING)):
             if number == 0:
                 yield batch[:1]
 
-    return lines.mapInArrow(first_line, lines.schema)
+    small = small_files(spark, files)
+    lines = scan_unsplit(spark, set(files) - small)
+    return lines.mapInArrow(first_line, lines.schema).union(scan_small(spark, small).where(IS_HEADER))
 
 
 def _data_lines(spark: SparkSession, stored: Mapping[int, StoredFile], scan: Callable) -> DataFrame:

@@ -6,6 +6,8 @@ split's state, and a second scan joins the lines into records. Only records that
 """
 
 from collections.abc import Callable, Collection, Container, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +54,7 @@ def _splits_that_begin_inside_quotes(lines: DataFrame) -> Container[tuple[str, i
 
 
 def _joiner(begins_inside: Broadcast, max_bytes: int) -> Callable:
-    """The task that turns one split's lines into `PIECES`. The rest of an earlier split's record has the place -1."""
+    """The task that turns its splits' lines into `PIECES`. The rest of an earlier split's record has the place -1."""
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces(texts: pa.Array, are_ended: bool) -> pa.RecordBatch:
@@ -77,7 +79,19 @@ def _joiner(begins_inside: Broadcast, max_bytes: int) -> Callable:
         if len(held):
             yield pieces(held, False)
 
-    return join_lines
+    def numbered_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        number = 0
+        for batch in batches:
+            begins = batch["uri"].is_valid().to_numpy(zero_copy_only=False)
+            for first, end in pairwise(np.unique([0, *np.flatnonzero(begins), len(batch)]).tolist()):
+                number += int(begins[first])
+                yield number, batch[first:end]
+
+    def join_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own in groupby(numbered_by_split(batches), itemgetter(0)):
+            yield from join_lines(map(itemgetter(1), own))
+
+    return join_splits
 
 
 def _glued(fragments: DataFrame, max_bytes: int) -> DataFrame:

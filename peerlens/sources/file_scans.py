@@ -1,16 +1,19 @@
-"""Scans of any number of stored files at once, in which every task reads one piece of one file, in order.
+"""Scans of any number of stored files at once, in which a task reads one piece of a file, or some small files.
 
 A scan keeps the split settings of the session that made it, wherever it is used later. So each is made in a session
 of its own, and neither the caller's settings nor jobs that run beside it can change which task reads what.
 """
 
+import codecs
 import posixpath
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlens.functions.expressions import literal
 from peerlens.session import side_session
 from peerlens.sources import filesystem
 
@@ -52,18 +55,45 @@ def locate(spark: SparkSession, paths: Sequence[str]) -> list[StoredFile]:
     return [found[path] for path in wanted]
 
 
+def small_files(spark: SparkSession, files: Collection[StoredFile]) -> set[StoredFile]:
+    """The files that are never split, and would take less time to read than a task of their own takes to start."""
+    limit = min(MIN_SPLIT_BYTES, _largest_split(spark))
+    return {file for file in files if file.size <= limit and not file.is_compressed}
+
+
 def scan_splits(spark: SparkSession, files: Collection[StoredFile], **options: str) -> DataFrame:
     """Each line's `uri`, the offset of its `split`, its `place` in that from 0, and its `line_text`.
 
-    Splits have the size that Spark would choose, but two never share a task.
+    Splits have the size that Spark would choose. Only `small_files` share a task, which reads one after another.
     """
     per_core = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
-    largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return _scan_lines(spark, files, min(largest, max(per_core, MIN_SPLIT_BYTES)), options)
+    split_bytes, small = min(_largest_split(spark), max(per_core, MIN_SPLIT_BYTES)), small_files(spark, files)
+    lines = _scan_lines(spark, [file for file in files if file not in small], split_bytes, options)
+    return lines.union(scan_small(spark, small, options.get("lineSep"))) if small else lines
+
+
+def scan_small(spark: SparkSession, files: Collection[StoredFile], line_end: str | None = None) -> DataFrame:
+    """`scan_splits` for `small_files`. A text scan could not tell a line's place in them, so they are read whole.
+
+    Like a text scan, this drops a byte-order mark and by default ends lines at CR, LF or both. Reading the bytes as
+    Latin-1 on the way keeps those that are no UTF-8.
+    """
+    mark, end = f"x'{codecs.BOM_UTF8.hex()}'", (line_end or "\n").encode().decode("latin-1")
+    text = f"decode(if(startswith(content, {mark}), substring(content, 4), content), 'ISO-8859-1')"
+    if line_end is None:
+        text = rf"replace(replace({text}, '\r\n', '\n'), '\r', '\n')"
+    unended = f"if(endswith(text, {literal(end)}), left(text, length(text) - {len(end)}), text)"
+    return (
+        scan_contents(spark, files)
+        .where(f"content NOT IN (x'', {mark})")
+        .selectExpr("uri", f"{text} AS text")
+        .selectExpr("uri", f"posexplode(split({unended}, {literal(re.escape(end))})) AS (place, line)")
+        .selectExpr("uri", "0L AS split", "bigint(place) AS place", "string(encode(line, 'ISO-8859-1')) AS line_text")
+    )
 
 
 def scan_unsplit(spark: SparkSession, files: Collection[StoredFile], **options: str) -> DataFrame:
-    """`scan_splits` with every file as one split, so that one task streams through all its lines."""
+    """`scan_splits` with every file as one split, so that a task of its own streams through all its lines."""
     return _scan_lines(spark, files, NEVER_SPLIT, options)
 
 
@@ -73,6 +103,10 @@ def scan_contents(spark: SparkSession, files: Collection[StoredFile]) -> DataFra
     return contents.selectExpr("_metadata.file_path AS uri", "content")
 
 
+def _largest_split(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _scan_lines(spark: SparkSession, files: Collection[StoredFile], split_bytes: int, options: dict) -> DataFrame:
     # Spark puts splits together until a task is full, and here opening one is said to cost a whole task.
     sizes = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(split_bytes))

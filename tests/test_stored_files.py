@@ -22,11 +22,11 @@ from peerlens.ingest.records import read_records
 from peerlens.plans.warehouse import Warehouse
 from peerlens.session import using_settings
 from peerlens.sources.committed_table import CommittedTable
-from peerlens.sources.file_scans import locate, scan_splits
+from peerlens.sources.file_scans import locate, scan_splits, scan_unsplit
 from peerlens.sources.schemas import RAW_COLUMNS
 from tests.builders import HEADER, Landing, csv_line, deliveries, raw_line
 from tests.compare import assert_same_rows
-from tests.watch import count_jobs
+from tests.watch import count_jobs, stages
 
 # Every way in which a file's beginning and end can differ while its lines stay the same, and bytes that are no text.
 CONTENTS = [
@@ -79,6 +79,42 @@ def test_a_thousand_files_take_as_many_jobs_as_ten(spark, tmp_path):
     assert jobs[10] == jobs[1000] <= 20
 
 
+@pytest.mark.parametrize("quoted_line_breaks", [False, True])
+def test_small_files_share_tasks(spark, warehouse, tmp_path, quoted_line_breaks):
+    count = max(5 * spark.sparkContext.defaultParallelism, 40)
+    for n in range(count):
+        (tmp_path / f"{n}.csv").write_text(f"{HEADER}\n{csv_line(raw_line(n))}\n")
+
+    def ingest():
+        files = csv_files_in(spark, str(tmp_path), 2023)
+        ingest_files(warehouse.raw, warehouse.manifest, files, quoted_line_breaks=quoted_line_breaks)
+        stored = warehouse.raw.read().select("source_file", "rndrng_npi").collect()
+        assert_same_rows(stored, [(f"{n}.csv", str(n)) for n in range(count)])
+
+    assert max(stage.numTasks for stage in stages(spark, ingest)) <= count / 4
+
+
+@pytest.mark.parametrize("options", [{}, {"lineSep": "\n"}])
+def test_small_files_have_the_lines_of_a_text_scan(spark, tmp_path, options):
+    for n, content in enumerate(CONTENTS):
+        (tmp_path / f"{n}.csv").write_bytes(content)
+    files = locate(spark, list(map(str, tmp_path.iterdir())))
+    shared, apart = (
+        scan(spark, files, **options).selectExpr("uri", "split", "place", "hex(line_text)").collect()
+        for scan in (scan_splits, scan_unsplit)
+    )
+    assert sorted(shared) == sorted(apart)
+
+
+def test_a_file_has_the_same_fingerprint_whole_and_streamed(spark, tmp_path):
+    for n, content in enumerate(CONTENTS):
+        (tmp_path / f"{n}.csv").write_bytes(content)
+    files = dict(enumerate(locate(spark, list(map(str, tmp_path.iterdir())))))
+    whole = fingerprint_files(spark, files).collect()
+    with in_splits(spark, 1, lines_per_batch=2):
+        assert sorted(fingerprint_files(spark, files).collect()) == sorted(whole)
+
+
 def test_a_load_counts_while_it_writes_and_reads_nothing_back(spark, warehouse, monkeypatch):
     landings = [Landing(1, "a.csv", [raw_line()] * 3), Landing(2, "a.csv", [raw_line(), "", "cut", "off"])]
     landed, reports = deliveries(spark, *landings, Landing(3, "b.csv"), Landing(4, "c.csv", ["x"], header="y")), []
