@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 
 from peerlens.functions.expressions import literal
 from peerlens.marts.providers import PROVIDER_YEAR
+from peerlens.ml.boosting.contributions import Tree, look_up
 from peerlens.ml.models import with_score
 from peerlens.ml.specs import ModelSpec
 from peerlens.sources.scratch import scratch_dir, scratch_scope
 
-# A leaf's table, or a split as (feature, the feature's bit on this path, threshold or left categories, left, right).
-Tree = np.ndarray | tuple
-
 
 def explain_scores(spec: ModelSpec, model: PipelineModel, rows: DataFrame) -> DataFrame:
     """For every row and `feature`: its `contribution`, the `base_value` of no feature at all, and the prediction.
@@ -37,22 +35,11 @@ def explain_scores(spec: ModelSpec, model: PipelineModel, rows: DataFrame) -> Da
     tables, base_value = _leaf_tables(spark, spec, model)
     trees = spark.sparkContext.broadcast(tables)
 
-    def add(tree: Tree, columns: np.ndarray, astray: np.ndarray, totals: np.ndarray) -> None:
-        if isinstance(tree, np.ndarray):
-            totals += tree.take(astray, axis=0)
-            return
-        feature, bit, test, left, right = tree
-        goes_left = np.isin(columns[feature], test) if isinstance(test, list) else columns[feature] <= test
-        add(left, columns, astray | bit * ~goes_left, totals)
-        add(right, columns, astray | bit * goes_left, totals)
-
     @F.arrow_udf("array<double>")
     def contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             columns = vectors.flatten().to_numpy().reshape(-1, n_features).T.copy()
-            totals = np.zeros((len(vectors), n_features))
-            for tree in trees.value:
-                add(tree, columns, np.zeros(len(vectors), np.int64), totals)
+            totals = look_up(trees.value, columns)
             yield pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * n_features, totals.ravel())
 
     score = "predicted_probability" if spec.is_classifier else "predicted_payment"
@@ -94,7 +81,8 @@ def _leaf_tables(spark: SparkSession, spec: ModelSpec, model: PipelineModel) ->
         paths = [shares | {feature: per_row * child.rawCount} for child in children]
         branches, means = zip(*(prepared(nodes, child, weight, path) for child, path in zip(children, paths)))
         bit = 1 << list(paths[0]).index(feature)
-        return (feature, bit, test[0] if n_categories < 0 else test, *branches), sum(means)
+        goes_left = test[0] if n_categories < 0 else np.isin(np.arange(n_categories), test)
+        return (feature, bit, goes_left, *branches), sum(means)
 
     # Spark's classifier turns twice the sum of its trees into a probability.
     weights = [weight * (2 if spec.is_classifier else 1) for weight in model.stages[-1].treeWeights]

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from peerlens.ml import training
+from peerlens.ml.boosting.contributions import look_up
 from peerlens.ml.explanations import explain_scores, tree_nodes
 from peerlens.ml.features import FEATURE_SOURCES
 from peerlens.ml.specs import HIGH_COST_MODEL, PAYMENT_MODEL, Boosting
@@ -74,3 +75,20 @@ def test_a_predicted_payment_is_accounted_for_on_the_log_scale(spark, provider_y
     summed = explained.groupBy("rendering_npi", "base_value", "predicted_payment").sum("contribution").collect()
     assert summed and all(math.expm1(base + parts) == pytest.approx(payment) for _, base, payment, parts in summed)
     assert explain_scores(PAYMENT_MODEL, trained.model, trained.split.test.limit(0)).collect() == []
+
+
+def test_rows_that_a_tree_treats_alike_are_looked_up_once():
+    n_splits, looked_up = 70, []
+
+    class Table(np.ndarray):
+        def take(self, rows, axis):
+            looked_up.append(len(rows))
+            return np.asarray(self).take(rows, axis)
+
+    def tree(value):
+        leaf = np.array([[float(value)], [0.0]]).view(Table)
+        return leaf if value == n_splits else (0, 1, value + 0.5, leaf, tree(value + 1))
+
+    columns = np.tile(np.arange(n_splits + 1.0), (1, 100))
+    assert np.array_equal(look_up([tree(0)], columns), columns.T)
+    assert set(looked_up) == {n_splits + 1}
