@@ -43,8 +43,7 @@ def explain_scores(spec: ModelSpec, model: PipelineModel, rows: DataFrame) -> Da
             yield pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * n_features, totals.ravel())
 
     score = "predicted_probability" if spec.is_classifier else "predicted_payment"
-    spread = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *PROVIDER_YEAR)
-    encoded = PipelineModel(model.stages[:-1]).transform(with_score(spread, model, score))
+    encoded = PipelineModel(model.stages[:-1]).transform(with_score(rows, model, score))
     explained = encoded.select(*PROVIDER_YEAR, contributions(vector_to_array("features")).alias("parts"), score)
     parts = ", ".join(f"'{name}', parts[{position}]" for position, name in enumerate(spec.features))
     return explained.selectExpr(
